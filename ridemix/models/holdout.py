@@ -1,0 +1,17 @@
+"""The split between the history that models learn from and the trips they are applied to."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridemix.functions.periods import JANUARY_2021, date_literal
+from ridemix.sources.tables import PICKUP
+
+
+def split_at(trips: DataFrame, day: date = JANUARY_2021.first) -> tuple[DataFrame, DataFrame]:
+    """The trips picked up before a day, and those picked up from then on."""
+    is_earlier = F.to_date(PICKUP) < date_literal(day)
+    return trips.where(is_earlier), trips.where(~is_earlier)
