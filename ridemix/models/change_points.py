@@ -5,157 +5,177 @@ The trips are reduced to one tally per series (a vendor or a pickup zone) and da
 1. Outages go: days on which many counts are unknown.
 2. The weekly rhythm goes: each day is corrected by how its weekday differs in that series.
 3. Feast days and short faults go: days unlike both the fortnight before and the one after.
-4. Each day left is scored by comparing the weeks before it with the weeks from it on. A shift is
-   reported where the score peaks, if it is beyond chance, large enough to matter, and still there
-   between the far halves of the two spans.
+4. Each series is cut where the two sides differ most, and so are the pieces, for as long as the
+   difference is beyond chance (binary segmentation with Pearson's chi-square).
+5. Pieces that did not last are episodes and are passed over. What is reported are the
+   differences between one lasting piece and the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import KNOWN_COUNTS
 from ridemix.operators.tally import count_column
 from ridemix.plans.common import KNOWN_SHARES, SHARES, countable
+from ridemix.sources.storage import materialize
 from ridemix.sources.tables import load
 
 _SERIES = ("dimension", "id")
 _BUCKETS = KNOWN_SHARES.count_columns
+_WEIGHTS = ("weight", *_BUCKETS)
 
 _OUTAGE_SHARE = 0.25
 _NEIGHBOUR_DAYS = 14
 
+# Days differ by more than sampling explains, so no day is evidence for more than this many trips.
+# Without the ceiling, enough trips would make every ripple significant.
+_DAY_CEILING = 2000
+
 # Chi-square values, at four degrees of freedom, that chance exceeds once in 1,000 and once in
-# about two million tests. The second is strict because every day of every series is tested.
+# 500,000 tests. The second is strict because every day of every series is tested.
 _ODD_DAY_SCORE = 18.5
-_SHIFT_SCORE = 35.0
+_SHIFT_SCORE = 32.0
 
 
-def find_shifts(trips: DataFrame, span_weeks: int = 8, min_shift_points: float = 2.0) -> DataFrame:
-    """One row per lasting shift in the passenger mix of a vendor or pickup zone.
+def find_shifts(trips: DataFrame, lasting_days: int = 56, min_shift_points: float = 2.0) -> DataFrame:
+    """One row per shift in a vendor's or zone's mix between two spells of ``lasting_days`` or more.
 
     ``change_date`` is the first day of the new mix, and ``shift_points`` the percentage of trips
-    that moved to other buckets. ``bucket`` is the one that changed most, with its percentages in
-    the ``span_weeks`` before and after. A shift is found once it is over half a span old.
+    that moved to other buckets. ``bucket`` is the one that gained most, with its percentages of
+    the known counts before and after.
     """
-    span = 7 * span_weeks
-    days = _without_odd_days(_without_weekly_rhythm(_series_days(trips)), min_shift_points)
-    spans = _with_mixes(
-        days,
-        before=(-span, -1),
-        after=(0, span - 1),
-        early=(-span, -span // 2 - 1),
-        late=(span // 2, span - 1),
-    )
-    near = [F.col(f"after_{name}") - F.col(f"before_{name}") for name in _BUCKETS]
-    far = [F.col(f"late_{name}") - F.col(f"early_{name}") for name in _BUCKETS]
-    lasting = 2 * sum(a * b for a, b in zip(near, far, strict=True)) >= sum(a * a for a in near)
-    movers = (
+    days = materialize(_without_odd_days(_without_weekly_rhythm(_series_days(trips))))
+    previous = Window.partitionBy(*_SERIES).orderBy("change_date")
+    gains = (
         F.struct(
-            F.abs(change).alias("size"),
+            F.expr(f"{_share('after', name)} - {_share('before', name)}").alias("gain"),
             F.lit(bucket.label).alias("bucket"),
-            F.round(100 * F.col(f"before_{count_column(bucket)}"), 2).alias("percentage_before"),
-            F.round(100 * F.col(f"after_{count_column(bucket)}"), 2).alias("percentage_after"),
+            F.expr(f"round(100 * {_share('before', name)}, 2)").alias("percentage_before"),
+            F.expr(f"round(100 * {_share('after', name)}, 2)").alias("percentage_after"),
         )
-        for bucket, change in zip(KNOWN_COUNTS, near, strict=True)
+        for bucket in KNOWN_COUNTS
+        for name in [count_column(bucket)]
     )
+    moved = " + ".join(f"abs({_share('after', name)} - {_share('before', name)})" for name in _BUCKETS)
     return (
-        spans.withColumns(
-            {
-                "score": _chi_square("before", "after"),
-                "shift_points": _shift_points("before", "after"),
-                "mover": F.greatest(*movers),
-            }
+        _cut_into_spells(days)
+        .groupBy(*_SERIES, "spell")
+        .agg(
+            F.min("date").alias("change_date"),
+            F.max("date").alias("last_date"),
+            *(F.sum(name).alias(f"{name}_after") for name in ("trips", *_WEIGHTS)),
+        )
+        .where(F.datediff("last_date", "change_date") + 1 >= lasting_days)
+        .withColumns(
+            {f"{name}_before": F.lag(f"{name}_after").over(previous) for name in ("trips", *_WEIGHTS)}
         )
-        .where(F.col("score") >= _SHIFT_SCORE)
-        .withColumn("peak_date", F.max_by("date", "score").over(_frame(1 - span, span - 1)))
-        .where(F.col("date") == F.col("peak_date"))
-        .where(lasting & (F.col("shift_points") >= min_shift_points))
+        .withColumn("winner", F.greatest(*gains))
         .select(
             *_SERIES,
-            F.col("date").alias("change_date"),
-            "mover.bucket",
-            "mover.percentage_before",
-            "mover.percentage_after",
-            F.round("shift_points", 2).alias("shift_points"),
-            F.round("score", 1).alias("score"),
-            F.col("before_trips").alias("trips_before"),
-            F.col("after_trips").alias("trips_after"),
+            "change_date",
+            "winner.bucket",
+            "winner.percentage_before",
+            "winner.percentage_after",
+            F.round(50 * F.expr(moved), 2).alias("shift_points"),
+            F.round(_chi_square("before", "after"), 1).alias("score"),
+            "trips_before",
+            "trips_after",
         )
+        .where((F.col("score") >= _SHIFT_SCORE) & (F.col("shift_points") >= min_shift_points))
     )
 
 
 def _series_days(trips: DataFrame) -> DataFrame:
-    """Per series and day without an outage, the trips of known count and their buckets."""
+    """Per series and day without an outage: trips of known count, their weight and its split."""
     both_series = F.expr("stack(2, 'vendor', vendorid, 'zone', pulocationid) AS (dimension, id)")
+    known = F.col("trips") - F.col("pnull")
+    discount = _DAY_CEILING / (_DAY_CEILING + known)
     return (
         countable(trips)
-        .select("date", "passenger_count", both_series)
+        .groupBy("date", "vendorid", "pulocationid")
+        .agg(*SHARES.measure())
+        .select("*", both_series)
         .where(F.isnotnull("id"))
         .groupBy(*_SERIES, "date")
-        .agg(*SHARES.measure())
+        .agg(*SHARES.merge())
         .where(F.col("pnull") <= _OUTAGE_SHARE * F.col("trips"))
-        .withColumn("trips", F.col("trips") - F.col("pnull"))
-        .withColumn("day_number", F.unix_date("date"))
-        .repartition(*_SERIES)
+        .select(
+            *_SERIES,
+            "date",
+            known.alias("trips"),
+            (known * discount).alias("weight"),
+            *((F.col(name) * discount).alias(name) for name in _BUCKETS),
+        )
+        .repartition(trips.sparkSession.sparkContext.defaultParallelism, *_SERIES)
     )
 
 
 def _without_weekly_rhythm(days: DataFrame) -> DataFrame:
-    series = Window.partitionBy(*_SERIES)
-    weekday = Window.partitionBy(*_SERIES, "weekday")
-    return days.withColumn("weekday", F.weekday("date")).withColumns(
-        {
-            name: F.col(name) - F.col("trips") * (_share(name, weekday) - _share(name, series))
-            for name in _BUCKETS
-        }
+    def share(name: str, *group: str) -> Column:
+        alike = Window.partitionBy(*_SERIES, *group)
+        return F.sum(name).over(alike) / F.sum("weight").over(alike)
+
+    corrected = {
+        name: F.col(name) - F.col("weight") * (share(name, "weekday") - share(name))
+        for name in _BUCKETS
+    }
+    return days.withColumn("weekday", F.weekday("date")).withColumns(corrected).drop("weekday")
+
+
+def _without_odd_days(days: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*_SERIES).orderBy("day_number")
+    sides = {
+        "before": in_order.rangeBetween(-_NEIGHBOUR_DAYS, -1),
+        "after": in_order.rangeBetween(1, _NEIGHBOUR_DAYS),
+    }
+    sums = {
+        f"{name}_{side}": F.sum(name).over(frame)
+        for side, frame in sides.items()
+        for name in _WEIGHTS
+    }
+    return (
+        days.withColumn("day_number", F.unix_date("date"))
+        .withColumns(sums | {f"{name}_own": F.col(name) for name in _WEIGHTS})
+        .where(F.least(*(_chi_square("own", side) for side in sides)) <= _ODD_DAY_SCORE)
+        .select(*days.columns)
     )
 
 
-def _without_odd_days(days: DataFrame, min_shift_points: float) -> DataFrame:
-    def unlike(side: str) -> Column:
-        differs = (_chi_square("own", side) > _ODD_DAY_SCORE) & (
-            _shift_points("own", side) >= min_shift_points
+def _cut_into_spells(days: DataFrame) -> DataFrame:
+    """Add ``spell``: the date of the last cut on or before a day, null before the first."""
+    spell = Window.partitionBy(*_SERIES, "spell")
+    earlier = spell.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"{name}_before": F.sum(name).over(earlier) for name in _WEIGHTS}
+    after = {f"{name}_after": F.sum(name).over(spell) - F.col(f"{name}_before") for name in _WEIGHTS}
+    score = _chi_square("before", "after")
+    best_cut = F.max_by("date", F.when(score >= _SHIFT_SCORE, score)).over(spell)
+    next_spell = F.when(F.col("date") >= F.col("cut"), F.col("cut")).otherwise(F.col("spell"))
+
+    uncut = days.withColumn("spell", F.lit(None).cast("date"))
+    finished = uncut.where(F.lit(False))
+    while not uncut.isEmpty():
+        tried = materialize(
+            uncut.withColumns(before).withColumns(after).select(*uncut.columns, best_cut.alias("cut"))
         )
-        return F.coalesce(differs, F.lit(True))
-
-    around = _with_mixes(days, own=(0, 0), before=(-_NEIGHBOUR_DAYS, -1), after=(1, _NEIGHBOUR_DAYS))
-    return around.where(~(unlike("before") & unlike("after"))).select(*days.columns)
-
-
-def _with_mixes(days: DataFrame, **spans: tuple[int, int]) -> DataFrame:
-    """For each named span of days around a day, add its trips and the share of each bucket."""
-    columns = {}
-    for span, (first, last) in spans.items():
-        frame = _frame(first, last)
-        columns[f"{span}_trips"] = F.sum("trips").over(frame)
-        columns |= {f"{span}_{name}": _share(name, frame) for name in _BUCKETS}
-    return days.withColumns(columns)
+        finished = finished.unionByName(tried.where(F.isnull("cut")).drop("cut"))
+        uncut = tried.where(F.isnotnull("cut")).withColumn("spell", next_spell).drop("cut")
+    return finished
 
 
-def _frame(first: int, last: int) -> WindowSpec:
-    return Window.partitionBy(*_SERIES).orderBy("day_number").rangeBetween(first, last)
-
-
-def _share(name: str, days: WindowSpec) -> Column:
-    return F.sum(name).over(days) / F.sum("trips").over(days)
+def _share(side: str, bucket: str) -> str:
+    return f"{bucket}_{side} / weight_{side}"
 
 
 def _chi_square(one: str, other: str) -> Column:
-    """Pearson's test that two spans have the same mix; a rare bucket counts as having one trip."""
-    trips = f"({one}_trips + {other}_trips)"
-    terms = (
-        f"pow({one}_{name} - {other}_{name}, 2) * {trips}"
-        f" / greatest({one}_{name} * {one}_trips + {other}_{name} * {other}_trips, 1)"
+    """Pearson's test that two sides have the same mix; a rare bucket counts as having one trip."""
+    terms = " + ".join(
+        f"pow({_share(one, name)} - {_share(other, name)}, 2)"
+        f" / greatest({name}_{one} + {name}_{other}, 1)"
         for name in _BUCKETS
     )
-    return F.expr(f"({' + '.join(terms)}) / (1 / {one}_trips + 1 / {other}_trips)")
-
-
-def _shift_points(one: str, other: str) -> Column:
-    """The percentage of trips that would have to change bucket to turn one mix into the other."""
-    return 50 * F.expr(" + ".join(f"abs({one}_{name} - {other}_{name})" for name in _BUCKETS))
+    return F.expr(f"({terms}) * weight_{one} * weight_{other}")
 
 
 def share_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemix.operators.joins import lookup_join
+from ridemix.operators.joins import fits_broadcast, join_on
 from ridemix.sources.storage import materialize
 
 # A value exactly on the limit is kept; this margin stops rounding errors from pushing it over.
@@ -37,8 +37,10 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float)
         F.col("trusted") & _in_reach(F.col("min")) & _in_reach(F.col("max"))
     )
     keep = ~F.col("trusted") | _in_reach(F.col("value"))
+    few_groups = fits_broadcast(state)
     while not (open_groups := state.where(~settled)).isEmpty():
-        left = lookup_join(counts, open_groups, keys).where("value BETWEEN min AND max")
+        bounds = F.broadcast(open_groups) if few_groups else open_groups
+        left = join_on(counts, bounds, keys).where("value BETWEEN min AND max")
         state = materialize(state.where(settled).unionByName(_next_state(left, keys, keep, sigmas)))
     return state.drop("reach", "trusted")
 

@@ -1,7 +1,6 @@
 """Rows that stand out in their group: the top k, and those that beat all earlier ones.
 
-A row that stands out in its group also does so in any part of the group that holds it. Both
-operators therefore thin out each source partition first and compare only the survivors, so that
+Both operators first rule out nearly all rows in parallel and compare only the survivors, so that
 a hot group never reaches one task whole.
 """
 
@@ -9,26 +8,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemix.operators.joins import lookup_join
+from ridemix.sources.storage import materialize
+
 
 def top_distinct(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int
+    rows: DataFrame, keys: Sequence[str], value: str, tie_breakers: Sequence[str], k: int
 ) -> DataFrame:
-    """The first ``k`` different rows of each group, numbered from 1 in ``place``.
+    """The ``k`` different rows of each group with the greatest values, numbered in ``place``.
+
+    Values must not be null. Ties are put in ascending order of ``tie_breakers``, nulls last.
 
-    ``keys`` and ``order`` together must cover all columns, so that only copies tie.
+    A first scan deals each group's rows into shards by their hash and takes the shards' maxima.
+    These come from different rows, so no row below the k-th greatest of them can be in the top.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-
-    def leaders(candidates: DataFrame, rank: Column, *group: str) -> DataFrame:
-        place = rank.over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn("place", place).where(F.col("place") <= k)
-
-    local = leaders(_with_source(rows), F.dense_rank(), *keys, "_source")
-    return leaders(local.select(*rows.columns).distinct(), F.row_number(), *keys)
+    rows = rows.select(*keys, value, *tie_breakers)
+    group = Window.partitionBy(*keys)
+    floors = materialize(
+        rows.groupBy(*keys, F.pmod(F.xxhash64(value, *tie_breakers), F.lit(2 * k)))
+        .agg(F.max(value).alias("_floor"))
+        .withColumn("_rank", F.row_number().over(group.orderBy(F.desc("_floor"))))
+        .where(F.col("_rank") == k)
+        .select(*keys, "_floor")
+    )
+    place = F.row_number().over(group.orderBy(F.desc(value), *map(F.asc_nulls_last, tie_breakers)))
+    return (
+        lookup_join(rows, floors, keys, "left")
+        .where(F.isnull("_floor") | (F.col(value) >= F.col("_floor")))
+        .drop("_floor")
+        .distinct()
+        .select(*keys, place.alias("place"), value, *tie_breakers)
+        .where(F.col("place") <= k)
+    )
 
 
 def new_maxima(
@@ -47,9 +63,6 @@ def new_maxima(
             F.isnull("previous_max") | (F.col(value) > F.col("previous_max"))
         )
 
-    local = records(_with_source(rows), *keys, "_source")
+    # A record of its group is also one of its source partition, so those are thinned out first.
+    local = records(rows.withColumn("_source", F.spark_partition_id()), *keys, "_source")
     return records(local.select(*rows.columns), *keys)
-
-
-def _with_source(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_source", F.spark_partition_id())

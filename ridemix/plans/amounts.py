@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemix.functions.numbers import floor_to_multiple, is_finite, is_positive, percentage
@@ -10,6 +10,7 @@ from ridemix.operators.clipping import sigma_clip
 from ridemix.operators.joins import lookup_join
 from ridemix.operators.ranking import top_distinct
 from ridemix.operators.running import exact_quantiles, running_total
+from ridemix.operators.tally import amount_extremes
 from ridemix.plans.common import dated, pickup_month, priced, trip_count
 from ridemix.sources.storage import materialize
 from ridemix.sources.tables import PICKUP, load
@@ -44,36 +45,35 @@ def extreme_trips(trips: DataFrame) -> DataFrame:
     """The very trips behind each day's dearest and cheapest amount in every bucket.
 
     Ties go to the earliest pickup, then to the least pickup zone, dropoff zone and passenger
-    count, nulls last. ``tied_trips`` counts the trips with that amount.
+    count, nulls last. ``tied_trips`` counts the trips with that amount. The extremes are found
+    first and their trips second: two plain scans cost far less than sorting the trips once.
     """
+    group = ["date", "bucket"]
     details = (PICKUP, "pulocationid", "dolocationid", "passenger_count")
-    nulls_last = [part for name in details for part in (F.isnull(name), F.col(name))]
-    amounts = (
-        priced(trips)
-        .groupBy("date", "bucket", "total_amount")
-        .agg(F.min(F.struct(*nulls_last)).alias("trip"), trip_count("tied_trips"))
+    nulls_last = F.struct(*(part for name in details for part in (F.isnull(name), F.col(name))))
+    rides = priced(trips)
+    extremes = materialize(rides.groupBy(*group).agg(*amount_extremes()))
+    ends = F.expr("stack(2, 'dearest', max_amount, 'cheapest', min_amount) AS (kind, extreme)")
+    return (
+        lookup_join(rides, extremes, group)
+        .where("total_amount IN (max_amount, min_amount)")
+        .select("*", ends)
+        .where("total_amount = extreme")
+        .groupBy(*group, "kind", "total_amount")
+        .agg(F.min(nulls_last).alias("trip"), trip_count("tied_trips"))
+        .select(*group, "kind", "total_amount", *(f"trip.{name}" for name in details), "tied_trips")
     )
 
-    def candidate(kind: str) -> Column:
-        own = (F.col("trip")[name].alias(name) for name in details)
-        return F.struct(F.lit(kind).alias("kind"), "total_amount", *own, "tied_trips")
-
-    both = F.array(F.max(candidate("dearest")), F.min(candidate("cheapest")))
-    ends = amounts.groupBy("date", "bucket").agg(both.alias("ends"))
-    return ends.select("date", "bucket", F.inline("ends"))
-
 
 def top_trips(trips: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` dearest trips of every pickup zone and month; re-sent records count once."""
-    tie_breakers = (PICKUP, "dolocationid", "passenger_count")
     candidates = (
         dated(trips)
         .where(F.isnotnull("pulocationid") & is_finite("total_amount"))
-        .select("pulocationid", pickup_month(), "total_amount", *tie_breakers)
+        .withColumn("pickup_month", pickup_month())
     )
-    order = [F.desc("total_amount"), *map(F.asc_nulls_last, tie_breakers)]
-    top = top_distinct(candidates, ["pulocationid", "pickup_month"], order, k)
-    return top.select("pulocationid", "pickup_month", "place", "total_amount", *tie_breakers)
+    tie_breakers = [PICKUP, "dolocationid", "passenger_count"]
+    return top_distinct(candidates, ["pulocationid", "pickup_month"], "total_amount", tie_breakers, k)
 
 
 def amount_quantiles(trips: DataFrame) -> DataFrame:

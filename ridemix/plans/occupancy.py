@@ -20,31 +20,29 @@ def peak_on_board(trips: DataFrame) -> DataFrame:
     24 hours. The running sum over boardings and alightings is taken minute by minute in parallel.
     Only each minute's net change and own peak, 1,440 rows a day, are then chained.
     """
-    changes = (
-        _boardings(trips)
-        .groupBy(period_start("instant", "minute").alias("minute"), "instant")
-        .agg(F.sum("passengers").alias("passengers"), F.sum("cabs").alias("cabs"))
-    )
+    changes = ("passengers", "cabs")
     in_minute = Window.partitionBy("minute").orderBy("instant")
-    minutes = (
-        changes.withColumns(
-            {f"{name}_level": F.sum(name).over(in_minute) for name in ("passengers", "cabs")}
-        )
-        .groupBy("minute")
-        .agg(F.sum("passengers").alias("passengers"), F.sum("cabs").alias("cabs"), _first_peak())
-        .select(F.to_date("minute").alias("date"), "minute", "passengers", "cabs", "peak.*")
-    )
     in_day = Window.partitionBy("date").orderBy("minute")
-    levels = {
+    net_changes = [F.sum(name).alias(name) for name in changes]
+    own_levels = {f"{name}_level": F.sum(name).over(in_minute) for name in changes}
+    day_levels = {
         f"{name}_level": F.col(f"{name}_level") + F.sum(name).over(in_day) - F.col(name)
-        for name in ("passengers", "cabs")
+        for name in changes
     }
     return (
-        minutes.withColumns(levels)
-        .where(F.col("passengers_level") > 0)
+        _boardings(trips)
+        .groupBy("instant")
+        .agg(*net_changes)
+        .withColumn("minute", period_start("instant", "minute"))
+        .withColumns(own_levels)
+        .groupBy("minute")
+        .agg(*net_changes, _first_peak(among=F.col("passengers") > 0))
+        .select(F.to_date("minute").alias("date"), "minute", *changes, "peak.*")
+        .withColumns(day_levels)
+        .where(F.isnotnull("instant"))
         .groupBy("date")
-        .agg(_first_peak())
-        .select("date", "peak.*")
+        .agg(_first_peak(among=F.lit(True)))
+        .select("date", "peak.passengers_level", "peak.instant", "peak.cabs_level")
         .toDF("date", "peak_passengers", "peak_at", "trips_at_peak")
     )
 
@@ -69,11 +67,10 @@ def _boardings(trips: DataFrame) -> DataFrame:
     )
 
 
-def _first_peak() -> Column:
-    """The aggregate that picks the highest level of a day or less, and of equals the earliest."""
-    earliness = midnight("instant") - F.col("instant")
-    peak = F.struct("passengers_level", "instant", "cabs_level")
-    return F.max_by(peak, F.struct("passengers_level", earliness)).alias("peak")
+def _first_peak(among: Column) -> Column:
+    """The aggregate that picks the highest level, and of equally high ones the earliest."""
+    level = F.struct(-F.col("passengers_level"), "instant", "passengers_level", "cabs_level")
+    return F.min(F.when(among, level)).alias("peak")
 
 
 def poolable_share(trips: DataFrame, wait_seconds: int = 300) -> DataFrame:

@@ -53,34 +53,29 @@ def validate_loads(trips: DataFrame, quarantine_path: str, replace: bool = False
 
 
 def column_profile(trips: DataFrame) -> DataFrame:
-    """Per pickup month and numeric column: missing values, exact distinct values and range.
-
-    All columns are profiled in one scan. Whole numbers are counted as such, since different large
-    ones can be the same double.
-    """
-    numeric = [name for name, kind in TRIP_COLUMNS.items() if kind in ("int", "bigint", "double")]
-
-    def cell(name: str) -> Column:
-        is_real = TRIP_COLUMNS[name] == "double"
-        whole, real = (F.lit(None), finite(name)) if is_real else (F.col(name), F.lit(None))
-        return F.struct(whole.cast("long").alias("whole"), real.cast("double").alias("real"))
-
+    """Per pickup month and numeric column: missing values, exact distinct values and range."""
     month = period_start(PICKUP, "month").alias("pickup_month")
-    column_name = F.get(F.array(*map(F.lit, numeric)), "pos").alias("column_name")
-    value = F.coalesce(F.col("whole").cast("double"), "real")
-    return (
-        trips.select(month, F.posexplode(F.array(*map(cell, numeric))))
-        .groupBy("pickup_month", "pos", "col.whole", "col.real")
-        .count()
-        .groupBy("pickup_month", column_name)
-        .agg(
-            F.sum("count").alias("trips"),
-            F.sum(F.when(F.isnull(value), F.col("count")).otherwise(0)).alias("missing_values"),
-            F.count(value).alias("distinct_values"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
+
+    def profile(*types: str) -> DataFrame:
+        columns = [name for name, data_type in TRIP_COLUMNS.items() if data_type in types]
+        value = finite(F.col("value").cast("double"))
+        return (
+            trips.select(month, *columns)
+            .unpivot("pickup_month", columns, "column_name", "value")
+            .groupBy("pickup_month", "column_name", "value")
+            .count()
+            .groupBy("pickup_month", "column_name")
+            .agg(
+                F.sum("count").alias("trips"),
+                F.sum(F.when(F.isnull(value), F.col("count")).otherwise(0)).alias("missing_values"),
+                F.count(value).alias("distinct_values"),
+                F.min(value).alias("min_value"),
+                F.max(value).alias("max_value"),
+            )
         )
-    )
+
+    # Whole numbers are counted apart, because different large ones can be the same double.
+    return profile("int", "bigint").unionByName(profile("double"))
 
 
 def restatements(trips: DataFrame) -> DataFrame:

@@ -74,8 +74,8 @@ def parse_trips(lines: DataFrame, columns: Sequence[str] = SHARE_COLUMNS) -> Dat
     else:
         # A header has no readable pickup time, so it falls out with the other unusable lines.
         located = _locate_fields(lines, _headers_with_pickup(lines), columns)
-    typed = _read_fields(located, columns).select(*lines.columns, *columns)
-    return _evaluated_once(typed, columns).where(F.col(PICKUP).isNotNull())
+    typed = _read_fields(located, columns)
+    return typed.select(*lines.columns, *columns).where(F.isnotnull(PICKUP))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -116,19 +116,16 @@ def _locate_fields(lines: DataFrame, headers: DataFrame, columns: Sequence[str])
 
 
 def _read_fields(located: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return located.withColumns(
-        {name: read_field(f"{name}_text", TRIP_COLUMNS[name]) for name in columns}
-    )
-
+    """Add the typed columns.
 
-def _evaluated_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pass columns through a one-row generator, below which Spark pushes no filter on them.
-
-    Each filter that is pushed through the parsing gets a copy of it, and would split and match
-    every line once more.
+    They pass through a one-row generator, which Spark does not optimise across. Otherwise every
+    filter on them would get its own copy of the parsing, and the code generated for all 18
+    columns would be one method too long for the JVM to compile.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+    values = {name: read_field(f"{name}_text", TRIP_COLUMNS[name]) for name in columns}
+    return located.withColumns(values).selectExpr(
+        *located.columns, f"inline(array(struct({', '.join(columns)})))"
+    )
 
 
 def _headers_with_pickup(lines: DataFrame) -> DataFrame:
