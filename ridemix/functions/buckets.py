@@ -25,6 +25,16 @@ class Bucket:
     tag: str
     condition: str
 
+    @property
+    def count_column(self) -> str:
+        """The name of its count in a tally."""
+        return f"p{self.tag.lower()}"
+
+    @property
+    def percentage_column(self) -> str:
+        """The name of its percentage in a wide table."""
+        return f"percentage_{self.label}"
+
 
 # The published passenger buckets. An unknown count is not the same as no passengers.
 UNKNOWN_COUNT = Bucket("null", "null", "passenger_count IS NULL")

@@ -30,17 +30,16 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
-def percentage(part: ColumnOrName, whole: ColumnOrName, decimals: int = 2) -> Column:
-    """``100 * part / whole`` for two counts, with halves rounded away from zero.
+def percentage(part: str, whole: str, decimals: int = 2) -> Column:
+    """``100 * part / whole``, with halves rounded away from zero.
 
-    The rounding is done on whole numbers: in floating point 23 / 160 * 100 falls just short of
-    14.375 and would round down. The result is null where ``whole`` is zero or null. ``part``
-    must not be negative.
+    ``part`` and ``whole`` are counts, given as column names or SQL expressions. The rounding is
+    done on whole numbers: in floating point 23 / 160 * 100 falls just short of 14.375 and would
+    round down. The result is null where ``whole`` is zero or null. ``part`` must not be negative.
     """
-    whole = as_column(whole)
     scale = 10**decimals
-    shifted = as_column(part).cast("long") * (200 * scale) + F.abs(whole)
-    return F.when(whole != 0, F.call_function("div", shifted, whole * 2) / scale)
+    units = f"(({part}) * {200 * scale}L + abs({whole})) DIV (({whole}) * 2L)"
+    return F.expr(f"CASE WHEN ({whole}) != 0 THEN ({units}) / {scale} END")
 
 
 def floor_to_multiple(value: ColumnOrName, step: float) -> Column:

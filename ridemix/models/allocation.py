@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import KNOWN_COUNTS
 from ridemix.operators.joins import join_on
-from ridemix.operators.tally import percentage_column
 from ridemix.plans.common import KNOWN_SHARES, SHARES, countable
 from ridemix.sources.storage import materialize
 from ridemix.sources.tables import load
@@ -29,7 +28,7 @@ def allocate_unknown_counts(
     with at most ``zones_per_row`` zones a day is packed into one row and iterated in place. With
     more zones a day takes several rows, and each iteration is a join and an aggregation.
     """
-    cells = materialize(countable(trips).groupBy("date", "pulocationid").agg(*SHARES.measure()))
+    cells = materialize(SHARES.by(countable(trips), "date", "pulocationid"))
     zones = cells.groupBy("pulocationid").agg(*SHARES.merge())
     city = zones.agg(F.count("*").alias("zones"), *SHARES.merge()).first()
     rows_per_day = max(1, -(-city.zones // zones_per_row))
@@ -51,7 +50,7 @@ def allocate_unknown_counts(
         "trips",
         F.col("pnull").alias("unknown_trips"),
         *(
-            (100 * F.col("shares")[index]).alias(percentage_column(bucket))
+            (100 * F.col("shares")[index]).alias(bucket.percentage_column)
             for index, bucket in enumerate(KNOWN_COUNTS)
         ),
     )

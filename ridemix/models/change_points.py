@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import KNOWN_COUNTS
-from ridemix.operators.tally import count_column
 from ridemix.plans.common import KNOWN_SHARES, SHARES, countable
 from ridemix.sources.storage import materialize
 from ridemix.sources.tables import load
@@ -56,7 +55,7 @@ def find_shifts(trips: DataFrame, lasting_days: int = 56, min_shift_points: floa
             F.expr(f"round(100 * {_share('after', name)}, 2)").alias("percentage_after"),
         )
         for bucket in KNOWN_COUNTS
-        for name in [count_column(bucket)]
+        for name in [bucket.count_column]
     )
     moved = " + ".join(f"abs({_share('after', name)} - {_share('before', name)})" for name in _BUCKETS)
     return (
@@ -93,9 +92,7 @@ def _series_days(trips: DataFrame) -> DataFrame:
     known = F.col("trips") - F.col("pnull")
     discount = _DAY_CEILING / (_DAY_CEILING + known)
     return (
-        countable(trips)
-        .groupBy("date", "vendorid", "pulocationid")
-        .agg(*SHARES.measure())
+        SHARES.by(countable(trips), "date", "vendorid", "pulocationid")
         .select("*", both_series)
         .where(F.isnotnull("id"))
         .groupBy(*_SERIES, "date")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import KNOWN_COUNTS
-from ridemix.operators.tally import count_column
 from ridemix.plans.common import KNOWN_SHARES, with_known_count
 from ridemix.sources.storage import materialize
 from ridemix.sources.tables import PICKUP, load
@@ -26,16 +25,12 @@ def cluster_mixes(trips: DataFrame, clusters: int = 4, seed: int = 0) -> DataFra
     """
     place = ["pulocationid", "pickup_hour"]
     shares = {
-        f"share_{bucket.label}": F.col(count_column(bucket)) / F.col("trips")
+        f"share_{bucket.label}": F.col(bucket.count_column) / F.col("trips")
         for bucket in KNOWN_COUNTS
     }
-    points = materialize(
-        with_known_count(trips)
-        .where(F.isnotnull("pulocationid"))
-        .groupBy("pulocationid", F.hour(PICKUP).alias("pickup_hour"))
-        .agg(*KNOWN_SHARES.measure())
-        .select(*place, "trips", *(share.alias(name) for name, share in shares.items()))
-    )
+    placed = with_known_count(trips).where(F.isnotnull("pulocationid"))
+    tallies = KNOWN_SHARES.by(placed, "pulocationid", F.hour(PICKUP).alias("pickup_hour"))
+    points = materialize(tallies.withColumns(shares).select(*place, "trips", *shares))
     size, different = points.agg(F.count("*"), F.count_distinct(*shares)).first()
     wanted = min(clusters, different)
     if wanted < 2:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ridemix.functions.buckets import KNOWN_COUNTS
 from ridemix.functions.periods import JANUARY_2021, DateRange
 from ridemix.models.holdout import split_at
-from ridemix.operators.tally import percentage_column
 from ridemix.plans.common import KNOWN_SHARES, with_known_count
 from ridemix.sources.tables import load
 
@@ -30,8 +29,7 @@ def forecast_shares(trips: DataFrame, dates: DateRange) -> DataFrame:
     history, _ = split_at(with_known_count(trips), dates.first)
     weeks_back = F.row_number().over(Window.partitionBy("weekday").orderBy(F.desc("date")))
     observed = (
-        history.groupBy("date")
-        .agg(*KNOWN_SHARES.measure())
+        KNOWN_SHARES.by(history, "date")
         .withColumn("weekday", F.weekday("date"))
         .withColumn("weeks_back", weeks_back)
         .where(F.col("weeks_back") <= RHYTHM_WEEKS)
@@ -58,7 +56,7 @@ def forecast_shares(trips: DataFrame, dates: DateRange) -> DataFrame:
     )
     weight = F.col("own_recent") + _LEVEL_PRIOR_TRIPS * recent_share * rhythm
     shares = {
-        percentage_column(bucket): f"100 * sum(if(bucket = '{bucket.label}', weight, 0))"
+        bucket.percentage_column: f"100 * sum(if(bucket = '{bucket.label}', weight, 0))"
         for bucket in KNOWN_COUNTS
     }
     its_dates = F.filter(dates.days(), lambda day: F.weekday(day) == F.col("target"))

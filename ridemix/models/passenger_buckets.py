@@ -37,9 +37,7 @@ def train_bucket_model(trips: DataFrame, model_path: str, replace: bool = False)
     optimiser iterates over some ten thousand weighted cells instead of over the trips.
     """
     with output_folder(trips.sparkSession, model_path, replace) as folder:
-        cells = materialize(
-            _with_traits(with_known_count(trips)).groupBy(*_TRAITS).agg(*KNOWN_SHARES.measure())
-        )
+        cells = materialize(KNOWN_SHARES.by(_with_traits(with_known_count(trips)), *_TRAITS))
         trips_seen = cells.agg(F.sum("trips")).first()[0] or 0
         per_bucket = F.posexplode(F.array(*KNOWN_SHARES.count_columns)).alias("label", "weight")
         # One imagined trip without traits per bucket keeps an unseen bucket possible.

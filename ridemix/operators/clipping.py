@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemix.operators.joins import fits_broadcast, join_on
+from ridemix.operators.joins import Lookup
 from ridemix.sources.storage import materialize
 
 # A value exactly on the limit is kept; this margin stops rounding errors from pushing it over.
@@ -16,6 +16,8 @@ _ROUNDING_MARGIN = 1 + 1e-11
 # A variance is trusted if it was measured from within this many standard deviations of the mean.
 _TRUSTED_OFFSET = 30
 
+_SETTLED = "(min = max OR trusted AND mean - min <= reach AND max - mean <= reach)"
+
 
 def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float) -> DataFrame:
     """Clip each group at ``sigmas`` population standard deviations until nothing more drops.
@@ -30,34 +32,28 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float)
     if not sigmas >= 1:
         raise ValueError(f"sigmas must be at least 1, or a group could vanish; got {sigmas}")
     counts = materialize(rows.groupBy(*keys, F.col(value).alias("value")).count())
-    start = counts.withColumns({"mean": F.lit(0.0), "rounds": F.lit(0), "dropped": F.lit(0)})
-    state = materialize(_next_state(start, keys, F.lit(True), sigmas))
-
-    settled = (F.col("min") == F.col("max")) | (
-        F.col("trusted") & _in_reach(F.col("min")) & _in_reach(F.col("max"))
+    left = counts.selectExpr(
+        "*", "0D AS mean", "0D AS reach", "false AS trusted", "0 AS rounds", "0L AS dropped"
     )
-    keep = ~F.col("trusted") | _in_reach(F.col("value"))
-    few_groups = fits_broadcast(state)
-    while not (open_groups := state.where(~settled)).isEmpty():
-        bounds = F.broadcast(open_groups) if few_groups else open_groups
-        left = join_on(counts, bounds, keys).where("value BETWEEN min AND max")
-        state = materialize(state.where(settled).unionByName(_next_state(left, keys, keep, sigmas)))
-    return state.drop("reach", "trusted")
-
-
-def _in_reach(value: Column) -> Column:
-    return F.abs(value - F.col("mean")) <= F.col("reach")
+    groups = _next_state(left, keys, sigmas)
+    while True:
+        state = Lookup(groups, keys, unsettled=F.expr(f"count_if(NOT {_SETTLED})"))
+        if not state.figures["unsettled"]:
+            return state.rows.drop("reach", "trusted")
+        left = state.join(counts).where(f"NOT {_SETTLED} AND value BETWEEN min AND max")
+        groups = state.rows.where(_SETTLED).unionByName(_next_state(left, keys, sigmas))
 
 
-def _next_state(counts: DataFrame, keys: Sequence[str], keep: Column, sigmas: float) -> DataFrame:
-    """Describe the values to keep, measured from the group's previous mean.
+def _next_state(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    """Describe the values within ``reach`` of the group's previous mean, measured from that mean.
 
     If that mean is far off, as after a huge value has gone, the variance loses its digits. It is
     then marked as not trusted, and the next pass measures again without dropping anything.
     """
     shift = "(kept_value - mean)"
+    kept_value = "if(NOT trusted OR abs(value - mean) <= reach, value, NULL) AS kept_value"
     moments = (
-        counts.withColumn("kept_value", F.when(keep, F.col("value")))
+        counts.selectExpr("*", kept_value)
         .groupBy(*keys, "mean", "rounds", "dropped")
         .agg(
             F.expr("sum(count) AS seen"),
@@ -69,14 +65,14 @@ def _next_state(counts: DataFrame, keys: Sequence[str], keep: Column, sigmas: fl
         )
     )
     deviation = "sqrt(greatest(squares / kept - pow(shifts / kept, 2), 0D))"
-    return moments.select(
+    return moments.selectExpr(
         *keys,
-        F.expr("rounds + int(kept < seen) AS rounds"),
+        "rounds + int(kept < seen) AS rounds",
         "kept",
-        F.expr("dropped + seen - kept AS dropped"),
+        "dropped + seen - kept AS dropped",
         "max",
         "min",
-        F.expr("least(greatest(mean + shifts / kept, min), max) AS mean"),
-        (F.expr(deviation) * (sigmas * _ROUNDING_MARGIN)).alias("reach"),
-        F.expr(f"pow(shifts / kept, 2) <= pow({_TRUSTED_OFFSET} * {deviation}, 2) AS trusted"),
+        "least(greatest(mean + shifts / kept, min), max) AS mean",
+        f"{deviation} * double('{sigmas * _ROUNDING_MARGIN}') AS reach",
+        f"pow(shifts / kept, 2) <= pow({_TRUSTED_OFFSET} * {deviation}, 2) AS trusted",
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from ridemix.functions.numbers import fingerprint
+from ridemix.sources.storage import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.ridemix.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -23,42 +24,52 @@ def join_on(
 ) -> DataFrame:
     """Join on equally named keys, null equal to null, and keep the left side's key columns."""
     aliases = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+    same = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat rows and tell whether they are within the session's broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.lit(8 * (len(rows.columns) + 1))
+class Lookup:
+    """A flat table with one row per key, to be joined to many facts.
+
+    It is computed once and measured on the way. Within the session's broadcast limit it is
+    broadcast, and the facts are not shuffled. Beyond it both sides are shuffled, with the facts'
+    most frequent keys spread over many tasks.
+
+    Attributes:
+        rows: The computed table.
+        figures: The value of each aggregate that was passed by name.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> None:
+        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        self.rows, self.figures = materialize_and_measure(rows, bytes=_bytes(rows), **aggregates)
+        self._keys = keys
+        self._is_small = (self.figures["bytes"] or 0) <= int(limit)
+
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with the facts on the left: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a lookup cannot be a {how} join")
+        if self._is_small:
+            return join_on(facts, F.broadcast(self.rows), self._keys, how)
+
+        is_hot = fingerprint(*self._keys).isin(_frequent_fingerprints(facts, self._keys))
+        salts = F.when(is_hot, _SALTS).otherwise(1)
+        # The source partition spreads even identical rows, and a repeated task salts them the same.
+        salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        salted_rows = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_on(salted_facts, salted_rows, [*self._keys, "_salt"], how).drop("_salt")
+
+
+def _bytes(rows: DataFrame) -> Column:
+    """The aggregate that adds up the memory that flat rows take."""
+    parts = [str(8 * (len(rows.columns) + 1))]
     for field in rows.schema:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"cannot measure the nested column {field.name}")
         if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join many facts to a table that has one row per key.
-
-    The table is measured first. If it is small it is broadcast and the facts are not shuffled.
-    Otherwise both sides are shuffled, with the facts' most frequent keys spread over many tasks.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(lookup):
-        return join_on(facts, F.broadcast(lookup), keys, how)
-
-    is_hot = fingerprint(*keys).isin(_frequent_fingerprints(facts, keys))
-    salts = F.when(is_hot, _SALTS).otherwise(1)
-    # The source partition spreads even identical rows, and a repeated task salts them the same.
-    salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted_facts, salted_lookup, [*keys, "_salt"], how).drop("_salt")
+            parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
+    return F.expr(f"sum({' + '.join(parts)})")
 
 
 def _frequent_fingerprints(facts: DataFrame, keys: Sequence[str]) -> list[int]:

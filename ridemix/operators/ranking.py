@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemix.operators.joins import lookup_join
-from ridemix.sources.storage import materialize
+from ridemix.operators.joins import Lookup
 
 
 def top_distinct(
@@ -29,7 +28,7 @@ def top_distinct(
         raise ValueError(f"k must be at least 1, got {k}")
     rows = rows.select(*keys, value, *tie_breakers)
     group = Window.partitionBy(*keys)
-    floors = materialize(
+    floors = (
         rows.groupBy(*keys, F.pmod(F.xxhash64(value, *tie_breakers), F.lit(2 * k)))
         .agg(F.max(value).alias("_floor"))
         .withColumn("_rank", F.row_number().over(group.orderBy(F.desc("_floor"))))
@@ -38,7 +37,8 @@ def top_distinct(
     )
     place = F.row_number().over(group.orderBy(F.desc(value), *map(F.asc_nulls_last, tie_breakers)))
     return (
-        lookup_join(rows, floors, keys, "left")
+        Lookup(floors, keys)
+        .join(rows, "left")
         .where(F.isnull("_floor") | (F.col(value) >= F.col("_floor")))
         .drop("_floor")
         .distinct()

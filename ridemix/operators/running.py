@@ -1,4 +1,8 @@
-"""Running totals and exact quantiles that never sort a whole group in one task."""
+"""Running totals and exact quantiles that never sort a whole group in one task.
+
+Each group is cut into slices of neighbouring values. The slices are summed up in parallel, and
+only their totals, a few hundred per group, meet in one task to give each slice its offset.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridemix.functions.numbers import magnitude_class
 from ridemix.operators.joins import join_on
+from ridemix.operators.tally import sums
 
 
 def running_total(
@@ -16,29 +21,10 @@ def running_total(
 ) -> DataFrame:
     """Add ``running_<weight>`` (up to and including a row) and ``total_<weight>`` (of its group).
 
-    ``counts`` has one row per group and numeric value; a null value comes first. Each group is
-    cut into slices of neighbouring values. The slices are summed up in parallel, and only their
-    totals, a few hundred per group, meet in one task to give each slice its offset.
+    ``counts`` has one row per group and numeric value; a null value comes first.
     """
     sliced = counts.withColumn("_slice", magnitude_class(value))
-    slice_keys = [*keys, "_slice"]
-    group = Window.partitionBy(*keys)
-    up_to_slice = group.orderBy("_slice")
-    offsets = (
-        sliced.groupBy(*slice_keys)
-        .agg(*(F.sum(name).alias(name) for name in weights))
-        .withColumns({f"total_{name}": F.sum(name).over(group) for name in weights})
-        .withColumns(
-            {f"running_{name}": F.sum(name).over(up_to_slice) - F.col(name) for name in weights}
-        )
-        .drop(*weights)
-    )
-    up_to_row = Window.partitionBy(*slice_keys).orderBy(value)
-    running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(up_to_row)
-        for name in weights
-    }
-    return join_on(sliced, offsets, slice_keys).withColumns(running).drop("_slice")
+    return _run_through_slices(sliced, _slices(sliced, keys, weights), keys, value, weights)
 
 
 def exact_quantiles(
@@ -47,21 +33,52 @@ def exact_quantiles(
     """Per group its ``size`` and, under each name of ``percents``, the nearest-rank quantile.
 
     The quantile for ``p`` is the value at position ``ceil(p * size / 100)`` in ascending order.
-    Values must not be null. Equal values are counted before the shuffle, and no group is held in
-    memory as it is by Spark's ``percentile``.
+    Values must not be null. Equal values are counted before the shuffle, and only the slices that
+    hold a wanted position are sorted. No group is held in memory, as Spark's ``percentile`` does.
     """
     if not all(0 < percent <= 100 for percent in percents.values()):
         raise ValueError(f"percents must lie in 1..100, got {list(percents.values())}")
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    reached = {
-        name: F.col("running_copies") * 100 >= F.col("total_copies") * percent
-        for name, percent in percents.items()
+    positions = {
+        name: f"((total_copies * {percent:d} + 99) DIV 100)" for name, percent in percents.items()
     }
+    sliced = (
+        rows.groupBy(*keys, value)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("_slice", magnitude_class(value))
+    )
+    wanted = _slices(sliced, keys, ["copies"]).where(
+        " OR ".join(f"{at} - before_copies BETWEEN 1 AND copies" for at in positions.values())
+    )
+    quantiles = (
+        F.min(F.when(F.expr(f"running_copies >= {at}"), F.col(value))).alias(name)
+        for name, at in positions.items()
+    )
     return (
-        running_total(counts, keys, value, ["copies"])
+        _run_through_slices(sliced, wanted, keys, value, ["copies"])
         .groupBy(*keys)
-        .agg(
-            F.max("total_copies").alias("size"),
-            *(F.min(F.when(test, F.col(value))).alias(name) for name, test in reached.items()),
-        )
+        .agg(F.max("total_copies").alias("size"), *quantiles)
+    )
+
+
+def _slices(sliced: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Per slice each weight's own sum, its sum ``before_`` the slice and its group's ``total_``."""
+    group = Window.partitionBy(*keys)
+    up_to_slice = group.orderBy("_slice")
+    totals = {f"total_{name}": F.sum(name).over(group) for name in weights}
+    before = {f"before_{name}": F.sum(name).over(up_to_slice) - F.col(name) for name in weights}
+    return sliced.groupBy(*keys, "_slice").agg(*sums(*weights)).withColumns(totals | before)
+
+
+def _run_through_slices(
+    sliced: DataFrame, slices: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]
+) -> DataFrame:
+    slice_keys = [*keys, "_slice"]
+    up_to_row = Window.partitionBy(*slice_keys).orderBy(value)
+    running = {
+        f"running_{name}": F.col(f"before_{name}") + F.sum(name).over(up_to_row) for name in weights
+    }
+    return (
+        join_on(sliced, slices.drop(*weights), slice_keys)
+        .withColumns(running)
+        .drop("_slice", *(f"before_{name}" for name in weights))
     )

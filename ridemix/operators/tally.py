@@ -11,21 +11,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import Bucket
-from ridemix.functions.numbers import finite, percentage
+from ridemix.functions.numbers import ColumnOrName, finite, percentage
 
 
 @dataclass(frozen=True)
 class Tally:
-    """Builds the expressions that measure, merge and present a tally.
+    """Takes, merges and presents the tally of a set of buckets.
 
     Example::
 
         tally = Tally(PASSENGER_BUCKETS, amount="total_amount")
-        trips.groupBy("date").agg(*tally.measure()).select("date", *tally.wide())
+        tally.by(trips, "date").select("date", *tally.wide())
 
     A tally has the columns ``trips`` (all rows of the group) and, per bucket, ``p<tag>``. With an
     amount it also has ``maxP<tag>`` and ``minP<tag>``, taken over the finite amounts.
@@ -37,31 +37,28 @@ class Tally:
     @property
     def count_columns(self) -> list[str]:
         """The names of the buckets' counts, in bucket order."""
-        return [count_column(bucket) for bucket in self.buckets]
+        return [bucket.count_column for bucket in self.buckets]
 
-    def measure(self, only: Column | None = None) -> list[Column]:
-        """Aggregates that turn a group's rows, or ``only`` some of them, into a tally."""
-        amount = finite(self.amount) if self.amount else None
-        columns = []
+    def by(self, rows: DataFrame, *keys: ColumnOrName, also: Sequence[Column] = ()) -> DataFrame:
+        """The tally of each group of rows, followed by any further aggregates in ``also``."""
+        if self.amount:
+            rows = rows.withColumn("_amount", finite(self.amount))
+        measures = []
         for bucket in self.buckets:
-            inside = F.expr(bucket.condition) if only is None else F.expr(bucket.condition) & only
-            columns.append(F.count_if(inside).alias(count_column(bucket)))
-            if amount is not None:
-                own_amount = F.when(inside, amount)
-                greatest, least = extreme_columns(bucket)
-                columns += [F.max(own_amount).alias(greatest), F.min(own_amount).alias(least)]
-        trips = F.count("*") if only is None else F.count_if(only)
-        return [*columns, trips.alias("trips")]
+            measures.append(f"count_if({bucket.condition}) AS {bucket.count_column}")
+            measures += [
+                f"{end}(if({bucket.condition}, _amount, NULL)) AS {name}"
+                for end, name in self._extremes(bucket).items()
+            ]
+        return rows.groupBy(*keys).agg(*map(F.expr, [*measures, "count(*) AS trips"]), *also)
 
     def merge(self) -> list[Column]:
         """Aggregates that turn several tallies into one."""
-        columns = []
+        measures = []
         for bucket in self.buckets:
-            columns.append(F.sum(count_column(bucket)).alias(count_column(bucket)))
-            if self.amount:
-                greatest, least = extreme_columns(bucket)
-                columns += [F.max(greatest).alias(greatest), F.min(least).alias(least)]
-        return [*columns, F.sum("trips").alias("trips")]
+            own = {"sum": bucket.count_column, **self._extremes(bucket)}
+            measures += [f"{function}({name}) AS {name}" for function, name in own.items()]
+        return [F.expr(measure) for measure in [*measures, "sum(trips) AS trips"]]
 
     def wide(self, fill_empty: float | None = None) -> list[Column]:
         """Per bucket its percentage and, with an amount, its two extremes.
@@ -69,51 +66,39 @@ class Tally:
         The extremes of a bucket without amounts are ``fill_empty``. The default, null, keeps an
         empty bucket apart from a free trip.
         """
+        empty = "NULL" if fill_empty is None else f"double('{float(fill_empty)}')"
         columns = []
         for bucket in self.buckets:
-            share = percentage(count_column(bucket), "trips")
-            columns.append(share.alias(percentage_column(bucket)))
-            if self.amount:
-                columns += [
-                    F.coalesce(name, F.lit(fill_empty)).alias(name)
-                    for name in extreme_columns(bucket)
-                ]
+            columns.append(percentage(bucket.count_column, "trips").alias(bucket.percentage_column))
+            columns += [
+                F.expr(f"coalesce({name}, {empty}) AS {name}")
+                for name in self._extremes(bucket).values()
+            ]
         return columns
 
     def long(self, keep_empty: bool = False) -> Column:
         """A generator of one row per bucket: ``bucket``, ``trips``, ``percentage`` and extremes."""
-        rows = []
-        for bucket in self.buckets:
-            trips = F.col(count_column(bucket))
-            fields = [
+        rows = (
+            F.struct(
                 F.lit(bucket.label).alias("bucket"),
-                trips.alias("trips"),
-                percentage(trips, "trips").alias("percentage"),
-            ]
-            if self.amount:
-                greatest, least = extreme_columns(bucket)
-                fields += [F.col(greatest).alias("max_amount"), F.col(least).alias("min_amount")]
-            rows.append(F.struct(*fields))
+                F.expr(f"{bucket.count_column} AS trips"),
+                percentage(bucket.count_column, "trips").alias("percentage"),
+                *(
+                    F.expr(f"{name} AS {end}_amount")
+                    for end, name in self._extremes(bucket).items()
+                ),
+            )
+            for bucket in self.buckets
+        )
         every = F.array(*rows)
         return F.inline(every if keep_empty else F.filter(every, lambda row: row["trips"] > 0))
 
-
-def count_column(bucket: Bucket) -> str:
-    """The name of a bucket's count in a tally."""
-    return f"p{bucket.tag.lower()}"
+    def _extremes(self, bucket: Bucket) -> dict[str, str]:
+        """The names of a bucket's extremes, by the aggregate that finds them."""
+        return {end: f"{end}P{bucket.tag}" for end in ("max", "min")} if self.amount else {}
 
 
-def percentage_column(bucket: Bucket) -> str:
-    """The name of a bucket's percentage in a wide table."""
-    return f"percentage_{bucket.label}"
-
-
-def extreme_columns(bucket: Bucket) -> tuple[str, str]:
-    """The names of a bucket's greatest and least amount in a tally or wide table."""
-    return f"maxP{bucket.tag}", f"minP{bucket.tag}"
-
-
-def amount_extremes(amount: Column | str = "total_amount") -> list[Column]:
+def amount_extremes(amount: ColumnOrName = "total_amount") -> list[Column]:
     """The aggregates ``max_amount`` and ``min_amount`` over a group's finite amounts."""
     amount = finite(amount)
     return [F.max(amount).alias("max_amount"), F.min(amount).alias("min_amount")]
@@ -122,3 +107,8 @@ def amount_extremes(amount: Column | str = "total_amount") -> list[Column]:
 def merged_extremes() -> list[Column]:
     """The aggregates that combine ``max_amount`` and ``min_amount`` of several groups."""
     return [F.max("max_amount").alias("max_amount"), F.min("min_amount").alias("min_amount")]
+
+
+def sums(*columns: str) -> list[Column]:
+    """The aggregates that add up columns under their own names."""
+    return [F.sum(name).alias(name) for name in columns]

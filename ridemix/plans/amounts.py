@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from ridemix.functions.numbers import floor_to_multiple, is_finite, is_positive, percentage
 from ridemix.operators.clipping import sigma_clip
-from ridemix.operators.joins import lookup_join
+from ridemix.operators.joins import Lookup
 from ridemix.operators.ranking import top_distinct
 from ridemix.operators.running import exact_quantiles, running_total
 from ridemix.operators.tally import amount_extremes
 from ridemix.plans.common import dated, pickup_month, priced, trip_count
-from ridemix.sources.storage import materialize
 from ridemix.sources.tables import PICKUP, load
 
 
@@ -52,10 +51,10 @@ def extreme_trips(trips: DataFrame) -> DataFrame:
     details = (PICKUP, "pulocationid", "dolocationid", "passenger_count")
     nulls_last = F.struct(*(part for name in details for part in (F.isnull(name), F.col(name))))
     rides = priced(trips)
-    extremes = materialize(rides.groupBy(*group).agg(*amount_extremes()))
+    extremes = Lookup(rides.groupBy(*group).agg(*amount_extremes()), group)
     ends = F.expr("stack(2, 'dearest', max_amount, 'cheapest', min_amount) AS (kind, extreme)")
     return (
-        lookup_join(rides, extremes, group)
+        extremes.join(rides)
         .where("total_amount IN (max_amount, min_amount)")
         .select("*", ends)
         .where("total_amount = extreme")
@@ -72,8 +71,9 @@ def top_trips(trips: DataFrame, k: int = 10) -> DataFrame:
         .where(F.isnotnull("pulocationid") & is_finite("total_amount"))
         .withColumn("pickup_month", pickup_month())
     )
+    group = ["pulocationid", "pickup_month"]
     tie_breakers = [PICKUP, "dolocationid", "passenger_count"]
-    return top_distinct(candidates, ["pulocationid", "pickup_month"], "total_amount", tie_breakers, k)
+    return top_distinct(candidates, group, "total_amount", tie_breakers, k)
 
 
 def amount_quantiles(trips: DataFrame) -> DataFrame:
@@ -108,10 +108,11 @@ def outlier_trips(trips: DataFrame, factor: float = 4.0) -> DataFrame:
         .where(is_positive(amount) & is_positive("trip_distance"))
         .select(*own, pickup_month(), floor_to_multiple("trip_distance", 1).alias("miles"))
     )
-    medians = materialize(exact_quantiles(rides, peer_keys, "total_amount", {"median_amount": 50}))
+    medians = exact_quantiles(rides, peer_keys, "total_amount", {"median_amount": 50})
     direction = F.when(amount > median * factor, "high").when(amount * factor < median, "low")
     return (
-        lookup_join(rides, medians, peer_keys)
+        Lookup(medians, peer_keys)
+        .join(rides)
         .select(*own, median, F.col("size").alias("peers"), direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import bands
 from ridemix.functions.numbers import percentage
+from ridemix.operators.joins import Lookup
 from ridemix.operators.tally import Tally, amount_extremes
 from ridemix.plans.common import dated
 from ridemix.sources.storage import materialize
@@ -22,7 +23,7 @@ def band_shares(
 ) -> DataFrame:
     """Per day the share and extreme amounts of each band of a numeric column, empty ones too."""
     tally = Tally(bands(column, edges), amount="total_amount")
-    days = dated(trips).groupBy("date").agg(*tally.measure())
+    days = tally.by(dated(trips), "date")
     return days.select("date", tally.long(keep_empty=True)).withColumnRenamed("bucket", "band")
 
 
@@ -38,13 +39,11 @@ def category_shares(records: DataFrame, time: str, category: str, amount: str) -
         .agg(F.count("*").alias("records"), *amount_extremes(amount))
     )
     days = groups.groupBy("date").agg(F.sum("records").alias("day_records"))
-    return groups.join(days, "date").select(
-        "date",
-        category,
-        "records",
-        percentage("records", "day_records").alias("percentage"),
-        "max_amount",
-        "min_amount",
+    share = percentage("records", "day_records").alias("percentage")
+    return (
+        Lookup(days, ["date"])
+        .join(groups)
+        .select("date", category, "records", share, "max_amount", "min_amount")
     )
 
 

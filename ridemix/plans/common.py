@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import KNOWN_COUNTS, PASSENGER_BUCKETS, bucket_label
@@ -51,4 +51,4 @@ def trip_count(name: str = "trips") -> Column:
 
 def day_percentage(count: str = "trips", name: str = "percentage") -> Column:
     """A row's count as a percentage of its day's, for tables with a few rows per ``date``."""
-    return percentage(count, F.sum(count).over(Window.partitionBy("date"))).alias(name)
+    return percentage(count, f"sum({count}) OVER (PARTITION BY date)").alias(name)

@@ -9,7 +9,7 @@ from ridemix.functions.buckets import KNOWN_COUNTS, bucket_label
 from ridemix.functions.numbers import percentage
 from ridemix.functions.periods import JANUARY_2020, DateRange
 from ridemix.operators.running import running_total
-from ridemix.operators.tally import amount_extremes, count_column, percentage_column
+from ridemix.operators.tally import amount_extremes
 from ridemix.plans.common import (
     KNOWN_SHARES,
     SHARES,
@@ -35,12 +35,12 @@ def count_stats(trips: DataFrame) -> DataFrame:
 def bucket_counts(trips: DataFrame) -> DataFrame:
     """Per day the trips of each bucket, beside the totals of trips and known passengers."""
     passengers = F.sum("passenger_count").alias("passengers")
-    return countable(trips).groupBy("date").agg(*SHARES.measure(), passengers)
+    return SHARES.by(countable(trips), "date", also=[passengers])
 
 
 def shares(trips: DataFrame) -> DataFrame:
     """Per day the percentage of trips with unknown, 0, 1, 2, 3 and 4 or more passengers."""
-    return bucket_counts(trips).select("date", *SHARES.wide())
+    return SHARES.by(countable(trips), "date").select("date", *SHARES.wide())
 
 
 def shares_and_extremes(trips: DataFrame, fill_empty: float | None = None) -> DataFrame:
@@ -48,20 +48,19 @@ def shares_and_extremes(trips: DataFrame, fill_empty: float | None = None) -> Da
 
     A bucket without amounts shows ``fill_empty`` for both extremes.
     """
-    days = countable(trips).groupBy("date").agg(*SHARES_AND_EXTREMES.measure())
+    days = SHARES_AND_EXTREMES.by(countable(trips), "date")
     return days.select("date", *SHARES_AND_EXTREMES.wide(fill_empty))
 
 
 def whole_percentages(trips: DataFrame) -> DataFrame:
     """Per day the five known buckets as whole percentages of the trips with a known count."""
     columns = (
-        percentage(count_column(bucket), "trips", decimals=0)
+        percentage(bucket.count_column, "trips", decimals=0)
         .cast("int")
-        .alias(percentage_column(bucket))
+        .alias(bucket.percentage_column)
         for bucket in KNOWN_COUNTS
     )
-    days = with_known_count(trips).groupBy("date").agg(*KNOWN_SHARES.measure())
-    return days.select("date", *columns)
+    return KNOWN_SHARES.by(with_known_count(trips), "date").select("date", *columns)
 
 
 def long_shares(trips: DataFrame) -> DataFrame:

@@ -72,8 +72,13 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.005) -> DataFrame:
 def sampled_shares(trips: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Monthly passenger shares of a repeatable random sample, beside the exact number of trips."""
     draws = repeatable_sample(countable(trips), ["date", "passenger_count"], fraction, seed)
-    months = draws.groupBy(pickup_month()).agg(
-        trip_count("all_trips"), *SHARES.measure(only=F.col("drawn"))
+    drawn_only = (
+        F.expr(f"sum(if(drawn, {name}, 0)) AS {name}") for name in ("trips", *SHARES.count_columns)
+    )
+    months = (
+        SHARES.by(draws, pickup_month(), "drawn")
+        .groupBy("pickup_month")
+        .agg(F.sum("trips").alias("all_trips"), *drawn_only)
     )
     return months.select(
         "pickup_month",

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ridemix.functions.numbers import percentage
 from ridemix.operators.tally import amount_extremes
-from ridemix.operators.wide import Layout, every_count_layout, spread
+from ridemix.operators.wide import every_count_layout, spread
 from ridemix.plans.common import countable, dated, day_percentage, pickup_month, trip_count
 from ridemix.plans.daily import count_stats
-from ridemix.sources.storage import materialize
+from ridemix.sources.storage import materialize_and_measure
 from ridemix.sources.tables import load
 
 TOTALS_VIEW = "daily_count_totals"
@@ -38,21 +38,22 @@ _RESULT_VIEW_QUERY = """
 """
 
 
-def greatest_count(rows: DataFrame) -> int | None:
-    """The greatest passenger count of trips or totals; ``None`` if no count is known."""
-    return rows.agg(F.max("passenger_count")).first()[0]
+def with_greatest_count(totals: DataFrame) -> tuple[DataFrame, int | None]:
+    """Checkpoint totals, and find their greatest passenger count; ``None`` if none is known."""
+    totals, figures = materialize_and_measure(totals, greatest=F.max("passenger_count"))
+    return totals, figures["greatest"]
 
 
-def spread_shares(totals: DataFrame, layout: Layout) -> DataFrame:
+def spread_shares(totals: DataFrame, greatest: int | None, *day_columns: str) -> DataFrame:
     """Turn totals per day and count into the wide table; whatever is missing shows as 0."""
     long = totals.select("*", day_percentage())
-    return spread(long, ["date"], "passenger_count", layout, defaults=("0D", "0D", "0D"))
+    layout = every_count_layout(greatest)
+    return spread(long, ["date", *day_columns], "passenger_count", layout, ("0D", "0D", "0D"))
 
 
 def every_count_shares(trips: DataFrame) -> DataFrame:
     """Per day the percentage and the dearest and cheapest amount of every passenger count."""
-    totals = materialize(count_stats(countable(trips)))
-    return spread_shares(totals, every_count_layout(greatest_count(totals)))
+    return spread_shares(*with_greatest_count(count_stats(countable(trips))))
 
 
 def register_views(trips: DataFrame) -> DataFrame:
@@ -62,9 +63,9 @@ def register_views(trips: DataFrame) -> DataFrame:
     the wide table on top of it, with ``decimal(6,2)`` percentages.
     """
     spark = trips.sparkSession
-    totals = materialize(count_stats(countable(trips)))
+    totals, greatest_count = with_greatest_count(count_stats(countable(trips)))
     slots, columns = [], []
-    for count, (share, greatest, least) in every_count_layout(greatest_count(totals)).items():
+    for count, (share, greatest, least) in every_count_layout(greatest_count).items():
         slot = "-1" if count is None else str(count)
         slots.append(slot)
         columns += [
@@ -89,12 +90,12 @@ def trips_per_100_passengers(trips: DataFrame) -> DataFrame:
     """
     count = F.col("passenger_count")
     negatives_as_one = F.when(count < 0, -1).otherwise(count).alias("passenger_count")
-    totals = materialize(
+    totals, greatest = with_greatest_count(
         dated(trips)
         .groupBy("date", negatives_as_one)
         .agg(trip_count(), F.sum(count).alias("passengers"), *amount_extremes())
     )
-    layout = every_count_layout(greatest_count(totals), PER_100_PASSENGERS)
+    layout = every_count_layout(greatest, PER_100_PASSENGERS)
     long = totals.withColumn(
         "passengers", F.sum("passengers").over(Window.partitionBy("date"))
     ).withColumn("percentage", percentage("trips", "passengers"))

@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from ridemix.plans.common import trip_count
 from ridemix.sources.sinks import output_folder, write_ordered
-from ridemix.sources.storage import Location, scratch_path
-from ridemix.sources.tables import PICKUP, load
+from ridemix.sources.storage import scratch_path
+from ridemix.sources.tables import PICKUP, read_table, table_path
 
 
-def export_trips(trips: DataFrame, output_path: str, files: int = 8, replace: bool = False) -> None:
-    """Write all trips with a pickup time as ``files`` Parquet files, in pickup order throughout."""
-    with output_folder(trips.sparkSession, output_path, replace) as folder:
-        write_ordered(trips.where(F.isnotnull(PICKUP)), folder, PICKUP, files)
+def export_trips(
+    spark: SparkSession, trips_path: str, output_path: str, files: int = 8, replace: bool = False
+) -> None:
+    """Write all stored trips with a pickup time as ``files`` Parquet files, in pickup order.
+
+    Trips of the same instant are ordered by their place in their source file. That lets a crowded
+    instant be cut across files, and a repeated task cuts it in the same place.
+    """
+    with output_folder(spark, output_path, replace) as folder:
+        trips = read_table(spark, trips_path).withColumn("_place", F.col("_metadata.row_index"))
+        order = [PICKUP, "_place"]
+        write_ordered(trips.where(F.isnotnull(PICKUP)), folder, order, files, leave_out=["_place"])
 
 
 def export_index(spark: SparkSession, export_path: str) -> DataFrame:
@@ -22,17 +30,18 @@ def export_index(spark: SparkSession, export_path: str) -> DataFrame:
 
     Files are numbered from 1 in the order of their names.
     """
-    names = F.lit(Location(spark, export_path).names("part-*.parquet"))
-    file_name = F.col("_metadata.file_name")
+    number = F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("int") + 1
     return (
         spark.read.parquet(export_path)
-        .groupBy(F.to_date(PICKUP).alias("date"))
+        .groupBy(F.to_date(PICKUP).alias("date"), F.col("_metadata.file_name").alias("file_name"))
+        .agg(trip_count(), F.min(PICKUP).alias("first"), F.max(PICKUP).alias("last"))
+        .groupBy("date")
         .agg(
-            trip_count(),
-            F.min(PICKUP).alias("first_pickup"),
-            F.max(PICKUP).alias("last_pickup"),
-            F.array_position(names, F.min(file_name)).cast("int").alias("first_file"),
-            F.array_position(names, F.max(file_name)).cast("int").alias("last_file"),
+            F.sum("trips").alias("trips"),
+            F.min("first").alias("first_pickup"),
+            F.max("last").alias("last_pickup"),
+            F.min(number).alias("first_file"),
+            F.max(number).alias("last_file"),
         )
     )
 
@@ -40,5 +49,5 @@ def export_index(spark: SparkSession, export_path: str) -> DataFrame:
 def trips_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all trips as eight ordered files, and return which dates lie in which."""
     output_path = scratch_path(spark, "trip-export")
-    export_trips(load(spark, data_dir, "trips"), output_path)
+    export_trips(spark, table_path(data_dir, "trips"), output_path)
     return export_index(spark, output_path)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import PASSENGER_BUCKETS, bucket_label
-from ridemix.functions.periods import month_spans, wall_clock
-from ridemix.operators.tally import amount_extremes, merged_extremes, percentage_column
+from ridemix.functions.periods import date_literal, month_spans, wall_clock
+from ridemix.operators.tally import amount_extremes, merged_extremes, sums
 from ridemix.operators.wide import MEASURES, every_count_layout, gather_counts
 from ridemix.plans.common import SHARES, countable, day_percentage, pickup_month, trip_count
 from ridemix.plans.daily import bucket_counts, count_stats
-from ridemix.plans.every_count import greatest_count, spread_shares
+from ridemix.plans.every_count import spread_shares, with_greatest_count
 from ridemix.sources.sinks import output_folder
-from ridemix.sources.storage import Location, materialize, scratch_path
+from ridemix.sources.storage import Location, materialize_and_measure, scratch_path
 from ridemix.sources.tables import PICKUP, load
 from ridemix.sources.versioned import VersionedTable
 
@@ -25,17 +25,22 @@ _MONTH_FOLDERS = "pickup_month=*"
 _PUBLISHED_MARK = "_PUBLISHED"
 
 
-def backfill(trips: DataFrame, output_path: str) -> None:
+def backfill(trips: DataFrame, output_path: str, open_month: date | None = None) -> None:
     """Publish the daily shares of every month that is not published yet, one folder per month.
 
-    A folder has two files in date order and counts as published once it holds the mark. All open
-    months are computed in one scan, from which the published ones are excluded. A folder that a
-    stopped run left without its mark is set aside and made anew.
+    A folder has two files in date order and counts as published once it holds the mark. All
+    missing months are computed in one scan, from which the published ones are excluded. A folder
+    that a stopped run left without its mark is set aside and made anew.
+
+    A published month is final. ``open_month`` is a day of the first month that is still filling;
+    it is held back, and so are all later ones.
     """
     spark = trips.sparkSession
     output = Location(spark, output_path)
     for span in month_spans(published_months(spark, output_path)):
         trips = trips.where(~span.holds(PICKUP))
+    if open_month is not None:
+        trips = trips.where(F.to_date(PICKUP) < date_literal(open_month.replace(day=1)))
     half = F.ntile(2).over(Window.partitionBy("pickup_month").orderBy("date"))
     days = bucket_counts(trips).select("date", pickup_month(), "trips", *SHARES.wide())
 
@@ -70,7 +75,7 @@ def published_months(spark: SparkSession, output_path: str) -> list[date]:
 
 def published_days(spark: SparkSession, output_path: str) -> DataFrame:
     """The rows of all months that :func:`backfill` has finished."""
-    shares = [percentage_column(bucket) for bucket in PASSENGER_BUCKETS]
+    shares = [bucket.percentage_column for bucket in PASSENGER_BUCKETS]
     columns = {"date": "date", "pickup_month": "date", "trips": "bigint"}
     columns |= dict.fromkeys(shares, "double")
     months = published_months(spark, output_path)
@@ -95,7 +100,7 @@ def apply_loads(trips: DataFrame, table_path: str, loaded_before: datetime | Non
         trips = trips.where(F.col("loaded_at") > wall_clock(datetime.fromisoformat(applied)))
     if loaded_before is not None:
         trips = trips.where(F.col("loaded_at") < wall_clock(loaded_before))
-    totals = materialize(
+    totals, figures = materialize_and_measure(
         countable(trips)
         .groupBy("date", bucket_label())
         .agg(
@@ -104,24 +109,20 @@ def apply_loads(trips: DataFrame, table_path: str, loaded_before: datetime | Non
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
-        .select("*", pickup_month())
+        .select("*", pickup_month()),
+        last_load=F.max("last_loaded_at").cast("string"),
     )
-    last_load = totals.agg(F.max("last_loaded_at").cast("string")).first()[0]
-    if table.exists:
-        if last_load is None:
-            return
-        totals = (
-            totals.unionByName(table.read(table.partitions_of(totals)).drop("percentage"))
-            .groupBy("date", "bucket", "pickup_month")
-            .agg(
-                F.sum("trips").alias("trips"),
-                *merged_extremes(),
-                F.min("first_loaded_at").alias("first_loaded_at"),
-                F.max("last_loaded_at").alias("last_loaded_at"),
-            )
-        )
-    with table.noting(applied_through=last_load):
-        table.overwrite_partitions(totals.select("*", day_percentage()))
+    if table.exists and figures["last_load"] is None:
+        return
+    merge = [
+        *sums("trips"),
+        *merged_extremes(),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    ]
+    days = table.merged_with(totals, ["date", "bucket"], merge)
+    with table.noting(applied_through=figures["last_load"]):
+        table.overwrite_partitions(days.select(*totals.columns, day_percentage()))
 
 
 def applied_shares(spark: SparkSession, table_path: str, since: datetime) -> DataFrame:
@@ -142,19 +143,19 @@ def write_monthly_tables(trips: DataFrame, output_path: str, replace: bool = Fal
     The trips are read once. Months of the same width are written together.
     """
     with output_folder(trips.sparkSession, output_path, replace) as folder:
-        totals = materialize(count_stats(countable(trips)))
-        widest = spread_shares(totals, every_count_layout(greatest_count(totals)))
-        months = totals.groupBy(pickup_month()).agg(F.max("passenger_count").alias("greatest"))
-        days = materialize(widest.select("*", pickup_month()).join(months, "pickup_month"))
-        for (greatest,) in days.select("greatest").distinct().collect() or [(None,)]:
-            columns = (name for names in every_count_layout(greatest).values() for name in names)
-            (
-                days.where(F.col("greatest").eqNullSafe(greatest))
-                .selectExpr("date", *columns, "pickup_month")
-                .repartition("pickup_month")
-                .write.partitionBy("pickup_month")
-                .parquet(folder, mode="append")
-            )
+        totals, greatest = with_greatest_count(count_stats(countable(trips)))
+        own_greatest = F.max("passenger_count").over(Window.partitionBy("pickup_month"))
+        months = totals.select("*", pickup_month()).withColumn(
+            "width", F.coalesce(own_greatest, F.lit(-1))
+        )
+        days, figures = materialize_and_measure(
+            spread_shares(months, greatest, "pickup_month", "width").repartition("pickup_month"),
+            widths=F.collect_set("width"),
+        )
+        for width in figures["widths"] or [-1]:
+            columns = (name for names in every_count_layout(width).values() for name in names)
+            table = days.where(f"width = {width}").selectExpr("date", *columns, "pickup_month")
+            table.write.partitionBy("pickup_month").parquet(folder, mode="append")
 
 
 def combined_monthly_tables(spark: SparkSession, tables_path: str) -> DataFrame:

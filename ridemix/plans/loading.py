@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemix.functions.periods import period_start
-from ridemix.operators.joins import join_on, lookup_join
+from ridemix.operators.joins import Lookup, join_on
 from ridemix.operators.tally import amount_extremes
 from ridemix.plans.common import dated, trip_count
 from ridemix.sources.deliveries import check_lines, header_lines, parse_trips
@@ -18,7 +18,9 @@ from ridemix.sources.storage import materialize, scratch_path
 from ridemix.sources.tables import DROPOFF, PICKUP, TRIP_COLUMNS, load
 from ridemix.sources.versioned import VersionedTable
 
-QUARANTINE = "quarantine"
+# Side partitions: the rejected lines, and one row for each file that a table holds.
+QUARANTINE = "_quarantine"
+LEDGER = "_files"
 
 # A delivered trip is a known one if it agrees with a stored row in these columns.
 MATCH_COLUMNS = (PICKUP, DROPOFF, "trip_distance", "total_amount")
@@ -27,26 +29,26 @@ MATCH_COLUMNS = (PICKUP, DROPOFF, "trip_distance", "total_amount")
 def load_files(lines: DataFrame, table_path: str) -> None:
     """Add the data lines of new files to a typed trip table or, if they are bad, its quarantine.
 
-    Trips go to the folder of their pickup month and rejected lines to the folder ``quarantine``
-    beside them. One write does both, so every line is parsed once and ends up in exactly one place.
+    Trips go to the folder of their pickup month and rejected lines to a quarantine folder beside
+    them. One write does both, so every line is parsed once and ends up in exactly one place.
     """
     table = VersionedTable(lines.sparkSession, table_path, partition_by="pickup_month")
     if table.exists:
-        loaded_files = materialize(table.read().select("file_id").distinct())
-        lines = lookup_join(lines, loaded_files, ["file_id"], "left_anti")
+        lines = Lookup(table.read([LEDGER]).select("file_id"), ["file_id"]).join(lines, "left_anti")
     rejected = F.isnotnull("reason")
     month = period_start(PICKUP, "month").cast("string")
     placed = {
         "pickup_month": F.when(rejected, QUARANTINE).otherwise(month),
         "line_text": F.when(rejected, F.col("line_text")),
     }
-    table.append(check_lines(lines).withColumns(placed).drop("file_name"))
+    checked = check_lines(lines).withColumns(placed).drop("file_name")
+    files = lines.select("file_id").distinct().withColumn("pickup_month", F.lit(LEDGER))
+    table.append(checked.unionByName(files, allowMissingColumns=True))
 
 
 def loaded_trips(spark: SparkSession, table_path: str) -> DataFrame:
     """The trips that :func:`load_files` accepted, with the file and line that each came from."""
-    table = VersionedTable(spark, table_path)
-    return table.read(table.partitions - {QUARANTINE}).select("file_id", "line_no", *TRIP_COLUMNS)
+    return VersionedTable(spark, table_path).read().select("file_id", "line_no", *TRIP_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, table_path: str) -> DataFrame:
@@ -58,27 +60,31 @@ def quarantined_lines(spark: SparkSession, table_path: str) -> DataFrame:
 def store_issues(lines: DataFrame, table_path: str) -> None:
     """Store the trips of each file name's latest issue in place of those of its earlier issue.
 
-    Each name has a partition of its own, so a re-issue rewrites no other file's trips. Line 1 is
-    stored too, as a row without a trip: it records the issue in force even if that has no trips.
+    Each name has a partition of its own, so a re-issue rewrites no other file's trips. The ledger
+    records the issue in force, even if that has no trips.
     """
     table = VersionedTable(lines.sparkSession, table_path, partition_by="name_hash")
-    issues = header_lines(lines).groupBy("file_name").agg(F.max("file_id").alias("file_id"))
+    issues = header_lines(lines).select("file_name", "file_id", F.lit(None).alias("held"))
     if table.exists:
-        in_force = header_lines(table.read()).select("file_name", F.col("file_id").alias("held"))
-        issues = issues.join(in_force, "file_name", "left").where("held IS NULL OR file_id > held")
-    issues = materialize(issues.select("file_name", "file_id", F.md5("file_name").alias("name_hash")))
+        held = table.read([LEDGER]).selectExpr("file_name", "file_id", "file_id AS held")
+        issues = issues.union(held)
+    latest = (F.max(name).alias(name) for name in ("file_id", "held"))
+    in_force = materialize(issues.groupBy("file_name").agg(*latest))
+    new_issues = in_force.where("held IS DISTINCT FROM file_id").selectExpr(
+        "file_id", "file_name", "md5(file_name) AS name_hash"
+    )
 
     # Joining before parsing spares the lines of outdated issues.
-    new_lines = lookup_join(lines.drop("file_name"), issues, ["file_id"])
+    new_lines = Lookup(new_issues, ["file_id"]).join(lines.drop("file_name"))
     trips = parse_trips(new_lines, list(TRIP_COLUMNS)).drop("line_text")
-    first_lines = issues.withColumn("line_no", F.lit(1).cast("long"))
-    table.overwrite_partitions(trips.unionByName(first_lines, allowMissingColumns=True))
+    ledger = in_force.select("file_id", "file_name", F.lit(LEDGER).alias("name_hash"))
+    table.overwrite_partitions(trips.unionByName(ledger, allowMissingColumns=True))
 
 
 def issued_trips(spark: SparkSession, table_path: str) -> DataFrame:
     """The trips of the issues in force in a table kept by :func:`store_issues`."""
-    rows = VersionedTable(spark, table_path).read()
-    return rows.where(F.col("line_no") > 1).select("file_name", "file_id", "line_no", *TRIP_COLUMNS)
+    trips = VersionedTable(spark, table_path).read()
+    return trips.select("file_name", "file_id", "line_no", *TRIP_COLUMNS)
 
 
 def merge_files(trips: DataFrame, lines: DataFrame, table_path: str) -> None:
@@ -102,15 +108,16 @@ def merge_files(trips: DataFrame, lines: DataFrame, table_path: str) -> None:
     else:
         stored = trips.select(*TRIP_COLUMNS, F.lit("stored").alias("origin"), month)
 
-    counts = delivered.select(*MATCH_COLUMNS, F.col("passenger_count").alias("new_count"))
+    new_count = F.col("passenger_count").alias("new_count")
+    counts = Lookup(delivered.select(*MATCH_COLUMNS, new_count), MATCH_COLUMNS)
     changed = F.isnotnull("new_count") & ~F.equal_null("new_count", "passenger_count")
-    corrected = lookup_join(stored, counts, MATCH_COLUMNS, "left").withColumns(
+    corrected = counts.join(stored, "left").withColumns(
         {
             "origin": F.when(changed, "updated").otherwise(F.col("origin")),
             "passenger_count": F.coalesce("new_count", "passenger_count"),
         }
     )
-    known = stored.select(*MATCH_COLUMNS).distinct()
+    known = counts.join(stored.select(*MATCH_COLUMNS), "left_semi").distinct()
     added = join_on(delivered, known, MATCH_COLUMNS, "left_anti")
     table.overwrite_partitions(
         corrected.drop("new_count").unionByName(added.withColumn("origin", F.lit("inserted")))

@@ -113,9 +113,7 @@ def share_anomalies(trips: DataFrame, history_days: int = 28, threshold: float =
     expected = F.col("day_trips") * usual
     score = F.try_divide(F.col("trips") - expected, F.sqrt(expected * (1 - usual)))
     return (
-        countable(trips)
-        .groupBy("date")
-        .agg(*SHARES.measure())
+        SHARES.by(countable(trips), "date")
         .select("date", SHARES.long(keep_empty=True), F.col("trips").alias("day_trips"))
         .withColumn("usual_share", F.sum("trips").over(before) / F.sum("day_trips").over(before))
         .withColumn("score", score)

@@ -14,12 +14,9 @@ from ridemix.sources.tables import PICKUP, load
 def shares_by_grain(trips: DataFrame, grain: str = "hour") -> DataFrame:
     """Passenger shares and overall extremes per minute, hour, day, week, month, quarter or year."""
     start = f"{grain}_start"
-    return (
-        countable(trips)
-        .groupBy(period_start(PICKUP, grain).alias(start))
-        .agg(*SHARES.measure(), *amount_extremes())
-        .select(start, "trips", *SHARES.wide(), "max_amount", "min_amount")
-    )
+    period = period_start(PICKUP, grain).alias(start)
+    tallies = SHARES.by(countable(trips), period, also=amount_extremes())
+    return tallies.select(start, "trips", *SHARES.wide(), "max_amount", "min_amount")
 
 
 def weekly_profile(trips: DataFrame) -> DataFrame:
@@ -27,16 +24,9 @@ def weekly_profile(trips: DataFrame) -> DataFrame:
 
     ``lift`` is a bucket's share in that hour divided by its share of all trips.
     """
-    cells = (
-        countable(trips)
-        .groupBy((F.weekday("date") + 1).alias("weekday"), F.hour(PICKUP).alias("pickup_hour"))
-        .agg(*SHARES.measure())
-        .select(
-            "weekday",
-            "pickup_hour",
-            F.col("trips").alias("hour_trips"),
-            SHARES.long(keep_empty=True),
-        )
+    weekday, hour = (F.weekday("date") + 1).alias("weekday"), F.hour(PICKUP).alias("pickup_hour")
+    cells = SHARES.by(countable(trips), weekday, hour).select(
+        "weekday", "pickup_hour", F.col("trips").alias("hour_trips"), SHARES.long(keep_empty=True)
     )
     all_hours = Window.partitionBy("bucket")
     overall_share = F.sum("trips").over(all_hours) / F.sum("hour_trips").over(all_hours)
@@ -50,9 +40,7 @@ def weekly_profile(trips: DataFrame) -> DataFrame:
 def period_rollup(trips: DataFrame) -> DataFrame:
     """Shares and extremes by day, week, month and year, all merged from the daily tallies."""
     return (
-        countable(trips)
-        .groupBy("date")
-        .agg(*SHARES_AND_EXTREMES.measure())
+        SHARES_AND_EXTREMES.by(countable(trips), "date")
         .select("*", each_period("date", ("day", "week", "month", "year")))
         .groupBy("grain", "period_start")
         .agg(*SHARES_AND_EXTREMES.merge())
@@ -67,9 +55,7 @@ def vendor_payment_totals(trips: DataFrame) -> DataFrame:
     """
     levels = F.array(*map(F.lit, ("vendor_payment", "vendor", "payment", "all")))
     return (
-        countable(trips)
-        .groupBy("vendorid", "payment_type")
-        .agg(*SHARES.measure())
+        SHARES.by(countable(trips), "vendorid", "payment_type")
         .cube("vendorid", "payment_type")
         .agg(F.get(levels, F.grouping_id().cast("int")).alias("grouped_by"), *SHARES.merge())
         .select("grouped_by", "vendorid", "payment_type", "trips", *SHARES.wide())

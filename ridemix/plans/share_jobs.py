@@ -38,7 +38,7 @@ def publish_shares(
     """Publish each day's percentage of trips with unknown, 0, 1, 2, 3 and 4 or more passengers."""
     with output_folder(spark, output_path, replace) as folder:
         trips = delivered_trips(spark, input_path, dates, with_amount=False)
-        write_ordered(daily.shares(trips), folder, "date", OUTPUT_FILES)
+        write_ordered(daily.shares(trips), folder, ["date"], OUTPUT_FILES)
 
 
 def publish_extremes(
@@ -47,7 +47,7 @@ def publish_extremes(
     """Publish the daily shares with each bucket's dearest and cheapest trip, 0 if it has none."""
     with output_folder(spark, output_path, replace) as folder:
         table = daily.shares_and_extremes(delivered_trips(spark, input_path, dates), fill_empty=0.0)
-        write_ordered(table, folder, "date", OUTPUT_FILES)
+        write_ordered(table, folder, ["date"], OUTPUT_FILES)
 
 
 def publish_every_count(
@@ -56,7 +56,7 @@ def publish_every_count(
     """Publish daily share and extremes for every passenger count up to the greatest found."""
     with output_folder(spark, output_path, replace) as folder:
         table = every_count.every_count_shares(delivered_trips(spark, input_path, dates))
-        write_ordered(table, folder, "date", OUTPUT_FILES)
+        write_ordered(table, folder, ["date"], OUTPUT_FILES)
 
 
 def publish_every_count_sql(
@@ -65,7 +65,7 @@ def publish_every_count_sql(
     """Publish the every-count table with decimal percentages, and leave its SQL views in place."""
     with output_folder(spark, output_path, replace) as folder:
         table = every_count.register_views(delivered_trips(spark, input_path, dates))
-        write_ordered(table, folder, "date", OUTPUT_FILES)
+        write_ordered(table, folder, ["date"], OUTPUT_FILES)
 
 
 def publish_report(
@@ -77,7 +77,7 @@ def publish_report(
         report = daily.whole_percentages(trips).withColumns(
             {"day": F.col("date"), "date": F.date_format("date", REPORT_DATE_FORMAT)}
         )
-        write_ordered(report, folder, "day", OUTPUT_FILES, keep_order_column=False)
+        write_ordered(report, folder, ["day"], OUTPUT_FILES, leave_out=["day"])
 
 
 def passenger_rate_report(spark: SparkSession, input_path: str, dates: DateRange) -> DataFrame:

@@ -33,9 +33,7 @@ def zone_shares(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Daily shares and extremes of every pickup zone, with its name and borough if listed."""
     names = zones.select(F.col("locationid").alias("pulocationid"), "borough", "zone_name")
     return (
-        countable(trips)
-        .groupBy("date", "pulocationid")
-        .agg(*SHARES_AND_EXTREMES.measure())
+        SHARES_AND_EXTREMES.by(countable(trips), "date", "pulocationid")
         .join(names, "pulocationid", "left")
         .select("date", *names.columns, "trips", *SHARES_AND_EXTREMES.wide())
     )
@@ -46,9 +44,7 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     boroughs = zones.select("locationid", "borough")
     flow = ["pickup_month", "pickup_borough", "dropoff_borough"]
     return (
-        countable(trips)
-        .groupBy(pickup_month(), "pulocationid", "dolocationid")
-        .agg(*SHARES.measure())
+        SHARES.by(countable(trips), pickup_month(), "pulocationid", "dolocationid")
         .join(boroughs.toDF("pulocationid", "pickup_borough"), "pulocationid", "left")
         .join(boroughs.toDF("dolocationid", "dropoff_borough"), "dolocationid", "left")
         .fillna(UNKNOWN_BOROUGH, ["pickup_borough", "dropoff_borough"])
@@ -65,11 +61,9 @@ def gap_filled_shares(trips: DataFrame, zones: DataFrame, dates: DateRange) -> D
     """
     # Days before the range are all filed under its first day, where the latest of them wins.
     tally = F.struct(F.col("date").alias("as_of"), "trips", *SHARES.count_columns)
+    until_last_day = countable(trips).where(F.col("date") <= date_literal(dates.last))
     known = (
-        countable(trips)
-        .where(F.col("date") <= date_literal(dates.last))
-        .groupBy(F.col("pulocationid").alias("locationid"), "date")
-        .agg(*SHARES.measure())
+        SHARES.by(until_last_day, F.col("pulocationid").alias("locationid"), "date")
         .groupBy("locationid", F.greatest("date", date_literal(dates.first)).alias("date"))
         .agg(F.max(tally).alias("tally"))
     )
@@ -89,10 +83,7 @@ def rolling_week_shares(trips: DataFrame) -> DataFrame:
     week = Window.partitionBy("pulocationid").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
     pooled = {name: F.sum(name).over(week) for name in ("trips", *SHARES.count_columns)}
     return (
-        countable(trips)
-        .where(F.isnotnull("pulocationid"))
-        .groupBy("pulocationid", "date")
-        .agg(*SHARES.measure())
+        SHARES.by(countable(trips).where(F.isnotnull("pulocationid")), "pulocationid", "date")
         .withColumns({**pooled, "active_days": F.count("*").over(week).cast("int")})
         .select("pulocationid", "date", "trips", "active_days", *SHARES.wide())
         .withColumnRenamed("trips", "week_trips")
@@ -101,10 +92,9 @@ def rolling_week_shares(trips: DataFrame) -> DataFrame:
 
 def compare_periods(trips: DataFrame, before: DateRange, after: DateRange) -> DataFrame:
     """Each zone's shares in two periods, and the change in percentage points."""
-    zone = Window.partitionBy("pulocationid")
 
-    def share(trips_column: str) -> Column:
-        return percentage(trips_column, F.sum(trips_column).over(zone))
+    def share(count: str) -> Column:
+        return percentage(count, f"sum({count}) OVER (PARTITION BY pulocationid)")
 
     return (
         countable(trips)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ridemix.functions.fields import header_names, read_field, split_fields
-from ridemix.operators.joins import lookup_join
+from ridemix.operators.joins import Lookup
 from ridemix.sources.storage import scratch_path
 from ridemix.sources.tables import PICKUP, SCHEMAS, SHARE_COLUMNS, TRIP_COLUMNS
 
@@ -103,13 +103,14 @@ def _is_numbered(lines: DataFrame) -> bool:
 
 def _locate_fields(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add each column's position ``<name>_at`` (0 if not in the header) and ``<name>_text``."""
-    layouts = headers.withColumn("names", header_names("line_text")).selectExpr(
+    layouts = headers.select("file_id", header_names("line_text").alias("names")).selectExpr(
         "file_id",
         "size(names) AS header_fields",
         *(f"int(array_position(names, '{name}')) AS {name}_at" for name in columns),
     )
     return (
-        lookup_join(lines, layouts, ["file_id"], "left")
+        Lookup(layouts, ["file_id"])
+        .join(lines, "left")
         .withColumn("fields", split_fields("line_text"))
         .selectExpr("*", *(f"get(fields, {name}_at - 1) AS {name}_text" for name in columns))
     )
@@ -170,6 +171,8 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
         .select("file_id", "path_hash", "block_start", shift.alias("shift"))
     )
-    return lookup_join(placed, blocks, ["path_hash", "block_start"]).select(
-        "file_id", "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
+    return (
+        Lookup(blocks, ["path_hash", "block_start"])
+        .join(placed)
+        .selectExpr("file_id", "file_name", "position + shift AS line_no", "line_text")
     )

@@ -6,10 +6,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridemix.sources.storage import Location
 
+# Spark numbers its files with five digits, so more of them would not sort by name.
+MAX_ORDERED_FILES = 100_000
+
 
 @contextmanager
 def output_folder(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
@@ -37,20 +39,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_ordered(
-    rows: DataFrame, path: str, order_by: str, files: int, keep_order_column: bool = True
+    rows: DataFrame, path: str, order_by: Sequence[str], files: int, leave_out: Sequence[str] = ()
 ) -> None:
     """Write ``files`` Parquet files that are in order when read by name, one after the other.
 
-    The files are of similar size, because rows that tie may be cut across files. There are fewer
-    files only if there are fewer rows. One range shuffle does the work of both a global sort and
-    a repartition.
+    One range shuffle does the work of both a global sort and a repartition. Rows that tie in all
+    of ``order_by`` stay in one file, so there are fewer files only if there are fewer different
+    rows. Columns that serve only the order can be named in ``leave_out``.
     """
-    if files < 1:
-        raise ValueError(f"files must be at least 1, got {files}")
-    ordered = (
-        rows.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(files, order_by, "_tie")
-        .drop("_tie")
-        .sortWithinPartitions(order_by)
-    )
-    (ordered if keep_order_column else ordered.drop(order_by)).write.parquet(path)
+    if not 1 <= files <= MAX_ORDERED_FILES:
+        raise ValueError(f"files must lie in 1..{MAX_ORDERED_FILES}, got {files}")
+    ordered = rows.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
+    ordered.drop(*leave_out).write.parquet(path)

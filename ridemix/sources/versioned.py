@@ -8,7 +8,9 @@ make up the table::
     <table>/_versions/0000000007.json
 
 The version file also carries the job's note of how far it has got, so data and progress cannot
-disagree. A table has one writer at a time.
+disagree. For the same reason a job may keep records of its own, such as rejected lines, in *side
+partitions*: their names start with an underscore, and they are read only when asked for by name.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,17 +24,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridemix.operators.joins import join_on
 from ridemix.sources.sinks import write_table
 from ridemix.sources.storage import Location, OwnLocation
 
 # For how many versions a long-running writer leaves its outdated files to slow readers.
 RETAINED_VERSIONS = 20
 
+# After how many appends the pieces of a partition are written anew as one.
+MAX_PIECES = 100
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def partition_name(value: Column) -> Column:
     """The name that Spark gives the partition of a date, whole number or plain word."""
-    return F.coalesce(value.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
 
 
 class VersionedTable:
@@ -64,8 +70,9 @@ class VersionedTable:
 
     @property
     def partitions(self) -> set[str]:
-        """The partitions that hold rows."""
-        return set(self._state["writes"])
+        """The partitions that hold rows, without the side partitions."""
+        names = self._state["writes"]
+        return {name for name in names if name == _NULL_PARTITION or not name.startswith("_")}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the given rows belong in."""
@@ -87,15 +94,17 @@ class VersionedTable:
             reader = reader.option("basePath", self._data.uri)
         return reader.parquet(*folders).select(*schema.names)
 
-    def overlaid(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The given rows, and those stored rows of their partitions that have other keys.
+    def merged_with(
+        self, totals: DataFrame, keys: Sequence[str], merge: Sequence[Column]
+    ) -> DataFrame:
+        """New totals and the stored ones of their partitions, made one per key by ``merge``.
 
-        ``rows`` is read several times, so it should be cached or checkpointed.
+        ``totals`` is read twice, so it should come from cached or checkpointed rows.
         """
         if not self.exists:
-            return rows
-        stored = self.read(self.partitions_of(rows)).select(*rows.columns)
-        return join_on(stored, rows.select(*keys), keys, "left_anti").unionByName(rows)
+            return totals
+        stored = self.read(self.partitions_of(totals)).select(*totals.columns)
+        return totals.union(stored).groupBy(*keys, self._state["partition_by"]).agg(*merge)
 
     @contextmanager
     def noting(self, **progress: Any) -> Iterator[None]:
@@ -107,17 +116,16 @@ class VersionedTable:
             self._note = {}
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._change(rows, cleared=(), overwrite=False)
+        """Add rows. Partitions that have come to consist of many pieces are compacted too."""
+        crowded = {name for name, held in self._state["writes"].items() if len(held) >= MAX_PIECES}
+        if crowded:
+            rows = rows.unionByName(self.read(crowded))
+        self._change(rows, cleared=crowded, overwrite=False)
 
     def overwrite_partitions(self, rows: DataFrame, also_clear: Collection[str] = ()) -> None:
         """Make rows the whole content of their partitions; they may come from the old content."""
         self._change(rows, cleared=also_clear, overwrite=True)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add rows in place of the stored rows with the same keys in the same partitions."""
-        self.overwrite_partitions(self.overlaid(rows, keys))
-
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need, for whoever looks after the storage."""
         used = self._used_writes()

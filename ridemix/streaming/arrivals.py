@@ -12,7 +12,7 @@ from ridemix.sources.storage import materialize, scratch_path
 from ridemix.sources.streams import stream_deliveries
 from ridemix.sources.tables import table_path
 from ridemix.sources.versioned import VersionedTable
-from ridemix.streaming.runner import maintain, output_table, wait_for
+from ridemix.streaming.runner import maintain, output_table
 
 
 def start_delivered_shares(
@@ -28,7 +28,7 @@ def start_delivered_shares(
 
 
 def _add_files(table: VersionedTable, lines: DataFrame) -> None:
-    days = countable(parse_trips(lines)).groupBy("date").agg(*SHARES_AND_EXTREMES.measure())
+    days = SHARES_AND_EXTREMES.by(countable(parse_trips(lines)), "date")
     if table.exists:
         days = materialize(days)
         stored = table.read(table.partitions_of(days.select(pickup_month())))
@@ -44,5 +44,5 @@ def stream_csv_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered files into daily shares and extremes, and return the final table."""
     arrivals = stream_deliveries(spark, table_path(data_dir, "trip_lines"))
     output_path = scratch_path(spark, "delivered-shares")
-    wait_for(start_delivered_shares(arrivals, output_path))
+    start_delivered_shares(arrivals, output_path).awaitTermination()
     return output_table(spark, output_path, "shares").read().drop("tally", "pickup_month")

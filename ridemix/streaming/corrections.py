@@ -15,7 +15,7 @@ from ridemix.sources.storage import scratch_path
 from ridemix.sources.streams import stream_feed
 from ridemix.sources.tables import PICKUP, SHARE_COLUMNS, table_path
 from ridemix.sources.versioned import VersionedTable, partition_name
-from ridemix.streaming.runner import maintain, output_table, wait_for
+from ridemix.streaming.runner import maintain, output_table
 
 _STATED = (*SHARE_COLUMNS, "pulocationid")
 
@@ -42,7 +42,7 @@ def start_corrected_shares(
 
     def tally_again(table: VersionedTable, messages: DataFrame) -> None:
         days = _touched_days(messages)
-        tallies = countable(trips.read(days)).groupBy("date").agg(*SHARES_AND_EXTREMES.measure())
+        tallies = SHARES_AND_EXTREMES.by(countable(trips.read(days)), "date")
         table.overwrite_partitions(tallies.select("date", SHARES_AND_EXTREMES.long()), days)
 
     updates = {trips: _apply_messages, shares: tally_again}
@@ -77,8 +77,9 @@ def _apply_messages(table: VersionedTable, messages: DataFrame) -> None:
 
 def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the current state of every trip, and return the final table."""
+    feed = stream_feed(spark, table_path(data_dir, "trip_feed"))
     output_path = scratch_path(spark, "current-trips")
-    wait_for(start_trip_table(stream_feed(spark, table_path(data_dir, "trip_feed")), output_path))
+    start_trip_table(feed, output_path).awaitTermination()
     return output_table(spark, output_path, "trips").read().drop("date")
 
 
@@ -86,5 +87,5 @@ def stream_corrected_daily_share(spark: SparkSession, data_dir: str) -> DataFram
     """Stream the feed into corrected daily shares and extremes, and return the final table."""
     feed = stream_feed(spark, table_path(data_dir, "trip_feed"))
     output_path = scratch_path(spark, "corrected-shares")
-    wait_for(start_corrected_shares(feed, output_path))
+    start_corrected_shares(feed, output_path).awaitTermination()
     return output_table(spark, output_path, "shares").read()

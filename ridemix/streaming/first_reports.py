@@ -1,7 +1,9 @@
 """Live figures from the meters' first reports. Corrections are left to ``corrections``.
 
 The jobs take the feed as a streaming DataFrame; see :mod:`ridemix.streaming.runner` for the output
-folder and ``every``. There is no watermark, because a message counts however late it comes.
+folder and ``every``. Spark's state remembers which messages have been seen, and each batch's new
+ones are added to the totals in the result table. There is no watermark, because a message counts
+however late it comes.
 """
 
 from __future__ import annotations
@@ -15,104 +17,126 @@ from pyspark.sql.streaming import StreamingQuery
 from ridemix.functions.buckets import bucket_label
 from ridemix.functions.numbers import is_finite
 from ridemix.functions.periods import midnight, period_start, seconds
-from ridemix.operators.joins import fits_broadcast, lookup_join
+from ridemix.operators.joins import Lookup
 from ridemix.operators.ranking import new_maxima
-from ridemix.plans.common import (
-    SHARES,
-    SHARES_AND_EXTREMES,
-    countable,
-    day_percentage,
-    pickup_month,
-)
+from ridemix.operators.tally import amount_extremes, merged_extremes, sums
+from ridemix.plans.common import SHARES, countable, day_percentage, pickup_month, trip_count
 from ridemix.plans.zones import UNKNOWN_BOROUGH
 from ridemix.sources.storage import scratch_path
 from ridemix.sources.streams import stream_feed
 from ridemix.sources.tables import PICKUP, load, table_path
 from ridemix.sources.versioned import VersionedTable
-from ridemix.streaming.runner import append_to_files, maintain, output_table, wait_for
+from ridemix.streaming.runner import maintain, output_table
 
 CUT_OFF = time(6)
 
+_DAY_AND_BUCKET = ("date", "bucket")
+
 
 def first_reports(feed: DataFrame) -> DataFrame:
     """The messages that report a countable trip for the first time, redeliveries included."""
-    return countable(feed.where((F.col("revision") == 0) & ~F.col("voided")))
+    return countable(feed.where("revision = 0 AND NOT voided"))
+
+
+def each_once(messages: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the batch that first brings it; for update mode.
+
+    ``dropDuplicates`` would send all copies of a message to one task. An aggregation merges them
+    before the shuffle, and a row is new as long as all its copies came in the same batch.
+    """
+    return (
+        messages.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*messages.columns)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 def start_daily_shares(
     feed: DataFrame, output_path: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``shares`` current: trips, percentage and extremes per day and bucket."""
-    changed_days = (
-        _each_once(first_reports(feed))
-        .groupBy("date")
-        .agg(*SHARES_AND_EXTREMES.measure())
-        .select("date", SHARES_AND_EXTREMES.long(), pickup_month())
-    )
 
-    def replace_days(table: VersionedTable, days: DataFrame) -> None:
-        table.upsert(days, ["date"])
+    def add_trips(table: VersionedTable, trips: DataFrame) -> None:
+        new = trips.groupBy("date", bucket_label()).agg(trip_count(), *amount_extremes())
+        merge = [*sums("trips"), *merged_extremes()]
+        totals = table.merged_with(new.select("*", pickup_month()), _DAY_AND_BUCKET, merge)
+        figures = ("trips", day_percentage(), "max_amount", "min_amount")
+        table.overwrite_partitions(totals.select(*_DAY_AND_BUCKET, *figures, "pickup_month"))
 
+    reports = first_reports(feed).select("message_id", "date", "passenger_count", "total_amount")
     shares = output_table(feed.sparkSession, output_path, "shares", "pickup_month")
-    return maintain(changed_days, output_path, {shares: replace_days}, every)
+    return maintain(each_once(reports), output_path, {shares: add_trips}, every)
 
 
 def start_borough_windows(
     feed: DataFrame,
     zones: DataFrame,
     output_path: str,
-    length: str = "60 minutes",
-    step: str = "15 minutes",
+    length_minutes: int = 60,
+    step_minutes: int = 15,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``windows`` current: each borough's shares in sliding pickup-time windows."""
-    boroughs = zones.select(F.col("locationid").alias("pulocationid"), "borough")
-    changed_windows = (
-        _each_once(first_reports(feed))
-        .join(F.broadcast(boroughs) if fits_broadcast(boroughs) else boroughs, "pulocationid", "left")
-        .fillna(UNKNOWN_BOROUGH, ["borough"])
-        .groupBy(F.window(PICKUP, length, step), "borough")
-        .agg(*SHARES.measure())
-        .select(F.col("window.start").alias("window_start"), "borough", "trips", *SHARES.wide())
-        .withColumn("month", period_start("window_start", "month"))
-    )
+    """Keep the table ``windows`` current: each borough's shares in sliding pickup-time windows.
 
-    def replace_windows(table: VersionedTable, windows: DataFrame) -> None:
-        table.upsert(windows, ["window_start", "borough"])
-
-    table = output_table(feed.sparkSession, output_path, "windows", "month")
-    return maintain(changed_windows, output_path, {table: replace_windows}, every)
+    Trips are tallied per step, and only those tallies are dealt out to the overlapping windows.
+    """
+    if not 0 < step_minutes <= length_minutes or length_minutes % step_minutes:
+        raise ValueError("a window must last a whole number of steps")
+    length, step = f"{length_minutes} minutes", f"{step_minutes} minutes"
+    boroughs = Lookup(zones.selectExpr("locationid AS pulocationid", "borough"), ["pulocationid"])
+    keys = ("window_start", "borough")
+
+    def add_trips(table: VersionedTable, trips: DataFrame) -> None:
+        placed = boroughs.join(trips, "left").fillna(UNKNOWN_BOROUGH, ["borough"])
+        new = (
+            SHARES.by(placed, F.window(PICKUP, step).alias("step"), "borough")
+            .groupBy(F.window("step.start", length, step), "borough")
+            .agg(*SHARES.merge())
+            .withColumn("window_start", F.col("window.start"))
+            .withColumn("month", period_start("window_start", "month"))
+            .drop("window")
+        )
+        tallies = table.merged_with(new, keys, SHARES.merge())
+        table.overwrite_partitions(
+            tallies.select(*keys, "trips", *SHARES.wide(), *SHARES.count_columns, "month")
+        )
+
+    reports = first_reports(feed).select("message_id", PICKUP, "passenger_count", "pulocationid")
+    windows = output_table(feed.sparkSession, output_path, "windows", "month")
+    return maintain(each_once(reports), output_path, {windows: add_trips}, every)
 
 
 def start_closed_days(
     feed: DataFrame, output_path: str, cut_off: time = CUT_OFF, every: str | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Close each day at ``cut_off`` next morning, and divert the reports sent from then on.
 
     The table ``shares`` has the trips in time, their percentage and the late trips per day and
-    bucket. The late messages themselves go to the Parquet table ``late``. Only ``sent_at`` decides
-    what is late, so a replay gives the same tables as the live run.
+    bucket. The late messages themselves go to the table ``late``. Only ``sent_at`` decides what
+    is late, so a replay gives the same tables as the live run.
     """
     after_midnight = seconds(((24 + cut_off.hour) * 60 + cut_off.minute) * 60 + cut_off.second)
     late = F.col("sent_at") >= midnight("date") + after_midnight
-    reports = first_reports(feed)
-    changed_buckets = (
-        _each_once(reports)
-        .groupBy("date", bucket_label())
-        .agg(F.count_if(~late).alias("trips"), F.count_if(late).alias("late_trips"))
-        .select("*", pickup_month())
-    )
 
-    def replace_buckets(table: VersionedTable, buckets: DataFrame) -> None:
-        counts = table.overlaid(buckets, ["date", "bucket"])
-        table.overwrite_partitions(counts.select("*", day_percentage()))
+    def add_trips(table: VersionedTable, trips: DataFrame) -> None:
+        new = (
+            trips.groupBy("date", bucket_label())
+            .agg(F.count_if(~late).alias("trips"), F.count_if(late).alias("late_trips"))
+            .select("*", pickup_month())
+        )
+        totals = table.merged_with(new, _DAY_AND_BUCKET, sums("trips", "late_trips"))
+        table.overwrite_partitions(totals.select(*new.columns, day_percentage()))
 
-    shares = output_table(feed.sparkSession, output_path, "shares", "pickup_month")
-    late_messages = _each_once(reports.where(late)).select(*feed.columns)
-    return (
-        maintain(changed_buckets, output_path, {shares: replace_buckets}, every),
-        append_to_files(late_messages, output_path, "late", every),
-    )
+    def divert(table: VersionedTable, trips: DataFrame) -> None:
+        table.append(trips.where(late).select(*feed.columns, pickup_month()))
+
+    updates = {
+        output_table(feed.sparkSession, output_path, "shares", "pickup_month"): add_trips,
+        output_table(feed.sparkSession, output_path, "late", "pickup_month"): divert,
+    }
+    return maintain(each_once(first_reports(feed)), output_path, updates, every)
 
 
 def start_record_alerts(
@@ -123,57 +147,62 @@ def start_record_alerts(
     The feed must arrive in order of ``sent_at`` and ``message_id``. The alerts so far are the only
     state: the last of a day and bucket is the amount to beat, which no redelivery can.
     """
-    group = ["date", "bucket"]
-    candidates = (
-        first_reports(feed)
-        .where(is_finite("total_amount"))
-        .select("message_id", "sent_at", "date", bucket_label(), "total_amount")
-    )
 
     def append_records(table: VersionedTable, trips: DataFrame) -> None:
         if table.exists:
-            earlier = table.read(table.partitions_of(trips))
-            standing = earlier.groupBy(*group).agg(F.max("total_amount").alias("standing"))
-            trips = lookup_join(trips, standing, group, "left")
+            earlier = table.read(table.partitions_of(trips)).groupBy(*_DAY_AND_BUCKET)
+            standing = earlier.agg(F.max("total_amount").alias("standing"))
+            trips = Lookup(standing, _DAY_AND_BUCKET).join(trips, "left")
         else:
             trips = trips.withColumn("standing", F.lit(None))
         contenders = trips.where("standing IS NULL OR total_amount > standing")
-        records = new_maxima(contenders, group, ["sent_at", "message_id"], "total_amount")
+        records = new_maxima(contenders, _DAY_AND_BUCKET, ["sent_at", "message_id"], "total_amount")
         beaten = F.coalesce("previous_max", "standing")
         table.append(records.withColumn("previous_max", beaten).drop("standing"))
 
-    alerts = output_table(feed.sparkSession, output_path, "alerts", "date")
+    candidates = (
+        first_reports(feed)
+        .where(is_finite("total_amount"))
+        .select("message_id", "sent_at", "date", bucket_label(), "total_amount", pickup_month())
+    )
+    alerts = output_table(feed.sparkSession, output_path, "alerts", "pickup_month")
     return maintain(candidates, output_path, {alerts: append_records}, every, stateful=False)
 
 
-def _each_once(messages: DataFrame) -> DataFrame:
-    return messages.dropDuplicates(["message_id"])
+def _feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_feed(spark, table_path(data_dir, "trip_feed"))
 
 
 def stream_daily_share_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into daily shares and extremes, and return the final table."""
     output_path = scratch_path(spark, "live-shares")
-    wait_for(start_daily_shares(stream_feed(spark, table_path(data_dir, "trip_feed")), output_path))
+    start_daily_shares(_feed_of(spark, data_dir), output_path).awaitTermination()
     return output_table(spark, output_path, "shares").read().drop("pickup_month")
 
 
 def stream_sliding_borough_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into each borough's shares of the last hour, and return all windows."""
-    feed = stream_feed(spark, table_path(data_dir, "trip_feed"))
-    output_path = scratch_path(spark, "borough-windows")
-    wait_for(start_borough_windows(feed, load(spark, data_dir, "zones"), output_path))
-    return output_table(spark, output_path, "windows").read().drop("month")
+    zones, output_path = load(spark, data_dir, "zones"), scratch_path(spark, "borough-windows")
+    start_borough_windows(_feed_of(spark, data_dir), zones, output_path).awaitTermination()
+    return output_table(spark, output_path, "windows").read().drop(*SHARES.count_columns, "month")
 
 
 def stream_closed_day_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into days that close at 06:00, and return their shares."""
     output_path = scratch_path(spark, "closed-days")
-    wait_for(*start_closed_days(stream_feed(spark, table_path(data_dir, "trip_feed")), output_path))
+    start_closed_days(_feed_of(spark, data_dir), output_path).awaitTermination()
     return output_table(spark, output_path, "shares").read().drop("pickup_month")
 
 
+def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into days that close at 06:00, and return the messages that missed it."""
+    output_path = scratch_path(spark, "closed-days")
+    start_closed_days(_feed_of(spark, data_dir), output_path).awaitTermination()
+    return output_table(spark, output_path, "late").read().drop("pickup_month")
+
+
 def stream_record_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into alerts on record amounts, and return them all."""
     output_path = scratch_path(spark, "record-alerts")
-    wait_for(start_record_alerts(stream_feed(spark, table_path(data_dir, "trip_feed")), output_path))
-    return output_table(spark, output_path, "alerts").read()
+    start_record_alerts(_feed_of(spark, data_dir), output_path).awaitTermination()
+    return output_table(spark, output_path, "alerts").read().drop("pickup_month")

@@ -11,8 +11,9 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from ridemix.sources.storage import is_local
 from ridemix.sources.versioned import VersionedTable
 
 Update = Callable[[VersionedTable, DataFrame], None]
@@ -63,35 +64,24 @@ def maintain(
             finally:
                 batch.unpersist()
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(apply)
-    return _start(changes.sparkSession, writer, f"{output_path}/_checkpoint", every)
-
-
-def append_to_files(
-    rows: DataFrame, output_path: str, name: str, every: str | None
-) -> StreamingQuery:
-    """Start appending each row once to a plain Parquet table in a job's output folder."""
-    writer = rows.writeStream.format("parquet").option("path", f"{output_path}/{name}")
-    return _start(rows.sparkSession, writer, f"{output_path}/_checkpoint_{name}", every)
-
-
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str, every: str | None
-) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
-    with _settings(spark, unset):
-        return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
+    with _settings(changes.sparkSession, _unset_state_defaults(changes.sparkSession)):
+        return (
+            changes.writeStream.outputMode("update")
+            .foreachBatch(apply)
+            .option("checkpointLocation", f"{output_path}/_checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+
+
+def _unset_state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for the state that apply unless the session has its own."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each shuffle partition is a database of its own, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
 
 
 @contextmanager
