@@ -30,6 +30,13 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.split(line, ",")
 
 
+def field_at(line: ColumnOrName, position: ColumnOrName) -> Column:
+    """One field, counted from 1, without splitting the whole line; empty if there is none."""
+    comma = F.lit(",")
+    up_to_field = F.call_function("substring_index", F.concat(line, comma), comma, position)
+    return F.substring_index(up_to_field, ",", -1)
+
+
 def header_names(header: ColumnOrName) -> Column:
     """The names in a header, with ASCII letters (and no others) in lower case."""
     return split_fields(F.translate(header, string.ascii_uppercase, string.ascii_lowercase))
@@ -48,9 +55,9 @@ def narrowest_type(text: ColumnOrName) -> Column:
     """The first of int, double, timestamp and string that fits a field; null if it is empty."""
     text = as_column(text)
     return (
-        F.when(_has_form(text, _WHOLE_NUMBER), "int")
+        F.when(text.contains(":") & read_field(text, "timestamp_ntz").isNotNull(), "timestamp")
+        .when(~text.contains(".") & _has_form(text, _WHOLE_NUMBER), "int")
         .when(_has_form(text, _FORMS["double"]), "double")
-        .when(read_field(text, "timestamp_ntz").isNotNull(), "timestamp")
         .when(text != "", "string")
     )
 

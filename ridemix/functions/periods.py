@@ -45,9 +45,13 @@ class DateRange:
         return cls(date.fromisoformat(first), date.fromisoformat(last if dots else first))
 
     def holds(self, time: ColumnOrName) -> Column:
-        """Whether a date or time lies in the range; Spark pushes this test down to Parquet."""
+        """Whether a date or time lies in the range; Spark hands this test to the scan."""
         return F.to_date(time).between(date_literal(self.first), date_literal(self.last))
 
+    def holds_text(self, time: ColumnOrName) -> Column:
+        """The same for a time written as ``yyyy-MM-dd HH:mm:ss``, without parsing it."""
+        return as_column(time).between(f"{self.first} 00:00:00", f"{self.last} 23:59:59")
+
     def days(self) -> Column:
         """An array of every day of the range."""
         return F.sequence(date_literal(self.first), date_literal(self.last))
@@ -101,9 +105,9 @@ def period_start(time: ColumnOrName, grain: str) -> Column:
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {', '.join(GRAINS)}; got {grain!r}")
     if grain == "minute":
-        return midnight(time) + F.make_dt_interval(hours=F.hour(time), mins=F.minute(time))
+        return midnight(time) + (F.hour(time) * 60 + F.minute(time)) * seconds(60)
     if grain == "hour":
-        return midnight(time) + F.make_dt_interval(hours=F.hour(time))
+        return midnight(time) + F.hour(time) * seconds(3600)
     return F.to_date(time) if grain == "day" else F.trunc(F.to_date(time), grain)
 
 

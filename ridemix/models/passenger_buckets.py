@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import KNOWN_COUNTS
 from ridemix.models.holdout import split_at
-from ridemix.plans.common import KNOWN_SHARES, countable, with_known_count
+from ridemix.operators.joins import Lookup
+from ridemix.operators.tally import sums
+from ridemix.plans.common import KNOWN_SHARES, SHARES, countable, with_known_count
 from ridemix.sources.sinks import output_folder
 from ridemix.sources.storage import materialize, scratch_path
 from ridemix.sources.tables import PICKUP, load
@@ -60,24 +62,55 @@ def train_bucket_model(trips: DataFrame, model_path: str, replace: bool = False)
 
 
 def predict_buckets(trips: DataFrame, model_path: str) -> DataFrame:
-    """Add the five ``probability_<bucket>`` columns of a saved model to every trip."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(_with_traits(trips)))
-    return scored.withColumn("probability", vector_to_array("probability")).select(
-        *trips.columns,
-        *(F.get("probability", index).alias(name) for index, name in enumerate(PROBABILITIES)),
+    """Add the five ``probability_<bucket>`` columns of a saved model to every trip.
+
+    The model is applied once to each combination of traits, and the trips look theirs up.
+    """
+    described = _with_traits(trips)
+    cells = _with_features(described.select(*_TRAITS).distinct())
+    scored = (
+        LogisticRegressionModel.load(model_path)
+        .transform(cells)
+        .select(*_TRAITS, vector_to_array("probability").alias("all"))
+        .select(*_TRAITS, *(F.get("all", at).alias(name) for at, name in enumerate(PROBABILITIES)))
+    )
+    return Lookup(scored, list(_TRAITS)).join(described).drop(*_TRAITS)
+
+
+def shares_with_predictions(trips: DataFrame, model_path: str) -> DataFrame:
+    """Daily shares of the five known buckets, with a saved model standing in for unknown counts.
+
+    A trip of unknown count is divided among the buckets by its probabilities, unrounded.
+    """
+    unknown = countable(trips).where(F.isnull("passenger_count"))
+    predicted = predict_buckets(unknown, model_path).groupBy("date").agg(*sums(*PROBABILITIES))
+    shares = (
+        (100 * (F.col(bucket.count_column) + F.col(name)) / F.col("trips")).alias(
+            bucket.percentage_column
+        )
+        for bucket, name in zip(KNOWN_COUNTS, PROBABILITIES, strict=True)
+    )
+    return (
+        SHARES.by(countable(trips), "date")
+        .join(predicted, "date", "left")
+        .fillna(0.0, list(PROBABILITIES))
+        .select("date", "trips", F.col("pnull").alias("unknown_trips"), *shares)
     )
 
 
 def _with_traits(trips: DataFrame) -> DataFrame:
-    traits = (f"coalesce(string({trait}), 'none') AS {name}" for name, trait in _TRAITS.items())
-    return trips.selectExpr("*", *traits)
+    return trips.selectExpr("*", *(f"{trait} AS {name}" for name, trait in _TRAITS.items()))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _with_features(cells: DataFrame) -> DataFrame:
+    categories = {
+        f"{name}_category": F.coalesce(F.col(name).cast("string"), F.lit("none"))
+        for name in _TRAITS
+    }
     hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=list(_TRAITS), outputCol="features"
+        numFeatures=_HASHED_FEATURES, inputCols=list(categories), outputCol="features"
     )
-    return hasher.transform(rows)
+    return hasher.transform(cells.withColumns(categories))
 
 
 def passenger_bucket_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +120,10 @@ def passenger_bucket_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train_bucket_model(earlier, model_path)
     own = later.select(PICKUP, "vendorid", "pulocationid", "passenger_count")
     return predict_buckets(own, model_path)
+
+
+def daily_share_with_predicted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from all trips with a known count, and fill the daily shares in for the others."""
+    trips, model_path = load(spark, data_dir, "trips"), scratch_path(spark, "bucket-model")
+    train_bucket_model(trips, model_path)
+    return shares_with_predictions(trips, model_path)

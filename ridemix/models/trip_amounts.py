@@ -7,9 +7,12 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemix.functions.buckets import bucket_label
 from ridemix.functions.numbers import is_positive
 from ridemix.functions.periods import minutes_between
 from ridemix.models.holdout import split_at
+from ridemix.operators.tally import amount_extremes
+from ridemix.plans.common import countable, trip_count
 from ridemix.sources.sinks import output_folder
 from ridemix.sources.storage import materialize, scratch_path
 from ridemix.sources.tables import DROPOFF, PICKUP, load
@@ -27,9 +30,8 @@ _BELIEVABLE_CLASSES = 12
 
 def completed_trips(trips: DataFrame) -> DataFrame:
     """The trips that took time, went somewhere and cost something."""
-    return trips.where(
-        (F.col(DROPOFF) > F.col(PICKUP)) & is_positive("trip_distance") & is_positive("total_amount")
-    )
+    took_time = F.col(DROPOFF) > F.col(PICKUP)
+    return trips.where(took_time & is_positive("trip_distance") & is_positive("total_amount"))
 
 
 def train_amount_model(trips: DataFrame, model_path: str, replace: bool = False) -> None:
@@ -68,15 +70,41 @@ def train_amount_model(trips: DataFrame, model_path: str, replace: bool = False)
         regression = LinearRegression(
             labelCol="total_amount", weightCol="weight", solver="normal", regParam=1e-6
         )
-        regression.fit(examples.withColumn("features", _features())).save(folder)
+        features = array_to_vector(F.array(*_terms()))
+        regression.fit(examples.withColumn("features", features)).save(folder)
 
 
 def predict_amounts(trips: DataFrame, model_path: str) -> DataFrame:
-    """Add the ``predicted_amount`` of a saved model to every completed trip."""
-    examples = _with_inputs(completed_trips(trips)).withColumn("features", _features())
-    scored = LinearRegressionModel.load(model_path).transform(examples)
-    amount = F.greatest("prediction", F.lit(0.0)).alias("predicted_amount")
-    return scored.select(*trips.columns, amount)
+    """Add the ``predicted_amount`` of a saved model to every completed trip.
+
+    The tariff is applied as a plain sum of columns, which spares a feature vector per trip.
+    """
+    model = LinearRegressionModel.load(model_path)
+    prices = zip(_terms(), model.coefficients.toArray().tolist(), strict=True)
+    amount = sum((term * price for term, price in prices), F.lit(model.intercept))
+    return _with_inputs(completed_trips(trips)).select(
+        *trips.columns, F.greatest(amount, F.lit(0.0)).alias("predicted_amount")
+    )
+
+
+def believable_extremes(trips: DataFrame, model_path: str, factor: float = 3.0) -> DataFrame:
+    """Per day and bucket the extreme amounts of the completed trips whose price is believable.
+
+    A trip is ``doubted`` if it costs over ``factor`` times more or less than a saved model says.
+    """
+    if not factor >= 1:
+        raise ValueError(f"factor must be at least 1, got {factor}")
+    amount, predicted = F.col("total_amount"), F.col("predicted_amount")
+    believable = amount.between(predicted / factor, predicted * factor)
+    return (
+        predict_amounts(countable(trips), model_path)
+        .groupBy("date", bucket_label())
+        .agg(
+            trip_count(),
+            F.count_if(~believable).alias("doubted"),
+            *amount_extremes(F.when(believable, amount)),
+        )
+    )
 
 
 def _with_inputs(trips: DataFrame) -> DataFrame:
@@ -99,12 +127,12 @@ def _with_inputs(trips: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> Column:
+def _terms() -> list[Column]:
     """Distance and duration, and for card payment and each special rate a tariff on top."""
     lengths = (F.col("miles"), F.col("minutes"))
     rates = (F.col("rate").eqNullSafe(rate).cast("int") for rate in _SPECIAL_RATES)
     on_top = (flag * term for flag in (F.col("by_card"), *rates) for term in (1.0, *lengths))
-    return array_to_vector(F.array(*lengths, *on_top))
+    return [*lengths, *on_top]
 
 
 def _size_class(value: Column) -> Column:
@@ -119,3 +147,10 @@ def trip_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_amounts(later, model_path).select(
         PICKUP, "passenger_count", "trip_distance", "total_amount", "predicted_amount"
     )
+
+
+def daily_believable_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the tariff from all trips, and find the daily extremes among those that fit it."""
+    trips, model_path = load(spark, data_dir, "trips"), scratch_path(spark, "amount-model")
+    train_amount_model(trips, model_path)
+    return believable_extremes(trips, model_path)

@@ -52,6 +52,17 @@ class Tally:
             ]
         return rows.groupBy(*keys).agg(*map(F.expr, [*measures, "count(*) AS trips"]), *also)
 
+    def of_totals(self, totals: DataFrame, *keys: ColumnOrName) -> DataFrame:
+        """Like :meth:`by`, for rows that stand for ``trips`` trips each and have their extremes."""
+        measures = []
+        for bucket in self.buckets:
+            measures.append(f"sum(if({bucket.condition}, trips, 0)) AS {bucket.count_column}")
+            measures += [
+                f"{end}(if({bucket.condition}, {end}_amount, NULL)) AS {name}"
+                for end, name in self._extremes(bucket).items()
+            ]
+        return totals.groupBy(*keys).agg(*map(F.expr, [*measures, "sum(trips) AS trips"]))
+
     def merge(self) -> list[Column]:
         """Aggregates that turn several tallies into one."""
         measures = []

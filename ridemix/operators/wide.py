@@ -53,15 +53,17 @@ def spread(
     """
     # Map keys cannot be null, so the category is keyed by its text.
     key = F.coalesce(F.col(category).cast("string"), F.lit(str(None)))
+    listed = ", ".join(f"'{value}'" for value in layout)
     cells = (
         long.select(*keys, key.alias("_key"), F.struct(*MEASURES).alias("_cell"))
-        .where(f"_key IN ({', '.join(repr(str(value)) for value in layout)})")
+        .where(f"_key IN ({listed})")
         .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("_key", "_cell"))).alias("_cells"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("_key", "_cell"))).alias("_by_key"))
+        .selectExpr(*keys, f"transform(array({listed}), key -> _by_key[key]) AS _cells")
     )
     columns = (
-        f"coalesce(_cells['{value}'].{measure}, {default}) AS `{name}`"
-        for value, names in layout.items()
+        f"coalesce(get(_cells, {position}).{measure}, {default}) AS `{name}`"
+        for position, names in enumerate(layout.values())
         for measure, default, name in zip(MEASURES, defaults, names, strict=True)
     )
     return cells.selectExpr(*keys, *columns)

@@ -14,6 +14,9 @@ SHARES = Tally(PASSENGER_BUCKETS)
 SHARES_AND_EXTREMES = Tally(PASSENGER_BUCKETS, amount="total_amount")
 KNOWN_SHARES = Tally(KNOWN_COUNTS)
 
+# A negative count is a typing error.
+IN_A_BUCKET = "passenger_count IS NULL OR passenger_count >= 0"
+
 
 def dated(trips: DataFrame) -> DataFrame:
     """The trips that have a pickup time, with their pickup ``date``."""
@@ -21,8 +24,8 @@ def dated(trips: DataFrame) -> DataFrame:
 
 
 def countable(trips: DataFrame) -> DataFrame:
-    """The dated trips that lie in a passenger bucket; a negative count is a typing error."""
-    return dated(trips).where("passenger_count IS NULL OR passenger_count >= 0")
+    """The dated trips that lie in a passenger bucket."""
+    return dated(trips).where(IN_A_BUCKET)
 
 
 def with_known_count(trips: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from ridemix.functions.periods import JANUARY_2020, DateRange
 from ridemix.operators.running import running_total
 from ridemix.operators.tally import amount_extremes
 from ridemix.plans.common import (
+    IN_A_BUCKET,
     KNOWN_SHARES,
     SHARES,
     SHARES_AND_EXTREMES,
@@ -19,6 +20,7 @@ from ridemix.plans.common import (
     trip_count,
     with_known_count,
 )
+from ridemix.sources.storage import scratch_path
 from ridemix.sources.tables import PICKUP, SHARE_COLUMNS, load
 
 
@@ -52,6 +54,12 @@ def shares_and_extremes(trips: DataFrame, fill_empty: float | None = None) -> Da
     return days.select("date", *SHARES_AND_EXTREMES.wide(fill_empty))
 
 
+def shares_from_stats(stats: DataFrame, fill_empty: float | None = None) -> DataFrame:
+    """The table of :func:`shares_and_extremes` from stored :func:`count_stats`, without trips."""
+    days = SHARES_AND_EXTREMES.of_totals(stats.where(IN_A_BUCKET), "date")
+    return days.select("date", *SHARES_AND_EXTREMES.wide(fill_empty))
+
+
 def whole_percentages(trips: DataFrame) -> DataFrame:
     """Per day the five known buckets as whole percentages of the trips with a known count."""
     columns = (
@@ -104,6 +112,13 @@ def daily_share_extremes_history(spark: SparkSession, data_dir: str) -> DataFram
     return shares_and_extremes(load(spark, data_dir, "trips"))
 
 
+def daily_share_from_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the totals per day and count, and make the published wide table from them alone."""
+    path = scratch_path(spark, "count-stats")
+    count_stats(load(spark, data_dir, "trips")).write.parquet(path)
+    return shares_from_stats(spark.read.parquet(path), fill_empty=0.0)
+
+
 def daily_share_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share and running share of every passenger count, over all stored trips."""
     return long_shares(load(spark, data_dir, "trips"))

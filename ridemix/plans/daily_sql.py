@@ -28,6 +28,10 @@ DAILY_SHARE_EXTREMES_HISTORY = f"""
     SELECT date, {wide_columns(extremes=True)} FROM {KEPT} GROUP BY date
 """
 
+DAILY_SHARE_FROM_COUNT_STATS = f"""
+    SELECT date, {wide_columns(extremes=True, empty="0")} FROM {KEPT} GROUP BY date
+"""
+
 _RUNNING_SHARE = percent(
     "sum(count(passenger_count)) OVER (PARTITION BY date ORDER BY passenger_count)",
     "sum(count(passenger_count)) OVER (PARTITION BY date)",

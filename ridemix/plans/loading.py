@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemix.functions.periods import period_start
-from ridemix.operators.joins import Lookup, join_on
+from ridemix.operators.joins import Lookup
 from ridemix.operators.tally import amount_extremes
 from ridemix.plans.common import dated, trip_count
 from ridemix.sources.deliveries import check_lines, header_lines, parse_trips
@@ -30,9 +30,10 @@ def load_files(lines: DataFrame, table_path: str) -> None:
     """Add the data lines of new files to a typed trip table or, if they are bad, its quarantine.
 
     Trips go to the folder of their pickup month and rejected lines to a quarantine folder beside
-    them. One write does both, so every line is parsed once and ends up in exactly one place.
+    them. One write without a shuffle does both, so every line is parsed once and ends up in
+    exactly one place.
     """
-    table = VersionedTable(lines.sparkSession, table_path, partition_by="pickup_month")
+    table = VersionedTable(lines.sparkSession, table_path, "pickup_month", rebalance=False)
     if table.exists:
         lines = Lookup(table.read([LEDGER]).select("file_id"), ["file_id"]).join(lines, "left_anti")
     rejected = F.isnotnull("reason")
@@ -93,37 +94,46 @@ def merge_files(trips: DataFrame, lines: DataFrame, table_path: str) -> None:
     The table starts as a copy of ``trips``. Later runs merge into the table itself and rewrite
     only the months that the files touch. ``origin`` tells whether a row is still as it was
     ``stored``, was ``updated``, or was ``inserted``.
+
+    Matches are found on five columns alone. Whole stored rows meet only the corrections, and as
+    long as those fit into a broadcast, they are copied without a shuffle.
     """
-    table = VersionedTable(lines.sparkSession, table_path, partition_by="pickup_month")
+    table = VersionedTable(lines.sparkSession, table_path, "pickup_month", rebalance=False)
     month = period_start(PICKUP, "month").alias("pickup_month")
-    latest = F.max_by(F.struct(*TRIP_COLUMNS), F.struct("file_id", "line_no")).alias("trip")
-    delivered = materialize(
-        parse_trips(lines, list(TRIP_COLUMNS))
-        .groupBy(*MATCH_COLUMNS)
-        .agg(latest)
-        .select("trip.*", month)
-    )
+    delivered = _last_delivered(lines).select("*", month)
     if table.exists:
         stored = table.read(table.partitions_of(delivered))
     else:
         stored = trips.select(*TRIP_COLUMNS, F.lit("stored").alias("origin"), month)
 
-    new_count = F.col("passenger_count").alias("new_count")
-    counts = Lookup(delivered.select(*MATCH_COLUMNS, new_count), MATCH_COLUMNS)
+    counts = delivered.select(*MATCH_COLUMNS, F.col("passenger_count").alias("new_count"))
     changed = F.isnotnull("new_count") & ~F.equal_null("new_count", "passenger_count")
-    corrected = counts.join(stored, "left").withColumns(
+    known = materialize(
+        Lookup(counts, MATCH_COLUMNS)
+        .join(stored.select(*MATCH_COLUMNS, "passenger_count"))
+        .groupBy(*counts.columns)
+        .agg(F.bool_or(changed).alias("corrects"))
+    )
+    corrections = Lookup(known.where("corrects").drop("corrects"), MATCH_COLUMNS)
+    corrected = corrections.join(stored, "left").withColumns(
         {
             "origin": F.when(changed, "updated").otherwise(F.col("origin")),
             "passenger_count": F.coalesce("new_count", "passenger_count"),
         }
     )
-    known = counts.join(stored.select(*MATCH_COLUMNS), "left_semi").distinct()
-    added = join_on(delivered, known, MATCH_COLUMNS, "left_anti")
+    added = Lookup(known.select(*MATCH_COLUMNS), MATCH_COLUMNS).join(delivered, "left_anti")
     table.overwrite_partitions(
         corrected.drop("new_count").unionByName(added.withColumn("origin", F.lit("inserted")))
     )
 
 
+def _last_delivered(lines: DataFrame) -> DataFrame:
+    """Of the delivered trips that match each other, the last by file and line."""
+    last = F.max_by(F.struct(*TRIP_COLUMNS), F.struct("file_id", "line_no")).alias("trip")
+    trips = parse_trips(lines, list(TRIP_COLUMNS)).groupBy(*MATCH_COLUMNS).agg(last)
+    return materialize(trips.select("trip.*"))
+
+
 def csv_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all delivered files into a new table, and return its trips."""
     table_path = scratch_path(spark, "loaded-trips")
@@ -131,6 +141,13 @@ def csv_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_trips(spark, table_path)
 
 
+def csv_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all delivered files into a new table, and return the lines that were set aside."""
+    table_path = scratch_path(spark, "loaded-trips")
+    load_files(load(spark, data_dir, "trip_lines"), table_path)
+    return quarantined_lines(spark, table_path)
+
+
 def csv_replace_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest issue of every delivered file, and sum up the store by file and day."""
     table_path = scratch_path(spark, "issued-trips")

@@ -5,6 +5,11 @@ from ridemix.plans.inspection_sql import JUDGED_LINES
 
 CSV_LOAD_TRIPS = f"SELECT file_id, line_no, {COLUMNS} FROM {JUDGED_LINES} WHERE finding = 'good'"
 
+CSV_QUARANTINED_LINES = f"""
+    SELECT file_id, line_no, line_text, finding AS reason
+    FROM {JUDGED_LINES} JOIN trip_lines USING (file_id, line_no) WHERE finding != 'good'
+"""
+
 CSV_REPLACE_REISSUED_FILES = f"""
     SELECT file_name, date, file_id, count(*) AS trips,
            count(*) - count(passenger_count) AS unknown_count_trips, {EXTREMES}

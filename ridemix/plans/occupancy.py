@@ -2,53 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemix.functions.numbers import percentage
-from ridemix.functions.periods import midnight, period_start, seconds
+from ridemix.functions.periods import midnight, seconds
+from ridemix.operators.joins import Lookup
+from ridemix.operators.tally import sums
 from ridemix.plans.common import trip_count
 from ridemix.sources.tables import DROPOFF, PICKUP, load
 
 SECONDS_PER_DAY = 24 * 60 * 60
 
+_ON_BOARD = ("passengers", "cabs")
+
 
 def peak_on_board(trips: DataFrame) -> DataFrame:
     """Per day the most passengers riding at one instant, the first such instant, and the trips.
 
     Trips count from pickup (included) to dropoff (excluded) if they carry someone and last at most
-    24 hours. The running sum over boardings and alightings is taken minute by minute in parallel.
-    Only each minute's net change and own peak, 1,440 rows a day, are then chained.
+    24 hours. A first scan finds the few minutes in which a day's peak can lie. Only their
+    boardings and alightings are then put in order, minute by minute in parallel.
     """
-    changes = ("passengers", "cabs")
+    steps = _boardings(trips)
     in_minute = Window.partitionBy("minute").orderBy("instant")
-    in_day = Window.partitionBy("date").orderBy("minute")
-    net_changes = [F.sum(name).alias(name) for name in changes]
-    own_levels = {f"{name}_level": F.sum(name).over(in_minute) for name in changes}
-    day_levels = {
-        f"{name}_level": F.col(f"{name}_level") + F.sum(name).over(in_day) - F.col(name)
-        for name in changes
-    }
+    levels = {name: F.col(f"{name}_before") + F.sum(name).over(in_minute) for name in _ON_BOARD}
+    first_of_highest = F.min(F.struct(-F.col("passengers"), "instant", *_ON_BOARD))
     return (
-        _boardings(trips)
-        .groupBy("instant")
-        .agg(*net_changes)
-        .withColumn("minute", period_start("instant", "minute"))
-        .withColumns(own_levels)
-        .groupBy("minute")
-        .agg(*net_changes, _first_peak(among=F.col("passengers") > 0))
-        .select(F.to_date("minute").alias("date"), "minute", *changes, "peak.*")
-        .withColumns(day_levels)
-        .where(F.isnotnull("instant"))
-        .groupBy("date")
-        .agg(_first_peak(among=F.lit(True)))
-        .select("date", "peak.passengers_level", "peak.instant", "peak.cabs_level")
+        Lookup(_possible_peak_minutes(steps), ["minute"])
+        .join(steps)
+        .groupBy("minute", "instant", "passengers_before", "cabs_before")
+        .agg(*sums(*_ON_BOARD))
+        .withColumns(levels)
+        .groupBy(F.to_date("instant").alias("date"))
+        .agg(first_of_highest.alias("peak"))
+        .select("date", "peak.passengers", "peak.instant", "peak.cabs")
         .toDF("date", "peak_passengers", "peak_at", "trips_at_peak")
     )
 
 
 def _boardings(trips: DataFrame) -> DataFrame:
-    """Signed changes of the passengers and cabs under way.
+    """Signed changes of the passengers and cabs under way, with their instant and its minute.
 
     A trip that runs past midnight boards again then, so that every day starts from zero.
     """
@@ -59,18 +53,37 @@ def _boardings(trips: DataFrame) -> DataFrame:
         & (duration <= seconds(SECONDS_PER_DAY))
     )
     new_day = F.when(midnight(DROPOFF) > F.col(PICKUP), midnight(DROPOFF))
-    steps = F.stack(F.lit(3), PICKUP, F.lit(1), new_day, F.lit(1), DROPOFF, F.lit(-1))
+    instants = F.posexplode(F.array(DROPOFF, PICKUP, new_day)).alias("step", "instant")
+    cabs = F.when(F.col("step") == 0, -1).otherwise(1)
     return (
-        rides.select("passenger_count", steps.alias("instant", "cabs"))
+        rides.select("passenger_count", instants)
         .where(F.isnotnull("instant"))
-        .withColumn("passengers", F.col("passenger_count") * F.col("cabs"))
+        .select(
+            "instant",
+            F.window("instant", "1 minute")["start"].alias("minute"),
+            (F.col("passenger_count") * cabs).alias("passengers"),
+            cabs.alias("cabs"),
+        )
     )
 
 
-def _first_peak(among: Column) -> Column:
-    """The aggregate that picks the highest level, and of equally high ones the earliest."""
-    level = F.struct(-F.col("passengers_level"), "instant", "passengers_level", "cabs_level")
-    return F.min(F.when(among, level)).alias("peak")
+def _possible_peak_minutes(steps: DataFrame) -> DataFrame:
+    """The minutes that may hold their day's peak, with the passengers and cabs before them.
+
+    The peak is at least the level at which any minute of the day ends. A minute is ruled out if it
+    would stay below that even with all its boardings and none of its alightings.
+    """
+    day = Window.partitionBy(F.to_date("minute"))
+    so_far = day.orderBy("minute")
+    before = {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in _ON_BOARD}
+    return (
+        steps.groupBy("minute")
+        .agg(*sums(*_ON_BOARD), F.sum(F.greatest("passengers", F.lit(0))).alias("boarded"))
+        .withColumns(before)
+        .withColumn("reached", F.max(F.col("passengers_before") + F.col("passengers")).over(day))
+        .where("boarded > 0 AND passengers_before + boarded >= reached")
+        .select("minute", *before)
+    )
 
 
 def poolable_share(trips: DataFrame, wait_seconds: int = 300) -> DataFrame:
@@ -95,7 +108,7 @@ def poolable_share(trips: DataFrame, wait_seconds: int = 300) -> DataFrame:
 
     # A route is searched day by day; slots near midnight also visit the neighbouring day.
     earliest, latest = F.col("first") - wait, F.col("last") + wait
-    visited_day = F.explode(F.sequence(*(F.unix_date(F.to_date(end)) for end in (earliest, latest))))
+    visited_days = F.sequence(*(F.unix_date(F.to_date(end)) for end in (earliest, latest)))
     in_order = Window.partitionBy(*route, "visited_day").orderBy("first")
     has_partner = (
         (F.col("trips") > 1)
@@ -103,7 +116,7 @@ def poolable_share(trips: DataFrame, wait_seconds: int = 300) -> DataFrame:
         | (F.lead("first").over(in_order) <= latest)
     )
     return (
-        slots.withColumn("visited_day", visited_day)
+        slots.withColumn("visited_day", F.explode(visited_days))
         .withColumn("poolable", F.when(has_partner, F.col("trips")).otherwise(0))
         .where(F.col("visited_day") == F.unix_date("date"))
         .groupBy("date")

@@ -29,7 +29,7 @@ def delivered_trips(
 ) -> DataFrame:
     """The delivered trips that were picked up on the given dates."""
     columns = SHARE_COLUMNS if with_amount else (PICKUP, "passenger_count")
-    return parse_trips(open_delivery(spark.read, input_path), columns).where(dates.holds(PICKUP))
+    return parse_trips(open_delivery(spark.read, input_path), columns, dates)
 
 
 def publish_shares(

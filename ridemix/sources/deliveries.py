@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ridemix.functions.fields import header_names, read_field, split_fields
+from ridemix.functions.fields import field_at, header_names, read_field, split_fields
+from ridemix.functions.periods import DateRange
 from ridemix.operators.joins import Lookup
 from ridemix.sources.storage import scratch_path
 from ridemix.sources.tables import PICKUP, SCHEMAS, SHARE_COLUMNS, TRIP_COLUMNS
@@ -24,6 +25,9 @@ from ridemix.sources.tables import PICKUP, SCHEMAS, SHARE_COLUMNS, TRIP_COLUMNS
 # Why a data line cannot be loaded, in the order in which the reasons are tried.
 REJECT_REASONS = ("bad_header", "bad_field_count", "bad_value", "no_pickup")
 
+# Up to this many fields are cut out of a line one by one; for more, splitting it is faster.
+_FEW_FIELDS = 5
+
 _PATH_HASH_BITS = 31
 
 
@@ -63,17 +67,22 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
 
 
-def parse_trips(lines: DataFrame, columns: Sequence[str] = SHARE_COLUMNS) -> DataFrame:
+def parse_trips(
+    lines: DataFrame, columns: Sequence[str] = SHARE_COLUMNS, dates: DateRange | None = None
+) -> DataFrame:
     """Add typed trip columns to each line that has a pickup time, and drop the other lines.
 
     This is the forgiving reading: absent, empty and unreadable fields are null, and surplus
-    fields are ignored. ``columns`` must include the pickup time; only they are parsed.
+    fields are ignored. ``columns`` must include the pickup time. Only they are parsed, and with
+    ``dates`` only on the lines of trips picked up then.
     """
     if _is_numbered(lines):
         located = _locate_fields(data_lines(lines), header_lines(lines), columns)
     else:
         # A header has no readable pickup time, so it falls out with the other unusable lines.
         located = _locate_fields(lines, _headers_with_pickup(lines), columns)
+    if dates is not None:
+        located = located.where(dates.holds_text(f"{PICKUP}_text"))
     typed = _read_fields(located, columns)
     return typed.select(*lines.columns, *columns).where(F.isnotnull(PICKUP))
 
@@ -108,11 +117,12 @@ def _locate_fields(lines: DataFrame, headers: DataFrame, columns: Sequence[str])
         "size(names) AS header_fields",
         *(f"int(array_position(names, '{name}')) AS {name}_at" for name in columns),
     )
-    return (
-        Lookup(layouts, ["file_id"])
-        .join(lines, "left")
-        .withColumn("fields", split_fields("line_text"))
-        .selectExpr("*", *(f"get(fields, {name}_at - 1) AS {name}_text" for name in columns))
+    located = Lookup(layouts, ["file_id"]).join(lines, "left")
+    if len(columns) <= _FEW_FIELDS:
+        texts = {f"{name}_text": field_at("line_text", f"{name}_at") for name in columns}
+        return located.withColumns(texts)
+    return located.withColumn("fields", split_fields("line_text")).selectExpr(
+        "*", *(f"get(fields, {name}_at - 1) AS {name}_text" for name in columns)
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StructField
 
 from ridemix.sources.versioned import VersionedTable
 
@@ -64,3 +66,28 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read plain Parquet, or the current version of a table that a job here maintains."""
     table = VersionedTable(spark, path)
     return table.read() if table.exists else spark.read.parquet(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read standard CSV files, quoted or not, that all have the same header.
+
+    The columns of ``schema`` that the header names are cast to their types, with null for what
+    cannot be read. Without a schema Spark infers the types of all columns, at the price of a
+    second scan. Files with differing headers are refused; those are for ``deliveries``.
+    """
+    rows = spark.read.csv(
+        path, header=True, escape='"', enforceSchema=False, inferSchema=schema is None
+    )
+    if schema is None:
+        return rows
+    names = {name.lower() for name in rows.columns}
+    return rows.select(*(_cast(field) for field in DataType.fromDDL(schema) if field.name in names))
+
+
+def _cast(field: StructField) -> Column:
+    """Whole numbers pass through a decimal, because exports often write 2 as ``2.0``."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, IntegralType):
+        number = value.try_cast("decimal(38,18)")
+        value = F.when(number % 1 == 0, number)
+    return value.try_cast(field.dataType).alias(field.name)

@@ -45,11 +45,19 @@ class VersionedTable:
     """The table at ``path``, at the version it had when opened or last changed by this object.
 
     The column ``partition_by`` is needed only to create the table. Partitions go by the
-    :func:`partition_name` of its values.
+    :func:`partition_name` of its values. Rows are shuffled into files of even size unless
+    ``rebalance`` is off, which suits writes in which a task meets only a few partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
+    ) -> None:
         self._spark = spark
+        self._rebalance = rebalance
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/_versions")
         self._note: dict[str, Any] = {}
@@ -81,18 +89,14 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table version in {self._versions.uri}")
-        schema = StructType.fromJson(self._state["schema"])
-        folders = [
-            f"{self._data.uri}/{write}/{self._state['partition_by']}={partition}"
-            for partition in sorted(self.partitions if partitions is None else partitions)
-            for write in self._state["writes"].get(partition, ())
-        ]
-        reader = self._spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", self._data.uri)
-        return reader.parquet(*folders).select(*schema.names)
+        writes = self._state["writes"]
+        names = self.partitions if partitions is None else partitions
+        return self._read_pieces((write, name) for name in names for write in writes.get(name, ()))
+
+    def last_written(self) -> DataFrame:
+        """The rows that the latest change wrote, without the side partitions."""
+        write, writes = self._state.get("last_write"), self._state["writes"]
+        return self._read_pieces((write, name) for name in self.partitions if write in writes[name])
 
     def merged_with(
         self, totals: DataFrame, keys: Sequence[str], merge: Sequence[Column]
@@ -116,25 +120,40 @@ class VersionedTable:
             self._note = {}
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. Partitions that have come to consist of many pieces are compacted too."""
-        crowded = {name for name, held in self._state["writes"].items() if len(held) >= MAX_PIECES}
+        """Add rows. Partitions that have come to consist of many pieces are compacted first."""
+        crowded = [name for name, held in self._state["writes"].items() if len(held) >= MAX_PIECES]
         if crowded:
-            rows = rows.unionByName(self.read(crowded))
-        self._change(rows, cleared=crowded, overwrite=False)
+            self._change(self.read(crowded), overwrite=True, cleared=(), note={})
+        self._change(rows, overwrite=False, cleared=(), note=self._note)
 
     def overwrite_partitions(self, rows: DataFrame, also_clear: Collection[str] = ()) -> None:
         """Make rows the whole content of their partitions; they may come from the old content."""
-        self._change(rows, cleared=also_clear, overwrite=True)
+        self._change(rows, overwrite=True, cleared=also_clear, note=self._note)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need, for whoever looks after the storage."""
         used = self._used_writes()
         return [f"{self._data.uri}/{name}" for name in self._data.names() if name not in used]
 
-    def _change(self, rows: DataFrame, cleared: Collection[str], overwrite: bool) -> None:
+    def _read_pieces(self, pieces: Iterable[tuple[str, str]]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table version in {self._versions.uri}")
+        schema, column = StructType.fromJson(self._state["schema"]), self._state["partition_by"]
+        folders = sorted(f"{self._data.uri}/{write}/{column}={name}" for write, name in pieces)
+        reader = self._spark.read.schema(schema)
+        if folders:
+            reader = reader.option("basePath", self._data.uri)
+        return reader.parquet(*folders).select(*schema.names)
+
+    def _change(
+        self, rows: DataFrame, overwrite: bool, cleared: Collection[str], note: dict[str, Any]
+    ) -> None:
         column, version = self._state["partition_by"], self._state["version"] + 1
         folder = self._data.fresh_child("write=")
-        write_table(rows, folder.uri, [column])
+        if self._rebalance:
+            write_table(rows, folder.uri, [column])
+        else:
+            rows.write.partitionBy(column).parquet(folder.uri)
 
         writes = {key: held for key, held in self._state["writes"].items() if key not in cleared}
         for name in folder.names(f"{column}=*"):
@@ -146,7 +165,8 @@ class VersionedTable:
             "partition_by": column,
             "schema": rows.schema.jsonValue(),
             "writes": writes,
-            "progress": self.progress | self._note,
+            "last_write": folder.name,
+            "progress": self.progress | note,
         }
         version_file = (self._versions / f"{version:010d}.json").create(json.dumps(state))
         self._state = state

@@ -24,7 +24,7 @@ def start_delivered_shares(
     merged with those, so no file is read in more than one batch.
     """
     shares = output_table(arrivals.sparkSession, output_path, "shares", "pickup_month")
-    return maintain(arrivals, output_path, {shares: _add_files}, every, stateful=False)
+    return maintain(arrivals, output_path, {shares: _add_files}, every)
 
 
 def _add_files(table: VersionedTable, lines: DataFrame) -> None:

@@ -1,23 +1,31 @@
 """The current state of every trip under corrections and cancellations, and its daily shares.
 
-The stream's state holds, per trip, the message in force and the days that the trip was ever
-reported on. A batch therefore knows which days of the trip table it touches without searching it.
+A correction can move a trip to any day, so the trip table is partitioned by ranges of the one thing
+that stays: the id. A batch rewrites only the ranges that it names, which are few as long as ids
+are handed out in order. Cancelled trips are remembered in side partitions, so that an older message
+that arrives late cannot revive them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemix.plans.common import SHARES_AND_EXTREMES, countable
+from ridemix.operators.joins import Lookup
+from ridemix.plans.common import SHARES_AND_EXTREMES, countable, pickup_month
 from ridemix.sources.storage import scratch_path
 from ridemix.sources.streams import stream_feed
-from ridemix.sources.tables import PICKUP, SHARE_COLUMNS, table_path
-from ridemix.sources.versioned import VersionedTable, partition_name
+from ridemix.sources.tables import SHARE_COLUMNS, table_path
+from ridemix.sources.versioned import VersionedTable
 from ridemix.streaming.runner import maintain, output_table
 
-_STATED = (*SHARE_COLUMNS, "pulocationid")
+# Runs of 2^22 ids are dealt out in turn to 1,024 ranges. Existing tables depend on both numbers.
+_RUN_BITS = 22
+_RANGES = 1024
+
+_VOIDED = "_voided_"
+_MESSAGE = ("message_id", "revision", *SHARE_COLUMNS, "pulocationid", "voided")
 
 
 def start_trip_table(feed: DataFrame, output_path: str, every: str | None = None) -> StreamingQuery:
@@ -26,8 +34,8 @@ def start_trip_table(feed: DataFrame, output_path: str, every: str | None = None
     In force is the message with the greatest revision, then the greatest id, whenever it arrives.
     A trip whose message in force is a cancellation has no row.
     """
-    trips = output_table(feed.sparkSession, output_path, "trips", "date")
-    return maintain(_messages_in_force(feed), output_path, {trips: _apply_messages}, every)
+    trips = output_table(feed.sparkSession, output_path, "trips", "id_range")
+    return maintain(feed.select("trip_id", *_MESSAGE), output_path, {trips: _apply_messages}, every)
 
 
 def start_corrected_shares(
@@ -35,44 +43,58 @@ def start_corrected_shares(
 ) -> StreamingQuery:
     """Keep the table ``trips`` current, and with it ``shares``: the figures per day and bucket.
 
-    An extreme cannot be taken back, so the touched days are tallied anew from the trip table.
+    An extreme cannot be taken back, so each rewritten id range is tallied anew. The shares are
+    then merged from those ``tallies``, of which there is one per range and day.
     """
-    trips = output_table(feed.sparkSession, output_path, "trips", "date")
-    shares = output_table(feed.sparkSession, output_path, "shares", "date")
+    spark = feed.sparkSession
+    trips = output_table(spark, output_path, "trips", "id_range")
+    tallies = output_table(spark, output_path, "tallies", "id_range")
+    shares = output_table(spark, output_path, "shares", "pickup_month")
+
+    def tally_ranges(table: VersionedTable, messages: DataFrame) -> None:
+        ranges = _ranges_of(messages)
+        rows = SHARES_AND_EXTREMES.by(countable(trips.read(ranges)), "id_range", "date")
+        table.overwrite_partitions(rows, also_clear=ranges)
 
-    def tally_again(table: VersionedTable, messages: DataFrame) -> None:
-        days = _touched_days(messages)
-        tallies = SHARES_AND_EXTREMES.by(countable(trips.read(days)), "date")
-        table.overwrite_partitions(tallies.select("date", SHARES_AND_EXTREMES.long()), days)
+    def merge_tallies(table: VersionedTable, _messages: DataFrame) -> None:
+        days = tallies.read().groupBy("date").agg(*SHARES_AND_EXTREMES.merge())
+        rows = days.select("date", SHARES_AND_EXTREMES.long(), pickup_month())
+        table.overwrite_partitions(rows, also_clear=table.partitions)
 
-    updates = {trips: _apply_messages, shares: tally_again}
-    return maintain(_messages_in_force(feed), output_path, updates, every)
+    updates = {trips: _apply_messages, tallies: tally_ranges, shares: merge_tallies}
+    return maintain(feed.select("trip_id", *_MESSAGE), output_path, updates, every)
 
 
-def _messages_in_force(feed: DataFrame) -> DataFrame:
-    message = F.struct("revision", "message_id", "voided", *_STATED)
-    reported_day = F.when(~F.col("voided"), partition_name(F.to_date(PICKUP)))
+def _apply_messages(table: VersionedTable, messages: DataFrame) -> None:
+    if not table.exists:
+        table.append(_in_force(messages))
+        return
+    touched = {side + name for name in _ranges_of(messages) for side in ("", _VOIDED)}
+    stored = table.read(touched)
+    named = Lookup(messages.select("trip_id").distinct(), ["trip_id"])
+    rivals = messages.unionByName(named.join(stored, "left_semi").drop("id_range"))
+    rows = _in_force(rivals).unionByName(named.join(stored, "left_anti"))
+    table.overwrite_partitions(rows, also_clear=touched)
+
+
+def _in_force(messages: DataFrame) -> DataFrame:
+    """Per trip its highest-ranking message, with the partition that this belongs in."""
+    highest = F.max_by(F.struct(*_MESSAGE), F.struct("revision", "message_id"))
+    partition = F.concat(F.when(F.col("voided"), _VOIDED).otherwise(""), _id_range())
     return (
-        feed.groupBy("trip_id")
-        .agg(F.max(message).alias("message"), F.collect_set(reported_day).alias("days"))
-        .select("trip_id", "message.*", "days")
+        messages.groupBy("trip_id")
+        .agg(highest.alias("message"))
+        .select("trip_id", "message.*")
+        .withColumn("id_range", partition)
     )
 
 
-def _touched_days(messages: DataFrame) -> set[str]:
-    return {day for (day,) in messages.select(F.explode("days")).distinct().collect()}
+def _id_range() -> Column:
+    return F.pmod(F.shiftright("trip_id", _RUN_BITS), F.lit(_RANGES)).cast("string")
 
 
-def _apply_messages(table: VersionedTable, messages: DataFrame) -> None:
-    rows = messages.where(~F.col("voided")).select(
-        "trip_id", "message_id", "revision", *_STATED, F.to_date(PICKUP).alias("date")
-    )
-    if not table.exists:
-        table.append(rows)
-        return
-    days = _touched_days(messages)
-    others = table.read(days).join(messages, "trip_id", "left_anti")
-    table.overwrite_partitions(others.unionByName(rows), also_clear=days)
+def _ranges_of(messages: DataFrame) -> set[str]:
+    return {name for (name,) in messages.select(_id_range()).distinct().collect()}
 
 
 def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +102,7 @@ def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stream_feed(spark, table_path(data_dir, "trip_feed"))
     output_path = scratch_path(spark, "current-trips")
     start_trip_table(feed, output_path).awaitTermination()
-    return output_table(spark, output_path, "trips").read().drop("date")
+    return output_table(spark, output_path, "trips").read().drop("voided", "id_range")
 
 
 def stream_corrected_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +110,4 @@ def stream_corrected_daily_share(spark: SparkSession, data_dir: str) -> DataFram
     feed = stream_feed(spark, table_path(data_dir, "trip_feed"))
     output_path = scratch_path(spark, "corrected-shares")
     start_corrected_shares(feed, output_path).awaitTermination()
-    return output_table(spark, output_path, "shares").read()
+    return output_table(spark, output_path, "shares").read().drop("pickup_month")

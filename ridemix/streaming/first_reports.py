@@ -1,9 +1,8 @@
 """Live figures from the meters' first reports. Corrections are left to ``corrections``.
 
 The jobs take the feed as a streaming DataFrame; see :mod:`ridemix.streaming.runner` for the output
-folder and ``every``. Spark's state remembers which messages have been seen, and each batch's new
-ones are added to the totals in the result table. There is no watermark, because a message counts
-however late it comes.
+folder and ``every``. Each batch's new messages are summed up by themselves and merged into the
+totals of the result table. There is no watermark, because a message counts however late it comes.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from ridemix.sources.storage import scratch_path
 from ridemix.sources.streams import stream_feed
 from ridemix.sources.tables import PICKUP, load, table_path
 from ridemix.sources.versioned import VersionedTable
-from ridemix.streaming.runner import maintain, output_table
+from ridemix.streaming.runner import maintain, maintain_without_redeliveries, output_table
 
 CUT_OFF = time(6)
 
@@ -38,21 +37,6 @@ def first_reports(feed: DataFrame) -> DataFrame:
     return countable(feed.where("revision = 0 AND NOT voided"))
 
 
-def each_once(messages: DataFrame) -> DataFrame:
-    """Each different row of a stream once, in the batch that first brings it; for update mode.
-
-    ``dropDuplicates`` would send all copies of a message to one task. An aggregation merges them
-    before the shuffle, and a row is new as long as all its copies came in the same batch.
-    """
-    return (
-        messages.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*messages.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 def start_daily_shares(
     feed: DataFrame, output_path: str, every: str | None = None
 ) -> StreamingQuery:
@@ -67,7 +51,7 @@ def start_daily_shares(
 
     reports = first_reports(feed).select("message_id", "date", "passenger_count", "total_amount")
     shares = output_table(feed.sparkSession, output_path, "shares", "pickup_month")
-    return maintain(each_once(reports), output_path, {shares: add_trips}, every)
+    return maintain_without_redeliveries(reports, output_path, {shares: add_trips}, every)
 
 
 def start_borough_windows(
@@ -103,9 +87,10 @@ def start_borough_windows(
             tallies.select(*keys, "trips", *SHARES.wide(), *SHARES.count_columns, "month")
         )
 
-    reports = first_reports(feed).select("message_id", PICKUP, "passenger_count", "pulocationid")
+    needed = ("message_id", "date", PICKUP, "passenger_count", "pulocationid")
+    reports = first_reports(feed).select(*needed)
     windows = output_table(feed.sparkSession, output_path, "windows", "month")
-    return maintain(each_once(reports), output_path, {windows: add_trips}, every)
+    return maintain_without_redeliveries(reports, output_path, {windows: add_trips}, every)
 
 
 def start_closed_days(
@@ -136,7 +121,7 @@ def start_closed_days(
         output_table(feed.sparkSession, output_path, "shares", "pickup_month"): add_trips,
         output_table(feed.sparkSession, output_path, "late", "pickup_month"): divert,
     }
-    return maintain(each_once(first_reports(feed)), output_path, updates, every)
+    return maintain_without_redeliveries(first_reports(feed), output_path, updates, every)
 
 
 def start_record_alerts(
@@ -166,7 +151,7 @@ def start_record_alerts(
         .select("message_id", "sent_at", "date", bucket_label(), "total_amount", pickup_month())
     )
     alerts = output_table(feed.sparkSession, output_path, "alerts", "pickup_month")
-    return maintain(candidates, output_path, {alerts: append_records}, every, stateful=False)
+    return maintain(candidates, output_path, {alerts: append_records}, every)
 
 
 def _feed_of(spark: SparkSession, data_dir: str) -> DataFrame:

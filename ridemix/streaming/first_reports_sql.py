@@ -25,6 +25,11 @@ STREAM_CLOSED_DAY_SHARE = f"""
     )
 """
 
+STREAM_LATE_MESSAGES = f"""
+    SELECT * EXCLUDE (date, pickup_month, bucket)
+    FROM {_REPORTS} WHERE sent_at >= date + INTERVAL 30 HOURS
+"""
+
 STREAM_RECORD_AMOUNT_ALERTS = f"""
     SELECT message_id, sent_at, date, bucket, total_amount,
            max(total_amount) OVER (

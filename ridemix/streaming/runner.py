@@ -3,30 +3,25 @@
 A job keeps everything in one output folder: its tables, and beside them Spark's checkpoint.
 Starting it again on that folder resumes it. With ``every`` (such as ``"1 minute"``) it keeps
 polling; without, it stops once it has caught up with its input.
+
+No message is too late for these jobs, so no watermark could ever evict anything from Spark's state
+store, and the whole history would stay on the executors. Each batch is merged into partitioned
+tables instead, where the parts that it does not touch cost nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemix.sources.storage import is_local
+from ridemix.operators.joins import Lookup
 from ridemix.sources.versioned import VersionedTable
 
 Update = Callable[[VersionedTable, DataFrame], None]
 
-# No message is too late for these jobs, so their state grows with the feed and belongs on disk.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def output_table(
     spark: SparkSession, output_path: str, name: str, partition_by: str | None = None
@@ -36,65 +31,62 @@ def output_table(
 
 
 def maintain(
-    changes: DataFrame,
-    output_path: str,
-    updates: Mapping[VersionedTable, Update],
-    every: str | None,
-    stateful: bool = True,
+    stream: DataFrame, output_path: str, updates: Mapping[VersionedTable, Update], every: str | None
 ) -> StreamingQuery:
-    """Start applying each batch of a stream's changed rows to the given tables, in their order.
+    """Start applying each batch of a stream to the given tables, in their order.
 
     An update makes one change to its table, which is committed with the number of the batch. When
     Spark repeats a batch after a stop, the tables that already have it are passed over.
-
-    The batch of a ``stateful`` stream is first read whole into the cache, which makes Spark save
-    the state behind it exactly once. Any other batch is read from its source as needed.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        # Spark turns adaptive execution off for a stream, but the table changes are batch jobs.
-        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            try:
-                if stateful:
-                    batch.persist().count()
-                for table, update in updates.items():
-                    if table.progress.get("batch", -1) < number:
-                        with table.noting(batch=number):
-                            update(table, batch)
-            finally:
-                batch.unpersist()
+        for table, update in updates.items():
+            applied = table.progress.get("batch", -1)
+            if applied not in (number - 1, number):
+                raise RuntimeError(
+                    f"the checkpoint in {output_path} is at batch {number}, but a table beside it "
+                    f"at batch {applied}; they must be kept or restored together"
+                )
+            if applied < number:
+                with table.noting(batch=number):
+                    update(table, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _settings(changes.sparkSession, _unset_state_defaults(changes.sparkSession)):
-        return (
-            changes.writeStream.outputMode("update")
-            .foreachBatch(apply)
-            .option("checkpointLocation", f"{output_path}/_checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
-
-
-def _unset_state_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings for the state that apply unless the session has its own."""
-    defaults = dict(_STATE_DEFAULTS)
-    if is_local(spark):
-        # Each shuffle partition is a database of its own, and one machine has no use for 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return (
+        stream.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", f"{output_path}/_checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def maintain_without_redeliveries(
+    messages: DataFrame,
+    output_path: str,
+    updates: Mapping[VersionedTable, Update],
+    every: str | None,
+) -> StreamingQuery:
+    """Like :func:`maintain`, but the updates see each message only the first time it comes.
+
+    Messages need a ``message_id`` and a ``date``. The new ones of a batch are first added to the
+    table ``messages``, and the updates read them from there, also when a batch is repeated.
+    """
+    seen = VersionedTable(messages.sparkSession, f"{output_path}/messages", "date", rebalance=False)
+
+    def on_new_messages(update: Update) -> Update:
+        return lambda table, _batch: update(table, seen.last_written())
+
+    later = {table: on_new_messages(update) for table, update in updates.items()}
+    return maintain(messages, output_path, {seen: _append_unseen} | later, every)
+
+
+def _append_unseen(table: VersionedTable, batch: DataFrame) -> None:
+    """A redelivery repeats its whole row, so only the batch's days and span of ids are searched."""
+    new = batch.distinct()
+    if table.exists:
+        key = F.col("message_id")
+        ids = Lookup(batch.select(key).distinct(), ["message_id"], low=F.min(key), high=F.max(key))
+        stored = table.read(table.partitions_of(batch)).select(key)
+        nearby = stored.where(key.between(ids.figures["low"], ids.figures["high"]))
+        new = new.join(ids.join(nearby, "left_semi"), "message_id", "left_anti")
+    table.append(new)
