@@ -16,6 +16,9 @@ _ROUNDING_MARGIN = 1 + 1e-11
 # A variance is trusted if it was measured from within this many standard deviations of the mean.
 _TRUSTED_OFFSET = 30
 
+# A power of two in which a group's values can be squared without overflow; 1 for ordinary ones.
+_UNIT = "pow(2, 300 * coalesce(int(log2(greatest(abs(min), abs(max))) / 300), 0))"
+
 _SETTLED = "(min = max OR trusted AND mean - min <= reach AND max - mean <= reach)"
 
 
@@ -32,14 +35,13 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float)
     if not sigmas >= 1:
         raise ValueError(f"sigmas must be at least 1, or a group could vanish; got {sigmas}")
     counts = materialize(rows.groupBy(*keys, F.col(value).alias("value")).count())
-    left = counts.selectExpr(
-        "*", "0D AS mean", "0D AS reach", "false AS trusted", "0 AS rounds", "0L AS dropped"
-    )
+    start = {"mean": 0.0, "unit": 1.0, "reach": 0.0, "trusted": False, "rounds": 0, "dropped": 0}
+    left = counts.withColumns({name: F.lit(first) for name, first in start.items()})
     groups = _next_state(left, keys, sigmas)
     while True:
         state = Lookup(groups, keys, unsettled=F.expr(f"count_if(NOT {_SETTLED})"))
         if not state.figures["unsettled"]:
-            return state.rows.drop("reach", "trusted")
+            return state.rows.drop("unit", "reach", "trusted")
         left = state.join(counts).where(f"NOT {_SETTLED} AND value BETWEEN min AND max")
         groups = state.rows.where(_SETTLED).unionByName(_next_state(left, keys, sigmas))
 
@@ -50,11 +52,11 @@ def _next_state(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFr
     If that mean is far off, as after a huge value has gone, the variance loses its digits. It is
     then marked as not trusted, and the next pass measures again without dropping anything.
     """
-    shift = "(kept_value - mean)"
+    shift = "(kept_value / unit - mean / unit)"
     kept_value = "if(NOT trusted OR abs(value - mean) <= reach, value, NULL) AS kept_value"
     moments = (
         counts.selectExpr("*", kept_value)
-        .groupBy(*keys, "mean", "rounds", "dropped")
+        .groupBy(*keys, "mean", "unit", "rounds", "dropped")
         .agg(
             F.expr("sum(count) AS seen"),
             F.expr("sum(if(kept_value IS NULL, 0, count)) AS kept"),
@@ -65,6 +67,7 @@ def _next_state(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFr
         )
     )
     deviation = "sqrt(greatest(squares / kept - pow(shifts / kept, 2), 0D))"
+    near_mean = f"abs(shifts / kept) <= {_TRUSTED_OFFSET} * nanvl({deviation}, 0D)"
     return moments.selectExpr(
         *keys,
         "rounds + int(kept < seen) AS rounds",
@@ -72,7 +75,8 @@ def _next_state(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFr
         "dropped + seen - kept AS dropped",
         "max",
         "min",
-        "least(greatest(mean + shifts / kept, min), max) AS mean",
-        f"{deviation} * double('{sigmas * _ROUNDING_MARGIN}') AS reach",
-        f"pow(shifts / kept, 2) <= pow({_TRUSTED_OFFSET} * {deviation}, 2) AS trusted",
+        "least(greatest(mean + shifts / kept * unit, min), max) AS mean",
+        f"{_UNIT} AS unit",
+        f"{deviation} * unit * double('{sigmas * _ROUNDING_MARGIN}') AS reach",
+        f"unit = {_UNIT} AND {near_mean} AS trusted",
     )

@@ -79,7 +79,8 @@ def store_issues(lines: DataFrame, table_path: str) -> None:
     new_lines = Lookup(new_issues, ["file_id"]).join(lines.drop("file_name"))
     trips = parse_trips(new_lines, list(TRIP_COLUMNS)).drop("line_text")
     ledger = in_force.select("file_id", "file_name", F.lit(LEDGER).alias("name_hash"))
-    table.overwrite_partitions(trips.unionByName(ledger, allowMissingColumns=True))
+    replaced = table.partitions_of(new_issues) if table.exists else ()
+    table.overwrite_partitions(trips.unionByName(ledger, allowMissingColumns=True), replaced)
 
 
 def issued_trips(spark: SparkSession, table_path: str) -> DataFrame:

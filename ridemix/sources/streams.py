@@ -9,6 +9,9 @@ from ridemix.sources.deliveries import open_delivery
 from ridemix.sources.storage import Location
 from ridemix.sources.tables import SCHEMAS
 
+# By default Spark passes over a file that is a week older than the newest, even if it has just come.
+_ANY_AGE = "36500d"
+
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The meters' messages, from the Parquet files at a path in the order of their arrival."""
@@ -28,7 +31,7 @@ def stream_deliveries(
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.options(**limit)
+    return spark.readStream.options(maxFileAge=_ANY_AGE, **limit)
 
 
 def _streamable(spark: SparkSession, path: str) -> str:

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from ridemix.operators.joins import BROADCAST_LIMIT_SETTING
+from ridemix.sources.storage import Location
 from ridemix.sources.tables import PICKUP, SCHEMAS
 
 _ARROW_TYPES = {
@@ -26,6 +33,8 @@ _ARROW_TYPES = {
 }
 TABLES = {**SCHEMAS, "events": "event_id bigint, ts timestamp_ntz, event_type string, value double"}
 HEADER = "tpep_pickup_datetime,passenger_count,total_amount"
+KNOWN_LABELS = ("zero", "1p", "2p", "3p", "4p_plus")
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def arrow_table(name: str, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
@@ -95,6 +104,78 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def records(data_dir: str | Path, name: str) -> list[dict]:
+    """All rows of one table of a data folder."""
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
+def bucket_of(count: int | None) -> str | None:
+    """The label of a passenger count's bucket."""
+    if count is None:
+        return "null"
+    return None if count < 0 else KNOWN_LABELS[min(count, 4)]
+
+
+def kept_trips(data_dir: str) -> list[dict]:
+    """The trips that have a pickup time and a bucket, with ``date``, ``month`` and ``bucket``."""
+    return [
+        row | {"date": day, "month": day.replace(day=1), "bucket": bucket}
+        for row in records(data_dir, "trips")
+        if row[PICKUP] and (bucket := bucket_of(row["passenger_count"]))
+        for day in [row[PICKUP].date()]
+    ]
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
+    """Rows by their values in some columns."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return dict(groups)
+
+
+def monthly_amounts(data_dir: str) -> dict[tuple, list[float]]:
+    """The finite amounts of each month and bucket, in ascending order."""
+    trips = (row for row in kept_trips(data_dir) if row["total_amount"] is not None)
+    groups = grouped((row for row in trips if math.isfinite(row["total_amount"])), "month", "bucket")
+    return {key: sorted(row["total_amount"] for row in rows) for key, rows in groups.items()}
+
+
+def write_csv_files(folder: Path, lines: Iterable[dict]) -> None:
+    """Write the rows of a line table as text files; missing and null lines become empty ones."""
+    folder.mkdir(exist_ok=True)
+    for (file_id,), rows in grouped(lines, "file_id").items():
+        texts = {row["line_no"]: row["line_text"] for row in rows}
+        content = "".join(f"{texts.get(number + 1) or ''}\n" for number in range(max(texts)))
+        (folder / f"{file_id}.csv").write_text(content, encoding="utf-8")
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """The Parquet files below a folder, with the times of their last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+class Stop(Exception):
+    """Stands for the sudden end of a job's process."""
+
+
+@contextmanager
+def stopped_before_commit(number: int = 1) -> Iterator[None]:
+    """Stop the job in the block as it is about to create its n-th version file or mark."""
+    create, calls = Location.create, itertools.count(1)
+
+    def create_or_stop(location: Location, text: str = "") -> Location:
+        if next(calls) == number:
+            raise Stop("stopped by the test")
+        return create(location, text)
+
+    with (
+        mock.patch.object(Location, "create", create_or_stop),
+        pytest.raises((Stop, StreamingQueryException), match="stopped by the test"),
+    ):
+        yield
+
+
 def files_in(folder: Path) -> list[pa.Table]:
     """The Parquet files of a folder, in name order."""
     return [pq.ParquetFile(path).read() for path in sorted(folder.glob("*.parquet"))]

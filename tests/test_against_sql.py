@@ -4,28 +4,53 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
+from collections.abc import Callable
 
 import pytest
 
 import ridemix
-from tests.support import assert_same_table, run_sql
+from tests.support import NO_BROADCASTS, assert_same_table, run_sql, settings
 
 
-def runs_with_sql() -> list:
-    """Pair each constant ``NAME`` in ``<module>_sql`` with the function ``name`` in ``<module>``."""
-    pairs = []
+def runs_with_sql() -> dict[str, tuple[Callable, str]]:
+    """Pair each constant ``NAME`` of ``<module>_sql`` with function ``name`` of ``<module>``."""
+    pairs = {}
     for found in pkgutil.walk_packages(ridemix.__path__, "ridemix."):
         if found.name.endswith("_sql") and not found.name.endswith("common_sql"):
             statements = vars(importlib.import_module(found.name))
             jobs = importlib.import_module(found.name.removesuffix("_sql"))
-            pairs += [
-                pytest.param(run, statements[name.upper()], id=name)
+            pairs |= {
+                name: (run, statements[name.upper()])
                 for name, run in vars(jobs).items()
                 if name.upper() in statements and getattr(run, "__module__", "") == jobs.__name__
-            ]
+            }
     return pairs
 
 
-@pytest.mark.parametrize(("run", "statement"), runs_with_sql())
-def test_result_equals_sql(spark, data_dir, run, statement):
+RUNS = runs_with_sql()
+
+
+@pytest.mark.parametrize("name", RUNS)
+def test_result_equals_sql(spark, data_dir, name):
+    run, statement = RUNS[name]
     assert_same_table(run(spark, data_dir), run_sql(data_dir, statement))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "amount_outlier_trips",
+        "csv_load_trips",
+        "csv_replace_reissued_files",
+        "daily_extreme_trips",
+        "daily_peak_passengers_on_board",
+        "daily_share_extremes_job",
+        "event_type_daily_share",
+        "merge_csv_into_trips",
+        "zone_top_trips",
+    ],
+)
+def test_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, name):
+    run, statement = RUNS[name]
+    with settings(spark, NO_BROADCASTS):
+        assert_same_table(run(spark, awkward_dir), run_sql(awkward_dir, statement))
