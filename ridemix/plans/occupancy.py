@@ -31,9 +31,10 @@ def peak_on_board(trips: DataFrame) -> DataFrame:
     return (
         Lookup(_possible_peak_minutes(steps), ["minute"])
         .join(steps)
-        .groupBy("minute", "instant", "passengers_before", "cabs_before")
+        .groupBy("minute", "instant", "passengers_before", "cabs_before", "reached")
         .agg(*sums(*_ON_BOARD))
         .withColumns(levels)
+        .where("passengers >= reached")
         .groupBy(F.to_date("instant").alias("date"))
         .agg(first_of_highest.alias("peak"))
         .select("date", "peak.passengers", "peak.instant", "peak.cabs")
@@ -70,8 +71,8 @@ def _boardings(trips: DataFrame) -> DataFrame:
 def _possible_peak_minutes(steps: DataFrame) -> DataFrame:
     """The minutes that may hold their day's peak, with the passengers and cabs before them.
 
-    The peak is at least the level at which any minute of the day ends. A minute is ruled out if it
-    would stay below that even with all its boardings and none of its alightings.
+    The peak is at least ``reached``, the highest level at which a minute of the day ends. A minute
+    is ruled out if it would stay below that with all its boardings and none of its alightings.
     """
     day = Window.partitionBy(F.to_date("minute"))
     so_far = day.orderBy("minute")
@@ -82,7 +83,7 @@ def _possible_peak_minutes(steps: DataFrame) -> DataFrame:
         .withColumns(before)
         .withColumn("reached", F.max(F.col("passengers_before") + F.col("passengers")).over(day))
         .where("boarded > 0 AND passengers_before + boarded >= reached")
-        .select("minute", *before)
+        .select("minute", *before, "reached")
     )
 
 
