@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
@@ -57,6 +58,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "extremes": share_jobs.publish_extremes,
     "every-count": share_jobs.publish_every_count,
     "every-count-sql": share_jobs.publish_every_count_sql,
+    "sql": share_jobs.query_views,
     "report": share_jobs.publish_report,
     "per-100-passengers": share_jobs.passenger_rate_report,
     # Checking and loading deliveries
@@ -179,7 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ridemix", description="Passenger-mix reports on cab trips.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        text = inspect.getdoc(job)
+        text = _help_text(job)
         command = commands.add_parser(
             name,
             help=text.splitlines()[0],
@@ -200,6 +202,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _help_text(job: Callable[..., Any]) -> str:
+    """A job's docstring, with other jobs called by the names of their commands."""
+    commands = {other.__name__: name for name, other in COMMANDS.items()}
+    text = inspect.getdoc(job).replace("``", "'")
+    return re.sub(r":func:`(\w+)`", lambda link: repr(commands.get(link[1], link[1])), text)
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     settings = dict(_OPTION_TYPES[get_args(kind)[0] if isinstance(kind, UnionType) else kind])

@@ -44,6 +44,11 @@ class DateRange:
         first, dots, last = text.partition("..")
         return cls(date.fromisoformat(first), date.fromisoformat(last if dots else first))
 
+    def whole_months(self) -> DateRange:
+        """This range, widened to the start of its first month and the end of its last."""
+        last_month = DateRange.month(self.last.year, self.last.month)
+        return DateRange(self.first.replace(day=1), last_month.last)
+
     def holds(self, time: ColumnOrName) -> Column:
         """Whether a date or time lies in the range; Spark hands this test to the scan."""
         return F.to_date(time).between(date_literal(self.first), date_literal(self.last))

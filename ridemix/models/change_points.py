@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridemix.functions.buckets import KNOWN_COUNTS
+from ridemix.functions.buckets import KNOWN_COUNTS, Bucket
 from ridemix.plans.common import KNOWN_SHARES, SHARES, countable
-from ridemix.sources.storage import materialize
+from ridemix.sources.storage import materialize, materialize_and_measure
 from ridemix.sources.tables import load
 
 _SERIES = ("dimension", "id")
@@ -38,46 +38,27 @@ _ODD_DAY_SCORE = 18.5
 _SHIFT_SCORE = 32.0
 
 
-def find_shifts(trips: DataFrame, lasting_days: int = 56, min_shift_points: float = 2.0) -> DataFrame:
-    """One row per shift in a vendor's or zone's mix between two spells of ``lasting_days`` or more.
+def find_shifts(
+    trips: DataFrame, lasting_days: int = 56, min_shift_points: float = 2.0
+) -> DataFrame:
+    """The shifts in a vendor's or zone's mix between two spells of ``lasting_days`` or more.
 
     ``change_date`` is the first day of the new mix, and ``shift_points`` the percentage of trips
     that moved to other buckets. ``bucket`` is the one that gained most, with its percentages of
     the known counts before and after.
     """
     days = materialize(_without_odd_days(_without_weekly_rhythm(_series_days(trips))))
-    previous = Window.partitionBy(*_SERIES).orderBy("change_date")
-    gains = (
-        F.struct(
-            F.expr(f"{_share('after', name)} - {_share('before', name)}").alias("gain"),
-            F.lit(bucket.label).alias("bucket"),
-            F.expr(f"round(100 * {_share('before', name)}, 2)").alias("percentage_before"),
-            F.expr(f"round(100 * {_share('after', name)}, 2)").alias("percentage_after"),
-        )
-        for bucket in KNOWN_COUNTS
-        for name in [bucket.count_column]
-    )
-    moved = " + ".join(f"abs({_share('after', name)} - {_share('before', name)})" for name in _BUCKETS)
+    moved = sum(F.abs(_gain(bucket)["points"]) for bucket in KNOWN_COUNTS) / 2
     return (
-        _cut_into_spells(days)
-        .groupBy(*_SERIES, "spell")
-        .agg(
-            F.min("date").alias("change_date"),
-            F.max("date").alias("last_date"),
-            *(F.sum(name).alias(f"{name}_after") for name in ("trips", *_WEIGHTS)),
-        )
-        .where(F.datediff("last_date", "change_date") + 1 >= lasting_days)
-        .withColumns(
-            {f"{name}_before": F.lag(f"{name}_after").over(previous) for name in ("trips", *_WEIGHTS)}
-        )
-        .withColumn("winner", F.greatest(*gains))
+        _lasting_spells(_cut_into_spells(days), lasting_days)
+        .withColumn("winner", F.greatest(*map(_gain, KNOWN_COUNTS)))
         .select(
             *_SERIES,
             "change_date",
             "winner.bucket",
             "winner.percentage_before",
             "winner.percentage_after",
-            F.round(50 * F.expr(moved), 2).alias("shift_points"),
+            F.round(moved, 2).alias("shift_points"),
             F.round(_chi_square("before", "after"), 1).alias("score"),
             "trips_before",
             "trips_after",
@@ -142,23 +123,54 @@ def _without_odd_days(days: DataFrame) -> DataFrame:
 
 def _cut_into_spells(days: DataFrame) -> DataFrame:
     """Add ``spell``: the date of the last cut on or before a day, null before the first."""
+    next_spell = F.when(F.col("date") >= F.col("cut"), F.col("cut")).otherwise(F.col("spell"))
+    spells = days.withColumn("spell", F.lit(None).cast("date"))
+    while True:
+        tried, figures = materialize_and_measure(_with_best_cut(spells), cuts=F.count("cut"))
+        if not figures["cuts"]:
+            return spells
+        spells = tried.withColumn("spell", next_spell).drop("cut")
+
+
+def _with_best_cut(spells: DataFrame) -> DataFrame:
+    """Add ``cut``: the day that divides a spell best, or null if none does beyond chance."""
     spell = Window.partitionBy(*_SERIES, "spell")
     earlier = spell.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    before = {f"{name}_before": F.sum(name).over(earlier) for name in _WEIGHTS}
-    after = {f"{name}_after": F.sum(name).over(spell) - F.col(f"{name}_before") for name in _WEIGHTS}
+    sides = {}
+    for name in _WEIGHTS:
+        sides[f"{name}_before"] = F.sum(name).over(earlier)
+        sides[f"{name}_after"] = F.sum(name).over(spell) - F.sum(name).over(earlier)
     score = _chi_square("before", "after")
-    best_cut = F.max_by("date", F.when(score >= _SHIFT_SCORE, score)).over(spell)
-    next_spell = F.when(F.col("date") >= F.col("cut"), F.col("cut")).otherwise(F.col("spell"))
+    best = F.max_by("date", F.when(score >= _SHIFT_SCORE, score)).over(spell)
+    return spells.withColumns(sides).select(*spells.columns, best.alias("cut"))
+
 
-    uncut = days.withColumn("spell", F.lit(None).cast("date"))
-    finished = uncut.where(F.lit(False))
-    while not uncut.isEmpty():
-        tried = materialize(
-            uncut.withColumns(before).withColumns(after).select(*uncut.columns, best_cut.alias("cut"))
+def _lasting_spells(spells: DataFrame, lasting_days: int) -> DataFrame:
+    """Per spell that lasted its totals as ``_after``, and the previous one's as ``_before``."""
+    in_order = Window.partitionBy(*_SERIES).orderBy("change_date")
+    totals = ("trips", *_WEIGHTS)
+    return (
+        spells.groupBy(*_SERIES, "spell")
+        .agg(
+            F.min("date").alias("change_date"),
+            F.max("date").alias("last_date"),
+            *(F.sum(name).alias(f"{name}_after") for name in totals),
         )
-        finished = finished.unionByName(tried.where(F.isnull("cut")).drop("cut"))
-        uncut = tried.where(F.isnotnull("cut")).withColumn("spell", next_spell).drop("cut")
-    return finished
+        .where(F.datediff("last_date", "change_date") + 1 >= lasting_days)
+        .withColumns({f"{name}_before": F.lag(f"{name}_after").over(in_order) for name in totals})
+    )
+
+
+def _gain(bucket: Bucket) -> Column:
+    """The percentage ``points`` that a bucket gained, with its label and both percentages."""
+    before = 100 * F.expr(_share("before", bucket.count_column))
+    after = 100 * F.expr(_share("after", bucket.count_column))
+    return F.struct(
+        (after - before).alias("points"),
+        F.lit(bucket.label).alias("bucket"),
+        F.round(before, 2).alias("percentage_before"),
+        F.round(after, 2).alias("percentage_after"),
+    )
 
 
 def _share(side: str, bucket: str) -> str:

@@ -27,27 +27,6 @@ def forecast_shares(trips: DataFrame, dates: DateRange) -> DataFrame:
     has differed from the others over a year. Without history there are no rows.
     """
     history, _ = split_at(with_known_count(trips), dates.first)
-    weeks_back = F.row_number().over(Window.partitionBy("weekday").orderBy(F.desc("date")))
-    observed = (
-        KNOWN_SHARES.by(history, "date")
-        .withColumn("weekday", F.weekday("date"))
-        .withColumn("weeks_back", weeks_back)
-        .where(F.col("weeks_back") <= RHYTHM_WEEKS)
-        .select("weekday", "weeks_back", KNOWN_SHARES.long())
-    )
-
-    # Every observation informs all seven weekdays, so even one without history gets a forecast.
-    recent, own = f"weeks_back <= {RECENT_WEEKS}", "weekday = target"
-    evidence = (
-        observed.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .groupBy("target", "bucket")
-        .agg(
-            F.expr("sum(trips) AS year"),
-            F.expr(f"sum(if({own}, trips, 0)) AS own_year"),
-            F.expr(f"sum(if({recent}, trips, 0)) AS recent"),
-            F.expr(f"sum(if({own} AND {recent}, trips, 0)) AS own_recent"),
-        )
-    )
     buckets = Window.partitionBy("target")
     year_share = F.col("year") / F.sum("year").over(buckets)
     recent_share = F.col("recent") / F.sum("recent").over(buckets)
@@ -61,13 +40,50 @@ def forecast_shares(trips: DataFrame, dates: DateRange) -> DataFrame:
     }
     its_dates = F.filter(dates.days(), lambda day: F.weekday(day) == F.col("target"))
     return (
-        evidence.withColumn("weight", weight)
+        _evidence(_last_year(history))
+        .withColumn("weight", weight)
         .groupBy("target")
         .agg(*((F.expr(part) / F.sum("weight")).alias(name) for name, part in shares.items()))
         .select(F.explode(its_dates).alias("date"), *shares)
     )
 
 
+def _last_year(history: DataFrame) -> DataFrame:
+    """The trips per bucket on each weekday's last 52 days with trips.
+
+    A day is scaled down to twice the usual size, so that one flood of records cannot rule the year.
+    """
+    alike = Window.partitionBy("weekday")
+    scale = F.least(2 * F.median("trips").over(alike) / F.col("trips"), F.lit(1))
+    return (
+        KNOWN_SHARES.by(history, "date")
+        .withColumn("weekday", F.weekday("date"))
+        .withColumn("weeks_back", F.row_number().over(alike.orderBy(F.desc("date"))))
+        .where(F.col("weeks_back") <= RHYTHM_WEEKS)
+        .withColumn("scale", scale)
+        .select("weekday", "weeks_back", "scale", KNOWN_SHARES.long())
+        .withColumn("trips", F.col("trips") * F.col("scale"))
+    )
+
+
+def _evidence(days: DataFrame) -> DataFrame:
+    """Per ``target`` weekday and bucket: the year's and the recent trips, on all days and its own.
+
+    Every day informs all seven weekdays, so even one without history gets a forecast.
+    """
+    recent, own = f"weeks_back <= {RECENT_WEEKS}", "weekday = target"
+    return (
+        days.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .groupBy("target", "bucket")
+        .agg(
+            F.expr("sum(trips) AS year"),
+            F.expr(f"sum(if({own}, trips, 0)) AS own_year"),
+            F.expr(f"sum(if({recent}, trips, 0)) AS recent"),
+            F.expr(f"sum(if({own} AND {recent}, trips, 0)) AS own_recent"),
+        )
+    )
+
+
 def daily_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the daily passenger shares of January 2021."""
     return forecast_shares(load(spark, data_dir, "trips"), JANUARY_2021)

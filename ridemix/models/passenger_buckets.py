@@ -56,7 +56,7 @@ def train_bucket_model(trips: DataFrame, model_path: str, replace: bool = False)
             weightCol="weight",
             standardization=False,
             regParam=_PENALTY_TRIPS / (trips_seen + len(KNOWN_COUNTS)),
-            tol=1e-5,
+            maxIter=30,
         )
         regression.fit(_with_features(examples)).save(folder)
 

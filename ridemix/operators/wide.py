@@ -42,6 +42,11 @@ def every_value_layout(values: Iterable[int], prefix: str) -> Layout:
     return {value: (f"percentage_{tag}", f"max_{tag}", f"min_{tag}") for value, tag in tags.items()}
 
 
+def layout_columns(layout: Layout) -> list[str]:
+    """The names of all columns of a layout, in their order."""
+    return [name for names in layout.values() for name in names]
+
+
 def spread(
     long: DataFrame, keys: Sequence[str], category: str, layout: Layout, defaults: Sequence[str]
 ) -> DataFrame:
@@ -54,19 +59,19 @@ def spread(
     # Map keys cannot be null, so the category is keyed by its text.
     key = F.coalesce(F.col(category).cast("string"), F.lit(str(None)))
     listed = ", ".join(f"'{value}'" for value in layout)
-    cells = (
+    filled = ", ".join(
+        f"coalesce(_by_key[key].{measure}, {default})"
+        for measure, default in zip(MEASURES, defaults, strict=True)
+    )
+    names = enumerate(layout_columns(layout))
+    return (
         long.select(*keys, key.alias("_key"), F.struct(*MEASURES).alias("_cell"))
         .where(f"_key IN ({listed})")
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("_key", "_cell"))).alias("_by_key"))
-        .selectExpr(*keys, f"transform(array({listed}), key -> _by_key[key]) AS _cells")
-    )
-    columns = (
-        f"coalesce(get(_cells, {position}).{measure}, {default}) AS `{name}`"
-        for position, names in enumerate(layout.values())
-        for measure, default, name in zip(MEASURES, defaults, names, strict=True)
+        .selectExpr(*keys, f"flatten(transform(array({listed}), key -> array({filled}))) AS _row")
+        .selectExpr(*keys, *(f"get(_row, {position}) AS `{name}`" for position, name in names))
     )
-    return cells.selectExpr(*keys, *columns)
 
 
 def gather(wide: DataFrame, keys: Sequence[str], category: str, layout: Layout) -> DataFrame:

@@ -18,9 +18,13 @@ _SAME_RIDE = """vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocatio
                 passenger_count, abs(amount)"""
 
 DAILY_EXTREMES_NET_OF_REFUNDS = f"""
-    WITH signed AS (SELECT *, {AMOUNT} AS amount, coalesce(amount < 0, false) AS refund FROM {KEPT}),
+    WITH signed AS (
+        SELECT *, {AMOUNT} AS amount, coalesce(amount < 0, false) AS refund FROM {KEPT}
+    ),
     queued AS (SELECT *, row_number() OVER (PARTITION BY {_SAME_RIDE}, refund) AS turn FROM signed),
-    matched AS (SELECT *, count(*) OVER (PARTITION BY {_SAME_RIDE}, turn) = 2 AS paired FROM queued),
+    matched AS (
+        SELECT *, count(*) OVER (PARTITION BY {_SAME_RIDE}, turn) = 2 AS paired FROM queued
+    ),
     counted AS (
         SELECT date, bucket,
                count(*) FILTER (WHERE NOT refund AND NOT paired) AS trips,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import KNOWN_COUNTS, PASSENGER_BUCKETS, bucket_label
 from ridemix.functions.numbers import is_finite, percentage
+from ridemix.functions.periods import DateRange
 from ridemix.operators.tally import Tally
 from ridemix.sources.tables import PICKUP
 
@@ -42,6 +43,15 @@ def priced(trips: DataFrame) -> DataFrame:
     )
 
 
+def picked_up_in(trips: DataFrame, dates: DateRange) -> Column:
+    """The test for a range of pickup dates; on a table in month folders it also prunes those."""
+    if "pickup_month" not in trips.columns:
+        return dates.holds(PICKUP)
+    months = dates.whole_months()
+    in_months = months.holds("pickup_month")
+    return in_months if months == dates else in_months & dates.holds(PICKUP)
+
+
 def pickup_month() -> Column:
     """The first day of the month of ``date``, as the column ``pickup_month``."""
     return F.trunc("date", "month").alias("pickup_month")

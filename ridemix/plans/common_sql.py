@@ -116,4 +116,6 @@ DATA_LINES = """(
 
 _TEXTS = (f"fields[list_position(names, '{name}')] AS {name}_text" for name in COLUMN_TYPES)
 _VALUES = (f"{readable(f'{name}_text', kind)} AS {name}" for name, kind in COLUMN_TYPES.items())
-DELIVERED = f"(SELECT *, {', '.join(_VALUES)} FROM (SELECT *, {', '.join(_TEXTS)} FROM {DATA_LINES}))"
+DELIVERED = f"""(
+    SELECT *, {", ".join(_VALUES)} FROM (SELECT *, {", ".join(_TEXTS)} FROM {DATA_LINES})
+)"""

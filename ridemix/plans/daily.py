@@ -17,16 +17,18 @@ from ridemix.plans.common import (
     SHARES_AND_EXTREMES,
     countable,
     dated,
+    picked_up_in,
     trip_count,
     with_known_count,
 )
 from ridemix.sources.storage import scratch_path
-from ridemix.sources.tables import PICKUP, SHARE_COLUMNS, load
+from ridemix.sources.tables import SHARE_COLUMNS, load
 
 
 def trips_within(trips: DataFrame, dates: DateRange) -> DataFrame:
     """The rows behind a daily table: the trips of a date range, with their day and bucket."""
-    return dated(trips).where(dates.holds(PICKUP)).select("date", *SHARE_COLUMNS, bucket_label())
+    within = dated(trips).where(picked_up_in(trips, dates))
+    return within.select("date", *SHARE_COLUMNS, bucket_label())
 
 
 def count_stats(trips: DataFrame) -> DataFrame:

@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from ridemix.functions.buckets import PASSENGER_BUCKETS, bucket_label
 from ridemix.functions.periods import date_literal, month_spans, wall_clock
 from ridemix.operators.tally import amount_extremes, merged_extremes, sums
-from ridemix.operators.wide import MEASURES, every_count_layout, gather_counts
-from ridemix.plans.common import SHARES, countable, day_percentage, pickup_month, trip_count
+from ridemix.operators.wide import MEASURES, every_count_layout, gather_counts, layout_columns
+from ridemix.plans.common import (
+    SHARES,
+    countable,
+    day_percentage,
+    picked_up_in,
+    pickup_month,
+    trip_count,
+)
 from ridemix.plans.daily import bucket_counts, count_stats
 from ridemix.plans.every_count import spread_shares, with_greatest_count
 from ridemix.sources.sinks import output_folder
@@ -38,7 +45,7 @@ def backfill(trips: DataFrame, output_path: str, open_month: date | None = None)
     spark = trips.sparkSession
     output = Location(spark, output_path)
     for span in month_spans(published_months(spark, output_path)):
-        trips = trips.where(~span.holds(PICKUP))
+        trips = trips.where(~picked_up_in(trips, span))
     if open_month is not None:
         trips = trips.where(F.to_date(PICKUP) < date_literal(open_month.replace(day=1)))
     half = F.ntile(2).over(Window.partitionBy("pickup_month").orderBy("date"))
@@ -90,7 +97,7 @@ def published_days(spark: SparkSession, output_path: str) -> DataFrame:
 def apply_loads(trips: DataFrame, table_path: str, loaded_before: datetime | None = None) -> None:
     """Bring a daily share table up to date with the loads that it has not seen yet.
 
-    Only the new loads are read. Their totals are merged into the stored days of the months that
+    Only the new loads are tallied. Their totals are merged into the stored days of the months that
     they touch. The time of the last applied load is committed together with the rows, so a
     repeated or restarted run counts no trip twice. A load must be complete before it is applied;
     ``loaded_before`` holds back those that are not.
@@ -153,7 +160,7 @@ def write_monthly_tables(trips: DataFrame, output_path: str, replace: bool = Fal
             widths=F.collect_set("width"),
         )
         for width in figures["widths"] or [-1]:
-            columns = (name for names in every_count_layout(width).values() for name in names)
+            columns = layout_columns(every_count_layout(width))
             table = days.where(f"width = {width}").selectExpr("date", *columns, "pickup_month")
             table.write.partitionBy("pickup_month").parquet(folder, mode="append")
 

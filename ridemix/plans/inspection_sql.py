@@ -2,12 +2,12 @@
 
 from ridemix.plans.common_sql import COLUMN_TYPES, DELIVERED, readable
 
+_REQUIRED = "['tpep_pickup_datetime', 'passenger_count', 'total_amount']"
 _UNREADABLE = " OR ".join(f"({name}_text != '' AND {name} IS NULL)" for name in COLUMN_TYPES)
 
 JUDGED_LINES = f"""(
     SELECT *,
-           CASE WHEN list_has_all(names, ['tpep_pickup_datetime', 'passenger_count', 'total_amount'])
-                     IS NOT TRUE THEN 'bad_header'
+           CASE WHEN list_has_all(names, {_REQUIRED}) IS NOT TRUE THEN 'bad_header'
                 WHEN len(fields) != len(names) THEN 'bad_field_count'
                 WHEN {_UNREADABLE} THEN 'bad_value'
                 WHEN tpep_pickup_datetime_text = '' THEN 'no_pickup'
@@ -32,7 +32,9 @@ CSV_INFER_SCHEMA = f"""
     WITH cells AS (
         SELECT file_id, line_no, len(fields) AS width, unnest(fields) AS cell,
                generate_subscripts(fields, 1)::INTEGER AS field_no
-        FROM (SELECT *, string_split(line_text, ',') AS fields FROM trip_lines WHERE line_text != '')
+        FROM (
+            SELECT *, string_split(line_text, ',') AS fields FROM trip_lines WHERE line_text != ''
+        )
     ),
     counted AS (
         SELECT file_id, field_no, header.cell AS column_name,

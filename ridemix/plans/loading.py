@@ -71,15 +71,15 @@ def store_issues(lines: DataFrame, table_path: str) -> None:
         issues = issues.union(held)
     latest = (F.max(name).alias(name) for name in ("file_id", "held"))
     in_force = materialize(issues.groupBy("file_name").agg(*latest))
-    new_issues = in_force.where("held IS DISTINCT FROM file_id").selectExpr(
-        "file_id", "file_name", "md5(file_name) AS name_hash"
+    new_issues = in_force.where("held IS DISTINCT FROM file_id").withColumn(
+        "name_hash", F.md5("file_name")
     )
 
     # Joining before parsing spares the lines of outdated issues.
-    new_lines = Lookup(new_issues, ["file_id"]).join(lines.drop("file_name"))
+    new_lines = Lookup(new_issues.drop("held"), ["file_id"]).join(lines.drop("file_name"))
     trips = parse_trips(new_lines, list(TRIP_COLUMNS)).drop("line_text")
     ledger = in_force.select("file_id", "file_name", F.lit(LEDGER).alias("name_hash"))
-    replaced = table.partitions_of(new_issues) if table.exists else ()
+    replaced = table.partitions_of(new_issues.where("held IS NOT NULL")) if table.exists else ()
     table.overwrite_partitions(trips.unionByName(ledger, allowMissingColumns=True), replaced)
 
 

@@ -11,10 +11,11 @@ _FAULTS = {
     "no_amount": f"{AMOUNT} IS NULL",
     "negative_amount": f"{AMOUNT} < 0",
 }
+_FAULT_COUNTS = [f"count(*) FILTER (WHERE {test}) AS {name}" for name, test in _FAULTS.items()]
 
 TRIP_QUALITY_BY_LOAD = f"""
     SELECT loaded_at::DATE AS load_date, count(*) AS trips,
-           {", ".join(f"count(*) FILTER (WHERE {test}) AS {name}" for name, test in _FAULTS.items())},
+           {", ".join(_FAULT_COUNTS)},
            count(*) FILTER (WHERE ({" OR ".join(_FAULTS.values())}) IS NOT TRUE) AS clean
     FROM trips GROUP BY 1
 """
@@ -48,7 +49,8 @@ DAILY_SHARE_RESTATEMENT = f"""
 
 DAILY_SHARE_ANOMALIES = f"""
     WITH days AS (
-        SELECT date, count(*) AS day_trips, unnest({ALL_BUCKETS}) AS bucket FROM {KEPT} GROUP BY date
+        SELECT date, count(*) AS day_trips, unnest({ALL_BUCKETS}) AS bucket
+        FROM {KEPT} GROUP BY date
     ),
     cells AS (
         SELECT date, bucket, count(trip.date) AS trips, day_trips

@@ -68,6 +68,12 @@ def publish_every_count_sql(
         write_ordered(table, folder, ["date"], OUTPUT_FILES)
 
 
+def query_views(spark: SparkSession, input_path: str, dates: DateRange, query: str) -> DataFrame:
+    """Run SQL over the views ``daily_count_totals`` and ``daily_share_every_count``."""
+    every_count.register_views(delivered_trips(spark, input_path, dates))
+    return spark.sql(query)
+
+
 def publish_report(
     spark: SparkSession, input_path: str, output_path: str, dates: DateRange, replace: bool = False
 ) -> None:

@@ -16,9 +16,9 @@ def _every_count(source: str, measures: str) -> str:
             FROM rides GROUP BY date
         ),
         grid AS (
-            SELECT days.*, unnest(
-                list_prepend(NULL, range(coalesce((SELECT max(passenger_count) FROM rides), -1) + 1))
-            ) AS slot
+            SELECT days.*, unnest(list_prepend(
+                NULL, range(coalesce((SELECT max(passenger_count) FROM rides), -1) + 1)
+            )) AS slot
             FROM days
         ),
         totals AS (

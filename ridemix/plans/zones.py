@@ -20,6 +20,7 @@ from ridemix.plans.common import (
     countable,
     dated,
     day_percentage,
+    picked_up_in,
     pickup_month,
     trip_count,
 )
@@ -98,7 +99,8 @@ def compare_periods(trips: DataFrame, before: DateRange, after: DateRange) -> Da
 
     return (
         countable(trips)
-        .where(F.isnotnull("pulocationid") & (before.holds(PICKUP) | after.holds(PICKUP)))
+        .where(picked_up_in(trips, before) | picked_up_in(trips, after))
+        .where(F.isnotnull("pulocationid"))
         .groupBy("pulocationid", bucket_label())
         .agg(
             F.count_if(before.holds(PICKUP)).alias("trips_before"),

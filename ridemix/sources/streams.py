@@ -9,7 +9,7 @@ from ridemix.sources.deliveries import open_delivery
 from ridemix.sources.storage import Location
 from ridemix.sources.tables import SCHEMAS
 
-# By default Spark passes over a file that is a week older than the newest, even if it has just come.
+# By default Spark passes over a file that has just landed if it is a week older than the newest.
 _ANY_AGE = "36500d"
 
 

@@ -28,7 +28,8 @@ AMOUNTS += [-10.0, 14.99, 15.0, 40.0, 40.01, 1e6, 1e19]
 DISTANCES = [None, math.nan, math.inf, -1.0, -0.0, 0.0, 0.99, 1.0, 1.5, 2.99, 3.0, 10.0, 1e19, 2e19]
 ZONE_IDS = [None, -4, 0, 1, 1, 1, 1, 2, 3, 999, 2**53, 2**53 + 1]
 BAD_FIELDS = [
-    *("", "", " 1", "1 ", "+1", "1.", "1.00", "1e3", "-", "NaN", "\u0661", "1234567890", '"2"', "-.5"),
+    *("", "", " 1", "1 ", "+1", "1.", "1.00", "1e3", "-", "NaN", "\u0661", "1234567890"),
+    *('"2"', "-.5"),
     *("2020-02-30 00:00:00", "2020-01-01 24:00:00", "2020-01-01 00:00:60", "0000-01-01 00:00:00"),
     *("2020-01-01", "2020-01-01T00:00:00", "2020-1-1 00:00:00", "2020-01-01 00:00:00.5", "1\u2028"),
 ]

@@ -137,7 +137,8 @@ def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
 def monthly_amounts(data_dir: str) -> dict[tuple, list[float]]:
     """The finite amounts of each month and bucket, in ascending order."""
     trips = (row for row in kept_trips(data_dir) if row["total_amount"] is not None)
-    groups = grouped((row for row in trips if math.isfinite(row["total_amount"])), "month", "bucket")
+    priced = (row for row in trips if math.isfinite(row["total_amount"]))
+    groups = grouped(priced, "month", "bucket")
     return {key: sorted(row["total_amount"] for row in rows) for key, rows in groups.items()}
 
 

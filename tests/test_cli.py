@@ -48,6 +48,12 @@ def test_publishing_twice_takes_the_replace_option(run, delivery, tmp_path, caps
     assert [file.num_rows for file in files_in(tmp_path / "out")] == [1, 1]
 
 
+def test_own_query_runs_over_the_views(run, delivery, capsys):
+    query = "SELECT sum(maxP1 + maxP2) AS both FROM daily_share_every_count"
+    assert run("sql", "--input", delivery, *JANUARY, "--query", query) == 0
+    assert "|75.0|" in capsys.readouterr().out
+
+
 def test_missing_input_is_reported(run, tmp_path, capsys):
     assert run("per-100-passengers", "--input", tmp_path / "absent", *JANUARY) == 1
     assert "does not exist" in capsys.readouterr().err

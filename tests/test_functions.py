@@ -125,7 +125,9 @@ def test_field_at_agrees_with_splitting(spark):
 
 
 def test_only_ascii_letters_of_a_header_are_folded(spark):
-    assert applied(spark, header_names("value"), "string", ["Ab,K,"]) == [["ab", "K", ""]]
+    kelvin = "\N{KELVIN SIGN}"
+    names = applied(spark, header_names("value"), "string", [f"Ab,{kelvin},"])
+    assert names == [["ab", kelvin, ""]]
 
 
 def test_periods_ignore_the_daylight_saving_gap(spark):

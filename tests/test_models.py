@@ -138,8 +138,9 @@ class TestBucketModel:
 
     def test_predictions_fill_in_for_unknown_counts_only(self, spark, model, awkward_dir):
         trips = load(spark, awkward_dir, "trips")
-        scored = passenger_buckets.predict_buckets(trips.where("passenger_count IS NULL"), model)
-        predictions = rows_of(scored.dropna(subset=PICKUP), PICKUP, *passenger_buckets.PROBABILITIES)
+        uncounted = trips.where("passenger_count IS NULL").dropna(subset=PICKUP)
+        scored = passenger_buckets.predict_buckets(uncounted, model)
+        predictions = rows_of(scored, PICKUP, *passenger_buckets.PROBABILITIES)
         expected = []
         for (day,), own in grouped(kept_trips(awkward_dir), "date").items():
             unknown = [np.array(row[1:]) for row in predictions if row[0].date() == day]
@@ -227,6 +228,13 @@ class TestForecast:
         earlier = trips.where(F.year(PICKUP) < 2021)
         assert_same_rows(rows_of(forecast.forecast_shares(earlier, JANUARY_2021)), rows)
 
+    def test_one_flooded_day_hardly_moves_it(self, spark):
+        days = [NEW_YEAR - timedelta(days=back + 1) for back in range(364)]
+        trips = [trip(day, count) for day in days for count in (1, 1, 1, 2)]
+        flooded = frame(spark, "trips", trips + [trip(days[200], 2)] * 5000)
+        rows = rows_of(forecast.forecast_shares(flooded, JANUARY_2021), "percentage_2p")
+        assert [share for (share,) in rows] == pytest.approx([25] * 31, abs=2)
+
     @pytest.mark.parametrize(("count", "days"), [(2, 31), (None, 0)])
     def test_from_a_single_trip(self, spark, count, days):
         trips = frame(spark, "trips", [trip("2009-05-05", count)])
@@ -259,8 +267,10 @@ class TestShifts:
         assert rows_of(change_points.find_shifts(self.history(spark, self.usual))) == []
 
     def test_lasting_shift_is_found_with_its_day_and_size(self, spark):
-        trips = self.history(spark, lambda day: self.usual(day) + 30 if day >= 140 else self.usual(day))
-        [shift] = change_points.find_shifts(trips).collect()
+        def shifted(day: int) -> int | None:
+            return self.usual(day) + 30 if day >= 140 else self.usual(day)
+
+        [shift] = change_points.find_shifts(self.history(spark, shifted)).collect()
         assert (shift.dimension, shift.id, shift.bucket) == ("vendor", 1, "2p")
         assert abs((shift.change_date - self.START.date()).days - 140) <= 1
         assert shift.shift_points == pytest.approx(15, abs=2)

@@ -6,12 +6,13 @@ import re
 
 import pytest
 
-from ridemix.functions.periods import JANUARY_2020
+from ridemix.functions.periods import JANUARY_2020, DateRange
 from ridemix.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
-from ridemix.plans import amounts, cleaning, daily, occupancy, quality, rollups, share_jobs, zones
+from ridemix.plans import amounts, cleaning, daily, loading, occupancy, quality, rollups, zones
+from ridemix.plans.share_jobs import delivered_trips
 from ridemix.sources.deliveries import check_lines
-from ridemix.sources.tables import PICKUP, load, table_path
-from tests.support import NO_BROADCASTS, settings
+from ridemix.sources.tables import PICKUP, load, read_table, table_path
+from tests.support import HEADER, NO_BROADCASTS, file_lines, frame, rows_of, settings
 
 # The JVM never compiles a method of more bytes than this.
 JIT_LIMIT = 8000
@@ -34,8 +35,20 @@ def test_date_range_reaches_a_scan_of_three_columns(spark, sample_dir, plan_of):
     assert f"struct<{PICKUP}:timestamp_ntz,passenger_count:int,total_amount:double>" in plan
 
 
+def test_date_range_prunes_the_month_folders_of_a_loaded_table(spark, tmp_path):
+    days = ("2020-01-09", "2020-01-10", "2020-02-10")
+    lines = file_lines(1, "a.csv", HEADER, *(f"{day} 10:00:00,1,5" for day in days))
+    loading.load_files(frame(spark, "trip_lines", lines), str(tmp_path))
+    # February is corrupted on purpose, so that reading it would fail.
+    for path in tmp_path.rglob("pickup_month=2020-02-01/*.parquet"):
+        path.write_text("not Parquet")
+    dates = DateRange.parse("2020-01-10..2020-01-31")
+    trips = daily.trips_within(read_table(spark, str(tmp_path)), dates)
+    assert rows_of(trips, "date") == [(dates.first,)]
+
+
 def test_delivered_lines_are_tallied_before_the_only_shuffle(spark, sample_dir, plan_of):
-    trips = share_jobs.delivered_trips(spark, table_path(sample_dir, "trip_lines"), JANUARY_2020)
+    trips = delivered_trips(spark, table_path(sample_dir, "trip_lines"), JANUARY_2020)
     plan = plan_of(daily.shares_and_extremes(trips))
     [below_shuffle] = re.findall(r" Exchange .*\n(.*)", plan)
     assert "HashAggregate" in below_shuffle and "partial_count" in below_shuffle

@@ -105,7 +105,8 @@ def test_sql_job_leaves_its_views(spark, publish):
     assert table.schema.field("percentage_9p").type == pa.decimal128(6, 2)
     assert rows_of(spark.sql("SELECT * FROM daily_share_every_count")) == rows_of(table)
     joined = spark.sql("""
-        SELECT trips, percentage_1p FROM daily_count_totals JOIN daily_share_every_count USING (date)
+        SELECT trips, percentage_1p
+        FROM daily_count_totals JOIN daily_share_every_count USING (date)
         WHERE date = '2020-01-02' AND passenger_count = 1
     """)
     assert rows_of(joined) == [(2, Decimal("66.67"))]
@@ -118,7 +119,9 @@ def test_rates_are_in_date_order_and_null_without_passengers(spark, delivery):
     assert report["trips_per_100_passengers_1p"].to_pylist() == [7.69, 25, None, None, 0]
 
 
-@pytest.mark.parametrize("job", [share_jobs.publish_every_count, share_jobs.publish_every_count_sql])
+@pytest.mark.parametrize(
+    "job", [share_jobs.publish_every_count, share_jobs.publish_every_count_sql]
+)
 def test_counts_up_to_a_thousand_get_columns_and_more_are_refused(delivery, publish, tmp_path, job):
     delivery.write_text(f"{HEADER}\n2020-01-01 10:00:00,1001,5")
     with pytest.raises(TooWideError, match="1001"):
