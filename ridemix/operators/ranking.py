@@ -11,8 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemix.functions.numbers import ColumnOrName
 from ridemix.operators.joins import Lookup
 
+_SHARDS = 4096
+
 
 def top_distinct(
     rows: DataFrame, keys: Sequence[str], value: str, tie_breakers: Sequence[str], k: int
@@ -50,19 +53,24 @@ def top_distinct(
 def new_maxima(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    """The rows whose value is strictly above all earlier ones of their group.
+    """Keys, order and value of the rows that are strictly above all earlier ones of their group.
+
+    ``previous_max`` is the value that a row beat, null for the first of a group.
 
-    ``previous_max`` is the value that a row beat, null for the first of a group. Of the copies of
-    a row at most one is returned, since none is above the other.
+    Only the first row with each value can be a record, which merges copies before the shuffle. A
+    record of a group is also one of any part of it, so the rest is thinned out in shards first.
     """
 
-    def records(candidates: DataFrame, *group: str) -> DataFrame:
+    def records(candidates: DataFrame, *group: ColumnOrName) -> DataFrame:
         ordered = Window.partitionBy(*group).orderBy(*order)
         earlier_max = F.max(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
         return candidates.withColumn("previous_max", earlier_max).where(
             F.isnull("previous_max") | (F.col(value) > F.col("previous_max"))
         )
 
-    # A record of its group is also one of its source partition, so those are thinned out first.
-    local = records(rows.withColumn("_source", F.spark_partition_id()), *keys, "_source")
-    return records(local.select(*rows.columns), *keys)
+    firsts = (
+        rows.groupBy(*keys, value)
+        .agg(F.min(F.struct(*order)).alias("_first"))
+        .select(*keys, "_first.*", value)
+    )
+    return records(records(firsts, *keys, F.pmod(F.xxhash64(value), F.lit(_SHARDS))), *keys)

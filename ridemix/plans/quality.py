@@ -59,12 +59,13 @@ def column_profile(trips: DataFrame) -> DataFrame:
     def profile(*types: str) -> DataFrame:
         columns = [name for name, data_type in TRIP_COLUMNS.items() if data_type in types]
         value = finite(F.col("value").cast("double"))
+        name = F.get(F.array(*map(F.lit, columns)), "position").alias("column_name")
         return (
             trips.select(month, *columns)
-            .unpivot("pickup_month", columns, "column_name", "value")
-            .groupBy("pickup_month", "column_name", "value")
+            .select("pickup_month", F.posexplode(F.array(*columns)).alias("position", "value"))
+            .groupBy("pickup_month", "position", "value")
             .count()
-            .groupBy("pickup_month", "column_name")
+            .groupBy("pickup_month", name)
             .agg(
                 F.sum("count").alias("trips"),
                 F.sum(F.when(F.isnull(value), F.col("count")).otherwise(0)).alias("missing_values"),

@@ -134,16 +134,16 @@ def start_record_alerts(
     """
 
     def append_records(table: VersionedTable, trips: DataFrame) -> None:
+        records = new_maxima(trips, _DAY_AND_BUCKET, ["sent_at", "message_id"], "total_amount")
         if table.exists:
             earlier = table.read(table.partitions_of(trips)).groupBy(*_DAY_AND_BUCKET)
             standing = earlier.agg(F.max("total_amount").alias("standing"))
-            trips = Lookup(standing, _DAY_AND_BUCKET).join(trips, "left")
-        else:
-            trips = trips.withColumn("standing", F.lit(None))
-        contenders = trips.where("standing IS NULL OR total_amount > standing")
-        records = new_maxima(contenders, _DAY_AND_BUCKET, ["sent_at", "message_id"], "total_amount")
-        beaten = F.coalesce("previous_max", "standing")
-        table.append(records.withColumn("previous_max", beaten).drop("standing"))
+            records = (
+                records.join(standing, list(_DAY_AND_BUCKET), "left")
+                .where("standing IS NULL OR total_amount > standing")
+                .withColumn("previous_max", F.greatest("previous_max", "standing"))
+            )
+        table.append(records.select("*", pickup_month()).select(*trips.columns, "previous_max"))
 
     candidates = (
         first_reports(feed)
