@@ -8,20 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import KNOWN_COUNTS
+from ridemix.models.training import in_fixed_order
 from ridemix.plans.common import KNOWN_SHARES, with_known_count
 from ridemix.sources.storage import materialize
 from ridemix.sources.tables import PICKUP, load
 
-_POINTS_PER_TASK = 100_000
 _STARTS = 20
 
 
 def cluster_mixes(trips: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Per pickup zone and hour the five known buckets' shares and their k-means ``cluster``.
 
-    The points are put into an order that depends on nothing but the data, so that the same trips
-    and seed give the same clusters on any cluster size. A start that leaves a cluster unused is
-    tried again from the next seed.
+    The same trips and seed give the same clusters. A start that leaves a cluster unused is tried
+    again from the next seed.
     """
     place = ["pulocationid", "pickup_hour"]
     shares = {
@@ -37,11 +36,7 @@ def cluster_mixes(trips: DataFrame, clusters: int = 4, seed: int = 0) -> DataFra
         return points.withColumn("cluster", F.lit(0))
 
     features = array_to_vector(F.array(*shares))
-    ordered = (
-        points.repartition(size // _POINTS_PER_TASK + 1, *place)
-        .sortWithinPartitions(*place)
-        .withColumn("features", features)
-    )
+    ordered = in_fixed_order(points, place, size).withColumn("features", features)
     for start in range(_STARTS):
         k_means = KMeans(
             k=wanted,

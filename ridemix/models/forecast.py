@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import KNOWN_COUNTS
 from ridemix.functions.periods import JANUARY_2021, DateRange
-from ridemix.models.holdout import split_at
+from ridemix.models.training import split_at
 from ridemix.plans.common import KNOWN_SHARES, with_known_count
 from ridemix.sources.tables import load
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import KNOWN_COUNTS
-from ridemix.models.holdout import split_at
+from ridemix.models.training import in_fixed_order, split_at
 from ridemix.operators.joins import Lookup
 from ridemix.operators.tally import sums
 from ridemix.plans.common import KNOWN_SHARES, SHARES, countable, with_known_count
 from ridemix.sources.sinks import output_folder
-from ridemix.sources.storage import materialize, scratch_path
+from ridemix.sources.storage import materialize_and_measure, scratch_path
 from ridemix.sources.tables import PICKUP, load
 
 PROBABILITIES = tuple(f"probability_{bucket.label}" for bucket in KNOWN_COUNTS)
@@ -39,23 +39,17 @@ def train_bucket_model(trips: DataFrame, model_path: str, replace: bool = False)
     optimiser iterates over some ten thousand weighted cells instead of over the trips.
     """
     with output_folder(trips.sparkSession, model_path, replace) as folder:
-        cells = materialize(KNOWN_SHARES.by(_with_traits(with_known_count(trips)), *_TRAITS))
-        trips_seen = cells.agg(F.sum("trips")).first()[0] or 0
-        per_bucket = F.posexplode(F.array(*KNOWN_SHARES.count_columns)).alias("label", "weight")
-        # One imagined trip without traits per bucket keeps an unseen bucket possible.
-        imagined = trips.sparkSession.range(len(KNOWN_COUNTS), numPartitions=1).select(
-            F.col("id").alias("label"), F.lit(1).alias("weight")
-        )
-        examples = (
-            cells.select(*_TRAITS, per_bucket)
-            .where(F.col("weight") > 0)
-            .unionByName(imagined, allowMissingColumns=True)
+        cells, totals = materialize_and_measure(
+            KNOWN_SHARES.by(_with_traits(with_known_count(trips)), *_TRAITS),
+            cells=F.count("*"),
+            trips=F.sum("trips"),
         )
+        examples = in_fixed_order(_examples(cells), [*_TRAITS, "label", "weight"], totals["cells"])
         regression = LogisticRegression(
             family="multinomial",
             weightCol="weight",
             standardization=False,
-            regParam=_PENALTY_TRIPS / (trips_seen + len(KNOWN_COUNTS)),
+            regParam=_PENALTY_TRIPS / (totals["trips"] or 1),
             maxIter=30,
         )
         regression.fit(_with_features(examples)).save(folder)
@@ -102,6 +96,20 @@ def _with_traits(trips: DataFrame) -> DataFrame:
     return trips.selectExpr("*", *(f"{trait} AS {name}" for name, trait in _TRAITS.items()))
 
 
+def _examples(cells: DataFrame) -> DataFrame:
+    """A ``label`` and its ``weight`` per cell and bucket.
+
+    One imagined trip without traits per bucket keeps an unseen bucket possible.
+    """
+    per_bucket = F.posexplode(F.array(*KNOWN_SHARES.count_columns)).alias("label", "weight")
+    labels = cells.sparkSession.range(len(KNOWN_COUNTS), numPartitions=1)
+    return (
+        cells.select(*_TRAITS, per_bucket)
+        .where(F.col("weight") > 0)
+        .unionByName(labels.selectExpr("id AS label", "1 AS weight"), allowMissingColumns=True)
+    )
+
+
 def _with_features(cells: DataFrame) -> DataFrame:
     categories = {
         f"{name}_category": F.coalesce(F.col(name).cast("string"), F.lit("none"))

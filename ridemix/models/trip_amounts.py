@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridemix.functions.buckets import bucket_label
 from ridemix.functions.numbers import is_positive
 from ridemix.functions.periods import minutes_between
-from ridemix.models.holdout import split_at
+from ridemix.models.training import in_fixed_order, split_at
 from ridemix.operators.tally import amount_extremes
 from ridemix.plans.common import countable, trip_count
 from ridemix.sources.sinks import output_folder
@@ -42,36 +42,21 @@ def train_amount_model(trips: DataFrame, model_path: str, replace: bool = False)
     high, so groups far from the median price level are left out.
     """
     spark = trips.sparkSession
-    price_level = F.col("total_amount") / (2 + F.col("miles") + F.col("minutes") / 5)
     with output_folder(spark, model_path, replace) as folder:
-        groups = materialize(
-            _with_inputs(completed_trips(trips))
-            .where(~F.col("repaired"))
-            .groupBy(
-                "rate",
-                "by_card",
-                _size_class(F.col("miles") + 1).alias("miles_class"),
-                _size_class(F.col("minutes") + 1).alias("minutes_class"),
-                _size_class(price_level).alias("price_class"),
-            )
-            .agg(
-                *(F.avg(name).alias(name) for name in ("miles", "minutes", "total_amount")),
-                F.count("*").alias("weight"),
-            )
-        )
-        usual = groups.agg(F.percentile("price_class", 0.5, F.col("weight"))).first()[0]
-        if usual is None:
+        groups = materialize(_like_trips(trips))
+        median_class = F.percentile("price_class", 0.5, F.col("weight"))
+        size, usual = groups.agg(F.count("*"), median_class).first()
+        examples = groups.where(F.abs(F.col("price_class") - usual) <= _BELIEVABLE_CLASSES)
+        if examples.isEmpty():
             # With nothing to learn from, one free trip of no length gives a model that predicts 0.
-            examples = spark.range(1).selectExpr(
-                *(f"{int(name == 'weight')} AS {name}" for name in groups.columns)
-            )
-        else:
-            examples = groups.where(F.abs(F.col("price_class") - usual) <= _BELIEVABLE_CLASSES)
+            free_trip = (f"{int(name == 'weight')} AS {name}" for name in groups.columns)
+            examples = spark.range(1).selectExpr(*free_trip)
         regression = LinearRegression(
             labelCol="total_amount", weightCol="weight", solver="normal", regParam=1e-6
         )
+        ordered = in_fixed_order(examples, groups.columns, size)
         features = array_to_vector(F.array(*_terms()))
-        regression.fit(examples.withColumn("features", features)).save(folder)
+        regression.fit(ordered.withColumn("features", features)).save(folder)
 
 
 def predict_amounts(trips: DataFrame, model_path: str) -> DataFrame:
@@ -127,6 +112,30 @@ def _with_inputs(trips: DataFrame) -> DataFrame:
     )
 
 
+def _like_trips(trips: DataFrame) -> DataFrame:
+    """The means and ``weight`` of the sound trips per tariff and class of length and price level.
+
+    Values are counted in whole thousandths, so that their sums are the same in any order.
+    """
+    price_level = F.col("total_amount") / (2 + F.col("miles") + F.col("minutes") / 5)
+    means = (
+        (F.avg(F.rint(F.col(name) * 1000)) / 1000).alias(name)
+        for name in ("miles", "minutes", "total_amount")
+    )
+    return (
+        _with_inputs(completed_trips(trips))
+        .where(~F.col("repaired"))
+        .groupBy(
+            "rate",
+            "by_card",
+            _size_class(F.col("miles") + 1).alias("miles_class"),
+            _size_class(F.col("minutes") + 1).alias("minutes_class"),
+            _size_class(price_level).alias("price_class"),
+        )
+        .agg(*means, F.count("*").alias("weight"))
+    )
+
+
 def _terms() -> list[Column]:
     """Distance and duration, and for card payment and each special rate a tariff on top."""
     lengths = (F.col("miles"), F.col("minutes"))

@@ -5,7 +5,7 @@ from ridemix.plans.common_sql import COLUMN_TYPES, DELIVERED, readable
 _REQUIRED = "['tpep_pickup_datetime', 'passenger_count', 'total_amount']"
 _UNREADABLE = " OR ".join(f"({name}_text != '' AND {name} IS NULL)" for name in COLUMN_TYPES)
 
-JUDGED_LINES = f"""(
+CHECKED_LINES = f"""(
     SELECT *,
            CASE WHEN list_has_all(names, {_REQUIRED}) IS NOT TRUE THEN 'bad_header'
                 WHEN len(fields) != len(names) THEN 'bad_field_count'
@@ -24,7 +24,7 @@ CSV_VALIDATE_FILES = f"""
            count(*) FILTER (WHERE finding = 'good') AS good_lines,
            min(tpep_pickup_datetime::DATE) FILTER (WHERE finding = 'good') AS first_date,
            max(tpep_pickup_datetime::DATE) FILTER (WHERE finding = 'good') AS last_date
-    FROM (SELECT DISTINCT file_id FROM trip_lines) LEFT JOIN {JUDGED_LINES} USING (file_id)
+    FROM (SELECT DISTINCT file_id FROM trip_lines) LEFT JOIN {CHECKED_LINES} USING (file_id)
     GROUP BY file_id
 """
 

@@ -1,13 +1,13 @@
 """What the loading jobs leave in their tables, in DuckDB SQL."""
 
 from ridemix.plans.common_sql import COLUMNS, DELIVERED, EXTREMES, dated
-from ridemix.plans.inspection_sql import JUDGED_LINES
+from ridemix.plans.inspection_sql import CHECKED_LINES
 
-CSV_LOAD_TRIPS = f"SELECT file_id, line_no, {COLUMNS} FROM {JUDGED_LINES} WHERE finding = 'good'"
+CSV_LOAD_TRIPS = f"SELECT file_id, line_no, {COLUMNS} FROM {CHECKED_LINES} WHERE finding = 'good'"
 
 CSV_QUARANTINED_LINES = f"""
     SELECT file_id, line_no, line_text, finding AS reason
-    FROM {JUDGED_LINES} JOIN trip_lines USING (file_id, line_no) WHERE finding != 'good'
+    FROM {CHECKED_LINES} JOIN trip_lines USING (file_id, line_no) WHERE finding != 'good'
 """
 
 CSV_REPLACE_REISSUED_FILES = f"""

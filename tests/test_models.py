@@ -195,6 +195,12 @@ class TestAmountModel:
         first, second = rows_of(trip_amounts.predict_amounts(trips, model), "predicted_amount")
         assert first == second == pytest.approx((23,), abs=0.05)
 
+    def test_two_trips_that_contradict_each_other_still_give_a_model(self, spark, tmp_path):
+        trips = frame(spark, "trips", [self.ride(4, 20), self.ride(4, 20, 5000)])
+        trip_amounts.train_amount_model(trips, str(tmp_path / "model"))
+        scored = trip_amounts.predict_amounts(trips, str(tmp_path / "model"))
+        assert [math.isfinite(row[-1]) for row in rows_of(scored)] == [True, True]
+
     def test_unbelievable_prices_are_counted_but_set_no_extreme(self, spark, model):
         trips = [self.ride(4, 20, times) for times in (-1, 0.01, 0.5, 1, 2, 100, math.nan)]
         trips.append(self.ride(4, 20, 100, passenger_count=None))
@@ -204,6 +210,21 @@ class TestAmountModel:
         ]
 
 
+@pytest.mark.parametrize(
+    ("train", "predict"),
+    [
+        (passenger_buckets.train_bucket_model, passenger_buckets.predict_buckets),
+        (trip_amounts.train_amount_model, trip_amounts.predict_amounts),
+    ],
+)
+def test_same_trips_give_the_very_same_predictions(spark, sample_dir, tmp_path, train, predict):
+    trips, predictions = load(spark, sample_dir, "trips"), []
+    for parts in (1, 5):
+        train(trips.repartition(parts), str(tmp_path / str(parts)))
+        predictions.append(rows_of(predict(trips, str(tmp_path / str(parts))).drop(*trips.columns)))
+    assert predictions[0] == predictions[1]
+
+
 class TestForecast:
     def test_is_as_good_as_the_last_eight_like_weekdays(self, spark, sample_dir):
         days = grouped((row for row in kept_trips(sample_dir) if row["bucket"] != "null"), "date")
