@@ -118,13 +118,14 @@ def _like_trips(trips: DataFrame) -> DataFrame:
     Values are counted in whole thousandths, so that their sums are the same in any order.
     """
     price_level = F.col("total_amount") / (2 + F.col("miles") + F.col("minutes") / 5)
+    # As a filter on the trips, this test would work out each duration several times over.
+    sound = ~F.col("repaired")
     means = (
-        (F.avg(F.rint(F.col(name) * 1000)) / 1000).alias(name)
+        (F.avg(F.when(sound, F.rint(F.col(name) * 1000))) / 1000).alias(name)
         for name in ("miles", "minutes", "total_amount")
     )
     return (
         _with_inputs(completed_trips(trips))
-        .where(~F.col("repaired"))
         .groupBy(
             "rate",
             "by_card",
@@ -132,7 +133,8 @@ def _like_trips(trips: DataFrame) -> DataFrame:
             _size_class(F.col("minutes") + 1).alias("minutes_class"),
             _size_class(price_level).alias("price_class"),
         )
-        .agg(*means, F.count("*").alias("weight"))
+        .agg(*means, F.count_if(sound).alias("weight"))
+        .where(F.col("weight") > 0)
     )
 
 
