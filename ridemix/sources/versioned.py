@@ -103,7 +103,7 @@ class VersionedTable:
     ) -> DataFrame:
         """New totals and the stored ones of their partitions, made one per key by ``merge``.
 
-        ``totals`` is read twice, so it should come from cached or checkpointed rows.
+        ``totals`` is read twice, so it should come from written or checkpointed rows.
         """
         if not self.exists:
             return totals
