@@ -1,4 +1,4 @@
-"""Joins in which null equals null and one key may hold a large part of the rows."""
+"""Joins in which null equals null, and lookup tables that are broadcast only if they are small."""
 
 from __future__ import annotations
 
@@ -6,18 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
-from ridemix.functions.numbers import fingerprint
 from ridemix.sources.storage import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.ridemix.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-_SAMPLE_FRACTION = 0.01
-_HOT_KEYS = 1000
-_SALTS = 512
-
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -29,11 +24,11 @@ def join_on(
 
 
 class Lookup:
-    """A flat table with one row per key, to be joined to many facts.
+    """A table with one row per key, to be joined to many facts.
 
     It is computed once and measured on the way. Within the session's broadcast limit it is
-    broadcast, and the facts are not shuffled. Beyond it both sides are shuffled, with the facts'
-    most frequent keys spread over many tasks.
+    broadcast, and the facts are not shuffled. Beyond it the same join runs as a shuffle of both
+    sides, in which adaptive execution splits the partitions of frequent keys.
 
     Attributes:
         rows: The computed table.
@@ -42,43 +37,32 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> None:
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.rows, self.figures = materialize_and_measure(rows, bytes=_bytes(rows), **aggregates)
+        size = F.expr(f"sum({_row_bytes(rows.schema)})")
+        self.rows, self.figures = materialize_and_measure(rows, bytes=size, **aggregates)
         self._keys = keys
-        self._is_small = (self.figures["bytes"] or 0) <= int(limit)
+        self._strategy = "broadcast" if (self.figures["bytes"] or 0) <= int(limit) else "merge"
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join with the facts on the left: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be a {how} join")
-        if self._is_small:
-            return join_on(facts, F.broadcast(self.rows), self._keys, how)
-
-        is_hot = fingerprint(*self._keys).isin(_frequent_fingerprints(facts, self._keys))
-        salts = F.when(is_hot, _SALTS).otherwise(1)
-        # The source partition spreads even identical rows, and a repeated task salts them the same.
-        salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
-        salted_rows = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return join_on(salted_facts, salted_rows, [*self._keys, "_salt"], how).drop("_salt")
-
-
-def _bytes(rows: DataFrame) -> Column:
-    """The aggregate that adds up the memory that flat rows take."""
-    parts = [str(8 * (len(rows.columns) + 1))]
-    for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, StringType | BinaryType):
-            parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
-    return F.expr(f"sum({' + '.join(parts)})")
-
-
-def _frequent_fingerprints(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The keys worth salting. The choice affects only the balance of a join, never its result."""
-    frequent = (
-        facts.sample(fraction=_SAMPLE_FRACTION, seed=0)
-        .groupBy(fingerprint(*keys).alias("key"))
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"))
-    )
-    return [row.key for row in frequent.take(_HOT_KEYS)]
+        return join_on(facts, self.rows.hint(self._strategy), self._keys, how)
+
+
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for the memory that a row or struct takes."""
+    fields = (_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)
+    return " + ".join(["8L", *fields])
+
+
+def _value_bytes(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, AtomicType):
+        return "8"
+    if isinstance(data_type, StructType):
+        return f"8 + {_row_bytes(data_type, f'{value}.')}"
+    if isinstance(data_type, ArrayType):
+        item = _value_bytes("item", data_type.elementType)
+        return f"16 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+    raise TypeError(f"cannot measure {value}, which is a {data_type.simpleString()}")

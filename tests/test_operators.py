@@ -37,7 +37,7 @@ def clipped_exactly(values: list[float], sigmas: int) -> tuple:
         kept, passes = within, passes + 1
 
 
-@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS], ids=["broadcast", "salted"])
+@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
 def test_lookup_joins_hot_and_null_keys(spark, changes):
     keys = [None] * 900 + [1] * 900 + [2] * 900 + [3, 4, 4]
     names = {None: "nothing", 1: "hot", 3: "rare", 5: "unused"}
@@ -54,13 +54,31 @@ def test_lookup_joins_hot_and_null_keys(spark, changes):
             assert Counter(rows_of(lookup.join(facts, how))) == Counter(rows)
 
 
+@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_lookup_matches_frequent_keys_of_another_width(spark, changes):
+    facts = spark.range(40_000, numPartitions=4).selectExpr("cast(id % 2 AS int) AS key")
+    with settings(spark, changes):
+        assert Lookup(spark.range(3).toDF("key"), ["key"]).join(facts).count() == 40_000
+
+
+def test_lookup_measures_nested_columns(spark):
+    rows = spark.sql("SELECT 1 AS key, array_repeat(struct(repeat('x', 1000)), 50) AS items")
+    assert 50_000 < Lookup(rows, ["key"]).figures["bytes"] < 55_000
+
+
 def test_large_lookup_spreads_a_hot_key_over_tasks(spark):
-    facts = spark.range(64_000, numPartitions=32).selectExpr("if(id % 2 = 0, -1, id) AS key")
-    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
-        joined = Lookup(facts.distinct(), ["key"]).join(facts)
-        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 64_000
-    assert max(sizes) < 64_000 / 4
+    facts = spark.range(64_000, numPartitions=32).selectExpr("if(id % 2 = 0, -1, id) AS key", "id")
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with settings(spark, NO_BROADCASTS | small_partitions):
+        joined = Lookup(facts.select("key").distinct(), ["key"]).join(facts)
+        sizes = Counter(task for task, _ in joined.select(F.spark_partition_id(), "id").collect())
+    assert sizes.total() == 64_000
+    assert max(sizes.values()) < 64_000 / 4
 
 
 def test_exact_quantiles_are_the_values_at_their_ranks(spark):
