@@ -60,15 +60,15 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> OwnLocation:
+    def create(self, content: str | bytes = "") -> OwnLocation:
         """Make a new file that appears with all of its content or not at all."""
-        draft = self.hidden_sibling("draft") if text else self
+        draft = self.hidden_sibling("draft") if content else self
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if text:
+        if content:
             draft.move_to(self)
         return OwnLocation(self._spark, self.uri)
 
