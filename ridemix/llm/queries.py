@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemix.llm import minhash, mixing, pieces, pii, quality, repeats, secret_scan, warc
+from ridemix.llm import minhash, mixing, pieces, pii, quality, repeats, secret_scan, toxicity, warc
 from ridemix.llm.expressions import total
 from ridemix.sources.storage import scratch_path
 from ridemix.sources.tables import load
@@ -30,6 +30,17 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labels of four documents in five, and score all; the fifth is held out."""
+    docs = load(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train_toxicity_model(docs, load(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as a WARC archive, and list the records that are read back from it."""
     path = scratch_path(spark, "archive")
