@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 MEASURES = ("percentage", "max_amount", "min_amount")
 
-# Three columns per value: beyond this a wide table is no use to anyone.
-MAX_WIDE_VALUES = 1000
+# A greater passenger count is a typing error, and would add three columns for each count below it.
+MAX_WIDE_COUNT = 1000
 
 # For each value of the category, in column order, the names of its three columns.
 Layout = Mapping[int | None, tuple[str, str, str]]
@@ -22,9 +22,9 @@ class TooWideError(ValueError):
 
 def every_count_layout(greatest: int | None, measure: str = "percentage") -> Layout:
     """Columns for an unknown passenger count and for every count from 0 to ``greatest``."""
-    if greatest is not None and greatest > MAX_WIDE_VALUES:
+    if greatest is not None and greatest > MAX_WIDE_COUNT:
         raise TooWideError(
-            f"the greatest passenger count is {greatest}, above the limit of {MAX_WIDE_VALUES} "
+            f"the greatest passenger count is {greatest}, above the limit of {MAX_WIDE_COUNT} "
             "for a table with columns per count; correct the data or use daily_share_long"
         )
     counts = () if greatest is None else range(greatest + 1)
@@ -37,8 +37,6 @@ def every_count_layout(greatest: int | None, measure: str = "percentage") -> Lay
 def every_value_layout(values: Iterable[int], prefix: str) -> Layout:
     """Columns for all unlisted values together, then for each listed one in ascending order."""
     tags = {None: "other", **{value: f"{prefix}{value}" for value in sorted(values)}}
-    if len(tags) - 1 > MAX_WIDE_VALUES:
-        raise TooWideError(f"a wide table takes at most {MAX_WIDE_VALUES} values; use a long one")
     return {value: (f"percentage_{tag}", f"max_{tag}", f"min_{tag}") for value, tag in tags.items()}
 
 
@@ -55,6 +53,7 @@ def spread(
     ``defaults`` are three SQL expressions for measures that are absent or null. A group's rows,
     at most one per value of the layout, travel as one map and are unfolded at the very end. With
     hundreds of values that plans and runs faster than ``pivot``, which has an aggregate per column.
+    A group that has only values outside the layout still gets its row.
     """
     # Map keys cannot be null, so the category is keyed by its text.
     key = F.coalesce(F.col(category).cast("string"), F.lit(str(None)))
@@ -64,11 +63,11 @@ def spread(
         for measure, default in zip(MEASURES, defaults, strict=True)
     )
     names = enumerate(layout_columns(layout))
+    entry = F.when(F.expr(f"_key IN ({listed})"), F.struct("_key", "_cell"))
     return (
         long.select(*keys, key.alias("_key"), F.struct(*MEASURES).alias("_cell"))
-        .where(f"_key IN ({listed})")
         .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("_key", "_cell"))).alias("_by_key"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_by_key"))
         .selectExpr(*keys, f"flatten(transform(array({listed}), key -> array({filled}))) AS _row")
         .selectExpr(*keys, *(f"get(_row, {position}) AS `{name}`" for position, name in names))
     )

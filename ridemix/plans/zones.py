@@ -13,7 +13,7 @@ from ridemix.functions.buckets import bucket_label
 from ridemix.functions.numbers import percentage
 from ridemix.functions.periods import JANUARY_2020, JANUARY_2021, DateRange, date_literal
 from ridemix.operators.tally import amount_extremes
-from ridemix.operators.wide import MAX_WIDE_VALUES, Layout, every_value_layout, gather, spread
+from ridemix.operators.wide import Layout, every_value_layout, gather, spread
 from ridemix.plans.common import (
     SHARES,
     SHARES_AND_EXTREMES,
@@ -116,8 +116,8 @@ def compare_periods(trips: DataFrame, before: DateRange, after: DateRange) -> Da
 
 
 def zone_layout(zones: DataFrame) -> Layout:
-    """The columns of the per-zone table. Too long a zone list is refused, not cut short."""
-    listed = zones.select("locationid").take(MAX_WIDE_VALUES + 1)
+    """The columns of the per-zone table, three for every listed zone."""
+    listed = zones.select("locationid").collect()
     return every_value_layout((zone.locationid for zone in listed), prefix="zone_")
 
 
