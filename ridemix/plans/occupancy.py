@@ -34,7 +34,7 @@ def peak_on_board(trips: DataFrame) -> DataFrame:
         .groupBy("minute", "instant", "passengers_before", "cabs_before", "reached")
         .agg(*sums(*_ON_BOARD))
         .withColumns(levels)
-        .where("passengers >= reached")
+        .where("passengers >= reached AND passengers > 0")
         .groupBy(F.to_date("instant").alias("date"))
         .agg(first_of_highest.alias("peak"))
         .select("date", "peak.passengers", "peak.instant", "peak.cabs")
