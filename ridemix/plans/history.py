@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import PASSENGER_BUCKETS, bucket_label
-from ridemix.functions.periods import date_literal, month_spans, wall_clock
+from ridemix.functions.periods import date_literal, month_spans, period_start, wall_clock
 from ridemix.operators.tally import amount_extremes, merged_extremes, sums
 from ridemix.operators.wide import MEASURES, every_count_layout, gather_counts, layout_columns
 from ridemix.plans.common import (
@@ -44,8 +44,7 @@ def backfill(trips: DataFrame, output_path: str, open_month: date | None = None)
     """
     spark = trips.sparkSession
     output = Location(spark, output_path)
-    for span in month_spans(published_months(spark, output_path)):
-        trips = trips.where(~picked_up_in(trips, span))
+    trips = _outside_months(trips, published_months(spark, output_path))
     if open_month is not None:
         trips = trips.where(F.to_date(PICKUP) < date_literal(open_month.replace(day=1)))
     half = F.ntile(2).over(Window.partitionBy("pickup_month").orderBy("date"))
@@ -70,16 +69,29 @@ def backfill(trips: DataFrame, output_path: str, open_month: date | None = None)
     draft.remove()
 
 
-def published_months(spark: SparkSession, output_path: str) -> list[date]:
-    """The months that :func:`backfill` has finished, by their first days, in order."""
+def published_months(spark: SparkSession, output_path: str) -> list[str]:
+    """The first days of the months that :func:`backfill` has finished.
+
+    They stay text, because a reset clock can give a year that Python's dates cannot hold.
+    """
     output = Location(spark, output_path)
     return [
-        date.fromisoformat(name.partition("=")[2])
+        name.partition("=")[2]
         for name in output.names(_MONTH_FOLDERS)
         if (output / f"{name}/{_PUBLISHED_MARK}").exists()
     ]
 
 
+def _outside_months(trips: DataFrame, months: list[str]) -> DataFrame:
+    """Leave out whole months, as far as possible by date ranges, which reach the scan."""
+    usual = [month for month in months if not month.startswith(("+", "-", "0000"))]
+    for span in month_spans(map(date.fromisoformat, usual)):
+        trips = trips.where(~picked_up_in(trips, span))
+    if far_off := set(months).difference(usual):
+        trips = trips.where(~period_start(PICKUP, "month").cast("string").isin(far_off))
+    return trips
+
+
 def published_days(spark: SparkSession, output_path: str) -> DataFrame:
     """The rows of all months that :func:`backfill` has finished."""
     shares = [bucket.percentage_column for bucket in PASSENGER_BUCKETS]

@@ -52,7 +52,28 @@ def test_backfill_resumes_without_touching_finished_months(spark, awkward_dir, t
 def test_backfill_holds_back_the_open_month(spark, tmp_path):
     trips = frame(spark, "trips", [trip("2020-01-31 23:59:59"), trip("2020-02-01")])
     history.backfill(trips, str(tmp_path), open_month=date(2020, 2, 15))
-    assert history.published_months(spark, str(tmp_path)) == [date(2020, 1, 1)]
+    assert history.published_months(spark, str(tmp_path)) == ["2020-01-01"]
+
+
+def test_backfill_publishes_far_off_months_once(spark, tmp_path):
+    trips = spark.sql(f"""
+        SELECT make_timestamp_ntz(year, 5, 17, 10, 0, 0) AS {PICKUP}, 1 AS passenger_count
+        FROM VALUES (-3), (0), (2020), (12020) AS years(year)
+    """)
+    history.backfill(trips, str(tmp_path))
+    before = file_times(tmp_path)
+    history.backfill(trips, str(tmp_path))
+    days = history.published_days(spark, str(tmp_path)).selectExpr("year(pickup_month)", "trips")
+    assert rows_of(days) == [(-3, 1), (0, 1), (2020, 1), (12020, 1)]
+    assert file_times(tmp_path) == before
+
+
+def test_zone_table_takes_any_number_of_zones(spark):
+    listed = frame(spark, "zones", ({"locationid": zone} for zone in range(1001)))
+    trips = frame(spark, "trips", [trip("2020-01-05", pulocationid=1000)])
+    table = zones.wide_zone_table(trips, listed).toArrow()
+    assert table.num_columns == 1 + 3 * 1002
+    assert rows_of(table, "percentage_zone_999", "percentage_zone_1000") == [(0, 100)]
 
 
 def test_loads_count_once_despite_stops_and_repeats(spark, awkward_dir, tmp_path):
