@@ -11,8 +11,9 @@ from ridemix.models.training import split_at
 from ridemix.plans.common import KNOWN_SHARES, with_known_count
 from ridemix.sources.tables import load
 
-RECENT_WEEKS = 8
-RHYTHM_WEEKS = 52
+# After how many weeks a day counts half, for the recent level and for the weekly rhythm.
+LEVEL_HALF_LIFE = 4
+RHYTHM_HALF_LIFE = 26
 
 # How many trips a weekday needs before its own figures weigh as much as the smoothed ones.
 _RHYTHM_PRIOR_TRIPS = 200
@@ -22,16 +23,17 @@ _LEVEL_PRIOR_TRIPS = 2000
 def forecast_shares(trips: DataFrame, dates: DateRange) -> DataFrame:
     """Forecast the five known buckets' percentages for each date, from the trips before the first.
 
-    A weekday's forecast is its pooled share over its last eight days with trips. Where those are
-    few, it leans on a smoother figure: the recent share of all weekdays, times how that weekday
-    has differed from the others over a year. Without history there are no rows.
+    A weekday's forecast is the mean of its daily shares, in which every past day counts with a
+    weight that fades with age. Where its trips are few, it leans on a smoother figure: the recent
+    share of all weekdays, times how that weekday has differed from the others in the long run.
+    Without history there are no rows.
     """
     history, _ = split_at(with_known_count(trips), dates.first)
     buckets = Window.partitionBy("target")
-    year_share = F.col("year") / F.sum("year").over(buckets)
+    lasting_share = F.col("lasting") / F.sum("lasting").over(buckets)
     recent_share = F.col("recent") / F.sum("recent").over(buckets)
-    rhythm = (F.col("own_year") / year_share + _RHYTHM_PRIOR_TRIPS) / (
-        F.sum("own_year").over(buckets) + _RHYTHM_PRIOR_TRIPS
+    rhythm = (F.col("own_lasting") / lasting_share + _RHYTHM_PRIOR_TRIPS) / (
+        F.sum("own_lasting").over(buckets) + _RHYTHM_PRIOR_TRIPS
     )
     weight = F.col("own_recent") + _LEVEL_PRIOR_TRIPS * recent_share * rhythm
     shares = {
@@ -40,7 +42,7 @@ def forecast_shares(trips: DataFrame, dates: DateRange) -> DataFrame:
     }
     its_dates = F.filter(dates.days(), lambda day: F.weekday(day) == F.col("target"))
     return (
-        _evidence(_last_year(history))
+        _evidence(_past_days(history))
         .withColumn("weight", weight)
         .groupBy("target")
         .agg(*((F.expr(part) / F.sum("weight")).alias(name) for name, part in shares.items()))
@@ -48,39 +50,35 @@ def forecast_shares(trips: DataFrame, dates: DateRange) -> DataFrame:
     )
 
 
-def _last_year(history: DataFrame) -> DataFrame:
-    """The trips per bucket on each weekday's last 52 days with trips.
+def _past_days(history: DataFrame) -> DataFrame:
+    """Each day's shares, as ``trips`` per bucket on a day of its weekday's usual size.
 
-    A day is scaled down to twice the usual size, so that one flood of records cannot rule the year.
+    A flood of records thus weighs no more than any other day.
     """
     alike = Window.partitionBy("weekday")
-    scale = F.least(2 * F.median("trips").over(alike) / F.col("trips"), F.lit(1))
     return (
         KNOWN_SHARES.by(history, "date")
         .withColumn("weekday", F.weekday("date"))
-        .withColumn("weeks_back", F.row_number().over(alike.orderBy(F.desc("date"))))
-        .where(F.col("weeks_back") <= RHYTHM_WEEKS)
-        .withColumn("scale", scale)
+        .withColumn("weeks_back", F.row_number().over(alike.orderBy(F.desc("date"))) - 1)
+        .withColumn("scale", F.median("trips").over(alike) / F.col("trips"))
         .select("weekday", "weeks_back", "scale", KNOWN_SHARES.long())
         .withColumn("trips", F.col("trips") * F.col("scale"))
     )
 
 
 def _evidence(days: DataFrame) -> DataFrame:
-    """Per ``target`` weekday and bucket: the year's and the recent trips, on all days and its own.
+    """Per ``target`` weekday and bucket: the lasting and the recent trips, on all days and its own.
 
     Every day informs all seven weekdays, so even one without history gets a forecast.
     """
-    recent, own = f"weeks_back <= {RECENT_WEEKS}", "weekday = target"
+    sums = []
+    for name, half_life in (("lasting", RHYTHM_HALF_LIFE), ("recent", LEVEL_HALF_LIFE)):
+        faded = f"trips * pow(0.5, weeks_back / {half_life})"
+        sums += [f"sum({faded}) AS {name}", f"sum(if(weekday = target, {faded}, 0)) AS own_{name}"]
     return (
         days.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy("target", "bucket")
-        .agg(
-            F.expr("sum(trips) AS year"),
-            F.expr(f"sum(if({own}, trips, 0)) AS own_year"),
-            F.expr(f"sum(if({recent}, trips, 0)) AS recent"),
-            F.expr(f"sum(if({own} AND {recent}, trips, 0)) AS own_recent"),
-        )
+        .agg(*map(F.expr, sums))
     )
 
 

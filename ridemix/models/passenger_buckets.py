@@ -31,6 +31,10 @@ _HASHED_FEATURES = 1 << 13
 # The ridge penalty in trips: it tames rare zones and fades as the history grows.
 _PENALTY_TRIPS = 10.0
 
+# The loss is convex, so the fit always ends on its tolerance and needs no limit on its steps.
+_TOLERANCE = 1e-6
+_UNLIMITED = 2**31 - 1
+
 
 def train_bucket_model(trips: DataFrame, model_path: str, replace: bool = False) -> None:
     """Fit a multinomial logistic regression to the trips with a known count, and save it.
@@ -50,7 +54,8 @@ def train_bucket_model(trips: DataFrame, model_path: str, replace: bool = False)
             weightCol="weight",
             standardization=False,
             regParam=_PENALTY_TRIPS / (totals["trips"] or 1),
-            maxIter=30,
+            tol=_TOLERANCE,
+            maxIter=_UNLIMITED,
         )
         regression.fit(_with_features(examples)).save(folder)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,30 +25,38 @@ _SPECIAL_RATES = (2, 3, 5)
 # Card payments include the tip.
 _CARD = 1
 
-# Trips are grouped in classes about 13% wide; 12 classes make a factor of 4.5.
+# Trips are grouped in classes about 13% wide.
 _CLASSES_PER_LOG_UNIT = 8
-_BELIEVABLE_CLASSES = 12
 
 
 def completed_trips(trips: DataFrame) -> DataFrame:
     """The trips that took time, went somewhere and cost something."""
+    return trips.where(_is_completed())
+
+
+def _is_completed() -> Column:
     took_time = F.col(DROPOFF) > F.col(PICKUP)
-    return trips.where(took_time & is_positive("trip_distance") & is_positive("total_amount"))
+    return took_time & is_positive("trip_distance") & is_positive("total_amount")
 
 
-def train_amount_model(trips: DataFrame, model_path: str, replace: bool = False) -> None:
+def train_amount_model(
+    trips: DataFrame, model_path: str, replace: bool = False, wild_factor: float = 4.5
+) -> None:
     """Fit a tariff that is linear in distance and duration to the completed trips, and save it.
 
     One scan reduces the trips to groups of like length and price level, and the fit is to their
     weighted means. Least squares would follow the few amounts that are thousands of times too
-    high, so groups far from the median price level are left out.
+    high, so groups over ``wild_factor`` times above or below the median price level are left out.
     """
+    if not wild_factor >= 1:
+        raise ValueError(f"wild_factor must be at least 1, got {wild_factor}")
+    reach = math.log(wild_factor) * _CLASSES_PER_LOG_UNIT
     spark = trips.sparkSession
     with output_folder(spark, model_path, replace) as folder:
         groups = materialize(_like_trips(trips))
         median_class = F.percentile("price_class", 0.5, F.col("weight"))
         size, usual = groups.agg(F.count("*"), median_class).first()
-        examples = groups.where(F.abs(F.col("price_class") - usual) <= _BELIEVABLE_CLASSES)
+        examples = groups.where(F.abs(F.col("price_class") - usual) <= reach)
         if examples.isEmpty():
             # With nothing to learn from, one free trip of no length gives a model that predicts 0.
             free_trip = (f"{int(name == 'weight')} AS {name}" for name in groups.columns)
@@ -64,29 +74,35 @@ def predict_amounts(trips: DataFrame, model_path: str) -> DataFrame:
 
     The tariff is applied as a plain sum of columns, which spares a feature vector per trip.
     """
+    predicted = _tariff(model_path).alias("predicted_amount")
+    return _with_inputs(completed_trips(trips)).select(*trips.columns, predicted)
+
+
+def _tariff(model_path: str) -> Column:
     model = LinearRegressionModel.load(model_path)
     prices = zip(_terms(), model.coefficients.toArray().tolist(), strict=True)
     amount = sum((term * price for term, price in prices), F.lit(model.intercept))
-    return _with_inputs(completed_trips(trips)).select(
-        *trips.columns, F.greatest(amount, F.lit(0.0)).alias("predicted_amount")
-    )
+    return F.greatest(amount, F.lit(0.0))
 
 
 def believable_extremes(trips: DataFrame, model_path: str, factor: float = 3.0) -> DataFrame:
-    """Per day and bucket the extreme amounts of the completed trips whose price is believable.
+    """Per day and bucket all ``trips``, and the extreme amounts of those with a believable price.
 
     A trip is ``doubted`` if it costs over ``factor`` times more or less than a saved model says.
+    It is ``unpriced`` if it lacks a positive duration, distance or amount. Neither sets an extreme.
     """
     if not factor >= 1:
         raise ValueError(f"factor must be at least 1, got {factor}")
     amount, predicted = F.col("total_amount"), F.col("predicted_amount")
     believable = amount.between(predicted / factor, predicted * factor)
     return (
-        predict_amounts(countable(trips), model_path)
+        _with_inputs(countable(trips))
+        .withColumn("predicted_amount", F.when(_is_completed(), _tariff(model_path)))
         .groupBy("date", bucket_label())
         .agg(
             trip_count(),
             F.count_if(~believable).alias("doubted"),
+            F.count_if(predicted.isNull()).alias("unpriced"),
             *amount_extremes(F.when(believable, amount)),
         )
     )
