@@ -1,22 +1,28 @@
-"""Find the dates on which the passenger mix of a vendor or zone shifted for good.
+"""Find the dates on which the passenger mix of the city, a vendor or a zone shifted for good.
 
-The trips are reduced to one tally per series (a vendor or a pickup zone) and day. Then:
+The trips are reduced to one tally per series (the city, a vendor or a pickup zone) and day. Then:
 
 1. Outages go: days on which many counts are unknown.
 2. The weekly rhythm goes: each day is corrected by how its weekday differs in that series.
-3. Feast days and short faults go: days unlike both the fortnight before and the one after.
-4. Each series is cut where the two sides differ most, and so are the pieces, for as long as the
+3. Trips are weighed by how much the series varies from day to day beyond sampling. Otherwise
+   enough trips would make every ripple significant.
+4. Feast days and short faults go: days unlike both the fortnight before and the one after.
+5. Each series is cut where the two sides differ most, and so are the pieces, for as long as the
    difference is beyond chance (binary segmentation with Pearson's chi-square).
-5. Pieces that did not last are episodes and are passed over. What is reported are the
-   differences between one lasting piece and the next.
+6. A shift is a difference between one lasting piece and the next, unless an earlier mix returns.
+7. It is a vendor's own only if other vendors did not shift likewise in the same zones, and a zone's
+   own only if its vendors did not elsewhere. It is the city's unless such shifts explain it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import KNOWN_COUNTS, Bucket
+from ridemix.operators.tally import sums
 from ridemix.plans.common import KNOWN_SHARES, SHARES, countable
 from ridemix.sources.storage import materialize, materialize_and_measure
 from ridemix.sources.tables import load
@@ -24,33 +30,47 @@ from ridemix.sources.tables import load
 _SERIES = ("dimension", "id")
 _BUCKETS = KNOWN_SHARES.count_columns
 _WEIGHTS = ("weight", *_BUCKETS)
+_PEERS = tuple(f"peer_{name}" for name in _WEIGHTS)
 
 _OUTAGE_SHARE = 0.25
 _NEIGHBOUR_DAYS = 14
 
-# Days differ by more than sampling explains, so no day is evidence for more than this many trips.
-# Without the ceiling, enough trips would make every ripple significant.
-_DAY_CEILING = 2000
+# The upper quartile of the square of a standard normal variable.
+_NORMAL_QUARTILE = 1.323
 
 # Chi-square values, at four degrees of freedom, that chance exceeds once in 1,000 and once in
 # 500,000 tests. The second is strict because every day of every series is tested.
-_ODD_DAY_SCORE = 18.5
+_ODD_SCORE = 18.5
 _SHIFT_SCORE = 32.0
 
 
 def find_shifts(
     trips: DataFrame, lasting_days: int = 56, min_shift_points: float = 2.0
 ) -> DataFrame:
-    """The shifts in a vendor's or zone's mix between two spells of ``lasting_days`` or more.
+    """The shifts of the mix between two spells of ``lasting_days`` or more that were not undone.
 
-    ``change_date`` is the first day of the new mix, and ``shift_points`` the percentage of trips
-    that moved to other buckets. ``bucket`` is the one that gained most, with its percentages of
-    the known counts before and after.
+    ``dimension`` says where a shift comes from: the ``vendor`` or ``zone`` with that ``id``, or the
+    whole ``city``. ``change_date`` is the first day of the new mix, and ``shift_points`` the
+    percentage of trips that moved to other buckets. ``bucket`` is the one that gained most, with
+    its percentages of the known counts before and after.
     """
-    days = materialize(_without_odd_days(_without_weekly_rhythm(_series_days(trips))))
-    moved = sum(F.abs(_gain(bucket)["points"]) for bucket in KNOWN_COUNTS) / 2
+    cells = SHARES.by(countable(trips), "date", "vendorid", "pulocationid")
+    return shifts_in_tallies(cells, lasting_days, min_shift_points)
+
+
+def shifts_in_tallies(
+    cells: DataFrame, lasting_days: int = 56, min_shift_points: float = 2.0
+) -> DataFrame:
+    """:func:`find_shifts` from the tallies per ``date``, ``vendorid`` and ``pulocationid``."""
+    days = _without_odd_days(_weighed_by_dispersion(_without_weekly_rhythm(_series_days(cells))))
+    shifts = materialize(
+        _lasting_changes(_cut_into_spells(materialize(days)), lasting_days)
+        .withColumn("score", _chi_square("before", "after"))
+        .where((F.col("score") >= _SHIFT_SCORE) & (F.col("shift_points") >= min_shift_points))
+        .where(_differs_from_peers())
+    )
     return (
-        _lasting_spells(_cut_into_spells(days), lasting_days)
+        _without_explained_city_shifts(shifts)
         .withColumn("winner", F.greatest(*map(_gain, KNOWN_COUNTS)))
         .select(
             *_SERIES,
@@ -58,35 +78,38 @@ def find_shifts(
             "winner.bucket",
             "winner.percentage_before",
             "winner.percentage_after",
-            F.round(moved, 2).alias("shift_points"),
-            F.round(_chi_square("before", "after"), 1).alias("score"),
+            F.round("shift_points", 2).alias("shift_points"),
+            F.round("score", 1).alias("score"),
             "trips_before",
             "trips_after",
         )
-        .where((F.col("score") >= _SHIFT_SCORE) & (F.col("shift_points") >= min_shift_points))
     )
 
 
-def _series_days(trips: DataFrame) -> DataFrame:
-    """Per series and day without an outage: trips of known count, their weight and its split."""
-    both_series = F.expr("stack(2, 'vendor', vendorid, 'zone', pulocationid) AS (dimension, id)")
-    known = F.col("trips") - F.col("pnull")
-    discount = _DAY_CEILING / (_DAY_CEILING + known)
+def _series_days(cells: DataFrame) -> DataFrame:
+    """Per series and day without an outage: its trips of known count, and their split.
+
+    The ``peer_`` columns split the same trips as their peers were: a vendor's like those of the
+    other vendors in each zone, and a zone's like those of each vendor in the other zones.
+    """
+    in_series = (
+        "stack(3, 'vendor', vendorid, pulocationid, 'zone', pulocationid, vendorid, "
+        "'city', NULL, vendorid) AS (dimension, id, place)"
+    )
+
+    def of_peers(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("dimension", "place", "date")) - F.col(name)
+
+    scale = F.when(F.isnotnull("id"), F.try_divide("weight", of_peers("weight")))
     return (
-        SHARES.by(countable(trips), "date", "vendorid", "pulocationid")
-        .select("*", both_series)
-        .where(F.isnotnull("id"))
+        cells.selectExpr("*", in_series, "trips - pnull AS weight")
+        .withColumns({f"peer_{name}": of_peers(name) * scale for name in _WEIGHTS})
+        .where("id IS NOT NULL OR dimension = 'city'")
         .groupBy(*_SERIES, "date")
-        .agg(*SHARES.merge())
-        .where(F.col("pnull") <= _OUTAGE_SHARE * F.col("trips"))
-        .select(
-            *_SERIES,
-            "date",
-            known.alias("trips"),
-            (known * discount).alias("weight"),
-            *((F.col(name) * discount).alias(name) for name in _BUCKETS),
-        )
-        .repartition(trips.sparkSession.sparkContext.defaultParallelism, *_SERIES)
+        .agg(*sums("trips", *_WEIGHTS, *_PEERS))
+        .where(F.col("weight") >= (1 - _OUTAGE_SHARE) * F.col("trips"))
+        .withColumn("trips", F.col("weight"))
+        .repartition(cells.sparkSession.sparkContext.defaultParallelism, *_SERIES)
     )
 
 
@@ -102,6 +125,30 @@ def _without_weekly_rhythm(days: DataFrame) -> DataFrame:
     return days.withColumn("weekday", F.weekday("date")).withColumns(corrected).drop("weekday")
 
 
+def _weighed_by_dispersion(days: DataFrame) -> DataFrame:
+    """Divide a series' counts by the variance of its most restless bucket over that of sampling.
+
+    It is taken from a quartile of the steps between days, which shifts and feasts hardly move.
+    """
+    series = Window.partitionBy(*_SERIES)
+    in_order, weight = series.orderBy("date"), F.col("weight")
+
+    def squared_step(name: str) -> Column:
+        usual = F.sum(name).over(series) / F.sum(weight).over(series)
+        step = F.col(name) / weight - F.lag(F.col(name) / weight).over(in_order)
+        sampling = usual * (1 - usual) * (1 / weight + F.lag(1 / weight).over(in_order))
+        return F.try_divide(step**2, sampling)
+
+    steps = {f"step_{name}": squared_step(name) for name in _BUCKETS}
+    quartiles = (F.percentile(name, 0.75).over(series) / _NORMAL_QUARTILE for name in steps)
+    return (
+        days.withColumns(steps)
+        .withColumn("dispersion", F.greatest(F.lit(1.0), *quartiles))
+        .withColumns({name: F.col(name) / F.col("dispersion") for name in _WEIGHTS})
+        .select(*days.columns)
+    )
+
+
 def _without_odd_days(days: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_SERIES).orderBy("day_number")
     sides = {
@@ -116,7 +163,7 @@ def _without_odd_days(days: DataFrame) -> DataFrame:
     return (
         days.withColumn("day_number", F.unix_date("date"))
         .withColumns(sums | {f"{name}_own": F.col(name) for name in _WEIGHTS})
-        .where(F.least(*(_chi_square("own", side) for side in sides)) <= _ODD_DAY_SCORE)
+        .where(F.least(*(_chi_square("own", side) for side in sides)) <= _ODD_SCORE)
         .select(*days.columns)
     )
 
@@ -145,22 +192,79 @@ def _with_best_cut(spells: DataFrame) -> DataFrame:
     return spells.withColumns(sides).select(*spells.columns, best.alias("cut"))
 
 
-def _lasting_spells(spells: DataFrame, lasting_days: int) -> DataFrame:
-    """Per spell that lasted its totals as ``_after``, and the previous one's as ``_before``."""
+def _lasting_changes(spells: DataFrame, lasting_days: int) -> DataFrame:
+    """Per spell that lasted its totals as ``_after``, and the previous one's as ``_before``.
+
+    A change is undone if a mix from after it lies within half its size of a mix from before it.
+    That holds for both ends of an episode. The latest spell may undo a change before it has lasted.
+    """
     in_order = Window.partitionBy(*_SERIES).orderBy("change_date")
-    totals = ("trips", *_WEIGHTS)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    from_here = in_order.rowsBetween(0, Window.unboundedFollowing)
+    totals = ("trips", *_WEIGHTS, *_PEERS)
+    lasted = F.col("days") >= lasting_days
+    is_current = F.lead("days").over(in_order).isNull() & (F.col("days") >= _NEIGHBOUR_DAYS)
+
+    def comes_back(mix: Column) -> Column:
+        return F.exists("mixes_after", lambda it: _points(mix, it) < F.col("shift_points") / 2)
+
     return (
         spells.groupBy(*_SERIES, "spell")
         .agg(
             F.min("date").alias("change_date"),
-            F.max("date").alias("last_date"),
+            (F.datediff(F.max("date"), F.min("date")) + 1).alias("days"),
             *(F.sum(name).alias(f"{name}_after") for name in totals),
         )
-        .where(F.datediff("last_date", "change_date") + 1 >= lasting_days)
+        .withColumn("mix", _mix("after"))
+        .withColumn("settled_mix", F.when(lasted | is_current, F.col("mix")))
+        .withColumn("mixes_after", F.collect_list("settled_mix").over(from_here))
+        .where(lasted)
         .withColumns({f"{name}_before": F.lag(f"{name}_after").over(in_order) for name in totals})
+        .withColumn("mixes_before", F.collect_list("mix").over(earlier))
+        .withColumn("shift_points", _points(_mix("before"), F.col("mix")))
+        .where(~F.exists("mixes_before", comes_back))
+    )
+
+
+def _differs_from_peers() -> Column:
+    """Whether what is left of a shift without that of its peers is significant, and half of it."""
+    own = {
+        name: f"{_share('after', name)} - {_share('before', name)} - coalesce("
+        f"try_divide(peer_{name}_after, peer_weight_after)"
+        f" - try_divide(peer_{name}_before, peer_weight_before), 0)"
+        for name in _BUCKETS
+    }
+    points = 50 * sum(F.abs(F.expr(change)) for change in own.values())
+    is_significant = _chi_square("before", "after", own) >= _ODD_SCORE
+    return is_significant & (points >= F.col("shift_points") / 2)
+
+
+def _without_explained_city_shifts(shifts: DataFrame) -> DataFrame:
+    """Drop the city's shifts of which vendors' or zones' own, at about that date, make up half."""
+    daily_trips_moved = F.col("shift_points") * F.col("trips_after") / F.col("days")
+    nearby = F.sequence(*(F.date_add("change_date", side * _NEIGHBOUR_DAYS) for side in (-1, 1)))
+    explained = (
+        shifts.where("dimension != 'city'")
+        .select(F.explode(nearby).alias("change_date"), daily_trips_moved.alias("explained"))
+        .groupBy("change_date")
+        .agg(*sums("explained"))
+        .withColumn("dimension", F.lit("city"))
+    )
+    return shifts.join(explained, ["dimension", "change_date"], "left").where(
+        F.isnull("explained") | (F.col("explained") < daily_trips_moved / 2)
     )
 
 
+def _mix(side: str) -> Column:
+    return F.array(*(F.expr(_share(side, name)) for name in _BUCKETS))
+
+
+def _points(mix: Column, other: Column) -> Column:
+    """The percentage of trips that would have to change buckets to turn one mix into another."""
+    gaps = F.zip_with(mix, other, lambda share, other_share: F.abs(share - other_share))
+    return 50 * F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+
+
 def _gain(bucket: Bucket) -> Column:
     """The percentage ``points`` that a bucket gained, with its label and both percentages."""
     before = 100 * F.expr(_share("before", bucket.count_column))
@@ -177,12 +281,15 @@ def _share(side: str, bucket: str) -> str:
     return f"{bucket}_{side} / weight_{side}"
 
 
-def _chi_square(one: str, other: str) -> Column:
-    """Pearson's test that two sides have the same mix; a rare bucket counts as having one trip."""
+def _chi_square(one: str, other: str, differences: Mapping[str, str] | None = None) -> Column:
+    """Pearson's test that two sides have the same mix; a rare bucket counts as having one trip.
+
+    ``differences`` are SQL expressions per bucket to test in place of those between the shares.
+    """
+    plain = {name: f"{_share(one, name)} - {_share(other, name)}" for name in _BUCKETS}
     terms = " + ".join(
-        f"pow({_share(one, name)} - {_share(other, name)}, 2)"
-        f" / greatest({name}_{one} + {name}_{other}, 1)"
-        for name in _BUCKETS
+        f"pow({difference}, 2) / greatest({name}_{one} + {name}_{other}, 1)"
+        for name, difference in (differences or plain).items()
     )
     return F.expr(f"({terms}) * weight_{one} * weight_{other}")
 

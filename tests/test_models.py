@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import product
 from random import Random
 from statistics import fmean, median
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from ridemix.functions.periods import JANUARY_2021
@@ -21,6 +23,7 @@ from ridemix.models import (
     passenger_buckets,
     trip_amounts,
 )
+from ridemix.plans.common import SHARES
 from ridemix.sources.tables import DROPOFF, PICKUP, TRIP_COLUMNS, load
 from tests.support import (
     KNOWN_LABELS,
@@ -127,6 +130,15 @@ class TestBucketModel:
             loss = fmean(-math.log(probabilities[bucket]) for bucket, probabilities in known)
             assert loss <= 0.97 * fmean(-math.log(frequencies[bucket]) for bucket, _ in known)
 
+    def test_fit_ends_on_its_tolerance(self, spark, sample_dir, tmp_path, monkeypatch):
+        fitted = []
+        monkeypatch.setattr(LogisticRegressionModel, "save", lambda model, _: fitted.append(model))
+        trips = load(spark, sample_dir, "trips")
+        passenger_buckets.train_bucket_model(trips, str(tmp_path / "model"))
+        losses = fitted[0].summary.objectiveHistory
+        assert len(losses) < fitted[0].getMaxIter()
+        assert losses[-10] - losses[-1] < 1e-5
+
     def test_saved_model_ignores_the_count_and_takes_unseen_values(self, spark, model):
         trips = [trip("2021-01-01", count, vendorid=2) for count in (None, 1, 5)]
         trips.append(trip(None, vendorid=None, pulocationid=-7))
@@ -204,9 +216,11 @@ class TestAmountModel:
     def test_unbelievable_prices_are_counted_but_set_no_extreme(self, spark, model):
         trips = [self.ride(4, 20, times) for times in (-1, 0.01, 0.5, 1, 2, 100, math.nan)]
         trips.append(self.ride(4, 20, 100, passenger_count=None))
+        trips.append(self.ride(0, 20, 5000, passenger_count=2))
         assert rows_of(trip_amounts.believable_extremes(frame(spark, "trips", trips), model)) == [
-            (NEW_YEAR.date(), "1p", 5, 2, 46, 11.5),
-            (NEW_YEAR.date(), "null", 1, 1, None, None),
+            (NEW_YEAR.date(), "1p", 7, 2, 2, 46, 11.5),
+            (NEW_YEAR.date(), "2p", 1, 0, 1, None, None),
+            (NEW_YEAR.date(), "null", 1, 1, 0, None, None),
         ]
 
 
@@ -256,6 +270,11 @@ class TestForecast:
         rows = rows_of(forecast.forecast_shares(flooded, JANUARY_2021), "percentage_2p")
         assert [share for (share,) in rows] == pytest.approx([25] * 31, abs=2)
 
+    def test_trips_of_over_a_year_ago_still_inform_it(self, spark):
+        trips = [trip(NEW_YEAR - timedelta(days=back), 1 + (back > 400)) for back in range(1, 500)]
+        rows = forecast.forecast_shares(frame(spark, "trips", trips), JANUARY_2021)
+        assert all(0 < share < 1 for (share,) in rows_of(rows, "percentage_2p"))
+
     @pytest.mark.parametrize(("count", "days"), [(2, 31), (None, 0)])
     def test_from_a_single_trip(self, spark, count, days):
         trips = frame(spark, "trips", [trip("2009-05-05", count)])
@@ -296,6 +315,35 @@ class TestShifts:
         assert abs((shift.change_date - self.START.date()).days - 140) <= 1
         assert shift.shift_points == pytest.approx(15, abs=2)
 
+    def shifts_in_city(self, spark, extra_share, size: int = 100) -> list[tuple]:
+        """Three vendors in four zones, whose share of pairs ripples from day to day."""
+        random, cells = np.random.default_rng(0), []
+        for day in range(280):
+            usual = 0.2 + 0.1 * (day % 7 >= 5) + random.normal(0, 0.02)
+            for vendor, zone in product(range(3), range(4)):
+                pairs = int(random.binomial(size, usual + extra_share(day, vendor, zone)))
+                when = self.START.date() + timedelta(days=day)
+                cells += [(when, vendor, zone, 2, pairs), (when, vendor, zone, 1, size - pairs)]
+        keys = ["date", "vendorid", "pulocationid"]
+        totals = spark.createDataFrame(cells, [*keys, "passenger_count", "trips"])
+        shifts = change_points.shifts_in_tallies(SHARES.of_totals(totals, *keys), min_shift_points=0)
+        rows = rows_of(shifts, "dimension", "id", "change_date")
+        return [(*series, round((when - self.START.date()).days / 7)) for *series, when in rows]
+
+    def test_ripples_are_no_shifts_at_a_hundred_times_the_volume(self, spark):
+        assert self.shifts_in_city(spark, lambda *_: 0, size=10_000) == []
+
+    def test_episode_that_reverts_is_no_shift(self, spark):
+        assert self.shifts_in_city(spark, lambda day, *_: 0.15 * (110 <= day < 170)) == []
+
+    def test_each_shift_is_put_down_to_where_it_comes_from(self, spark):
+        def extra_share(day: int, vendor: int, zone: int) -> float:
+            shifted = (vendor == 1 and day >= 70, day >= 140, zone == 2 and day >= 210)
+            return 0.15 * sum(shifted)
+
+        weeks = self.shifts_in_city(spark, extra_share)
+        assert weeks == [("city", None, 20), ("vendor", 1, 10), ("zone", 2, 30)]
+
     def test_too_little_history_gives_no_shifts(self, spark, awkward_dir, empty_dir):
         assert change_points.share_change_points(spark, awkward_dir).isEmpty()
         assert change_points.share_change_points(spark, empty_dir).isEmpty()
