@@ -1,4 +1,4 @@
-"""Joins in which null equals null, and lookup tables that are broadcast only if they are small."""
+"""Joins in which null equals null, and ways to keep the larger side out of their shuffles."""
 
 from __future__ import annotations
 
@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
+from ridemix.functions.numbers import ColumnOrName, as_column, fingerprint
 from ridemix.sources.storage import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.ridemix.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# A key filter has at most 2^21 words of 64 bits, of which a key sets four in one word.
+_FILTER_WORD_BITS = 21
+_BITS_PER_KEY = 4
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -49,6 +54,33 @@ class Lookup:
         return join_on(facts, self.rows.hint(self._strategy), self._keys, how)
 
 
+def mark_possible_matches(
+    facts: DataFrame, values: Sequence[ColumnOrName], keys: DataFrame, flag: str
+) -> DataFrame:
+    """Add a flag that is true for every fact whose values are a row of ``keys``, null equal to null.
+
+    This is a Bloom filter, kept as a table of its occupied words. However many keys there are, its
+    size is bounded, so it is broadcast. Of the other facts, under one in a hundred is flagged with
+    up to ten million keys, and more beyond that.
+    """
+    typed = (as_column(value).try_cast(key.dataType) for value, key in zip(values, keys.schema))
+    word = F.shiftrightunsigned("_hash", 64 - _FILTER_WORD_BITS).alias("_word")
+    bits = (f"shiftleft(1L, int(shiftright(_hash, {6 * at}) & 63))" for at in range(_BITS_PER_KEY))
+    mask = F.expr(" | ".join(bits))
+    words = (
+        keys.select(fingerprint(*keys.columns).alias("_hash"))
+        .groupBy(word)
+        .agg(F.bit_or(mask).alias("_bits"))
+    )
+    return (
+        facts.withColumn("_hash", fingerprint(*typed))
+        .select("*", word)
+        .join(F.broadcast(words), "_word", "left")
+        .withColumn(flag, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask))
+        .drop("_hash", "_word", "_bits")
+    )
+
+
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for the memory that a row or struct takes."""
     fields = (_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)

@@ -4,36 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemix.functions.numbers import fingerprint
 
-_DRAWS_PER_CHUNK = 1 << 16
-_TICKETS = 1 << 40
+# Beyond so many standard deviations, a binomial has less mass than a double can tell from none.
+_REACH = 12
 
 
-def repeatable_sample(
+def sampled_counts(
     rows: DataFrame, columns: Sequence[str], fraction: float, seed: int
 ) -> DataFrame:
-    """The given columns of every row, with ``drawn`` true at probability ``fraction``.
+    """Per group its ``size`` and how many rows are ``drawn``, each at probability ``fraction``.
 
     ``rand(seed)`` changes with the split of the input, and a hash of a row's content would draw
-    all of its copies or none. Rows that agree in ``columns`` are interchangeable, so they are
-    counted, numbered 1 to n and drawn by a hash of content and number. Only the counts are
-    shuffled, and a large n is dealt out to many tasks in chunks.
+    all of its copies or none. The rows of a group are interchangeable, so they are only counted,
+    and the group gets one binomial draw.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, got {fraction}")
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    chunk_starts = F.sequence(F.lit(1), "_copies", F.lit(_DRAWS_PER_CHUNK))
-    chunk = F.sequence("_first", F.least(F.col("_first") + (_DRAWS_PER_CHUNK - 1), "_copies"))
-    ticket = F.pmod(F.xxhash64(F.lit(seed), "_content", "_number"), F.lit(_TICKETS))
+    drawn = F.col("size") if fraction == 1 else _binomial(F.col("size"), fraction, F.col("_key"))
     return (
         rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumns({"_content": fingerprint(*columns), "_first": F.explode(chunk_starts)})
-        .repartition(tasks, "_content", "_first")
-        .withColumn("_number", F.explode(chunk))
-        .select(*columns, (ticket < round(fraction * _TICKETS)).alias("drawn"))
+        .agg(F.count("*").alias("size"))
+        .withColumn("_key", fingerprint(F.lit(seed), *columns))
+        .select(*columns, "size", drawn.alias("drawn"))
     )
+
+
+def _binomial(size: Column, chance: float, key: Column) -> Column:
+    """Walk the outcomes around the mean, and take each in turn with its share of the mass so far."""
+    reach = _REACH * (F.sqrt(size * chance * (1 - chance)) + 1)
+    least = F.greatest(F.floor(size * chance - reach), F.lit(0))
+    greatest = F.least(F.ceil(size * chance + reach), size)
+
+    def state(taken: Column, mass: Column, so_far: Column) -> Column:
+        return F.struct(taken.alias("taken"), mass.alias("mass"), so_far.alias("so_far"))
+
+    def step(before: Column, outcome: Column) -> Column:
+        so_far = before["so_far"] + before["mass"]
+        ticket = F.shiftrightunsigned(F.xxhash64(key, outcome), 11) / float(1 << 53)
+        taken = F.when(ticket * so_far < before["mass"], outcome).otherwise(before["taken"])
+        growth = (size - outcome) / (outcome + 1) * (chance / (1 - chance))
+        return state(taken, before["mass"] * growth, so_far)
+
+    start = state(least, F.lit(1.0), F.lit(0.0))
+    return F.aggregate(F.sequence(least, greatest), start, step)["taken"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemix.functions.buckets import bucket_label
 from ridemix.functions.numbers import finite
+from ridemix.operators.joins import mark_possible_matches
 from ridemix.operators.tally import amount_extremes
 from ridemix.plans.common import countable, day_percentage, trip_count
 from ridemix.sources.tables import RIDE_IDENTITY, TRIP_COLUMNS, load
@@ -27,24 +28,35 @@ def net_of_refunds(trips: DataFrame) -> DataFrame:
 
     A refund has a negative amount and reverses a record of the same ride and passenger count with
     the opposite amount. Such records are interchangeable, so they are counted, not paired: the
-    number of pairs is the lesser of the two counts.
+    number of pairs is the lesser of the two counts. Only records that may match a refund are
+    counted per ride. The others are one group per day and bucket, and never cross the shuffle.
     """
     amount = finite("total_amount")
-    rides = trips.groupBy(*RIDE_IDENTITY, "passenger_count", F.abs(amount).alias("price")).agg(
-        trip_count("records"), F.count_if(amount < 0).alias("refunds")
+    records = countable(trips).select("*", bucket_label(), F.abs(amount).alias("price"))
+    ride = [*RIDE_IDENTITY, "passenger_count", "price"]
+    refunded = records.where(F.col("total_amount") < 0).select(*ride)
+    if_refunded = (F.when(F.col("may_match"), F.col(name)).alias(f"_{name}") for name in ride)
+    rides = (
+        mark_possible_matches(records, ride, refunded, "may_match")
+        .groupBy("date", "bucket", *if_refunded)
+        .agg(
+            trip_count("records"),
+            F.count_if(amount < 0).alias("refunds"),
+            *amount_extremes("price"),
+        )
     )
     refunds = F.col("refunds")
     charges = F.col("records") - refunds
     pairs = F.least(refunds, charges)
     counts = ("trips", "cancelled", "unmatched_refunds")
     return (
-        countable(rides)
-        .groupBy("date", bucket_label())
+        rides.groupBy("date", "bucket")
         .agg(
             F.sum(charges - pairs).alias("trips"),
             F.sum(pairs).alias("cancelled"),
             F.sum(refunds - pairs).alias("unmatched_refunds"),
-            *amount_extremes(F.when(charges > refunds, F.col("price"))),
+            F.max(F.when(charges > refunds, F.col("max_amount"))).alias("max_amount"),
+            F.min(F.when(charges > refunds, F.col("min_amount"))).alias("min_amount"),
         )
         .select("date", "bucket", *counts, day_percentage(), "max_amount", "min_amount")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ridemix.functions.buckets import KNOWN_COUNTS, bucket_label
 from ridemix.functions.numbers import percentage
 from ridemix.functions.periods import JANUARY_2020, DateRange
-from ridemix.operators.running import running_total
 from ridemix.operators.tally import amount_extremes
 from ridemix.plans.common import (
     IN_A_BUCKET,
@@ -17,6 +16,7 @@ from ridemix.plans.common import (
     SHARES_AND_EXTREMES,
     countable,
     dated,
+    day_percentage,
     picked_up_in,
     trip_count,
     with_known_count,
@@ -85,12 +85,16 @@ def long_shares(trips: DataFrame) -> DataFrame:
         .agg(trip_count())
         .withColumn("known", F.when(unknown, 0).otherwise(F.col("trips")))
     )
-    return running_total(counts, ["date"], "passenger_count", ["trips", "known"]).select(
+    running_share = percentage(
+        "sum(known) OVER (PARTITION BY date ORDER BY passenger_count)",
+        "sum(known) OVER (PARTITION BY date)",
+    )
+    return counts.select(
         "date",
         "passenger_count",
         "trips",
-        percentage("trips", "total_trips").alias("percentage"),
-        F.when(~unknown, percentage("running_known", "total_known")).alias("cumulative_percentage"),
+        day_percentage(),
+        F.when(~unknown, running_share).alias("cumulative_percentage"),
     )
 
 

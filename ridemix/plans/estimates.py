@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridemix.functions.buckets import bucket_label
 from ridemix.functions.numbers import fingerprint
 from ridemix.functions.periods import each_period
-from ridemix.operators.sampling import repeatable_sample
+from ridemix.operators.sampling import sampled_counts
 from ridemix.plans.common import SHARES, countable, dated, pickup_month, priced, trip_count
 from ridemix.sources.sinks import output_folder, write_table
 from ridemix.sources.storage import scratch_path
@@ -71,14 +71,15 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.005) -> DataFrame:
 
 def sampled_shares(trips: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Monthly passenger shares of a repeatable random sample, beside the exact number of trips."""
-    draws = repeatable_sample(countable(trips), ["date", "passenger_count"], fraction, seed)
-    drawn_only = (
-        F.expr(f"sum(if(drawn, {name}, 0)) AS {name}") for name in ("trips", *SHARES.count_columns)
+    placed = countable(trips).select(pickup_month(), bucket_label())
+    drawn = (
+        F.expr(f"sum(if(bucket = '{bucket.label}', drawn, 0)) AS {bucket.count_column}")
+        for bucket in SHARES.buckets
     )
     months = (
-        SHARES.by(draws, pickup_month(), "drawn")
+        sampled_counts(placed, placed.columns, fraction, seed)
         .groupBy("pickup_month")
-        .agg(F.sum("trips").alias("all_trips"), *drawn_only)
+        .agg(F.sum("size").alias("all_trips"), F.sum("drawn").alias("trips"), *drawn)
     )
     return months.select(
         "pickup_month",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -184,7 +184,8 @@ def files_in(folder: Path) -> list[pa.Table]:
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings that are otherwise unset for the length of a block."""
+    """Change session settings for the length of a block."""
+    before = spark.conf.getAll
     for key, value in changes.items():
         spark.conf.set(key, value)
     try:
@@ -192,6 +193,18 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key in changes:
             spark.conf.unset(key)
+            if key in before:
+                spark.conf.set(key, before[key])
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many rows the stages of an action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(at).shuffleWriteRecords() for at in stages)
 
 
 def _same(one: Any, other: Any) -> bool:

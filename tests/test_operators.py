@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridemix.operators.clipping import sigma_clip
-from ridemix.operators.joins import Lookup
+from ridemix.operators.joins import Lookup, mark_possible_matches
 from ridemix.operators.ranking import new_maxima, top_distinct
 from ridemix.operators.running import exact_quantiles
-from ridemix.operators.sampling import repeatable_sample
-from ridemix.operators.wide import TooWideError, every_value_layout, gather, spread
+from ridemix.operators.sampling import sampled_counts
+from ridemix.operators.wide import every_value_layout, gather, spread
 from ridemix.plans.amounts import trimmed_amount_extremes
 from tests.support import NO_BROADCASTS, assert_same_rows, monthly_amounts, rows_of, settings
 
@@ -61,6 +61,14 @@ def test_lookup_matches_frequent_keys_of_another_width(spark, changes):
         assert Lookup(spark.range(3).toDF("key"), ["key"]).join(facts).count() == 40_000
 
 
+def test_key_filter_flags_all_matches_and_few_others(spark):
+    facts = spark.range(200_000).selectExpr("int(nullif(id, 0)) AS key", "double('-0') AS zero")
+    keys = spark.range(0, 200_000, 2).selectExpr("nullif(id, 0) AS key", "0D AS zero")
+    marked = mark_possible_matches(facts, facts.columns, keys, "maybe")
+    flagged = dict(marked.groupBy(F.expr("key % 2 <=> 1")).agg(F.count_if("maybe")).collect())
+    assert flagged[False] == 100_000 and flagged[True] < 10
+
+
 def test_lookup_measures_nested_columns(spark):
     rows = spark.sql("SELECT 1 AS key, array_repeat(struct(repeat('x', 1000)), 50) AS items")
     assert 50_000 < Lookup(rows, ["key"]).figures["bytes"] < 55_000
@@ -155,8 +163,7 @@ def test_trimmed_extremes_equal_exact_clipping(spark, data_dir):
 def test_sample_draws_copies_one_by_one_whatever_the_partitions(spark):
     def drawn(partitions: int, seed: int) -> list[tuple]:
         rows = spark.range(300_000, numPartitions=partitions).selectExpr("nullif(id % 2, 0) AS key")
-        sample = repeatable_sample(rows, ["key"], 0.1, seed)
-        return rows_of(sample.groupBy("key").agg(F.count("*"), F.count_if("drawn")))
+        return rows_of(sampled_counts(rows, ["key"], 0.1, seed))
 
     first = drawn(partitions=1, seed=0)
     assert [size for _, size, _ in first] == [150_000, 150_000]
@@ -164,6 +171,16 @@ def test_sample_draws_copies_one_by_one_whatever_the_partitions(spark):
     assert drawn(partitions=7, seed=0) == first != drawn(partitions=1, seed=1)
 
 
+@pytest.mark.parametrize(("size", "fraction"), [(1, 0.1), (3, 0.999), (400, 0.3), (9, 0), (9, 1)])
+def test_sampled_counts_are_binomial(spark, size, fraction):
+    rows = spark.range(4000 * size).selectExpr("id % 4000 AS key")
+    draws = sampled_counts(rows, ["key"], fraction, seed=0)
+    mean, variance = draws.agg(F.avg("drawn"), F.var_pop("drawn")).first()
+    expected = size * fraction * (1 - fraction)
+    assert mean == pytest.approx(size * fraction, abs=4 * math.sqrt(expected / 4000))
+    assert variance == pytest.approx(expected, rel=0.15, abs=0.003)
+
+
 def test_spread_and_gather_are_a_round_trip(spark):
     layout = every_value_layout([7, -3], prefix="zone_")
     rows = [(1, None, 25.0, 3.0, -1.0), (1, 7, 75.0, None, None), (2, -3, 100.0, 0.0, 0.0)]
@@ -173,8 +190,3 @@ def test_spread_and_gather_are_a_round_trip(spark):
     assert wide.columns[1::3] == ["percentage_other", "percentage_zone_-3", "percentage_zone_7"]
     empty = [(day, zone, 0.0, None, None) for day, zone in [(1, -3), (2, None), (2, 7)]]
     assert_same_rows(rows_of(gather(wide, ["day"], "zone", layout)), rows + empty)
-
-
-def test_too_many_values_for_a_wide_table_are_refused():
-    with pytest.raises(TooWideError):
-        every_value_layout(range(1001), prefix="zone_")

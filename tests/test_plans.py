@@ -8,11 +8,21 @@ import pytest
 
 from ridemix.functions.periods import JANUARY_2020, DateRange
 from ridemix.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
-from ridemix.plans import amounts, cleaning, daily, loading, occupancy, quality, rollups, zones
+from ridemix.plans import (
+    amounts,
+    cleaning,
+    daily,
+    estimates,
+    loading,
+    occupancy,
+    quality,
+    rollups,
+    zones,
+)
 from ridemix.plans.share_jobs import delivered_trips
 from ridemix.sources.deliveries import check_lines
 from ridemix.sources.tables import PICKUP, load, read_table, table_path
-from tests.support import HEADER, NO_BROADCASTS, file_lines, frame, rows_of, settings
+from tests.support import HEADER, NO_BROADCASTS, file_lines, frame, rows_of, settings, shuffled_rows
 
 # The JVM never compiles a method of more bytes than this.
 JIT_LIMIT = 8000
@@ -90,6 +100,15 @@ def test_trips_are_aggregated_before_any_shuffle(spark, sample_dir, plan_of, run
         assert "Aggregate" in plan[plan.rindex(" Exchange ", 0, scan) : scan]
 
 
+def test_records_that_no_refund_can_match_are_not_shuffled(spark, sample_dir):
+    report = cleaning.daily_extremes_net_of_refunds(spark, sample_dir)
+    assert 0 < shuffled_rows(spark, report.collect) < load(spark, sample_dir, "trips").count() / 3
+
+
+def test_sample_is_drawn_from_counts_that_stay_counts(spark, sample_dir, plan_of):
+    assert "Generate" not in plan_of(estimates.sampled_monthly_share(spark, sample_dir))
+
+
 def test_lookup_is_broadcast_only_up_to_its_measured_size(spark, plan_of):
     facts = spark.range(10)
     with settings(spark, NO_BROADCASTS | {BROADCAST_LIMIT_SETTING: "1000"}):
