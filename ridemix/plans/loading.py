@@ -6,17 +6,19 @@ table as it was, and running again with the same files changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemix.functions.periods import period_start
-from ridemix.operators.joins import Lookup
+from ridemix.operators.joins import Lookup, join_on, mark_possible_matches
 from ridemix.operators.tally import amount_extremes
 from ridemix.plans.common import dated, trip_count
-from ridemix.sources.deliveries import check_lines, header_lines, parse_trips
-from ridemix.sources.storage import materialize, scratch_path
+from ridemix.sources.deliveries import check_lines, header_lines, parse_trips, read_lines
+from ridemix.sources.storage import materialize, materialize_and_measure, scratch_path
 from ridemix.sources.tables import DROPOFF, PICKUP, TRIP_COLUMNS, load
-from ridemix.sources.versioned import VersionedTable
+from ridemix.sources.versioned import VersionedTable, partition_name
 
 # Side partitions: the rejected lines, and one row for each file that a table holds.
 QUARANTINE = "_quarantine"
@@ -26,25 +28,41 @@ LEDGER = "_files"
 MATCH_COLUMNS = (PICKUP, DROPOFF, "trip_distance", "total_amount")
 
 
+def load_delivery(spark: SparkSession, lines_path: str, table_path: str) -> None:
+    """Load the new files of a delivery into a typed trip table, and set their bad lines aside.
+
+    Files that are where and as they were when they were loaded are not even opened. One that was
+    touched or moved since is read, and recognised by its name and content.
+    """
+    table = VersionedTable(spark, table_path)
+    known = table.read([LEDGER]) if table.exists else None
+    load_files(read_lines(spark, lines_path, known), table_path)
+
+
 def load_files(lines: DataFrame, table_path: str) -> None:
     """Add the data lines of new files to a typed trip table or, if they are bad, its quarantine.
 
-    Trips go to the folder of their pickup month and rejected lines to a quarantine folder beside
-    them. One write without a shuffle does both, so every line is parsed once and ends up in
-    exactly one place.
+    A file is new unless an earlier run loaded its id, or its name with the same content. Trips go
+    to the folder of their pickup month and rejected lines to a quarantine apart from them. One
+    write without a shuffle does both, so every line is parsed once and ends up in exactly one place.
     """
     table = VersionedTable(lines.sparkSession, table_path, "pickup_month", rebalance=False)
+    content = F.bit_xor(F.xxhash64("file_name", "line_no", "line_text")).alias("content_hash")
+    files = lines.groupBy("file_id").agg(content)
     if table.exists:
-        lines = Lookup(table.read([LEDGER]).select("file_id"), ["file_id"]).join(lines, "left_anti")
+        ledger = table.read([LEDGER])
+        files = materialize(files.join(ledger, "file_id", "left_anti"))
+        new = files.join(ledger, "content_hash", "left_anti")
+        lines = Lookup(new.select("file_id"), ["file_id"]).join(lines, "left_semi")
     rejected = F.isnotnull("reason")
-    month = period_start(PICKUP, "month").cast("string")
+    month = _pickup_month().cast("string")
     placed = {
         "pickup_month": F.when(rejected, QUARANTINE).otherwise(month),
         "line_text": F.when(rejected, F.col("line_text")),
     }
     checked = check_lines(lines).withColumns(placed).drop("file_name")
-    files = lines.select("file_id").distinct().withColumn("pickup_month", F.lit(LEDGER))
-    table.append(checked.unionByName(files, allowMissingColumns=True))
+    entries = files.withColumn("pickup_month", F.lit(LEDGER))
+    table.append(checked.unionByName(entries, allowMissingColumns=True))
 
 
 def loaded_trips(spark: SparkSession, table_path: str) -> DataFrame:
@@ -61,34 +79,45 @@ def quarantined_lines(spark: SparkSession, table_path: str) -> DataFrame:
 def store_issues(lines: DataFrame, table_path: str) -> None:
     """Store the trips of each file name's latest issue in place of those of its earlier issue.
 
-    Each name has a partition of its own, so a re-issue rewrites no other file's trips. The ledger
-    records the issue in force, even if that has no trips.
+    A re-issue rewrites nothing. Its trips are appended to the folders of their pickup months, and
+    the ledger says that it is in force, even if it has no trips. :func:`issued_trips` passes over
+    the outdated trips, and they go for good when their month is compacted.
     """
-    table = VersionedTable(lines.sparkSession, table_path, partition_by="name_hash")
-    issues = header_lines(lines).select("file_name", "file_id", F.lit(None).alias("held"))
+    table = VersionedTable(lines.sparkSession, table_path, "pickup_month", rebalance=False)
+    issues = _latest_issues(header_lines(lines))
     if table.exists:
-        held = table.read([LEDGER]).selectExpr("file_name", "file_id", "file_id AS held")
-        issues = issues.union(held)
-    latest = (F.max(name).alias(name) for name in ("file_id", "held"))
-    in_force = materialize(issues.groupBy("file_name").agg(*latest))
-    new_issues = in_force.where("held IS DISTINCT FROM file_id").withColumn(
-        "name_hash", F.md5("file_name")
-    )
+        held = _latest_issues(table.read([LEDGER])).withColumnRenamed("file_id", "held")
+        issues = join_on(issues, held, ["file_name"], "left").where("held IS NULL OR held < file_id")
+    new_issues = Lookup(issues.drop("held"), ["file_id"])
 
     # Joining before parsing spares the lines of outdated issues.
-    new_lines = Lookup(new_issues.drop("held"), ["file_id"]).join(lines.drop("file_name"))
-    trips = parse_trips(new_lines, list(TRIP_COLUMNS)).drop("line_text")
-    ledger = in_force.select("file_id", "file_name", F.lit(LEDGER).alias("name_hash"))
-    replaced = table.partitions_of(new_issues.where("held IS NOT NULL")) if table.exists else ()
-    table.overwrite_partitions(trips.unionByName(ledger, allowMissingColumns=True), replaced)
+    trips = parse_trips(new_issues.join(lines.drop("file_name")), list(TRIP_COLUMNS))
+    placed = trips.drop("line_text").withColumn("pickup_month", _pickup_month().cast("string"))
+    entries = new_issues.rows.withColumn("pickup_month", F.lit(LEDGER))
+    rows = placed.unionByName(entries, allowMissingColumns=True)
+    table.append(rows, resolve=partial(_of_issues_in_force, table))
 
 
 def issued_trips(spark: SparkSession, table_path: str) -> DataFrame:
     """The trips of the issues in force in a table kept by :func:`store_issues`."""
-    trips = VersionedTable(spark, table_path).read()
+    table = VersionedTable(spark, table_path)
+    trips = _of_issues_in_force(table, table.read())
     return trips.select("file_name", "file_id", "line_no", *TRIP_COLUMNS)
 
 
+def _latest_issues(files: DataFrame) -> DataFrame:
+    return files.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
+
+
+def _of_issues_in_force(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    in_force = _latest_issues(table.read([LEDGER])).select("file_id")
+    return Lookup(in_force, ["file_id"]).join(rows, "left_semi")
+
+
+def _pickup_month() -> Column:
+    return period_start(PICKUP, "month").alias("pickup_month")
+
+
 def merge_files(trips: DataFrame, lines: DataFrame, table_path: str) -> None:
     """Upsert delivered trips: correct the passenger count of known ones and add the others.
 
@@ -96,43 +125,39 @@ def merge_files(trips: DataFrame, lines: DataFrame, table_path: str) -> None:
     only the months that the files touch. ``origin`` tells whether a row is still as it was
     ``stored``, was ``updated``, or was ``inserted``.
 
-    Matches are found on five columns alone. Whole stored rows meet only the corrections, and as
-    long as those fit into a broadcast, they are copied without a shuffle.
+    Only stored rows that pass a Bloom filter of the delivered trips are joined with them. All
+    others, and the months that the files do not touch, are copied without a shuffle.
     """
     table = VersionedTable(lines.sparkSession, table_path, "pickup_month", rebalance=False)
-    month = period_start(PICKUP, "month").alias("pickup_month")
-    delivered = _last_delivered(lines).select("*", month)
+    month = partition_name(F.col("pickup_month"))
+    delivered, figures = materialize_and_measure(_last_delivered(lines), months=F.collect_set(month))
     if table.exists:
-        stored = table.read(table.partitions_of(delivered))
+        stored = table.read(figures["months"])
     else:
-        stored = trips.select(*TRIP_COLUMNS, F.lit("stored").alias("origin"), month)
+        stored = trips.select(*TRIP_COLUMNS, F.lit("stored").alias("origin"), _pickup_month())
 
+    marked = mark_possible_matches(stored, MATCH_COLUMNS, delivered.select(*MATCH_COLUMNS), "maybe")
+    may_match = F.col("maybe") & month.isin(figures["months"])
+    candidates = marked.where(may_match)
     counts = delivered.select(*MATCH_COLUMNS, F.col("passenger_count").alias("new_count"))
     changed = F.isnotnull("new_count") & ~F.equal_null("new_count", "passenger_count")
-    known = materialize(
-        Lookup(counts, MATCH_COLUMNS)
-        .join(stored.select(*MATCH_COLUMNS, "passenger_count"))
-        .groupBy(*counts.columns)
-        .agg(F.bool_or(changed).alias("corrects"))
-    )
-    corrections = Lookup(known.where("corrects").drop("corrects"), MATCH_COLUMNS)
-    corrected = corrections.join(stored, "left").withColumns(
+    corrected = join_on(candidates, counts, MATCH_COLUMNS, "left").withColumns(
         {
             "origin": F.when(changed, "updated").otherwise(F.col("origin")),
             "passenger_count": F.coalesce("new_count", "passenger_count"),
         }
     )
-    added = Lookup(known.select(*MATCH_COLUMNS), MATCH_COLUMNS).join(delivered, "left_anti")
-    table.overwrite_partitions(
-        corrected.drop("new_count").unionByName(added.withColumn("origin", F.lit("inserted")))
-    )
+    known = candidates.select(*MATCH_COLUMNS).distinct()
+    added = join_on(delivered, known, MATCH_COLUMNS, "left_anti")
+    parts = (marked.where(~may_match), corrected, added.withColumn("origin", F.lit("inserted")))
+    table.overwrite_partitions(reduce(DataFrame.union, (it.select(*stored.columns) for it in parts)))
 
 
 def _last_delivered(lines: DataFrame) -> DataFrame:
     """Of the delivered trips that match each other, the last by file and line."""
     last = F.max_by(F.struct(*TRIP_COLUMNS), F.struct("file_id", "line_no")).alias("trip")
     trips = parse_trips(lines, list(TRIP_COLUMNS)).groupBy(*MATCH_COLUMNS).agg(last)
-    return materialize(trips.select("trip.*"))
+    return trips.select("trip.*").select("*", _pickup_month())
 
 
 def csv_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:

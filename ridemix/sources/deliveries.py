@@ -10,9 +10,10 @@ with ``file_id``, ``file_name``, ``line_no`` and ``line_text``, at a path ending
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -25,6 +26,9 @@ from ridemix.sources.tables import PICKUP, SCHEMAS, SHARE_COLUMNS, TRIP_COLUMNS
 # Why a data line cannot be loaded, in the order in which the reasons are tried.
 REJECT_REASONS = ("bad_header", "bad_field_count", "bad_value", "no_pickup")
 
+# The lines of a line table that state trips.
+IS_DATA_LINE = "line_no > 1 AND line_text != ''"
+
 # Up to this many fields are cut out of a line one by one; for more, splitting it is faster.
 _FEW_FIELDS = 5
 
@@ -36,25 +40,43 @@ def open_delivery(reader: DataFrameReader | DataStreamReader, path: str) -> Data
 
     The lines of CSV files are left unnumbered, which saves a copy; see :func:`read_lines`.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_line_table(path):
+        if isinstance(reader, DataFrameReader):
+            _require_line_columns(reader.parquet(path), path)
         return reader.schema(SCHEMAS["trip_lines"]).parquet(path)
     return reader.text(path).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.unix_seconds("_metadata.file_modification_time").alias("delivered_second"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, known: DataFrame | None = None) -> DataFrame:
     """A delivery as a line table.
 
     The id of a CSV file is made of the second of its last change and a hash of its path, so it is
-    the same in every run and greater for a later delivery.
+    the same in every run and greater for a later delivery. Files whose id is a ``file_id`` of
+    ``known`` are not opened. A folder may instead state ids and names itself, by keeping each file
+    under ``file_id=<id>/file_name=<name>/``.
     """
-    lines = open_delivery(spark.read, path)
-    return lines if _is_numbered(lines) else _number_lines(lines)
+    if _is_line_table(path):
+        return open_delivery(spark.read, path)
+    text = spark.read.text(path)
+    if {"file_id", "file_name"} <= set(text.columns):
+        text = spark.read.schema("value string, file_id bigint, file_name string").text(path)
+        return _number_lines(text, F.col("file_id"), F.col("file_name"))
+    if known is not None:
+        listed = spark.read.format("binaryFile").load(path).select("path", _timed_id())
+        new = listed.join(known.select("file_id"), "file_id", "left_anti").collect()
+        # Spark takes every path for a glob.
+        text = spark.read.text([re.sub(r"([][{}*?\\])", r"\\\1", file.path) for file in new])
+    return _number_lines(text, _timed_id(), F.col("_metadata.file_name"))
+
+
+def _timed_id() -> Column:
+    second = F.unix_seconds("_metadata.file_modification_time")
+    path_hash = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1 << _PATH_HASH_BITS))
+    return (F.shiftleft(second, _PATH_HASH_BITS) + path_hash).alias("file_id")
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
@@ -64,7 +86,7 @@ def header_lines(lines: DataFrame) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The later lines of a line table that are neither null nor empty."""
-    return lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    return lines.where(IS_DATA_LINE)
 
 
 def parse_trips(
@@ -106,6 +128,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return typed.select(*lines.columns, *columns, reason.alias("reason"))
 
 
+def _is_line_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _require_line_columns(table: DataFrame, path: str) -> None:
+    if missing := {"file_id", "file_name", "line_no", "line_text"}.difference(table.columns):
+        raise ValueError(f"{path} is no table of CSV lines: it lacks {', '.join(sorted(missing))}")
+
+
 def _is_numbered(lines: DataFrame) -> bool:
     return "line_no" in lines.columns
 
@@ -156,30 +187,34 @@ def _headers_with_pickup(lines: DataFrame) -> DataFrame:
     )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
+def _number_lines(text: DataFrame, file_id: Column, file_name: Column) -> DataFrame:
     """Number the lines of CSV files block by block, without sorting or shuffling them.
 
     The positions are written down first, because Spark may cut the files at other places when it
     reads them again with more or fewer executors.
     """
-    spark = lines.sparkSession
-    path = scratch_path(spark, "csv-lines")
-    lines.withColumn("position", F.monotonically_increasing_id()).write.parquet(path)
-    placed = spark.read.parquet(path).withColumnRenamed("file_id", "path_hash")
-
-    file_id = F.shiftleft("delivered_second", _PATH_HASH_BITS) + F.pmod(
-        "path_hash", F.lit(1 << _PATH_HASH_BITS)
+    path = scratch_path(text.sparkSession, "csv-lines")
+    positioned = text.select(
+        file_id.alias("file_id"),
+        file_name.alias("file_name"),
+        F.xxhash64("_metadata.file_path").alias("path_hash"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )
+    positioned.write.parquet(path)
+    placed = text.sparkSession.read.schema(positioned.schema).parquet(path)
+
     same_id = Window.partitionBy("file_id")
     lines_before = F.sum("lines").over(same_id.orderBy("block_start")) - F.col("lines")
     shift = F.when(
         F.min("path_hash").over(same_id) == F.max("path_hash").over(same_id),
         lines_before - F.col("first_position") + 1,
-    ).otherwise(F.raise_error("two files of one second got the same id; deliver them again"))
+    ).otherwise(F.raise_error("two files have the same id; deliver one of them again"))
     blocks = (
-        placed.groupBy(file_id.alias("file_id"), "path_hash", "block_start")
+        placed.groupBy("file_id", "path_hash", "block_start")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
-        .select("file_id", "path_hash", "block_start", shift.alias("shift"))
+        .select("path_hash", "block_start", shift.alias("shift"))
     )
     return (
         Lookup(blocks, ["path_hash", "block_start"])

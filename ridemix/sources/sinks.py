@@ -14,22 +14,27 @@ MAX_ORDERED_FILES = 100_000
 
 
 @contextmanager
-def output_folder(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
+def output_folder(
+    spark: SparkSession, path: str, replace: bool = False, all_at_once: bool = False
+) -> Iterator[str]:
     """Give a job the place to write the output that is to end up at ``path``.
 
     An existing output is refused before any work is done, unless ``replace`` is set. Then the job
     writes beside it, and the two change places once the job has succeeded. The old output is not
-    deleted: it stays as the hidden sibling ``.<name>.replaced-<token>``.
+    deleted: it stays as the hidden sibling ``.<name>.replaced-<token>``. With ``all_at_once`` even a
+    new output is written beside its place, which suits one that takes several writes.
     """
     target = Location(spark, path)
-    if not target.exists():
+    is_taken = target.exists()
+    if is_taken and not replace:
+        raise FileExistsError(f"{path} already exists; choose another path or ask to replace it")
+    if not (is_taken or all_at_once):
         yield path
         return
-    if not replace:
-        raise FileExistsError(f"{path} already exists; choose another path or ask to replace it")
     draft = target.hidden_sibling("draft")
     yield draft.uri
-    target.move_to(target.hidden_sibling("replaced"))
+    if is_taken:
+        target.move_to(target.hidden_sibling("replaced"))
     draft.move_to(target)
 
 

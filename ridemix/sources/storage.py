@@ -76,6 +76,7 @@ class Location:
         """Rename to a path that must not exist yet."""
         if target.exists():
             raise FileExistsError(target.uri)
+        self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructField
@@ -65,15 +67,20 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read plain Parquet, or the current version of a table that a job here maintains."""
     table = VersionedTable(spark, path)
+    if table.is_log:
+        raise ValueError(f"{path} holds outdated rows too; use current-trips or issued-trips")
     return table.read() if table.exists else spark.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, required: Sequence[str] = ()
+) -> DataFrame:
     """Read standard CSV files, quoted or not, that all have the same header.
 
     The columns of ``schema`` that the header names are cast to their types, with null for what
     cannot be read. Without a schema Spark infers the types of all columns, at the price of a
-    second scan. Files with differing headers are refused; those are for ``deliveries``.
+    second scan. Files with differing headers are refused; those are for ``deliveries``. So are
+    files that lack one of the schema's ``required`` columns.
     """
     rows = spark.read.csv(
         path, header=True, escape='"', enforceSchema=False, inferSchema=schema is None
@@ -81,6 +88,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     if schema is None:
         return rows
     names = {name.lower() for name in rows.columns}
+    if missing := [name for name in required if name not in names]:
+        raise ValueError(f"{path} is no CSV with a header that names {', '.join(missing)}")
     return rows.select(*(_cast(field) for field in DataType.fromDDL(schema) if field.name in names))
 
 

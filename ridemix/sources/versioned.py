@@ -5,19 +5,21 @@ Spark writes each change to a new folder, and one small version file then names
 make up the table::
 
     <table>/data/write=<token>/<column>=<value>/*.parquet
+    <table>/_side/write=<token>/<column>=_<name>/*.parquet
     <table>/_versions/0000000007.json
 
 The version file also carries the job's note of how far it has got, so data and progress cannot
 disagree. For the same reason a job may keep records of its own, such as rejected lines, in *side
-partitions*: their names start with an underscore, and they are read only when asked for by name.
-A table has one writer at a time.
+partitions*: their names start with an underscore, they are read only when asked for by name, and
+they lie apart from the data. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +43,10 @@ def partition_name(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
 
 
+def _is_side(partition: str) -> bool:
+    return partition.startswith("_") and partition != _NULL_PARTITION
+
+
 class VersionedTable:
     """The table at ``path``, at the version it had when opened or last changed by this object.
 
@@ -59,6 +65,7 @@ class VersionedTable:
         self._spark = spark
         self._rebalance = rebalance
         self._data = Location(spark, f"{path}/data")
+        self._side = Location(spark, f"{path}/_side")
         self._versions = Location(spark, f"{path}/_versions")
         self._note: dict[str, Any] = {}
         self._last_use: dict[OwnLocation, int] = {}
@@ -79,8 +86,12 @@ class VersionedTable:
     @property
     def partitions(self) -> set[str]:
         """The partitions that hold rows, without the side partitions."""
-        names = self._state["writes"]
-        return {name for name in names if name == _NULL_PARTITION or not name.startswith("_")}
+        return {name for name in self._state["writes"] if not _is_side(name)}
+
+    @property
+    def is_log(self) -> bool:
+        """Whether rows are appended that outdate others, so that they need the job's own reader."""
+        return self.progress.get("is_log", False)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the given rows belong in."""
@@ -119,12 +130,19 @@ class VersionedTable:
         finally:
             self._note = {}
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Partitions that have come to consist of many pieces are compacted first."""
+    def append(
+        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows. Partitions that have come to consist of many pieces are compacted first.
+
+        A log passes ``resolve``, which drops the outdated rows from those that are compacted.
+        """
         crowded = [name for name, held in self._state["writes"].items() if len(held) >= MAX_PIECES]
         if crowded:
-            self._change(self.read(crowded), overwrite=True, cleared=(), note={})
-        self._change(rows, overwrite=False, cleared=(), note=self._note)
+            stored = self.read(crowded)
+            self._change(resolve(stored) if resolve else stored, True, cleared=crowded, note={})
+        note = self._note | {"is_log": True} if resolve else self._note
+        self._change(rows, overwrite=False, cleared=(), note=note)
 
     def overwrite_partitions(self, rows: DataFrame, also_clear: Collection[str] = ()) -> None:
         """Make rows the whole content of their partitions; they may come from the old content."""
@@ -132,18 +150,22 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need, for whoever looks after the storage."""
-        used = self._used_writes()
-        return [f"{self._data.uri}/{name}" for name in self._data.names() if name not in used]
+        used, roots = self._used_writes(), (self._data, self._side)
+        return [f"{root.uri}/{name}" for root in roots for name in root.names() if name not in used]
 
     def _read_pieces(self, pieces: Iterable[tuple[str, str]]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table version in {self._versions.uri}")
         schema, column = StructType.fromJson(self._state["schema"]), self._state["partition_by"]
-        folders = sorted(f"{self._data.uri}/{write}/{column}={name}" for write, name in pieces)
-        reader = self._spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", self._data.uri)
-        return reader.parquet(*folders).select(*schema.names)
+        folders: dict[str, list[str]] = {}
+        for write, name in sorted(pieces):
+            root = (self._side if _is_side(name) else self._data).uri
+            folders.setdefault(root, []).append(f"{root}/{write}/{column}={name}")
+        parts = [
+            self._spark.read.schema(schema).option("basePath", root).parquet(*own)
+            for root, own in folders.items()
+        ] or [self._spark.read.schema(schema).parquet()]
+        return reduce(DataFrame.union, (part.select(*schema.names) for part in parts))
 
     def _change(
         self, rows: DataFrame, overwrite: bool, cleared: Collection[str], note: dict[str, Any]
@@ -160,6 +182,8 @@ class VersionedTable:
             partition = name.partition("=")[2]
             kept = () if overwrite else writes.get(partition, ())
             writes[partition] = [*kept, folder.name]
+            if _is_side(partition):
+                (folder / name).move_to(self._side / folder.name / name)
         state = {
             "version": version,
             "partition_by": column,

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from ridemix.plans import loading, loading_sql
+from ridemix.sources import versioned
 from ridemix.sources.tables import TRIP_COLUMNS, load, read_table
 from tests.support import (
     HEADER,
+    NO_BROADCASTS,
     assert_same_table,
     file_lines,
     file_times,
     frame,
     rows_of,
     run_sql,
+    settings,
+    shuffled_rows,
     stopped_before_commit,
     trip,
 )
@@ -36,6 +42,24 @@ def test_every_line_is_loaded_or_quarantined_once_despite_stops(spark, awkward_d
     assert any(tmp_path.rglob("pickup_month=2020-01-01/*.parquet"))
 
 
+def test_touched_or_moved_file_is_not_loaded_again(spark, tmp_path):
+    table = str(tmp_path / "table")
+
+    def deliver(folder: str, second: int, amount: int) -> list[tuple]:
+        path = tmp_path / folder / "a [1] %.csv"
+        path.parent.mkdir(exist_ok=True)
+        # The last line is damaged on purpose.
+        path.write_text(f"{HEADER}\n2020-01-01 10:00:00,1,{amount}\njunk")
+        os.utime(path, (1_600_000_000 + second,) * 2)
+        loading.load_delivery(spark, str(path.parent), table)
+        return rows_of(spark.read.parquet(f"{table}/data"), "total_amount")
+
+    for folder, second in [("in", 0), ("in", 0), ("in", 1), ("moved", 1)]:
+        assert deliver(folder, second, amount=5) == [(5,)]
+    assert deliver("in", 2, amount=6) == [(5,), (6,)]
+    assert loading.quarantined_lines(spark, table).count() == 2
+
+
 ISSUES = {
     1: ("a.csv", "2020-01-01 10:00:00,1,5", "2020-01-02 10:00:00,1,6"),
     2: ("b.csv", "2020-01-01 11:00:00,2,7"),
@@ -65,10 +89,40 @@ def test_latest_issues_are_in_force_whatever_the_order(spark, tmp_path, order):
 
 def test_reissue_does_not_rewrite_other_files(spark, tmp_path):
     store_issue(spark, str(tmp_path), 5)
-    others = set(read_table(spark, str(tmp_path)).inputFiles())
+    others = set(loading.issued_trips(spark, str(tmp_path)).inputFiles())
     store_issue(spark, str(tmp_path), 1)
     store_issue(spark, str(tmp_path), 3)
-    assert others < set(read_table(spark, str(tmp_path)).inputFiles())
+    assert others < set(loading.issued_trips(spark, str(tmp_path)).inputFiles())
+
+
+def test_compaction_drops_outdated_issues(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PIECES", 2)
+    for file_id in (1, 3, 2):
+        store_issue(spark, str(tmp_path), file_id)
+    assert rows_of(versioned.VersionedTable(spark, str(tmp_path)).read(), "file_id") == [(2,), (3,)]
+    assert rows_of(loading.issued_trips(spark, str(tmp_path)), "file_id") == [(2,), (3,)]
+    with pytest.raises(ValueError, match="issued-trips"):
+        read_table(spark, str(tmp_path))
+
+
+def test_many_file_names_do_not_enlarge_the_version_file(spark, tmp_path):
+    lines = spark.range(10_000).selectExpr(
+        "id AS file_id",
+        "id || '.csv' AS file_name",
+        f"stack(2, 1L, '{HEADER}', 2L, '2020-01-01 10:00:00,1,5') AS (line_no, line_text)",
+    )
+    loading.store_issues(lines, str(tmp_path))
+    [version] = (tmp_path / "_versions").glob("*.json")
+    assert version.stat().st_size < 3000
+    assert loading.issued_trips(spark, str(tmp_path)).count() == 10_000
+
+
+def test_merge_shuffles_no_stored_rows_that_cannot_match(spark, sample_dir, tmp_path):
+    lines = frame(spark, "trip_lines", file_lines(1, "a.csv", HEADER, "2020-01-01 10:00:00,3,5"))
+    trips = load(spark, sample_dir, "trips")
+    with settings(spark, NO_BROADCASTS):
+        assert 0 < shuffled_rows(spark, lambda: loading.merge_files(trips, lines, str(tmp_path))) < 50
+    assert read_table(spark, str(tmp_path)).count() == trips.count() + 1
 
 
 class TestMerge:
