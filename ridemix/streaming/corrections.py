@@ -1,9 +1,9 @@
 """The current state of every trip under corrections and cancellations, and its daily shares.
 
-A correction can move a trip to any day, so the trip table is partitioned by ranges of the one thing
-that stays: the id. A batch rewrites only the ranges that it names, which are few as long as ids
-are handed out in order. Cancelled trips are remembered in side partitions, so that an older message
-that arrives late cannot revive them.
+The table ``trips`` is a log. A batch appends only the messages that take over, cancellations too,
+so that an older message that arrives late cannot revive a trip. Reading picks each trip's message
+in force, and so does the occasional compaction. The log is partitioned by ranges of the one thing
+that no correction changes, the id, so a batch looks up its trips in the ranges that it names.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridemix.functions.buckets import bucket_label
+from ridemix.functions.numbers import finite
 from ridemix.operators.joins import Lookup
-from ridemix.plans.common import SHARES_AND_EXTREMES, countable, pickup_month
+from ridemix.operators.tally import amount_extremes, sums
+from ridemix.plans.common import countable, day_percentage
 from ridemix.sources.storage import scratch_path
 from ridemix.sources.streams import stream_feed
 from ridemix.sources.tables import SHARE_COLUMNS, table_path
@@ -24,68 +27,87 @@ from ridemix.streaming.runner import maintain, output_table
 _RUN_BITS = 22
 _RANGES = 1024
 
-_VOIDED = "_voided_"
-_MESSAGE = ("message_id", "revision", *SHARE_COLUMNS, "pulocationid", "voided")
+_STATE = ("message_id", "revision", *SHARE_COLUMNS, "pulocationid")
+_MESSAGE = (*_STATE, "voided")
 
 
 def start_trip_table(feed: DataFrame, output_path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``trips`` current: each trip as its message in force states it.
+    """Keep the log ``trips`` current, from which :func:`current_trips` reads every trip's state.
 
     In force is the message with the greatest revision, then the greatest id, whenever it arrives.
-    A trip whose message in force is a cancellation has no row.
     """
     trips = output_table(feed.sparkSession, output_path, "trips", "id_range")
-    return maintain(feed.select("trip_id", *_MESSAGE), output_path, {trips: _apply_messages}, every)
+    return maintain(feed.select("trip_id", *_MESSAGE), output_path, {trips: _log_winners}, every)
+
+
+def current_trips(spark: SparkSession, output_path: str) -> DataFrame:
+    """Each trip of a stream's log as its message in force states it, without the cancelled ones."""
+    log = output_table(spark, output_path, "trips").read()
+    return _in_force(log.select("trip_id", *_MESSAGE)).where("NOT voided").drop("voided")
 
 
 def start_corrected_shares(
     feed: DataFrame, output_path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``trips`` current, and with it ``shares``: the figures per day and bucket.
+    """Keep the log ``trips`` current, and with it ``shares``: the figures per day and bucket.
 
-    An extreme cannot be taken back, so each rewritten id range is tallied anew. The shares are
-    then merged from those ``tallies``, of which there is one per range and day.
+    An extreme cannot be taken back, so the table ``amounts`` counts the trips of each day, bucket
+    and amount. A batch changes both tables only on the days that its trips leave or move to.
     """
     spark = feed.sparkSession
     trips = output_table(spark, output_path, "trips", "id_range")
-    tallies = output_table(spark, output_path, "tallies", "id_range")
-    shares = output_table(spark, output_path, "shares", "pickup_month")
+    amounts = output_table(spark, output_path, "amounts", "date")
+    shares = output_table(spark, output_path, "shares", "date")
 
-    def tally_ranges(table: VersionedTable, messages: DataFrame) -> None:
-        ranges = _ranges_of(messages)
-        rows = SHARES_AND_EXTREMES.by(countable(trips.read(ranges)), "id_range", "date")
-        table.overwrite_partitions(rows, also_clear=ranges)
+    def count_amounts(table: VersionedTable, _messages: DataFrame) -> None:
+        changes = _count_changes(trips.last_written())
+        counts = table.merged_with(changes, ["bucket", "total_amount"], sums("trips"))
+        table.overwrite_partitions(counts.where("trips > 0"), table.partitions_of(changes))
 
-    def merge_tallies(table: VersionedTable, _messages: DataFrame) -> None:
-        days = tallies.read().groupBy("date").agg(*SHARES_AND_EXTREMES.merge())
-        rows = days.select("date", SHARES_AND_EXTREMES.long(), pickup_month())
-        table.overwrite_partitions(rows, also_clear=table.partitions)
+    def share_out(table: VersionedTable, _messages: DataFrame) -> None:
+        days = table.partitions_of(_count_changes(trips.last_written()))
+        totals = amounts.read(days).groupBy("date", "bucket").agg(*sums("trips"), *amount_extremes())
+        rows = totals.select("date", "bucket", "trips", day_percentage(), "max_amount", "min_amount")
+        table.overwrite_partitions(rows, also_clear=days)
 
-    updates = {trips: _apply_messages, tallies: tally_ranges, shares: merge_tallies}
+    updates = {trips: _log_winners, amounts: count_amounts, shares: share_out}
     return maintain(feed.select("trip_id", *_MESSAGE), output_path, updates, every)
 
 
-def _apply_messages(table: VersionedTable, messages: DataFrame) -> None:
-    if not table.exists:
-        table.append(_in_force(messages))
-        return
-    touched = {side + name for name in _ranges_of(messages) for side in ("", _VOIDED)}
-    stored = table.read(touched)
-    named = Lookup(messages.select("trip_id").distinct(), ["trip_id"])
-    rivals = messages.unionByName(named.join(stored, "left_semi").drop("id_range"))
-    rows = _in_force(rivals).unionByName(named.join(stored, "left_anti"))
-    table.overwrite_partitions(rows, also_clear=touched)
+def _log_winners(table: VersionedTable, messages: DataFrame) -> None:
+    """Append the messages that outrank all before them, each with the one that it ``replaced``."""
+    latest = _in_force(messages).withColumn("id_range", _id_range())
+    message = F.struct(*_MESSAGE)
+    winners = latest.withColumn("replaced", F.when(F.lit(False), message))
+    if table.exists:
+        key = F.col("trip_id")
+        named = Lookup(
+            latest, ["trip_id"], low=F.min(key), high=F.max(key), ranges=F.collect_set("id_range")
+        )
+        low, high, ranges = (named.figures[name] for name in ("low", "high", "ranges"))
+        nearby = table.read(ranges).where(key.between(low, high)).select(key, *_MESSAGE)
+        stored = _in_force(named.join(nearby, "left_semi")).select(key, message.alias("replaced"))
+        outranks = "(revision, message_id) > (replaced.revision, replaced.message_id)"
+        winners = named.rows.join(stored, "trip_id", "left").where(f"replaced IS NULL OR {outranks}")
+    table.append(winners, resolve=_in_force)
 
 
 def _in_force(messages: DataFrame) -> DataFrame:
-    """Per trip its highest-ranking message, with the partition that this belongs in."""
-    highest = F.max_by(F.struct(*_MESSAGE), F.struct("revision", "message_id"))
-    partition = F.concat(F.when(F.col("voided"), _VOIDED).otherwise(""), _id_range())
+    """Per trip its highest-ranking message."""
+    message = F.struct(*messages.drop("trip_id").columns)
+    highest = F.max_by(message, F.struct("revision", "message_id")).alias("message")
+    return messages.groupBy("trip_id").agg(highest).select("trip_id", "message.*")
+
+
+def _count_changes(winners: DataFrame) -> DataFrame:
+    """By how many ``trips`` logged messages change each day, bucket and amount."""
+    states = winners.withColumn("stated", F.struct(*_MESSAGE)).selectExpr(
+        "stack(2, 1, stated, -1, replaced) AS (trips, state)"
+    )
     return (
-        messages.groupBy("trip_id")
-        .agg(highest.alias("message"))
-        .select("trip_id", "message.*")
-        .withColumn("id_range", partition)
+        countable(states.select("trips", "state.*").where("NOT voided"))
+        .groupBy("date", bucket_label(), finite("total_amount").alias("total_amount"))
+        .agg(*sums("trips"))
     )
 
 
@@ -93,16 +115,12 @@ def _id_range() -> Column:
     return F.pmod(F.shiftright("trip_id", _RUN_BITS), F.lit(_RANGES)).cast("string")
 
 
-def _ranges_of(messages: DataFrame) -> set[str]:
-    return {name for (name,) in messages.select(_id_range()).distinct().collect()}
-
-
 def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the current state of every trip, and return the final table."""
     feed = stream_feed(spark, table_path(data_dir, "trip_feed"))
     output_path = scratch_path(spark, "current-trips")
     start_trip_table(feed, output_path).awaitTermination()
-    return output_table(spark, output_path, "trips").read().drop("voided", "id_range")
+    return current_trips(spark, output_path)
 
 
 def stream_corrected_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +128,4 @@ def stream_corrected_daily_share(spark: SparkSession, data_dir: str) -> DataFram
     feed = stream_feed(spark, table_path(data_dir, "trip_feed"))
     output_path = scratch_path(spark, "corrected-shares")
     start_corrected_shares(feed, output_path).awaitTermination()
-    return output_table(spark, output_path, "shares").read().drop("pickup_month")
+    return output_table(spark, output_path, "shares").read()

@@ -71,7 +71,7 @@ def maintain_without_redeliveries(
     Messages need a ``message_id`` and a ``date``. The new ones of a batch are first added to the
     table ``messages``, and the updates read them from there, also when a batch is repeated.
     """
-    seen = VersionedTable(messages.sparkSession, f"{output_path}/messages", "date", rebalance=False)
+    seen = output_table(messages.sparkSession, output_path, "messages", "date")
 
     def on_new_messages(update: Update) -> Update:
         return lambda table, _batch: update(table, seen.last_written())

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ridemix.sources import versioned
 from ridemix.sources.streams import stream_deliveries, stream_feed
 from ridemix.sources.tables import PICKUP, load, table_path
 from ridemix.streaming import (
@@ -24,9 +25,11 @@ from ridemix.streaming.runner import output_table
 from tests.support import (
     arrow_table,
     assert_same_table,
+    file_times,
     records,
     rows_of,
     run_sql,
+    settings,
     stopped_before_commit,
     write_csv_files,
 )
@@ -34,8 +37,9 @@ from tests.support import (
 
 def assert_table(spark, output: Path, name: str, data_dir: str, statement: str) -> None:
     expected = run_sql(data_dir, statement)
-    table = output_table(spark, str(output), name).read()
-    assert_same_table(table.select(*expected.column_names), expected)
+    table = output_table(spark, str(output), name)
+    rows = corrections.current_trips(spark, str(output)) if table.is_log else table.read()
+    assert_same_table(rows.select(*expected.column_names), expected)
 
 
 def send(folder: Path, messages: list[dict]) -> None:
@@ -158,6 +162,45 @@ def test_running_stream_keeps_shares_current_and_drops_emptied_days(spark, tmp_p
         query.stop()
 
 
+def test_one_correction_writes_one_trip_and_only_its_two_days(spark, tmp_path):
+    output = tmp_path / "out"
+    send(tmp_path / "feed", [message(at, at, 0, 1 + at % 30, 5.0) for at in range(3000)])
+    feed = stream_feed(spark, str(tmp_path / "feed"))
+    corrections.start_corrected_shares(feed, str(output)).awaitTermination()
+    before = file_times(output)
+    send(tmp_path / "feed", [message(9000, 0, 1, 9, 7.0)])
+    corrections.start_corrected_shares(feed, str(output)).awaitTermination()
+    written = {
+        (path.parts[-5], path.parent.name, pq.read_metadata(path).num_rows)
+        for path in file_times(output).keys() - before.keys()
+    }
+    assert written == {
+        ("trips", "id_range=0", 1),
+        ("amounts", "date=2021-01-01", 1),
+        ("amounts", "date=2021-01-09", 2),
+        ("shares", "date=2021-01-01", 1),
+        ("shares", "date=2021-01-09", 1),
+    }
+
+
+def test_compacted_log_still_remembers_cancellations(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PIECES", 2)
+    for fields in [(1, 7, 0, 1), (3, 7, 2, None), (4, 8, 0, 1), (2, 7, 1, 2)]:
+        send(tmp_path / "feed", [message(*fields)])
+    feed, output = stream_feed(spark, str(tmp_path / "feed"), 1), str(tmp_path / "out")
+    corrections.start_trip_table(feed, output).awaitTermination()
+    assert rows_of(output_table(spark, output, "trips").read(), "message_id") == [(3,), (4,)]
+    assert rows_of(corrections.current_trips(spark, output), "trip_id") == [(8,)]
+
+
+def test_batch_of_messages_makes_one_file_per_date(spark, tmp_path):
+    send(tmp_path / "feed", [message(at, at, 0, 1 + at % 30) for at in range(3000)])
+    feed = stream_feed(spark, str(tmp_path / "feed"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        first_reports.start_daily_shares(feed, str(tmp_path / "out")).awaitTermination()
+    assert len(file_times(tmp_path / "out" / "messages")) == 30
+
+
 def test_batches_of_nothing_new_change_nothing(spark, tmp_path):
     report = message(1, 7, 0, 1, 5.0)
     for messages in ([report], [report, report], [message(2, 7, 1, None)]):
