@@ -2,7 +2,8 @@
 
 Each job takes the path of a delivery (see :mod:`ridemix.sources.deliveries`), an output path and
 the pickup dates to report on. The files it writes are in date order. An existing output is
-refused unless ``replace`` is set.
+refused unless ``replace`` is set. With ``standard_csv`` the input is instead CSV whose fields and
+names may be quoted, in files that all have the same header.
 """
 
 from __future__ import annotations
@@ -18,77 +19,117 @@ from ridemix.plans import daily, every_count
 from ridemix.sources.deliveries import open_delivery, parse_trips
 from ridemix.sources.sinks import output_folder, write_ordered
 from ridemix.sources.storage import scratch_path
-from ridemix.sources.tables import PICKUP, SHARE_COLUMNS, table_path
+from ridemix.sources.tables import PICKUP, SHARE_COLUMNS, TRIP_SCHEMA, read_csv, table_path
 
 OUTPUT_FILES = 2
 REPORT_DATE_FORMAT = "dd.MM.yyyy"
 
 
 def delivered_trips(
-    spark: SparkSession, input_path: str, dates: DateRange, with_amount: bool = True
+    spark: SparkSession,
+    input_path: str,
+    dates: DateRange,
+    standard_csv: bool = False,
+    with_amount: bool = True,
 ) -> DataFrame:
     """The delivered trips that were picked up on the given dates."""
     columns = SHARE_COLUMNS if with_amount else (PICKUP, "passenger_count")
+    if standard_csv:
+        trips = read_csv(spark, input_path, TRIP_SCHEMA, required=columns)
+        return trips.select(*columns).where(dates.holds(PICKUP))
     return parse_trips(open_delivery(spark.read, input_path), columns, dates)
 
 
 def publish_shares(
-    spark: SparkSession, input_path: str, output_path: str, dates: DateRange, replace: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    dates: DateRange,
+    replace: bool = False,
+    standard_csv: bool = False,
 ) -> None:
     """Publish each day's percentage of trips with unknown, 0, 1, 2, 3 and 4 or more passengers."""
     with output_folder(spark, output_path, replace) as folder:
-        trips = delivered_trips(spark, input_path, dates, with_amount=False)
+        trips = delivered_trips(spark, input_path, dates, standard_csv, with_amount=False)
         write_ordered(daily.shares(trips), folder, ["date"], OUTPUT_FILES)
 
 
 def publish_extremes(
-    spark: SparkSession, input_path: str, output_path: str, dates: DateRange, replace: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    dates: DateRange,
+    replace: bool = False,
+    standard_csv: bool = False,
 ) -> None:
     """Publish the daily shares with each bucket's dearest and cheapest trip, 0 if it has none."""
     with output_folder(spark, output_path, replace) as folder:
-        table = daily.shares_and_extremes(delivered_trips(spark, input_path, dates), fill_empty=0.0)
+        trips = delivered_trips(spark, input_path, dates, standard_csv)
+        table = daily.shares_and_extremes(trips, fill_empty=0.0)
         write_ordered(table, folder, ["date"], OUTPUT_FILES)
 
 
 def publish_every_count(
-    spark: SparkSession, input_path: str, output_path: str, dates: DateRange, replace: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    dates: DateRange,
+    replace: bool = False,
+    standard_csv: bool = False,
 ) -> None:
     """Publish daily share and extremes for every passenger count up to the greatest found."""
     with output_folder(spark, output_path, replace) as folder:
-        table = every_count.every_count_shares(delivered_trips(spark, input_path, dates))
+        trips = delivered_trips(spark, input_path, dates, standard_csv)
+        table = every_count.every_count_shares(trips)
         write_ordered(table, folder, ["date"], OUTPUT_FILES)
 
 
 def publish_every_count_sql(
-    spark: SparkSession, input_path: str, output_path: str, dates: DateRange, replace: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    dates: DateRange,
+    replace: bool = False,
+    standard_csv: bool = False,
 ) -> None:
     """Publish the every-count table with decimal percentages, and leave its SQL views in place."""
     with output_folder(spark, output_path, replace) as folder:
-        table = every_count.register_views(delivered_trips(spark, input_path, dates))
+        trips = delivered_trips(spark, input_path, dates, standard_csv)
+        table = every_count.register_views(trips)
         write_ordered(table, folder, ["date"], OUTPUT_FILES)
 
 
-def query_views(spark: SparkSession, input_path: str, dates: DateRange, query: str) -> DataFrame:
+def query_views(
+    spark: SparkSession, input_path: str, dates: DateRange, query: str, standard_csv: bool = False
+) -> DataFrame:
     """Run SQL over the views ``daily_count_totals`` and ``daily_share_every_count``."""
-    every_count.register_views(delivered_trips(spark, input_path, dates))
+    every_count.register_views(delivered_trips(spark, input_path, dates, standard_csv))
     return spark.sql(query)
 
 
 def publish_report(
-    spark: SparkSession, input_path: str, output_path: str, dates: DateRange, replace: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    dates: DateRange,
+    replace: bool = False,
+    standard_csv: bool = False,
 ) -> None:
     """Publish the report for readers: day-first dates and five whole percentages."""
     with output_folder(spark, output_path, replace) as folder:
-        trips = delivered_trips(spark, input_path, dates, with_amount=False)
+        trips = delivered_trips(spark, input_path, dates, standard_csv, with_amount=False)
         report = daily.whole_percentages(trips).withColumns(
             {"day": F.col("date"), "date": F.date_format("date", REPORT_DATE_FORMAT)}
         )
         write_ordered(report, folder, ["day"], OUTPUT_FILES, leave_out=["day"])
 
 
-def passenger_rate_report(spark: SparkSession, input_path: str, dates: DateRange) -> DataFrame:
+def passenger_rate_report(
+    spark: SparkSession, input_path: str, dates: DateRange, standard_csv: bool = False
+) -> DataFrame:
     """Daily trips per 100 carried passengers, with extremes, for every passenger count."""
-    return every_count.trips_per_100_passengers(delivered_trips(spark, input_path, dates))
+    trips = delivered_trips(spark, input_path, dates, standard_csv)
+    return every_count.trips_per_100_passengers(trips)
 
 
 def _published(

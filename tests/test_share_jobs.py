@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ridemix.functions.periods import JANUARY_2020, JANUARY_2021, DateRange
-from ridemix.operators.wide import TooWideError
+from ridemix.operators.wide import TooWideError, gather_counts
 from ridemix.plans import share_jobs
-from tests.support import HEADER, files_in, rows_of
+from tests.support import HEADER, arrow_table, files_in, rows_of, trip
 
 # Made-up trips: a day with every bucket, one with a gap in its counts, days with only unknown or
 # zero counts, and the instants on either side of both ends of January.
@@ -138,3 +140,58 @@ def test_rates_refuse_too_great_a_count(spark, delivery):
     delivery.write_text(f"{HEADER}\n2020-01-01 10:00:00,999999999,5")
     with pytest.raises(TooWideError):
         share_jobs.passenger_rate_report(spark, str(delivery), JANUARY_2020)
+
+
+@pytest.mark.parametrize(
+    ("lines", "expected"),
+    [
+        (["2020-01-02 10:00:00,-2,7"], [(2, "null", 0, None, None)]),
+        (
+            ["2020-01-01 10:00:00,1,5", "2020-01-02 10:00:00,-2,7"],
+            [
+                *((1, "0", 0, None, None), (1, "1", 100, 5, 5), (1, "null", 0, None, None)),
+                *((2, "0", 0, None, None), (2, "1", 0, None, None), (2, "null", 0, None, None)),
+            ],
+        ),
+    ],
+)
+def test_rates_keep_a_day_of_only_negative_counts(spark, delivery, lines, expected):
+    delivery.write_text("\n".join([HEADER, *lines]))
+    report = share_jobs.passenger_rate_report(spark, str(delivery), JANUARY_2020)
+    rows = rows_of(gather_counts(report, "trips_per_100_passengers"))
+    assert [(day.day, *figures) for day, *figures in rows] == expected
+
+
+@pytest.fixture
+def quoted(tmp_path):
+    """The same trips with every field quoted, behind a column that holds commas and quotes."""
+    with (tmp_path / "quoted.csv").open("w", newline="") as file:
+        rows = (['Quay "7", Nord', *line.split(",")] for line in TRIPS.splitlines())
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows(rows)
+    return str(tmp_path / "quoted.csv")
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_quoted_file_gives_the_table_of_its_unquoted_twin(spark, publish, quoted, tmp_path, job):
+    job(spark, quoted, str(tmp_path / "twin"), JANUARY_2020, standard_csv=True)
+    assert rows_of(pa.concat_tables(files_in(tmp_path / "twin"))) == rows_of(publish(job)) != []
+
+
+def test_quoted_file_gives_the_rates_of_its_unquoted_twin(spark, delivery, quoted):
+    twin = share_jobs.passenger_rate_report(spark, quoted, JANUARY_2020, standard_csv=True)
+    report = share_jobs.passenger_rate_report(spark, str(delivery), JANUARY_2020)
+    assert rows_of(twin) == rows_of(report)
+
+
+@pytest.mark.parametrize(
+    ("name", "standard_csv"),
+    [("trips.parquet", False), ("trips.parquet", True), ("other.csv", True), ("empty.csv", True)],
+)
+def test_input_that_is_no_trip_csv_publishes_nothing(spark, tmp_path, name, standard_csv):
+    pq.write_table(arrow_table("trips", [trip("2020-01-05")]), tmp_path / "trips.parquet")
+    (tmp_path / "other.csv").write_text("zone,borough\n1,Nord\n")
+    (tmp_path / "empty.csv").touch()
+    paths = (str(tmp_path / name), str(tmp_path / "out"))
+    with pytest.raises(ValueError, match=f"{name} is no .*CSV"):
+        share_jobs.publish_shares(spark, *paths, JANUARY_2020, standard_csv=standard_csv)
+    assert not (tmp_path / "out").exists()
