@@ -40,10 +40,14 @@ from ridemix.plans import (
     history,
     inspection,
     loading,
+    month_close,
     occupancy,
     quality,
+    reissues,
     rollups,
     share_jobs,
+    trip_store,
+    trip_versions,
     zones,
 )
 from ridemix.sources.deliveries import read_lines
@@ -61,18 +65,26 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "sql": share_jobs.query_views,
     "report": share_jobs.publish_report,
     "per-100-passengers": share_jobs.passenger_rate_report,
+    "close-month": month_close.close_month,
     # Checking and loading deliveries
     "validate-files": inspection.validate_files,
     "infer-types": inspection.infer_types,
-    "load": loading.load_files,
+    "load": loading.load_delivery,
     "quarantine": loading.quarantined_lines,
     "store-issues": loading.store_issues,
+    "issued-trips": loading.issued_trips,
+    "reissue-changes": reissues.reissue_changes,
     "merge": loading.merge_files,
     # Keeping the history
     "backfill": history.backfill,
     "apply-loads": history.apply_loads,
     "monthly-tables": history.write_monthly_tables,
     "combine-months": history.combined_monthly_tables,
+    "store-loads": trip_store.store_loads,
+    "compact-loads": trip_store.compact_loads,
+    "stored-trips": trip_store.stored_trips,
+    "trip-versions": trip_versions.write_version_history,
+    "trips-as-of": trip_versions.trips_as_of,
     "export": export.export_trips,
     "show": read_table,
     # Quality of the stored trips
@@ -129,6 +141,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stream-alerts": first_reports.start_record_alerts,
     "stream-trips": corrections.start_trip_table,
     "stream-corrected-shares": corrections.start_corrected_shares,
+    "current-trips": corrections.current_trips,
     # Models
     "allocate-unknown": allocation.allocate_unknown_counts,
     "cluster-mixes": clusters.cluster_mixes,
