@@ -13,7 +13,8 @@ from random import Random
 import pyarrow.parquet as pq
 
 from ridemix.sources.tables import DROPOFF, PICKUP, TRIP_COLUMNS
-from tests.support import TABLES, arrow_table, file_lines
+from tests.support import HEADER, TABLES, arrow_table, file_lines
+from tests.support import trip as plain_trip
 
 DAYS = [
     *("0001-01-02", "1582-10-10", "1969-12-31", "2019-12-29", "2019-12-31", "2020-01-01"),
@@ -55,6 +56,33 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     return str(folder)
 
 
+def write_sparse_tables(folder: Path) -> str:
+    """Write tables with one edge case on every other day, and return the data folder."""
+    cases = [
+        (-2, 7.0, 10),
+        (None, 5.0, 10),
+        (0, 0.0, 10),
+        (1, -5.0, 10),
+        (1, None, 10),
+        (2, 9.0, 30),
+        (3, 9.0, 24 * 60),
+        (5, 9.0, 0),
+        (1, 9.0, -10),
+    ]
+    trips, lines, feed = [], [HEADER], []
+    for number, (count, amount, minutes) in enumerate(cases):
+        pickup = datetime(2020, 1, 2 + 2 * number, 23, 30)
+        ride = {DROPOFF: pickup + timedelta(minutes=minutes), "trip_distance": 1.0}
+        trips.append(plain_trip(pickup, count, amount, loaded_at=pickup + timedelta(days=1), **ride))
+        lines.append(",".join("" if at is None else str(at) for at in (pickup, count, amount)))
+        sent = {"message_id": number, "trip_id": number, "revision": 0, "voided": False}
+        feed.append(trips[-1] | sent | {"sent_at": ride[DROPOFF]})
+    tables = {"trips": trips, "trip_lines": file_lines(1, "a.csv", *lines), "trip_feed": feed}
+    for name, rows in (tables | {"zones": _zones(), "events": []}).items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_empty_tables(folder: Path) -> str:
     """Write every table without rows, and return the data folder."""
     for name in TABLES:

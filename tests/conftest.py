@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_data import write_awkward_tables, write_empty_tables
+from tests.awkward_data import write_awkward_tables, write_empty_tables, write_sparse_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, with about 30,000 trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -42,6 +44,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def sparse_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables in which each edge case is alone on its day."""
+    return write_sparse_tables(tmp_path_factory.mktemp("sparse"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""

@@ -36,6 +36,12 @@ def test_result_equals_sql(spark, data_dir, name):
     assert_same_table(run(spark, data_dir), run_sql(data_dir, statement))
 
 
+@pytest.mark.parametrize("name", RUNS)
+def test_result_equals_sql_when_each_edge_case_is_alone_on_its_day(spark, sparse_dir, name):
+    run, statement = RUNS[name]
+    assert_same_table(run(spark, sparse_dir), run_sql(sparse_dir, statement))
+
+
 @pytest.mark.parametrize(
     "name",
     [
