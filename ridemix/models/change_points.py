@@ -67,10 +67,9 @@ def shifts_in_tallies(
         _lasting_changes(_cut_into_spells(materialize(days)), lasting_days)
         .withColumn("score", _chi_square("before", "after"))
         .where((F.col("score") >= _SHIFT_SCORE) & (F.col("shift_points") >= min_shift_points))
-        .where(_differs_from_peers())
     )
     return (
-        _without_explained_city_shifts(shifts)
+        _without_explained_city_shifts(_unlike_their_peers(shifts))
         .withColumn("winner", F.greatest(*map(_gain, KNOWN_COUNTS)))
         .select(
             *_SERIES,
@@ -226,17 +225,25 @@ def _lasting_changes(spells: DataFrame, lasting_days: int) -> DataFrame:
     )
 
 
-def _differs_from_peers() -> Column:
-    """Whether what is left of a shift without that of its peers is significant, and half of it."""
-    own = {
-        name: f"{_share('after', name)} - {_share('before', name)} - coalesce("
-        f"try_divide(peer_{name}_after, peer_weight_after)"
-        f" - try_divide(peer_{name}_before, peer_weight_before), 0)"
+def _unlike_their_peers(shifts: DataFrame) -> DataFrame:
+    """The shifts that differ beyond chance from their peers', which explains less than half of them.
+
+    Following the peers means that each bucket grows by the same factor as theirs did.
+    """
+    followed = {
+        name: f"{_share('before', name)} * coalesce(try_divide(peer_{name}_after * "
+        f"peer_weight_before, peer_{name}_before * peer_weight_after), 1)"
         for name in _BUCKETS
     }
-    points = 50 * sum(F.abs(F.expr(change)) for change in own.values())
-    is_significant = _chi_square("before", "after", own) >= _ODD_SCORE
-    return is_significant & (points >= F.col("shift_points") / 2)
+    whole, changes = " + ".join(followed.values()), {}
+    for name, share in followed.items():
+        before = _share("before", name)
+        changes[f"actual_{name}"] = F.expr(f"{_share('after', name)} - {before}")
+        changes[f"expected_{name}"] = F.expr(f"coalesce(try_divide({share}, {whole}) - {before}, 0)")
+    excess = " + ".join(f"actual_{name} * (actual_{name} - 2 * expected_{name})" for name in _BUCKETS)
+    left_over = {name: f"actual_{name} - expected_{name}" for name in _BUCKETS}
+    is_significant = _chi_square("before", "after", left_over) >= _ODD_SCORE
+    return shifts.withColumns(changes).where(is_significant & (F.expr(excess) > 0))
 
 
 def _without_explained_city_shifts(shifts: DataFrame) -> DataFrame:
