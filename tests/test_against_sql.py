@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import importlib
+import itertools
 import pkgutil
 from collections.abc import Callable
 
 import pytest
 
-import ridemix
+from ridemix import plans, streaming
 from tests.support import NO_BROADCASTS, assert_same_table, run_sql, settings
 
 
 def runs_with_sql() -> dict[str, tuple[Callable, str]]:
     """Pair each constant ``NAME`` of ``<module>_sql`` with function ``name`` of ``<module>``."""
     pairs = {}
-    for found in pkgutil.walk_packages(ridemix.__path__, "ridemix."):
+    modules = (pkgutil.iter_modules(of.__path__, f"{of.__name__}.") for of in (plans, streaming))
+    for found in itertools.chain(*modules):
         if found.name.endswith("_sql") and not found.name.endswith("common_sql"):
             statements = vars(importlib.import_module(found.name))
             jobs = importlib.import_module(found.name.removesuffix("_sql"))
