@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_TOTALS_CHUNK = 512
+_SCAN_CHUNK = 256
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -39,30 +39,36 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
 
-def running_totals(numbers: Column) -> Column:
-    """For each element of an array, the sum up to and including it.
+def part(values: Column, start: Column, stop: Column) -> Column:
+    """``values[start:stop]``. Within a lambda, Spark's own ``slice`` copies the whole array."""
+    taken = F.transform(F.sequence(start, stop - 1), lambda at: values[at])
+    return F.when(start < stop, taken).otherwise(F.array())
 
-    Appending to an array copies it, so the sums are built chunk by chunk.
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array's numbers, the sum or maximum, as ``combine`` has it, of 0 up to there.
+
+    Appending to an array copies it, so the results are built chunk by chunk.
     """
+    zero = F.lit(0).cast("long")
 
     def scan(values: Column, first: Column) -> Column:
-        return F.aggregate(
-            values,
-            F.array(first.cast("long")),
-            lambda sums, value: F.concat(sums, F.array(F.element_at(sums, -1) + value)),
-        )
+        def extend(so_far: Column, value: Column) -> Column:
+            return F.concat(so_far, F.array(combine(F.element_at(so_far, -1), value)))
+
+        return F.aggregate(values, F.array(first), extend)
 
     def chunked(values: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_TOTALS_CHUNK))
-        return F.transform(starts, lambda start: F.slice(values, start, _TOTALS_CHUNK))
+        size = F.size(values)
+        starts = F.sequence(F.lit(0), size, F.lit(_SCAN_CHUNK))
+        return F.transform(starts, lambda at: part(values, at, F.least(at + _SCAN_CHUNK, size)))
 
-    def summed(chunks: Column) -> Column:
-        bases = F.slice(scan(F.transform(chunks, total), F.lit(0)), 1, F.size(chunks))
-        return F.zip_with(
-            chunks, bases, lambda chunk, base: F.slice(scan(chunk, base), 2, _TOTALS_CHUNK)
-        )
+    def scanned(chunks: Column) -> Column:
+        wholes = F.transform(chunks, lambda it: F.aggregate(it, zero, lambda a, b: combine(a, b)))
+        bases = F.slice(scan(wholes, zero), 1, F.size(chunks))
+        return F.zip_with(chunks, bases, lambda it, base: F.slice(scan(it, base), 2, _SCAN_CHUNK))
 
-    return F.flatten(let(let(numbers, chunked), summed))
+    return F.flatten(let(let(numbers, chunked), scanned))
 
 
 def range_index(key: Column, bounds: Sequence[int | str], data_type: str) -> Column:

@@ -14,6 +14,7 @@ Only Spark's own functions are used.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemix.llm.expressions import let, matches_of, running_totals, text_or_empty, total
+from ridemix.llm.expressions import let, matches_of, part, running, text_or_empty, total
 from ridemix.llm.staging import stage
 from ridemix.operators.joins import Lookup
 
@@ -144,7 +145,7 @@ def _located(text: Column, pattern: str) -> Column:
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         strides = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        return F.zip_with(values, running_totals(strides), place)
+        return F.zip_with(values, running(strides, operator.add), place)
 
     return let(matches_of(text, pattern), locate)
 
@@ -264,16 +265,13 @@ def _disclosing(meetings: DataFrame, texts: DataFrame, policy: Policy) -> DataFr
 def _replace(text: Column, spans: Column) -> Column:
     """The text with ordered spans replaced, where those that overlap go as one."""
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["done"] + 1, span["start"] - state["done"])
-        longer = F.concat(state["text"], gap, span["replacement"])
-        return F.struct(
-            F.when(span["start"] >= state["done"], longer).otherwise(state["text"]).alias("text"),
-            F.greatest(state["done"], span["end"]).alias("done"),
-        )
+    def rebuild(characters: Column, reaches: Column) -> Column:
+        def up_to(span: Column, done: Column) -> Column:
+            gap = part(characters, done, F.coalesce(span["start"], F.size(characters)))
+            replacement = F.when(span["start"] >= done, span["replacement"])
+            return F.concat_ws("", gap, replacement)
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["text"], F.substr(text, state["done"] + 1))
+        return F.array_join(F.zip_with(spans, F.array_prepend(reaches, 0), up_to), "")
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("done"))
-    return F.aggregate(spans, start, step, finish)
+    rebuilt = let(F.split(text, ""), lambda it: rebuild(it, running(spans["end"], F.greatest)))
+    return F.when(F.size(spans) > 0, rebuilt).otherwise(text)

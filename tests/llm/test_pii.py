@@ -42,7 +42,8 @@ def entities_of(text: str | None) -> list[tuple]:
 
 def test_entities_equal_those_of_the_plain_patterns(spark):
     random = Random(0)
-    pieces = [*"@.-+ (_a1𝔘é\n", "b.c", "a@b", "10.0.", "0255", "256", "4111 1111 1111 1111", "+49 30"]
+    pieces = [*"@.-+ (_a1𝔘é\n", "b.c", "a@b", "10.0.", "0255", "256"]
+    pieces += ["4111 1111 1111 1111", "+49 30"]
     texts = ["".join(random.choices(pieces, k=random.randint(1, 25))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "1.2.3.99999999999999999999", "0" * 12 + "@a.b"]
     texts += ["7" * 3000 + " 1.2.3.4", " 𝔘 ".join(f"u{at}@example.org" for at in range(1500))]
@@ -60,7 +61,9 @@ def test_revealing_terms_are_generalised_or_removed(spark, changes):
     random = Random(1)
     expected = {f"the marble clinic, {prose(random, 3)}": None for _ in range(60)}
     expected |= {
-        f"the Marlowe clinic: Zyxt {day} Ann@example.org": f"the mar* clinic: [REMOVED] {day} [EMAIL]"
+        f"the Marlowe clinic: Zyxt {day} Ann@example.org": (
+            f"the mar* clinic: [REMOVED] {day} [EMAIL]"
+        )
         for day in ("monday", "tuesday", "friday")
     }
     copied = "quokka 10.1.2.3 or +4111 1111 1117"
