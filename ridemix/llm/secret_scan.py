@@ -48,8 +48,8 @@ _HARMLESS_FORMS = (
     r"[0-7][0-9A-HJKMNP-TV-Z]{25}",  # ULID
     r"[0-9a-f]{24}",  # object id
     r"[0-9TZ+/_=-]+",  # numbers, dates and rulers
-    r"[+/_=-]*+([A-Z]?[a-z]{2,}+[+/_=-]*+)++[0-9]{0,4}",  # words, paths, camelCase, snake_case
-    r"[A-Z_-]+",  # constants
+    r"[+/_=-]*+([A-Z]?[a-z]{2,30}+(?![a-z])[+/_=-]*+)++[0-9]{0,4}",  # words, names and paths
+    r"[_-]*+([A-Z]{1,30}+(?![A-Z])[_-]*+)++",  # constants
 )
 _HARMLESS = re.compile(f"([A-Za-z_/-]+[=/])?({'|'.join(_HARMLESS_FORMS)})")
 
