@@ -27,7 +27,7 @@ from ridemix.llm.tasks import blocks, offsets_of, random_numbers, scramble, ship
 # Each walk sorts the characters into four kinds with a coin each, so that a group of four
 # characters is one byte and one table lookup. The coins repeat after so many steps.
 _KINDS, _GROUP, _PERIOD = 4, 4, 1024
-_PADDING = "￿"
+_PADDING = "\uffff"
 _BLOCK_BYTES = 2 << 20
 _FEWEST_LANES = 48
 _STEP_CHOICES = 64
@@ -130,7 +130,8 @@ class _Walks:
         draws = ((random_numbers(np.prod(shape), seed + 2) >> 11) + 1).reshape(shape) / 2.0**53
         self._steps = np.zeros(shape, np.int64)
         for at in range(1, _STEP_CHOICES):
-            self._steps[..., at] = np.minimum((self._steps[..., at - 1] + 1) / draws[..., at], 2**40)
+            following = (self._steps[..., at - 1] + 1) / draws[..., at]
+            self._steps[..., at] = np.minimum(following, 2**40)
 
     def sample(self, texts: Sequence[str]) -> np.ndarray:
         """One row of sampled bytes per text."""

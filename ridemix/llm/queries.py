@@ -101,7 +101,7 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        entries = F.transform(spans, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(entries, ",")
 
     return found.select(

@@ -70,7 +70,7 @@ def blocks(batches: Batches, column: str, limit: int) -> Iterator[pa.Table]:
 
 
 def runs(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:
-    """Stream rows that are sorted by a whole number as that number and the batches which have it."""
+    """Stream rows that are sorted by a whole number, as each number with its batches."""
 
     def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:

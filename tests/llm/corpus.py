@@ -32,7 +32,7 @@ def prose(random: Random, words: int) -> str:
 def odd_rows(first_id: int = 9000, long_words: int = 60_000) -> list[tuple]:
     """Nulls in every column, empty, blank, exotic and very long texts, and a repeated row."""
     random = Random(first_id)
-    texts = [None, None, "", " \t\r\n\x0b\x0c", "x", "Ünï 𝔘 漢字   \x00 ▁ İ �"]
+    texts = [None, None, "", " \t\r\n\x0b\x0c", "x", "Ünï 𝔘 漢字\u00a0\u2028 \x00 ▁ İ \ufffd"]
     texts += [prose(random, long_words), "z" * 5000]
     repeated = (first_id - 1, prose(random, 60), None)
     rows = [(first_id + at, text, "odd") for at, text in enumerate(texts)]

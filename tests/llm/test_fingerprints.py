@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ridemix.llm.fingerprints import Embedding, likeness, near_copies, within_edits
 from tests.llm.corpus import documents, numbered, odd_rows, prose
-from tests.support import rows_of
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -20,7 +19,8 @@ def edit_distance(one: str, other: str) -> int:
     for at, char in enumerate(one, start=1):
         above, row = row, [at]
         for column, other_char in enumerate(other):
-            row.append(min(above[column] + (char != other_char), above[column + 1] + 1, row[-1] + 1))
+            aligned = above[column] + (char != other_char)
+            row.append(min(aligned, above[column + 1] + 1, row[-1] + 1))
     return row[-1]
 
 

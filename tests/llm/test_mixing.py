@@ -38,7 +38,7 @@ def sizes_of(rows) -> Counter:
 @pytest.fixture(scope="module")
 def rows():
     random = Random(0)
-    counts = {"hot": 4000, "B": 30, "a": 700, "": 1, "￿": 900, "𝔘": 400, None: 600}
+    counts = {"hot": 4000, "B": 30, "a": 700, "": 1, "\uffff": 900, "𝔘": 400, None: 600}
     sources = [source for source, count in counts.items() for _ in range(count)]
     usual = [(at, prose(random, random.randint(5, 15)), name) for at, name in enumerate(sources)]
     return [*usual, (-1, " ", "wordless"), *odd_rows(long_words=20_000)]

@@ -22,7 +22,8 @@ def library():
 @pytest.mark.parametrize("block_bytes", [2000, pieces.BLOCK_BYTES])
 def test_ids_and_decoded_texts_equal_the_library(spark, library, block_bytes):
     random = Random(0)
-    parts = [*"  \n\r\t▁a.1𝔘漢\x00 ", "the", "ing", " " * 14, " " * 17, "<s>", "<0x0A>", ");\r"]
+    parts = [*"  \n\r\t▁a.1𝔘漢\x00\u00a0", "the", "ing"]
+    parts += [" " * 14, " " * 17, "<s>", "<0x0A>", ");\r"]
     texts = ["".join(random.choices(parts, k=random.randint(1, 14))) for _ in range(1500)]
     rows = numbered([*texts, *(" " * size for size in range(40))]) + odd_rows()
     encoded = pieces.encode(documents(spark, rows), with_decoded=True, block_bytes=block_bytes)

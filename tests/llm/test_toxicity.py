@@ -49,7 +49,8 @@ def test_disguised_insults_are_restored_and_caught(spark, model):
 
 def test_clean_texts_are_left_alone(spark, model):
     text = "a good little book! all about 1920, for $15 - you will tell."
-    [(_, score, restored)] = rows_of(score_toxicity(documents(spark, numbered([text])), model, True))
+    docs = documents(spark, numbered([text]))
+    [(_, score, restored)] = rows_of(score_toxicity(docs, model, with_text=True))
     assert restored == text and score < 0.1
 
 
