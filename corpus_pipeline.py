@@ -2,15 +2,20 @@
 
 Each stage takes all that the one before it kept, and its result is stored as Parquet in the shared
 folder. All but the last return the columns of the documents.
+
+Usage: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT``
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemix.llm import minhash, mixing, pieces, quality, secret_scan
 from ridemix.llm.staging import stage
+from ridemix.sources.sinks import output_folder
 from ridemix.sources.tables import load
 
 
@@ -58,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names, and write its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_folder", help="holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    with output_folder(spark, options.output) as folder:
+        run(spark, options.data_folder).write.parquet(folder)
+
+
+if __name__ == "__main__":
+    main()
