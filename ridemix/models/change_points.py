@@ -226,7 +226,7 @@ def _lasting_changes(spells: DataFrame, lasting_days: int) -> DataFrame:
 
 
 def _unlike_their_peers(shifts: DataFrame) -> DataFrame:
-    """The shifts that differ beyond chance from their peers', which explains less than half of them.
+    """The shifts that differ from their peers' beyond chance, and by over half their size.
 
     Following the peers means that each bucket grows by the same factor as theirs did.
     """
@@ -239,8 +239,9 @@ def _unlike_their_peers(shifts: DataFrame) -> DataFrame:
     for name, share in followed.items():
         before = _share("before", name)
         changes[f"actual_{name}"] = F.expr(f"{_share('after', name)} - {before}")
-        changes[f"expected_{name}"] = F.expr(f"coalesce(try_divide({share}, {whole}) - {before}, 0)")
-    excess = " + ".join(f"actual_{name} * (actual_{name} - 2 * expected_{name})" for name in _BUCKETS)
+        expected = f"try_divide({share}, {whole}) - {before}"
+        changes[f"expected_{name}"] = F.expr(f"coalesce({expected}, 0)")
+    excess = " + ".join(f"actual_{at} * (actual_{at} - 2 * expected_{at})" for at in _BUCKETS)
     left_over = {name: f"actual_{name} - expected_{name}" for name in _BUCKETS}
     is_significant = _chi_square("before", "after", left_over) >= _ODD_SCORE
     return shifts.withColumns(changes).where(is_significant & (F.expr(excess) > 0))

@@ -57,7 +57,7 @@ class Lookup:
 def mark_possible_matches(
     facts: DataFrame, values: Sequence[ColumnOrName], keys: DataFrame, flag: str
 ) -> DataFrame:
-    """Add a flag that is true for every fact whose values are a row of ``keys``, null equal to null.
+    """Flag every fact whose values are a row of ``keys``, null equal to null, and a few others.
 
     This is a Bloom filter, kept as a table of its occupied words. However many keys there are, its
     size is bounded, so it is broadcast. Of the other facts, under one in a hundred is flagged with

@@ -34,7 +34,7 @@ def sampled_counts(
 
 
 def _binomial(size: Column, chance: float, key: Column) -> Column:
-    """Walk the outcomes around the mean, and take each in turn with its share of the mass so far."""
+    """Walk the outcomes around the mean, and take each with its share of the mass so far."""
     reach = _REACH * (F.sqrt(size * chance * (1 - chance)) + 1)
     least = F.greatest(F.floor(size * chance - reach), F.lit(0))
     greatest = F.least(F.ceil(size * chance + reach), size)

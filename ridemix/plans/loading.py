@@ -44,7 +44,7 @@ def load_files(lines: DataFrame, table_path: str) -> None:
 
     A file is new unless an earlier run loaded its id, or its name with the same content. Trips go
     to the folder of their pickup month and rejected lines to a quarantine apart from them. One
-    write without a shuffle does both, so every line is parsed once and ends up in exactly one place.
+    write without a shuffle does both, so every line is parsed once and ends up in one place.
     """
     table = VersionedTable(lines.sparkSession, table_path, "pickup_month", rebalance=False)
     content = F.bit_xor(F.xxhash64("file_name", "line_no", "line_text")).alias("content_hash")
@@ -87,7 +87,8 @@ def store_issues(lines: DataFrame, table_path: str) -> None:
     issues = _latest_issues(header_lines(lines))
     if table.exists:
         held = _latest_issues(table.read([LEDGER])).withColumnRenamed("file_id", "held")
-        issues = join_on(issues, held, ["file_name"], "left").where("held IS NULL OR held < file_id")
+        issues = join_on(issues, held, ["file_name"], "left")
+        issues = issues.where("held IS NULL OR held < file_id")
     new_issues = Lookup(issues.drop("held"), ["file_id"])
 
     # Joining before parsing spares the lines of outdated issues.
@@ -130,7 +131,9 @@ def merge_files(trips: DataFrame, lines: DataFrame, table_path: str) -> None:
     """
     table = VersionedTable(lines.sparkSession, table_path, "pickup_month", rebalance=False)
     month = partition_name(F.col("pickup_month"))
-    delivered, figures = materialize_and_measure(_last_delivered(lines), months=F.collect_set(month))
+    delivered, figures = materialize_and_measure(
+        _last_delivered(lines), months=F.collect_set(month)
+    )
     if table.exists:
         stored = table.read(figures["months"])
     else:
@@ -150,7 +153,8 @@ def merge_files(trips: DataFrame, lines: DataFrame, table_path: str) -> None:
     known = candidates.select(*MATCH_COLUMNS).distinct()
     added = join_on(delivered, known, MATCH_COLUMNS, "left_anti")
     parts = (marked.where(~may_match), corrected, added.withColumn("origin", F.lit("inserted")))
-    table.overwrite_partitions(reduce(DataFrame.union, (it.select(*stored.columns) for it in parts)))
+    merged = reduce(DataFrame.union, (part.select(*stored.columns) for part in parts))
+    table.overwrite_partitions(merged)
 
 
 def _last_delivered(lines: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ def output_folder(
 
     An existing output is refused before any work is done, unless ``replace`` is set. Then the job
     writes beside it, and the two change places once the job has succeeded. The old output is not
-    deleted: it stays as the hidden sibling ``.<name>.replaced-<token>``. With ``all_at_once`` even a
-    new output is written beside its place, which suits one that takes several writes.
+    deleted: it stays as the hidden sibling ``.<name>.replaced-<token>``. With ``all_at_once`` even
+    a new output is written beside its place, which suits one that takes several writes.
     """
     target = Location(spark, path)
     is_taken = target.exists()

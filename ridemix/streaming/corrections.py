@@ -66,8 +66,12 @@ def start_corrected_shares(
 
     def share_out(table: VersionedTable, _messages: DataFrame) -> None:
         days = table.partitions_of(_count_changes(trips.last_written()))
-        totals = amounts.read(days).groupBy("date", "bucket").agg(*sums("trips"), *amount_extremes())
-        rows = totals.select("date", "bucket", "trips", day_percentage(), "max_amount", "min_amount")
+        rows = (
+            amounts.read(days)
+            .groupBy("date", "bucket")
+            .agg(*sums("trips"), *amount_extremes())
+            .select("date", "bucket", "trips", day_percentage(), "max_amount", "min_amount")
+        )
         table.overwrite_partitions(rows, also_clear=days)
 
     updates = {trips: _log_winners, amounts: count_amounts, shares: share_out}
@@ -88,7 +92,8 @@ def _log_winners(table: VersionedTable, messages: DataFrame) -> None:
         nearby = table.read(ranges).where(key.between(low, high)).select(key, *_MESSAGE)
         stored = _in_force(named.join(nearby, "left_semi")).select(key, message.alias("replaced"))
         outranks = "(revision, message_id) > (replaced.revision, replaced.message_id)"
-        winners = named.rows.join(stored, "trip_id", "left").where(f"replaced IS NULL OR {outranks}")
+        rivals = named.rows.join(stored, "trip_id", "left")
+        winners = rivals.where(f"replaced IS NULL OR {outranks}")
     table.append(winners, resolve=_in_force)
 
 

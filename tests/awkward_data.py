@@ -73,7 +73,8 @@ def write_sparse_tables(folder: Path) -> str:
     for number, (count, amount, minutes) in enumerate(cases):
         pickup = datetime(2020, 1, 2 + 2 * number, 23, 30)
         ride = {DROPOFF: pickup + timedelta(minutes=minutes), "trip_distance": 1.0}
-        trips.append(plain_trip(pickup, count, amount, loaded_at=pickup + timedelta(days=1), **ride))
+        loaded_at = pickup + timedelta(days=1)
+        trips.append(plain_trip(pickup, count, amount, loaded_at=loaded_at, **ride))
         lines.append(",".join("" if at is None else str(at) for at in (pickup, count, amount)))
         sent = {"message_id": number, "trip_id": number, "revision": 0, "voided": False}
         feed.append(trips[-1] | sent | {"sent_at": ride[DROPOFF]})

@@ -121,7 +121,8 @@ def test_merge_shuffles_no_stored_rows_that_cannot_match(spark, sample_dir, tmp_
     lines = frame(spark, "trip_lines", file_lines(1, "a.csv", HEADER, "2020-01-01 10:00:00,3,5"))
     trips = load(spark, sample_dir, "trips")
     with settings(spark, NO_BROADCASTS):
-        assert 0 < shuffled_rows(spark, lambda: loading.merge_files(trips, lines, str(tmp_path))) < 50
+        moved = shuffled_rows(spark, lambda: loading.merge_files(trips, lines, str(tmp_path)))
+    assert 0 < moved < 50
     assert read_table(spark, str(tmp_path)).count() == trips.count() + 1
 
 

@@ -326,7 +326,8 @@ class TestShifts:
                 cells += [(when, vendor, zone, 2, pairs), (when, vendor, zone, 1, size - pairs)]
         keys = ["date", "vendorid", "pulocationid"]
         totals = spark.createDataFrame(cells, [*keys, "passenger_count", "trips"])
-        shifts = change_points.shifts_in_tallies(SHARES.of_totals(totals, *keys), min_shift_points=0)
+        tallies = SHARES.of_totals(totals, *keys)
+        shifts = change_points.shifts_in_tallies(tallies, min_shift_points=0)
         rows = rows_of(shifts, "dimension", "id", "change_date")
         return [(*series, round((when - self.START.date()).days / 7)) for *series, when in rows]
 

@@ -15,7 +15,10 @@ JANUARY = date(2020, 1, 15)
 # In the order of delivery.
 FILES = {
     "first/a.csv": [HEADER, "2020-01-01 10:00:00,3,5", "junk"],
-    "first/b.csv": [HEADER, "2020-01-01 10:00:00,1,0", "", "2020-01-02 10:00:00,,7", "x,1,5", "1,2"],
+    "first/b.csv": [
+        HEADER,
+        *("2020-01-01 10:00:00,1,0", "", "2020-01-02 10:00:00,,7", "x,1,5", "1,2"),
+    ],
     "second/a.csv": [
         "TOTAL_AMOUNT,passenger_count,tpep_pickup_datetime",
         "-0.0,1.0,2020-01-01 10:00:00",
