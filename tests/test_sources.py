@@ -163,9 +163,9 @@ class TestVersionedTable:
 
     def test_writer_removes_only_its_own_old_files(self, spark, tmp_path, table, rows, monkeypatch):
         monkeypatch.setattr(versioned, "RETAINED_VERSIONS", 0)
-        [of_earlier_run] = (tmp_path / "data").iterdir()
+        of_earlier_run = [*(tmp_path / "data").iterdir(), *(tmp_path / "_side").iterdir()]
         later_run = VersionedTable(spark, str(tmp_path))
         for value in (5, 6, 7):
             later_run.overwrite_partitions(rows((value, "a")), [*table.partitions, "_side"])
         assert rows_of(later_run.read()) == [(7, "a")]
-        assert later_run.unused_folders() == [f"file:{of_earlier_run}"]
+        assert later_run.unused_folders() == [f"file:{folder}" for folder in of_earlier_run]
