@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemix.llm.expressions import text_or_empty
+from ridemix.llm.expressions import let, text_or_empty
 from ridemix.llm.linking import link_documents
 from ridemix.llm.tasks import blocks, offsets_of, random_numbers, scramble, ship_library
 
+MAX_EDITS = 8
+
 # Each walk sorts the characters into four kinds with a coin each, so that a group of four
 # characters is one byte and one table lookup. The coins repeat after so many steps.
 _KINDS, _GROUP, _PERIOD = 4, 4, 1024
@@ -63,24 +65,48 @@ class Embedding:
 
     def bands(self, fingerprint: Column) -> Column:
         """One key per band of a fingerprint."""
-        starts = range(1, self.walks * self.samples_per_walk + 1, self.band_samples)
-        return F.transform(
-            F.lit(list(starts)),
-            lambda start: F.xxhash64(start, F.substring(fingerprint, start, self.band_samples)),
+        keys = (
+            F.xxhash64(F.lit(start), F.substring(fingerprint, start, self.band_samples))
+            for start in range(1, self.walks * self.samples_per_walk + 1, self.band_samples)
         )
+        return F.array(*keys)
+
+    def are_near_copies(
+        self, texts: Sequence[Column], prints: Sequence[Column], max_edits: int = MAX_EDITS
+    ) -> Column:
+        """Whether :func:`near_copies` would link two texts, given with their fingerprints.
+
+        Only pairs that share a band are verified.
+        """
+        ship_library(SparkSession.active())
+
+        @F.arrow_udf("boolean")
+        def verified(ones: pa.Array, others: pa.Array) -> pa.Array:
+            linked = ones.is_valid().to_numpy(zero_copy_only=False, writable=True)
+            for at in np.flatnonzero(linked):
+                pair = (_code_points(side[at].as_py()) for side in (ones, others))
+                linked[at] = within_edits(*pair, max_edits)
+            return pa.array(linked)
+
+        is_candidate = F.arrays_overlap(*map(self.bands, prints))
+        return verified(*(F.when(is_candidate, F.coalesce(text, F.lit(""))) for text in texts))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of steps in which two texts' walks agree, from 0 to 1, without chance matches."""
-    agreeing = F.filter(
-        F.sequence(F.lit(1), F.length(one)),
-        lambda at: F.substring(one, at, 1) == F.substring(other, at, 1),
-    )
-    return F.greatest(F.lit(0.0), (256 * F.size(agreeing) / F.length(one) - 1) / 255)
+
+    def agreement(pair: Column) -> Column:
+        same = F.filter(
+            F.sequence(F.lit(1), F.length(pair[0])),
+            lambda at: F.substring(pair[0], at, 1) == F.substring(pair[1], at, 1),
+        )
+        return F.size(same) / F.length(pair[0])
+
+    return F.greatest(F.lit(0.0), (256 * let(F.array(one, other), agreement) - 1) / 255)
 
 
 def near_copies(
-    docs: DataFrame, max_edits: int = 8, embedding: Embedding = Embedding()
+    docs: DataFrame, max_edits: int = MAX_EDITS, embedding: Embedding = Embedding()
 ) -> DataFrame:
     """Per row ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links reach.
 
@@ -101,6 +127,10 @@ def near_copies(
     return link_documents(as_bytes, signatures, partial(_EditCheck, max_edits))
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 class _Walks:
     """The coins and the sampled steps of an embedding, and the walking itself."""
 
@@ -137,7 +167,7 @@ class _Walks:
         """One row of sampled bytes per text."""
         padded = [text + _PADDING * (_GROUP - len(text) % _GROUP) for text in texts]
         lengths = np.array(list(map(len, padded))) // _GROUP
-        points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).reshape(-1, _GROUP)
+        points = _code_points("".join(padded)).reshape(-1, _GROUP)
         codes = np.zeros((self._count, len(points)), np.uint16)
         for walk, sorter in enumerate(self._sorters):
             kinds = (points * sorter >> 30).astype(np.uint16)
@@ -195,7 +225,7 @@ class _EditCheck:
 
     def __init__(self, max_edits: int, texts: list[bytes]) -> None:
         self._max_edits = max_edits
-        self._texts = [np.frombuffer(text.decode().encode("utf-32-le"), "<u4") for text in texts]
+        self._texts = [_code_points(text.decode()) for text in texts]
         pairs = ((text[:-1] * 97 + text[1:]) % self._PROFILE_BINS for text in self._texts)
         self._profiles = np.stack([np.bincount(of, minlength=self._PROFILE_BINS) for of in pairs])
 
@@ -216,9 +246,11 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
         differs = one[row:last] != other[row + diagonal : last + diagonal]
         return row + int(differs.argmax()) if differs.any() else last
 
+    if abs(len(one) - len(other)) > limit:
+        return False
     reached = {0: -1}
     for edits in range(limit + 1):
-        before = partial(dict.get, reached)
+        before = reached.get
         reached = {
             at: slide(max(before(at, -2) + 1, before(at + 1, -2) + 1, before(at - 1, -2)), at)
             for at in range(-min(edits, len(one)), min(edits, len(other)) + 1)

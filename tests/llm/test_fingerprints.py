@@ -88,5 +88,14 @@ def test_near_copies_are_verified_by_their_edit_distance(spark):
     assert len(linked.items() & planted.items()) >= 0.95 * len(planted)
 
 
+def test_given_pairs_are_banded_and_verified(spark):
+    text = prose(Random(3), 300)
+    pairs = [(text, text + "x" * 8, True), (text, text + "x" * 9, False), (text, text[::-1], False)]
+    table = spark.createDataFrame([*pairs, (None, "", True)], ["one", "other", "expected"])
+    texts = [F.col("one"), F.col("other")]
+    linked = Embedding().are_near_copies(texts, list(map(Embedding().fingerprint, texts)))
+    assert all(found == expected for found, expected in table.select(linked, "expected").collect())
+
+
 def test_empty_table(spark):
     assert near_copies(documents(spark, [])).isEmpty()
