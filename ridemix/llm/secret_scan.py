@@ -47,11 +47,12 @@ _HARMLESS_FORMS = (
     r"(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})",  # UUID
     r"[0-7][0-9A-HJKMNP-TV-Z]{25}",  # ULID
     r"[0-9a-f]{24}",  # object id
-    r"[0-9TZ+/_=-]+",  # numbers, dates and rulers
+    r"[0-9TZ+/_=-]++",  # numbers, dates and rulers
     r"[+/_=-]*+([A-Z]?[a-z]{2,30}+(?![a-z])[+/_=-]*+)++[0-9]{0,4}",  # words, names and paths
     r"[_-]*+([A-Z]{1,30}+(?![A-Z])[_-]*+)++",  # constants
 )
-_HARMLESS = re.compile(f"([A-Za-z_/-]+[=/])?({'|'.join(_HARMLESS_FORMS)})")
+_LABEL_OR_FOLDER = r"[A-Za-z_/-]{1,80}[=/]"
+_HARMLESS = re.compile(f"({_LABEL_OR_FOLDER})?({'|'.join(_HARMLESS_FORMS)})")
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
