@@ -8,7 +8,8 @@ text's ids are then those of its *chunks*: its words, each with the spaces befor
 2. Chunks are shuffled to shards by their hash, where each distinct one is segmented once.
 3. The ids return to their blocks and are joined to the layout by position.
 
-A word travels once per block however frequent it is, so no word makes a hot key.
+A word travels once per block however frequent it is, so no word makes a hot key. What a block sends
+to a shard is one compressed parcel, which also carries an equal slice of the block's layout.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain, count
+from functools import cache
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -45,10 +47,12 @@ BLOCK_BYTES = 16 << 20
 
 _MARKER = "▁"
 _CHUNK = re.compile(b" +[^ ]*")
-_PARCELS = "route int, block long, shard int, parts array<binary>"
-_LAYOUT_SHARD = -1
+_PARCELS = "block long, shard int, lengths binary, content binary, layout array<binary>"
 _CHUNKS_AT_ONCE = 1 << 16
 
+# A prime above any number of partitions. Block numbers that step by it spread evenly over tasks.
+_BLOCK_STEP = 2_654_435_761
+
 
 def encode(
     docs: DataFrame,
@@ -56,6 +60,7 @@ def encode(
     *,
     with_decoded: bool = False,
     block_bytes: int = BLOCK_BYTES,
+    shards: int | None = None,
 ) -> DataFrame:
     """Return ``doc_id`` and the ``ids`` of each ``text``, without begin or end ids.
 
@@ -68,21 +73,25 @@ def encode(
             input or has pieces that span words is refused.
         with_decoded: Add ``decoded``, the text that the ids decode to.
         block_bytes: How much text shares one list of distinct chunks; it bounds a task's memory.
+        shards: The parts of the table, each of which a task holds in memory; allow one per million
+            distinct words. By default the session's number of shuffle partitions.
     """
     spark = docs.sparkSession
     proto = _read_model(model_path)
     _require_separable(SentencePieceProcessor(model_proto=proto))
     model = spark.sparkContext.broadcast(proto)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or tasks
     # The order makes a repeated task cut the same blocks.
     texts = docs.select(
         F.col("doc_id").cast("long"),
         F.replace(text_or_empty(), F.lit(_MARKER), F.lit(" ")).cast("binary").alias("text"),
     ).sortWithinPartitions("doc_id", "text")
     asked = map_batches(texts, _split, _PARCELS, shards=shards, block_bytes=block_bytes)
-    answered = map_batches(asked.repartitionById(shards, "route"), _segment, _PARCELS, model=model)
+    answered = map_batches(asked.repartitionById(shards, "shard"), _segment, _PARCELS, model=model)
+    returned = answered.repartitionById(tasks, (F.col("block") % tasks).cast("int"))
     return map_batches(
-        answered.repartition(shards, "block").sortWithinPartitions("block", "shard"),
+        returned.sortWithinPartitions("block", "shard"),
         _assemble,
         "doc_id long, ids array<int>" + ", decoded string" * with_decoded,
         model=model,
@@ -111,7 +120,7 @@ def _require_separable(processor: SentencePieceProcessor) -> None:
     pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
     if any(_MARKER in piece.lstrip(_MARKER) for piece in pieces):
         raise ValueError("the model has pieces that span words")
-    probe = " A  ﬁ\té\n "
+    probe = " A  \ufb01\té\n "
     if processor.normalize(probe) != f" {probe}".replace(" ", _MARKER):
         raise ValueError("the model must keep its input as it is, behind one leading space")
 
@@ -127,79 +136,98 @@ def _unpack(packed: bytes, dtype: str = "<i4") -> np.ndarray:
     return np.frombuffer(planes.reshape(np.dtype(dtype).itemsize, -1).T.tobytes(), dtype)
 
 
-def _parcel(route: int, block: int, shard: int, parts: list[bytes]) -> pa.RecordBatch:
+def _pack_slots(slots: np.ndarray) -> list[bytes]:
+    """Slots are numbered as they first occur, so a first occurrence only needs to be marked."""
+    is_known = np.diff(np.maximum.accumulate(slots), prepend=-1) == 0
+    return [_pack(np.packbits(is_known), "u1"), _pack(slots[is_known])]
+
+
+def _unpack_slots(marks: bytes, known: bytes, size: int) -> np.ndarray:
+    is_known = np.unpackbits(_unpack(marks, "u1"), count=size).view(bool)
+    slots = np.cumsum(~is_known, dtype=np.int32) - 1
+    slots[is_known] = _unpack(known)
+    return slots
+
+
+def _parcel(block: int, shard: int, items: Sequence[bytes], layout: list[bytes]) -> pa.RecordBatch:
+    """A parcel whose items are chunks on the way to a shard, and their ids on the way back."""
     return pa.record_batch(
-        {"route": np.int32([route]), "block": [block], "shard": np.int32([shard]), "parts": [parts]}
+        {
+            "block": [block],
+            "shard": np.int32([shard]),
+            "lengths": [_pack(list(map(len, items)))],
+            "content": [zstandard.compress(b"".join(items), 6)],
+            "layout": [layout],
+        }
     )
 
 
 def _split(batches: Batches, shards: int, block_bytes: int) -> Batches:
-    """For each block, a parcel with its layout and one for each shard that has chunks of it."""
+    """For each block, one parcel per shard."""
     partition = TaskContext.get().partitionId()
     for number, docs in enumerate(blocks(batches, "text", block_bytes)):
-        block = (partition << 32) + number
         slots = defaultdict(count().__next__)
-        layouts = [
+        positions = [
             np.fromiter(map(slots.__getitem__, _CHUNK.findall(text and b" " + text)), np.int32)
             for text in docs["text"].to_pylist()
         ]
-        chunks = list(slots)
-        homes = np.fromiter(map(xxhash.xxh32_intdigest, chunks), np.int64) % shards
+        homes = [xxhash.xxh32_intdigest(chunk) % shards for chunk in slots]
         layout = [
             _pack(docs["doc_id"].fill_null(0).to_numpy(), "<i8"),
             _pack(docs["doc_id"].is_null().to_numpy()),
-            _pack(list(map(len, layouts))),
-            _pack(np.concatenate(layouts)),
+            _pack(list(map(len, positions))),
             _pack(homes),
+            *_pack_slots(np.concatenate(positions)),
         ]
-        yield _parcel(xxhash.xxh32_intdigest(b"%d" % block) % shards, block, _LAYOUT_SHARD, layout)
-        order = np.argsort(homes, kind="stable")
-        used, starts = np.unique(homes[order], return_index=True)
-        for shard, members in zip(used, np.split(order, starts[1:])):
-            own = [chunks[slot] for slot in members.tolist()]
-            parts = [_pack(list(map(len, own))), zstandard.compress(b"".join(own), 6)]
-            yield _parcel(shard, block, shard, parts)
+        asked = [[] for _ in range(shards)]
+        for chunk, shard in zip(slots, homes):
+            asked[shard].append(chunk)
+        for shard, chunks in enumerate(asked):
+            share = [
+                packed[len(packed) * shard // shards : len(packed) * (shard + 1) // shards]
+                for packed in layout
+            ]
+            yield _parcel(number * _BLOCK_STEP + partition, shard, chunks, share)
 
 
 def _segment(batches: Batches, model: Broadcast) -> Batches:
-    """Answer the parcels of one shard from its part of the table; layouts pass through."""
+    """Answer the parcels of one shard from its part of the table."""
     processor = SentencePieceProcessor(model_proto=model.value)
-    table: dict[bytes, list[int]] = {}
-    for batch in batches:
-        for row in range(len(batch)):
-            route, block, shard, parts = (column[row].as_py() for column in batch.columns)
-            if shard != _LAYOUT_SHARD:
-                ends, joined = offsets_of(_unpack(parts[0])).tolist(), zstandard.decompress(parts[1])
-                chunks = [joined[start:end] for start, end in zip(ends, ends[1:])]
-                table.update((c, _ids_of(processor, c)) for c in chunks if c not in table)
-                ids = [table[chunk] for chunk in chunks]
-                flat = np.fromiter(chain.from_iterable(ids), _id_type(processor))
-                parts = [_pack(list(map(len, ids))), zstandard.compress(flat.tobytes(), 6)]
-            yield _parcel(route, block, shard, parts)
+    id_type = _id_type(processor)
 
+    @cache
+    def ids_of(chunk: bytes) -> bytes:
+        # The model puts back the chunk's first space, except before an empty text.
+        ids = processor.encode(chunk[1:]) if len(chunk) > 1 else [processor.piece_to_id(_MARKER)]
+        return np.array(ids, id_type).tobytes()
 
-def _id_type(processor: SentencePieceProcessor) -> np.dtype:
-    return np.min_scalar_type(processor.get_piece_size())
+    for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
+        content = zstandard.decompress(parcel["content"])
+        bounds = pairwise(offsets_of(_unpack(parcel["lengths"])).tolist())
+        answers = [ids_of(content[start:end]) for start, end in bounds]
+        yield _parcel(parcel["block"], parcel["shard"], answers, parcel["layout"])
 
 
-def _ids_of(processor: SentencePieceProcessor, chunk: bytes) -> list[int]:
-    """The model puts back the chunk's first space, except before an empty text."""
-    return processor.encode(chunk[1:]) if len(chunk) > 1 else [processor.piece_to_id(_MARKER)]
+def _id_type(processor: SentencePieceProcessor) -> np.dtype:
+    return np.min_scalar_type(processor.get_piece_size())
 
 
 def _assemble(batches: Batches, model: Broadcast, with_decoded: bool) -> Batches:
     processor = SentencePieceProcessor(model_proto=model.value)
-    for _, parcels in runs(batches, "block"):
-        layout, *answers = (parts for batch in parcels for parts in batch["parts"].to_pylist())
-        missing, lengths, slots, homes = map(_unpack, layout[1:])
+    for _, own in runs(batches, "block"):
+        parcels = pa.Table.from_batches(own).to_pydict()
+        layout = [b"".join(slices) for slices in zip(*parcels["layout"])]
+        missing, lengths, homes = map(_unpack, layout[1:4])
         doc_ids = pa.array(_unpack(layout[0], "<i8"), mask=missing.astype(bool))
-        flat = b"".join(zstandard.decompress(ids) for _, ids in answers)
-        table = list_array(
-            np.frombuffer(flat, _id_type(processor)).astype(np.int32),
-            np.concatenate([np.int32([]), *(_unpack(counts) for counts, _ in answers)]),
-        )
-        row_of_slot = np.argsort(np.argsort(homes, kind="stable"))
         starts = offsets_of(lengths)
+        slots = _unpack_slots(*layout[4:], size=starts[-1])
+
+        content = b"".join(map(zstandard.decompress, parcels["content"]))
+        ids = np.frombuffer(content, _id_type(processor))
+        counts = np.concatenate(list(map(_unpack, parcels["lengths"]))) // ids.itemsize
+        table = list_array(ids.astype(np.int32), counts)
+        row_of_slot = np.argsort(np.argsort(homes, kind="stable"))
+
         firsts = np.unique(starts[:-1] // _CHUNKS_AT_ONCE, return_index=True)[1]
         for first, stop in zip(firsts, [*firsts[1:], len(lengths)]):
             joined = table.take(row_of_slot[slots[starts[first] : starts[stop]]])
