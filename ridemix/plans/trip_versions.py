@@ -7,12 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridemix.functions.periods import wall_clock
+from ridemix.functions.periods import period_start, wall_clock
+from ridemix.operators.joins import Lookup
 from ridemix.sources.sinks import output_folder
 from ridemix.sources.storage import scratch_path
 from ridemix.sources.tables import SHARE_COLUMNS, load
 
 _STATE = ("voided", *SHARE_COLUMNS, "pulocationid")
+_SLICE = ["trip_id", "minute"]
+
+# A trip with more messages than this is put in order minute by minute, in parallel.
+_BUSY_TRIP_MESSAGES = 100_000
 
 
 def write_version_history(trip_feed: DataFrame, output_path: str, replace: bool = False) -> None:
@@ -22,23 +27,50 @@ def write_version_history(trip_feed: DataFrame, output_path: str, replace: bool
     and then the greatest id. ``valid_from`` is included, and ``valid_to`` is excluded or null.
     Redeliveries and messages of the same instant are reduced to one before a trip is put in order.
     """
-    in_order = Window.partitionBy("trip_id").orderBy("valid_from")
-    rank = F.struct("message.revision", "message.message_id")
-    history = (
-        trip_feed.groupBy("trip_id", F.col("sent_at").alias("valid_from"))
-        .agg(F.max(F.struct("revision", "message_id", *_STATE)).alias("message"))
-        .withColumn("takes_over", rank == F.max(rank).over(in_order))
-        .where("takes_over")
-        .select(
-            "trip_id",
-            F.row_number().over(in_order).alias("version"),
-            "valid_from",
-            F.lead("valid_from").over(in_order).alias("valid_to"),
-            *(f"message.{name}" for name in ("message_id", "revision", *_STATE)),
+    with output_folder(trip_feed.sparkSession, output_path, replace) as folder:
+        _versions(trip_feed).write.parquet(folder)
+
+
+def _versions(feed: DataFrame) -> DataFrame:
+    """Most trips are one slice. The slices of a busy trip learn of each other from their totals."""
+    sizes = feed.groupBy("trip_id").count()
+    busy = Lookup(sizes.where(F.col("count") > _BUSY_TRIP_MESSAGES), ["trip_id"])
+    of_busy_trips, of_all_trips = (_instants(busy.join(feed, how)) for how in ("inner", "left"))
+
+    by_minute = Window.partitionBy("trip_id").orderBy("minute")
+    earlier = by_minute.rowsBetween(Window.unboundedPreceding, -1)
+    to_beat = F.max(F.max("message")).over(earlier).alias("to_beat")
+    standing = Lookup(of_busy_trips.groupBy(*_SLICE).agg(to_beat), _SLICE)
+    surroundings = (
+        _taking_over(standing.join(of_busy_trips))
+        .groupBy(*_SLICE)
+        .agg(
+            F.sum(F.count("*")).over(earlier).cast("int").alias("versions_before"),
+            F.lead(F.min("valid_from")).over(by_minute).alias("next_from"),
         )
     )
-    with output_folder(trip_feed.sparkSession, output_path, replace) as folder:
-        history.write.parquet(folder)
+    in_force = _taking_over(standing.join(of_all_trips, "left"))
+    placed = Lookup(surroundings, _SLICE).join(in_force, "left").fillna({"versions_before": 0})
+    in_order = Window.partitionBy(*_SLICE).orderBy("valid_from")
+    return placed.select(
+        "trip_id",
+        (F.col("versions_before") + F.row_number().over(in_order)).alias("version"),
+        "valid_from",
+        F.coalesce(F.lead("valid_from").over(in_order), "next_from").alias("valid_to"),
+        *(f"message.{name}" for name in ("message_id", "revision", *_STATE)),
+    )
+
+
+def _instants(feed: DataFrame) -> DataFrame:
+    """The highest-ranking ``message`` of each trip and instant, with its slice."""
+    minute = F.when(F.isnotnull("count"), period_start("sent_at", "minute")).alias("minute")
+    highest = F.max(F.struct("revision", "message_id", *_STATE)).alias("message")
+    return feed.groupBy("trip_id", minute, F.col("sent_at").alias("valid_from")).agg(highest)
+
+
+def _taking_over(instants: DataFrame) -> DataFrame:
+    so_far = F.max("message").over(Window.partitionBy(*_SLICE).orderBy("valid_from"))
+    return instants.withColumn("highest", F.greatest("to_beat", so_far)).where("message = highest")
 
 
 def trips_as_of(history: DataFrame, instant: datetime) -> DataFrame:

@@ -8,14 +8,16 @@ from datetime import date, datetime
 import pytest
 
 from ridemix.functions.periods import DateRange
-from ridemix.plans import trip_store, trip_versions
+from ridemix.plans import trip_store, trip_versions, trip_versions_sql
 from ridemix.sources.tables import TRIP_COLUMNS
 from tests.support import (
+    assert_same_table,
     file_times,
     frame,
     grouped,
     records,
     rows_of,
+    run_sql,
     stopped_before_commit,
     trip,
 )
@@ -97,3 +99,9 @@ def test_history_gives_the_trips_of_any_instant(spark, awkward_dir):
         expected = sorted((at["trip_id"], at["message_id"]) for at in in_force if not at["voided"])
         trips = trip_versions.trips_as_of(history, instant)
         assert rows_of(trips, "trip_id", "message_id") == expected != []
+
+
+def test_history_is_the_same_when_trips_are_ordered_by_the_minute(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(trip_versions, "_BUSY_TRIP_MESSAGES", 3)
+    expected = run_sql(awkward_dir, trip_versions_sql.TRIP_VERSION_HISTORY)
+    assert_same_table(trip_versions.trip_version_history(spark, awkward_dir), expected)
