@@ -1,7 +1,7 @@
 """The Burrows-Wheeler transform and common prefixes of a collection, built column by column.
 
 This is the construction of Bauer, Cox and Rosone with its extension to longest common prefixes
-(Cox et al., 2016). No suffixes are ever compared. Each round reads the arrays of the suffixes so
+(Cox et al., 2016). No suffixes are ever compared. Each round reads the transform of the suffixes so
 far from a file, inserts one more suffix per string where the last-to-first mapping puts it, and
 writes the next file. Strings are aligned at their starts, so a short one joins in a later round.
 """
@@ -44,64 +44,66 @@ class Transform(NamedTuple):
 
 
 class RoundFiles:
-    """The arrays between two rounds, in a file that is written and read once, front to back."""
+    """The cells between two rounds, in a file that is written and read once, front to back."""
 
     def __init__(self, files: FileSystem, folder: str) -> None:
         self._files = files
         self._path = f"{folder}/round-{uuid.uuid4().hex}"
         files.create_dir(folder)
 
-    def write(self, symbols: np.ndarray, common: np.ndarray) -> None:
-        """Store the arrays of a finished round."""
-        self._size, self._common_type = len(symbols), common.dtype
+    def write(self, cells: np.ndarray) -> None:
+        """Store the cells of a finished round."""
+        self._bytes, self._cell_type = cells.nbytes, cells.dtype
         with self._files.open_output_stream(self._path, compression=None) as stream:
-            stream.write(symbols.data)
-            stream.write(common.data)
+            stream.write(cells.data)
 
-    def take(self) -> tuple[np.ndarray, np.ndarray]:
-        """Read back the arrays that were written last, and remove their file."""
+    def take(self) -> np.ndarray:
+        """Read back the cells that were written last, and remove their file."""
         with self._files.open_input_stream(self._path, compression=None) as stream:
-            symbols = stream.read(self._size)
-            common = stream.read(self._size * self._common_type.itemsize)
+            content = stream.read(self._bytes)
         self._files.delete_file(self._path)
-        return np.frombuffer(symbols, np.uint8), np.frombuffer(common, self._common_type)
+        return np.frombuffer(content, self._cell_type)
 
 
 def build(strings: Sequence[bytes], prefix_limit: int, store: RoundFiles) -> Transform:
-    """The transform of one or more strings, which must be ordered longest first."""
+    """The transform of one or more strings, which must be ordered longest first.
+
+    A suffix is one *cell*: its symbol in the lowest byte, and its common prefix above that. A blank
+    cell follows the last, so that every suffix has one behind it.
+    """
     lengths = np.array(list(map(len, strings)))
     text, starts = np.frombuffer(b"".join([*strings, b"\0"]), np.uint8), offsets_of(lengths)
-    store.write(np.empty(0, np.uint8), np.empty(0, np.min_scalar_type(prefix_limit + 1)))
+    size = len(text) + len(strings)
+    numbers = np.arange(size, dtype=np.uint32 if size < 1 << 24 else np.uint64)
+    store.write(np.zeros(1, np.min_scalar_type(prefix_limit << 8)))
     # Where the longest suffixes so far stand, in ascending order, and whose they are.
     places = owners = np.empty(0, np.int64)
     for column in range(lengths[0], -1, -1):
-        symbols, common = store.take()
+        old = store.take()
         started = np.count_nonzero(lengths >= column)
         joining = np.arange(len(owners), started)
-        targets, with_previous, with_next = _extend(symbols, common, places, prefix_limit)
-        targets += started
-        by_target = np.argsort(symbols[places], kind="stable")
+        ranks, with_previous, with_next = _extend(old, places, numbers, prefix_limit)
+        targets = ranks + started
+        by_target = np.argsort(old[places].astype(np.uint8), kind="stable")
         places = np.concatenate([joining, targets[by_target]])
         owners = np.concatenate([joining, owners[by_target]])
 
-        is_old = np.ones(len(symbols) + len(places), bool)
+        is_old = np.ones(len(old) + len(places), bool)
         is_old[places] = False
-        next_symbols = np.empty(len(is_old), np.uint8)
-        next_symbols[is_old] = symbols
-        next_symbols[places] = text[starts[owners] + column - 1]
-        next_common = np.zeros(len(is_old) + 1, common.dtype)
-        next_common[:-1][is_old] = common
-        next_common[targets + 1] = with_next
-        next_common[targets] = with_previous
-        store.write(next_symbols, next_common[:-1])
-    symbols, common = store.take()
-    marked = symbols.astype(np.int16)
-    marked[places] = END_MARKER
-    return Transform(marked, common)
+        cells = np.empty(len(is_old), old.dtype)
+        cells[is_old] = old
+        cells[places] = text[starts[owners] + column - 1]
+        for at, common in ((targets + 1, with_next), (targets, with_previous)):
+            cells[at] = common << 8 | cells[at] & 0xFF
+        store.write(cells)
+    cells = store.take()[:-1]
+    symbols = (cells & 0xFF).astype(np.int16)
+    symbols[places] = END_MARKER
+    return Transform(symbols, cells >> 8)
 
 
 def _extend(
-    symbols: np.ndarray, common: np.ndarray, places: np.ndarray, limit: int
+    cells: np.ndarray, places: np.ndarray, numbers: np.ndarray, limit: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lengthen the suffixes at some places by the symbols before them.
 
@@ -109,21 +111,20 @@ def _extend(
     neighbours. A neighbour stems from the nearest equal symbol, and shares one byte more than the
     least common prefix on the way there.
     """
-    if not len(places):
-        return places.copy(), places, places
-    order = np.argsort(symbols, kind="stable")
-    is_growing = np.zeros(len(symbols), bool)
-    is_growing[places] = True
-    ranks = np.empty_like(places)
-    ranks[np.argsort(symbols[places], kind="stable")] = np.flatnonzero(is_growing.take(order))
-    padded = np.append(common, common[:1])
+    place_bits = 8 * (numbers.itemsize - 1)
+    occurrences = cells[:-1].astype(numbers.dtype)
+    occurrences <<= place_bits
+    occurrences |= numbers[: len(occurrences)]
+    own = occurrences[places]
+    occurrences.sort()
+    ranks = np.searchsorted(occurrences, own)
 
     def shared(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
         # Backwards, ``reduceat`` skips what lies between one range and the next.
-        bounds = np.column_stack([upper, lower])[::-1].ravel() + 1
-        least = np.minimum.reduceat(padded, bounds)[-2::-2]
-        is_related = (upper < lower) & (symbols[upper] == symbols[lower])
-        return np.where(is_related, np.minimum(least + 1, limit), 0)
+        bounds = np.column_stack([upper[::-1], lower[::-1]]).ravel() & ((1 << place_bits) - 1)
+        least = np.minimum.reduceat(cells, bounds.astype(np.int64) + 1)[-2::-2] >> 8
+        is_related = (upper < lower) & (upper >> place_bits == lower >> place_bits)
+        return np.minimum(least + 1, limit) * is_related
 
-    before, after = order.take(ranks - 1, mode="clip"), order.take(ranks + 1, mode="clip")
-    return ranks, shared(before, places), shared(places, after)
+    before, after = (occurrences.take(ranks + side, mode="clip") for side in (-1, 1))
+    return ranks, shared(before, own), shared(own, after)

@@ -32,7 +32,7 @@ from ridemix.operators.joins import Lookup
 from ridemix.sources.storage import Location, scratch_path
 
 WINDOW_BYTES = 200
-MAX_VARIANTS = 4096
+MAX_VARIANTS = 256
 
 # A text is known by its id and the hash of its bytes; a variant that is cut again, by its anchor
 # and its hash.
@@ -71,7 +71,7 @@ def remove_repeats(
             "copies": F.lit(1).cast("long"),
         }
     )
-    reach = window - window // 5
+    reach = (window + 1) // 2
     ranges = _repeated_ranges(texts.drop("doc_id"), window, reach, max_variants)
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
     return (
@@ -95,9 +95,10 @@ def _repeated_ranges(texts: DataFrame, window: int, reach: int, max_variants: in
     candidates = stage(
         fragments.join(stage(shared, "shared-anchors"), "anchor", "left_semi"), "candidates"
     )
+    place = F.struct(*_TEXT, "start", "length")
     variants = stage(
         candidates.groupBy(*_VARIANT)
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_TEXT, "start", "length")).alias("at"))
+        .agg(F.sum("copies").alias("copies"), F.min(place).alias("at"))
         .select(*_VARIANT, "copies", "at.*"),
         "variants",
     )
@@ -124,10 +125,11 @@ def _spell(variants: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"))
         .where("fewest = 1")
     )
+    request = F.struct(*_VARIANT, "copies", "variants", "start", "length")
     wanted = (
         variants.join(stage(undecided, "undecided-anchors"), "anchor")
         .groupBy(*_TEXT)
-        .agg(F.collect_list(F.struct(*_VARIANT, "copies", "variants", "start", "length")).alias("at"))
+        .agg(F.collect_list(request).alias("at"))
     )
     data = F.substring("data", F.col("start") + 1, F.col("length"))
     return (
