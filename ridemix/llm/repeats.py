@@ -73,9 +73,10 @@ def remove_repeats(
     )
     reach = (window + 1) // 2
     ranges = _repeated_ranges(texts.drop("doc_id"), window, reach, max_variants)
+    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
     return (
-        Lookup(_merge(ranges), _TEXT)
+        Lookup(ranges.groupBy(*_TEXT).agg(spans), _TEXT)
         .join(texts, "left")
         .withColumn("spans", F.coalesce("spans", no_spans))
         .select(
@@ -88,7 +89,7 @@ def remove_repeats(
 
 
 def _repeated_ranges(texts: DataFrame, window: int, reach: int, max_variants: int) -> DataFrame:
-    """Byte ranges that cover the repeated windows, where an anchor serves ``reach`` windows."""
+    """The maximal byte ranges of repeated windows, where an anchor serves ``reach`` windows."""
     fragments = stage(map_batches(texts, _cut, _FRAGMENTS, window=window, reach=reach), "fragments")
     occurrences = F.sum(F.col("copies") + F.col("echoes").cast("long")).alias("occurrences")
     shared = fragments.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor")
@@ -113,9 +114,8 @@ def _repeated_ranges(texts: DataFrame, window: int, reach: int, max_variants: in
         crowded = crowded.withColumnsRenamed(dict(zip(_VARIANT, _TEXT)))
         shorter = max(1, reach // _REACH_DIVISOR)
         found = found.union(_repeated_ranges(crowded, window, shorter, max_variants))
-    return candidates.join(stage(found, "repeated-ranges"), _VARIANT).selectExpr(
-        *_TEXT, "start + first AS start", "start + stop AS end"
-    )
+    placed = candidates.join(stage(found, "repeated-ranges"), _VARIANT)
+    return _merge(placed.selectExpr(*_TEXT, "start + first AS start", "start + stop AS end"))
 
 
 def _spell(variants: DataFrame, texts: DataFrame) -> DataFrame:
@@ -162,9 +162,8 @@ def _merge(ranges: DataFrame) -> DataFrame:
         .withColumn("opens", F.col("start") > covered)
         .withColumn("run", F.count_if("opens").over(so_far))
         .groupBy(*_TEXT, "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy(*_TEXT)
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
     )
 
 
