@@ -1,10 +1,11 @@
 """From band keys to groups of verified near copies, without listing the pairs of a bucket.
 
 1. Documents with the same content are one node, so any number of copies costs one comparison.
-2. The members of each bucket are compared with its *pivot*, the one with the smallest id. This
-   connects most of a group of near copies at a cost in proportion to its size.
+2. The members of each bucket are compared with its *pivot*, the one with the most bucket mates
+   over all bands. This connects most of a group at a cost in proportion to its size.
 3. Where a bucket still spans several components, its members outside the pivot's component are
-   compared with all the others, so no link between candidates is lost.
+   *probes*. They are compared with every other member that no exact bound rules out, so no link
+   between candidates is lost.
 
 Comparisons run in tiles of bounded size, from which only enough links to connect them return.
 """
@@ -15,7 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemix.llm.components import connected_components
@@ -26,13 +27,18 @@ from ridemix.operators.joins import Lookup
 # Prepares the texts of a tile, and then tells which of some of them are linked with a given one.
 Verifier = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
+# From teams and the texts of their documents to smaller teams that still hold every true link.
+Narrowing = Callable[[DataFrame, DataFrame], DataFrame]
+
 # A side of a tile holds about so many bytes, where each text counts for a fixed amount more.
 _SIDE_BYTES = 1 << 20
 _TEXT_OVERHEAD = 8 << 10
 _LINKS_PER_BATCH = 10_000
 
 
-def link_documents(texts: DataFrame, signatures: DataFrame, verifier: Verifier) -> DataFrame:
+def link_documents(
+    texts: DataFrame, signatures: DataFrame, verifier: Verifier, narrow: Narrowing | None = None
+) -> DataFrame:
     """Add to each signature its ``component_id``, the smallest id that verified links reach.
 
     Args:
@@ -40,6 +46,7 @@ def link_documents(texts: DataFrame, signatures: DataFrame, verifier: Verifier)
         signatures: ``doc_id``, ``content_key``, which is equal for documents that are certain to
             be linked, and the array ``bands``. A row with a null id or key is linked with nothing.
         verifier: Decides on the documents that share a band.
+        narrow: Spares probes the comparisons that cannot succeed.
     """
     signatures = stage(signatures, "signatures")
     is_linkable = F.col("doc_id").isNotNull() & F.col("content_key").isNotNull()
@@ -58,11 +65,16 @@ def link_documents(texts: DataFrame, signatures: DataFrame, verifier: Verifier)
     weight = F.octet_length("text") + F.lit(_TEXT_OVERHEAD).cast("long")
     candidates = stage(wanted.distinct().withColumn("weight", weight), "candidate-texts")
 
-    stars = members.selectExpr(
-        "pivot AS team", "doc_id", "doc_id AS component_id", "doc_id = pivot AS is_probe"
+    stars = members.select(
+        F.col("pivot").alias("team"),
+        "doc_id",
+        F.col("doc_id").alias("component_id"),
+        (F.col("doc_id") == F.col("pivot")).alias("is_probe"),
+        (F.col("doc_id") != F.col("pivot")).alias("is_target"),
     )
     components = connected_components(_compare(stars, candidates, verifier))
-    late_links = _compare(_unsettled(members, components), candidates, verifier)
+    teams = _unsettled(members, components)
+    late_links = _compare(narrow(teams, candidates) if narrow else teams, candidates, verifier)
     components = connected_components(components.union(late_links))
 
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "original"))
@@ -77,13 +89,12 @@ def link_documents(texts: DataFrame, signatures: DataFrame, verifier: Verifier)
 def _bucket_members(signatures: DataFrame) -> DataFrame:
     """``bucket``, ``doc_id`` and ``pivot`` for the buckets that hold different documents."""
     banded = signatures.select("doc_id", F.explode("bands").alias("bucket"))
-    pivots = (
-        banded.groupBy("bucket")
-        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-        .where(F.col("pivot") < F.col("last"))
-        .drop("last")
-    )
-    return stage(Lookup(pivots, ["bucket"]).join(banded), "bucket-members")
+    shared = Lookup(banded.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    mates = F.sum("count").over(Window.partitionBy("doc_id"))
+    members = stage(shared.join(banded).withColumn("mates", mates), "bucket-members")
+    pivot = F.min_by("doc_id", F.struct(-F.col("mates"), "doc_id")).alias("pivot")
+    pivots = Lookup(members.groupBy("bucket").agg(pivot), ["bucket"])
+    return pivots.join(members.select("bucket", "doc_id"))
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -106,38 +117,47 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
         Lookup(mixed, ["bucket"])
         .join(labelled, "left_semi")
         .selectExpr("team", "doc_id", "component_id", "component_id != team AS is_probe")
+        .distinct()
+        .withColumn("is_target", F.lit(True))
     )
 
 
 def _compare(teams: DataFrame, candidates: DataFrame, verifier: Verifier) -> DataFrame:
-    """Links between components, from comparing each probe with everyone in its team.
+    """Links between components, from comparing the probes of each team with its targets.
 
-    A team's tiles form a grid. The probes are dealt to its rows and all members to its columns.
+    A team's tiles form a grid. The probes are dealt to its rows and the targets to its columns.
     """
-    weights = candidates.select("doc_id", "weight")
-    weighed = stage(teams.distinct().join(weights, "doc_id"), "teams")
+    roles = teams.groupBy("team", "doc_id", "component_id").agg(
+        *(F.bool_or(role).alias(role) for role in ("is_probe", "is_target"))
+    )
+    weighed = stage(roles.join(candidates.select("doc_id", "weight"), "doc_id"), "teams")
 
-    def sides(weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / _SIDE_BYTES)
+    def sides(role: str) -> Column:
+        weight = F.sum(F.when(F.col(role), F.col("weight")))
+        return F.least(F.ceil(weight / _SIDE_BYTES), F.count_if(role))
 
-    grids = weighed.groupBy("team").agg(
-        sides(F.when(F.col("is_probe"), F.col("weight"))).alias("height"),
-        sides(F.col("weight")).alias("width"),
+    is_mixed = F.min("component_id") < F.max("component_id")
+    grids = (
+        weighed.groupBy("team")
+        .agg(F.when(is_mixed, sides("is_probe")).alias("height"), sides("is_target").alias("width"))
+        .where("height > 0 AND width > 0")
     )
     row = F.pmod(F.xxhash64("doc_id", F.lit("row")), F.col("height"))
     column = F.pmod(F.xxhash64("doc_id", F.lit("column")), F.col("width"))
 
-    def line(length: str, tile: Callable[[Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(length) - 1), tile)
+    def line(role: str, length: str, tile: Callable[[Column], Column]) -> Column:
+        places = F.sequence(F.lit(0).cast("long"), F.col(length) - 1)
+        return F.when(F.col(role), F.transform(places, tile)).otherwise(F.array())
 
-    own_row = F.when(F.col("is_probe"), line("width", lambda at: F.xxhash64("team", row, at)))
-    own_column = line("height", lambda at: F.xxhash64("team", at, column))
-    tiles = F.coalesce(F.array_union(own_row, own_column), own_column)
+    tiles = F.array_union(
+        line("is_probe", "width", lambda at: F.xxhash64("team", row, at)),
+        line("is_target", "height", lambda at: F.xxhash64("team", at, column)),
+    )
     dealt = (
         Lookup(grids, ["team"])
         .join(weighed)
         .join(candidates.drop("weight"), "doc_id")
-        .select(F.explode(tiles).alias("tile"), "component_id", "is_probe", "text")
+        .select(F.explode(tiles).alias("tile"), "component_id", "is_probe", "is_target", "text")
     )
     partitions = int(teams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiled = dealt.repartition(partitions, "tile").sortWithinPartitions("tile")
@@ -150,10 +170,9 @@ def _link_tiles(batches: Batches, verifier: Verifier) -> Batches:
         tile = pa.Table.from_batches(parts).to_pydict()
         linked = verifier(tile["text"])
         labels = np.array(tile["component_id"])
-        waiting = np.ones(len(labels), bool)
+        is_target = np.array(tile["is_target"])
         for probe in np.flatnonzero(tile["is_probe"]):
-            waiting[probe] = False
-            strangers = np.flatnonzero(waiting & (labels != labels[probe]))
+            strangers = np.flatnonzero(is_target & (labels != labels[probe]))
             if len(strangers):
                 joined = np.unique(labels[strangers[linked(probe, strangers)]])
                 ones += [int(labels[probe])] * len(joined)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ridemix.llm.expressions import row_struct, text_or_empty
 from ridemix.llm.linking import link_documents
+from ridemix.llm.staging import stage
 from ridemix.llm.tasks import (
     Batches,
     blocks,
@@ -34,6 +35,9 @@ from ridemix.operators.joins import Lookup
 _BLOCK_BYTES = 4 << 20
 _SHINGLES_AT_ONCE = 512
 
+# Sets are classed by size in steps of about 1.6%.
+_SIZE_CLASSES_PER_LOG_UNIT = 64
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -110,7 +114,9 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     schema = "doc_id long, n_shingles long, content_key binary, bands array<long>"
     signatures = map_batches(texts, _sign, schema, resemblance=resemblance)
-    linked = link_documents(texts, signatures, partial(_Overlaps, resemblance))
+    linked = link_documents(
+        texts, signatures, partial(_Overlaps, resemblance), partial(_within_reach, resemblance)
+    )
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return linked.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
@@ -132,7 +138,8 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     kept = exceptions.join(rows, "left_anti").select("document")
     if exceptions.figures["repeated"]:
         repeated = exceptions.join(rows).where("kept").groupBy("doc_id", F.md5("document.text"))
-        kept = kept.union(repeated.agg(F.min("document").alias("document")).select("document"))
+        least = F.min_by("document", F.col("document").cast("string")).alias("document")
+        kept = kept.union(repeated.agg(least).select("document"))
     return kept.select("document.*")
 
 
@@ -151,6 +158,55 @@ def _sign(batches: Batches, resemblance: Resemblance) -> Batches:
         )
 
 
+def _within_reach(resemblance: Resemblance, teams: DataFrame, texts: DataFrame) -> DataFrame:
+    """Split teams by set size, and send each probe only to the sizes that it could be linked with.
+
+    The shingles that nobody else in a team has bound a set's overlaps, and so the size of its
+    partners. Pages that share a template, but each have too much of their own, thus meet no one.
+    """
+    keyed = texts.select("doc_id", F.xxhash64("text").alias("set_key"), "text")
+    listed = teams.join(keyed, "doc_id")
+    schema = f"{listed.drop('text').schema.toNullable().toDDL()}, size long, shingles array<long>"
+    sets = stage(map_batches(listed, _list_shingles, schema, resemblance=resemblance), "open-sets")
+    private = (
+        sets.select("team", "set_key", F.explode("shingles").alias("shingle"))
+        .groupBy("team", "shingle")
+        .agg(F.min("set_key").alias("set_key"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("team", "set_key")
+        .agg(F.count("*").alias("private"))
+    )
+    size, percent = F.col("size"), resemblance.percent
+    overlap = size - F.coalesce("private", F.lit(0))
+    partners = {
+        "smallest": F.ceil(size * percent / 100),
+        "largest": F.floor(overlap * (100 + percent) / percent) - size,
+    }
+    bounded = sets.drop("shingles").join(private, ["team", "set_key"], "left").withColumns(partners)
+    viable = stage(bounded.where("smallest BETWEEN 1 AND largest"), "viable-sets")
+
+    def class_of(name: str) -> Column:
+        return F.floor(F.log(name) * _SIZE_CLASSES_PER_LOG_UNIT)
+
+    targets = viable.withColumns({"size_class": class_of("size"), "is_probe": F.lit(False)})
+    classes = targets.groupBy("team", "size_class").agg(F.min("size").alias("least_size"))
+    reached = F.explode(F.sequence(class_of("smallest"), class_of("largest")))
+    visiting = {"size_class": reached, "is_target": F.lit(False)}
+    probes = viable.where("is_probe").withColumns(visiting)
+    visits = Lookup(classes, ["team", "size_class"]).join(probes).where("least_size <= largest")
+    both = targets.unionByName(visits.drop("least_size"))
+    return both.withColumn("team", F.xxhash64("team", "size_class")).select(*teams.columns)
+
+
+def _list_shingles(batches: Batches, resemblance: Resemblance) -> Batches:
+    for docs in blocks(batches, "text", _BLOCK_BYTES):
+        sets = [resemblance.shingles(text) for text in docs["text"].to_pylist()]
+        sizes = list(map(len, sets))
+        shingles = list_array(np.concatenate(sets).view(np.int64), sizes)
+        listed = docs.drop_columns("text").append_column("size", pa.array(sizes))
+        yield from listed.append_column("shingles", shingles).combine_chunks().to_batches()
+
+
 class _Overlaps:
     """Confirms links among some texts from the exact sizes of their sets' intersections."""
 

@@ -11,7 +11,9 @@ from ridemix.llm import linking
 from ridemix.llm.components import connected_components
 from ridemix.llm.minhash import Resemblance, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import components_of, documents, numbered, odd_rows, prose
-from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, settings
+from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, settings, shuffled_rows
+
+CLOSE = Resemblance(shingle_words=3, percent=85)
 
 
 def shingles_of(text: str | None, size: int) -> set[tuple]:
@@ -33,7 +35,7 @@ def assert_like_brute_force(spark, rows: list[tuple]) -> None:
         (doc_id, len(shingles_of(text, 3)), labels.get(doc_id), doc_id == labels.get(doc_id))
         for doc_id, text, _ in rows
     ]
-    assert_same_rows(rows_of(near_duplicates(documents(spark, rows), Resemblance(3, 85))), expected)
+    assert_same_rows(rows_of(near_duplicates(documents(spark, rows), CLOSE)), expected)
 
 
 def test_copies_chains_and_pairs_at_the_threshold(spark):
@@ -58,6 +60,23 @@ def test_links_that_miss_the_pivot_are_found_across_tiles(spark, monkeypatch):
         assert_like_brute_force(spark, numbered(texts))
 
 
+def test_sets_of_many_sizes_around_the_threshold(spark):
+    random, base = Random(5), prose(Random(6), 100).split()
+    parts = (" ".join(base[random.randint(0, 12) : random.randint(80, 100)]) for _ in range(150))
+    texts = [f"{reworded(random, it, 1)} {prose(random, random.randint(1, 12))}" for it in parts]
+    assert_like_brute_force(spark, numbered(texts))
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    template = prose(Random(7), 40)
+    docs = documents(spark, numbered(f"{template} a{at} b{at} c{at} d{at}" for at in range(1500)))
+    monkeypatch.setattr(linking, "_SIDE_BYTES", 10_000)
+    kept = []
+    moved = shuffled_rows(spark, lambda: kept.extend(near_duplicates(docs, CLOSE).collect()))
+    assert [row.kept for row in kept] == [True] * 1500
+    assert moved < 200 * 1500
+
+
 def test_minima_and_maxima_estimate_the_similarity_without_bias():
     random, resemblance, estimates = Random(2), Resemblance(shingle_words=1), []
     for _ in range(60):
