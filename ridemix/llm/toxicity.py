@@ -2,13 +2,18 @@
 
 A restored text is described by its *cues*: each word and word stem that it has, and each that it
 dwells on. Spark counts the cues of the labelled examples and keeps those that go with toxic labels
-beyond chance. A logistic regression then weighs them against each other. One insult counts as much
-in a long text as in a short one, while a stem that also has harmless uses counts only if frequent.
+beyond chance. It then looks again among the examples that no cue explains yet, where the insults of
+a rare language stand out.
+
+A logistic regression weighs the cues against each other. Insults tend to come together and would
+share one weight, so the precision of a text's strongest cue is weighed too. One insult thus counts
+in a text of any length, while a stem that also has harmless uses counts only if frequent.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +33,8 @@ from ridemix.llm.expressions import text_or_empty
 from ridemix.llm.staging import stage
 from ridemix.llm.tasks import Batches, blocks, list_array, map_batches, scramble
 from ridemix.operators.joins import Lookup
+from ridemix.operators.tally import sums
+from ridemix.sources.storage import materialize_and_measure
 
 _STEM_BYTES = range(4, 9)
 _IS_LETTER = bytes(97 <= byte <= 122 or 128 <= byte < TEXT_BREAK for byte in range(256))
@@ -39,14 +46,42 @@ _DWELLING_WORDS = 128
 _TEXT_BITS = 16
 _PENALTY = 0.3
 
+# An example is explained by a cue of at least this precision.
+_EXPLAINING_PRECISION = 0.5
+
+# Per cue its examples and the toxic ones among them, in all and where no cue explains them.
+_COUNTS = ("examples", "toxic", "open_examples", "open_toxic")
+_ALL_EXAMPLES = -1
+
+
+class Lexicon:
+    """Sorted cues, each with its precision: the share of its examples that are toxic."""
+
+    def __init__(self, precisions: Mapping[int, float]) -> None:
+        self.cues = np.array(sorted(precisions), np.int64)
+        self.precisions = np.array([precisions[cue] for cue in self.cues.tolist()])
+
+    def find(self, texts: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of pairs of text and cue those with a listed cue, which is given by its position."""
+        positions = np.searchsorted(self.cues, cues)
+        is_listed = np.append(self.cues, -1)[positions] == cues
+        return texts[is_listed], positions[is_listed]
+
+    def strongest(self, texts: np.ndarray, positions: np.ndarray, size: int) -> np.ndarray:
+        """For each of ``size`` texts the greatest precision of the cues found in it, or 0."""
+        greatest = np.zeros(size)
+        np.maximum.at(greatest, texts, self.precisions[positions])
+        return greatest
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model of the corpus, and the weights of sorted cues with their intercept."""
+    """A character model of the corpus, and a regression on the cues of a lexicon."""
 
     character_costs: np.ndarray
-    cues: np.ndarray
-    weights: np.ndarray
+    lexicon: Lexicon
+    cue_weights: np.ndarray
+    strongest_weight: float
     intercept: float
 
 
@@ -69,24 +104,24 @@ def train_toxicity_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
         .limit(max_examples)
     )
-    examples = stage(
+    distinct = (
         Lookup(chosen, ["doc_id"])
         .join(docs.select("doc_id", text_or_empty().alias("text")))
         .groupBy("text")
-        .agg((F.avg(F.col("toxic").cast("int")) > 0.5).alias("toxic")),
-        "toxicity-examples",
+        .agg((F.avg(F.col("toxic").cast("int")) > 0.5).alias("toxic"))
     )
     shared_costs = docs.sparkSession.sparkContext.broadcast(costs)
-    cues = _telling_cues(examples, shared_costs, max_cues)
-    schema = "cues array<long>, toxic boolean"
+    restored = map_batches(distinct, _restore, "text string, toxic boolean", costs=shared_costs)
+    examples = stage(restored, "toxicity-examples")
+    lexicon = _learn_lexicon(examples, max_cues)
     patterns = (
-        map_batches(examples, _describe, schema, costs=shared_costs, known=cues)
+        map_batches(examples, _describe, "cues array<long>, toxic boolean", lexicon=lexicon)
         .groupBy("cues")
         .agg(F.count_if("toxic"), F.count("*"))
         .collect()
     )
-    *weights, intercept = _fit(sorted(patterns), len(cues))
-    return ToxicityModel(costs, cues, np.array(weights), intercept)
+    *weights, strongest_weight, intercept = _fit(sorted(patterns), lexicon.precisions)
+    return ToxicityModel(costs, lexicon, np.array(weights), strongest_weight, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = False) -> DataFrame:
@@ -129,48 +164,82 @@ def _cues_of(restored: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([texts, texts[dwells]]), np.concatenate([present, present[dwells] + 1])
 
 
-def _known_cues(restored: bytes, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`_cues_of`, but only those in a sorted list, by their positions in it."""
-    texts, cues = _cues_of(restored)
-    positions = np.searchsorted(known, cues)
-    is_known = np.append(known, -1)[positions] == cues
-    return texts[is_known], positions[is_known]
+def _split(joined: bytes) -> pa.Array:
+    return pa.array(joined.split(bytes([TEXT_BREAK]))[1:-1], pa.string())
 
 
-def _count_cues(batches: Batches, costs: Broadcast) -> Batches:
+def _restore(batches: Batches, costs: Broadcast) -> Batches:
     restorer = Restorer(costs.value)
     for examples in blocks(batches, "text", BLOCK_BYTES):
-        texts, cues = _cues_of(restorer.restore(joined_lower_case(examples["text"])))
-        cues, which, counts = np.unique(cues, return_inverse=True, return_counts=True)
-        toxic = np.bincount(which[examples["toxic"].to_numpy()[texts]], minlength=len(cues))
-        yield pa.record_batch({"cue": cues, "toxic": toxic, "examples": counts})
+        texts = _split(restorer.restore(joined_lower_case(examples["text"])))
+        yield pa.record_batch({"text": texts, "toxic": examples["toxic"].to_numpy()})
+
+
+def _learn_lexicon(examples: DataFrame, max_cues: int) -> Lexicon:
+    """Add the cues that tell among the unexplained examples, until there are no more."""
+    precisions: dict[int, float] = {}
+    while room := max_cues - len(precisions):
+        found = _telling_cues(examples, Lexicon(precisions), room)
+        if not found:
+            break
+        precisions |= found
+    return Lexicon(precisions)
+
+
+def _count_cues(batches: Batches, lexicon: Lexicon) -> Batches:
+    """The counts of the cues that the lexicon lacks, and those of all examples as one more cue."""
+    for examples in blocks(batches, "text", BLOCK_BYTES):
+        texts, cues = _cues_of(joined_lower_case(examples["text"]))
+        strongest = lexicon.strongest(*lexicon.find(texts, cues), len(examples))
+        is_open, is_toxic = strongest < _EXPLAINING_PRECISION, examples["toxic"].to_numpy()
+        cues, which = np.unique(cues, return_inverse=True)
+        is_new = ~np.isin(cues, lexicon.cues, assume_unique=True)
+        columns = {"cue": np.append(cues[is_new], _ALL_EXAMPLES)}
+        groups = (np.ones_like(is_open), is_toxic, is_open, is_open & is_toxic)
+        for name, is_counted in zip(_COUNTS, groups):
+            counts = np.bincount(which[is_counted[texts]], minlength=len(cues))
+            columns[name] = np.append(counts[is_new], is_counted.sum())
+        yield pa.record_batch(columns)
+
 
+def _telling_cues(examples: DataFrame, lexicon: Lexicon, limit: int) -> dict[int, float]:
+    """The new cues whose open examples are toxic beyond chance, by likelihood ratio.
 
-def _telling_cues(examples: DataFrame, costs: Broadcast, limit: int) -> np.ndarray:
-    """The cues whose examples are more often toxic than chance explains, by likelihood ratio."""
-    all_toxic, all_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
+    Their precisions count two imagined harmless examples, so that a rare cue is never certain.
+    """
+    schema = ", ".join(f"{name} long" for name in ("cue", *_COUNTS))
+    is_total = F.col("cue") == _ALL_EXAMPLES
+    counts, totals = materialize_and_measure(
+        map_batches(examples, _count_cues, schema, lexicon=lexicon)
+        .groupBy("cue")
+        .agg(*sums(*_COUNTS))
+        .where("open_toxic > 0"),
+        toxic=F.max(F.when(is_total, F.col("open_toxic"))),
+        examples=F.max(F.when(is_total, F.col("open_examples"))),
+    )
+    all_toxic, all_examples = totals["toxic"], totals["examples"]
+    if not all_toxic:
+        return {}
 
     def likelihood(toxic: Column, size: Column) -> Column:
         parts = (F.when(part > 0, part * F.log(part / size)) for part in (toxic, size - toxic))
         return sum(part.otherwise(0.0) for part in parts)
 
-    toxic, size = F.sum("toxic"), F.sum("examples")
+    toxic, size = F.col("open_toxic"), F.col("open_examples")
     apart = likelihood(toxic, size) + likelihood(all_toxic - toxic, all_examples - size)
-    gain = apart - likelihood(F.lit(all_toxic), F.lit(max(all_examples, 1)))
+    gain = apart - likelihood(F.lit(all_toxic), F.lit(all_examples))
     telling = (
-        map_batches(examples, _count_cues, "cue long, toxic long, examples long", costs=costs)
-        .groupBy("cue")
-        .agg(F.when(toxic * all_examples > size * all_toxic, gain).alias("gain"))
-        .where(F.col("gain") > 1.5 * math.log(all_examples + 1))
-        .orderBy(F.desc("gain"), "cue")
+        counts.where(toxic * all_examples > size * all_toxic)
+        .where(gain > 1.5 * math.log(all_examples + 1))
+        .orderBy(gain.desc(), "cue")
+        .select("cue", F.col("toxic") / (F.col("examples") + 2))
     )
-    return np.sort(np.array([row.cue for row in telling.take(limit)], np.int64))
+    return dict(telling.take(limit))
 
 
-def _describe(batches: Batches, costs: Broadcast, known: np.ndarray) -> Batches:
-    restorer = Restorer(costs.value)
+def _describe(batches: Batches, lexicon: Lexicon) -> Batches:
     for examples in blocks(batches, "text", BLOCK_BYTES):
-        texts, cues = _known_cues(restorer.restore(joined_lower_case(examples["text"])), known)
+        texts, cues = lexicon.find(*_cues_of(joined_lower_case(examples["text"])))
         lengths = np.bincount(texts, minlength=len(examples))
         lists = list_array(cues[np.lexsort([cues, texts])], lengths)
         yield pa.record_batch({"cues": lists, "toxic": examples["toxic"].to_numpy()})
@@ -180,24 +249,28 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _fit(patterns: list[tuple[list[int], int, int]], cues: int) -> list[float]:
-    """Ridge logistic regression by damped Newton steps; the intercept comes last.
+def _fit(patterns: list[tuple[list[int], int, int]], precisions: np.ndarray) -> list[float]:
+    """Ridge logistic regression by damped Newton steps.
 
-    A pattern is a set of cues with its numbers of toxic and of all examples. One imagined example
-    without cues, a tenth of it toxic, keeps the intercept finite.
+    Returns the weights of the cues, that of the strongest precision, and the intercept. A pattern
+    is a set of cues with its numbers of toxic and of all examples. Only the cues are penalised. Two
+    imagined examples keep the other weights finite: one without cues, a tenth of it toxic, and one
+    of which only a precision of 1 is known, nine tenths of it toxic.
     """
-    sets, toxic, sizes = zip(*patterns, ([], 0.1, 1))
+    sets, toxic, sizes = zip(*patterns, ([], 0.1, 1), ([], 0.9, 1))
     toxic, sizes = np.array(toxic), np.array(sizes)
-    design = np.zeros((len(sets), cues + 1))
+    penalty = np.append(np.full(len(precisions), _PENALTY), [0, 0])
+    design = np.zeros((len(sets), len(penalty)))
     for row, present in zip(design, sets):
-        row[[*present, cues]] = 1
-    penalty = np.append(np.full(cues, _PENALTY), 0)
+        row[present] = 1
+        row[-2:] = precisions[present].max(initial=0), 1
+    design[-1, -2] = 1
 
     def loss(weights: np.ndarray) -> float:
         margins = design @ weights
         return sizes @ np.logaddexp(0, margins) - toxic @ margins + penalty @ weights**2 / 2
 
-    weights = np.zeros(cues + 1)
+    weights = np.zeros(len(penalty))
     while True:
         chances = _sigmoid(design @ weights)
         gradient = design.T @ (sizes * chances - toxic) + penalty * weights
@@ -215,9 +288,13 @@ def _score(batches: Batches, model: Broadcast, with_text: bool) -> Batches:
     restorer = Restorer(trained.character_costs)
     for docs in blocks(batches, "text", BLOCK_BYTES):
         restored = restorer.restore(joined_lower_case(docs["text"]))
-        texts, cues = _known_cues(restored, trained.cues)
-        margins = np.bincount(texts, trained.weights[cues], len(docs)) + trained.intercept
+        texts, cues = trained.lexicon.find(*_cues_of(restored))
+        margins = (
+            np.bincount(texts, trained.cue_weights[cues], len(docs))
+            + trained.strongest_weight * trained.lexicon.strongest(texts, cues, len(docs))
+            + trained.intercept
+        )
         columns = {"doc_id": docs["doc_id"].combine_chunks(), "score": _sigmoid(margins)}
         if with_text:
-            columns["restored"] = pa.array(restored.split(bytes([TEXT_BREAK]))[1:-1], pa.string())
+            columns["restored"] = _split(restored)
         yield pa.record_batch(columns)

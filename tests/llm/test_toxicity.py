@@ -61,6 +61,33 @@ def test_odd_rows_are_scored_and_a_long_text_is_read_to_its_end(spark, model):
     assert all(0 < score < 1 and (score >= 0.5) == (doc_id == 0) for doc_id, score in scores)
 
 
+def verdicts_after_learning(spark, insults: list[str], asked: list[str]) -> list[bool]:
+    """Learn from 400 texts, of which the first end in the given insults, and judge some words."""
+    random, endings = Random(1), insults + [""] * (400 - len(insults))
+    texts = [" ".join([*random.choices(WORDS, k=30), ending]) for ending in endings]
+    labels = spark.createDataFrame([(at, int(at < len(insults))) for at in range(400)], LABELS)
+    learned = train_toxicity_model(documents(spark, numbered(texts)), labels)
+    docs = documents(spark, numbered(f"tell this {word} all about it" for word in asked))
+    return [score >= 0.5 for _, score in rows_of(score_toxicity(docs, learned))]
+
+
+def test_one_insult_is_enough_though_the_examples_always_had_many(spark):
+    random = Random(2)
+    words = "oaf git sod cad cur rat hag nit pig ape".split()
+    insults = [" ".join(random.sample(words, 6)) for _ in range(80)]
+    assert verdicts_after_learning(spark, insults, [*words, "reader"]) == [True] * 10 + [False]
+
+
+def test_rare_insult_is_learned_beside_a_frequent_one(spark):
+    insults = ["idiot"] * 120 + ["dummkopf"] * 4
+    assert verdicts_after_learning(spark, insults, ["dummkopf", "reader"]) == [True, False]
+
+
+def test_examples_of_one_label_give_that_label(spark):
+    assert verdicts_after_learning(spark, [], ["idiot"]) == [False]
+    assert verdicts_after_learning(spark, ["idiot"] * 400, ["reader"]) == [True]
+
+
 def test_empty_tables(spark):
     untrained = train_toxicity_model(documents(spark, []), spark.createDataFrame([], LABELS))
     assert score_toxicity(documents(spark, []), untrained).isEmpty()
