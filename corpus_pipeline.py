@@ -40,8 +40,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``doc_id``, ``ids`` and ``n_tokens`` for every row, and so for every copy."""
-    return pieces.encode(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Return ``doc_id``, ``ids`` and ``n_tokens`` for every row, and so for every copy.
+
+    The ids are decoded again, and ``decoded_sha256`` lets a reader match them with their text.
+    """
+    return pieces.encode(docs, with_decoded=True).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from hashlib import sha256
 from random import Random
 
 import duckdb
@@ -43,12 +44,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert len(redacted) == len(distinct) and results[2].where("n_chars != length(text)").isEmpty()
     assert set(mixed) < set(redacted) and mixed.count((4, f"{padding} [SECRET]")) == 3
     assert rows_of(pieces.decode(docs), "doc_id", "decoded") == mixed
+    digests = [(doc_id, sha256(text.encode()).hexdigest()) for doc_id, text in mixed]
+    assert rows_of(docs, "doc_id", "decoded_sha256") == digests
 
 
 def test_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(table_path(str(tmp_path), "documents"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and result.isEmpty()
 
 
 @pytest.mark.parametrize(
