@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes all that the one before it kept, and its result is stored as Parquet in the shared
-folder. All but the last return the columns of the documents.
+folder. All but the last return the columns of the documents, extra ones of any name too. Every
+stage treats texts of any length whole, and makes an empty table of an empty one.
 
 Usage: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT``
 """
@@ -20,29 +21,46 @@ from ridemix.sources.tables import load
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a rule, null and empty ones too, and those of junk sources."""
+    """Drop the documents that fail a rule, null and empty ones too, and those of junk sources.
+
+    A tie with a limit passes. A row without a source answers to the rules alone, and repeated rows
+    stay or go together. Nulls in other columns do not matter.
+    """
     return quality.keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id, once, of documents linked by 80% of their five-word shingles."""
+    """Keep the smallest id of documents linked by 80% or more of their five-word shingles.
+
+    A null or empty text is linked with nothing and stays, as does a row with a null id. Of repeated
+    rows one stays. Nulls in other columns do not matter.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder where credentials stood, and count the characters anew. All rows stay."""
+    """Put a placeholder where credentials stood, one for those that overlap.
+
+    All rows stay, repeated ones and those with nulls too. ``n_chars`` is counted anew, and is null
+    for a null text.
+    """
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents until the sources weigh 1, 2, 3 in turn. Copies keep their id."""
+    """Repeat and thin documents until the sources weigh 1, 2, 3 in turn. Copies keep their id.
+
+    Null is the last source, and a null or empty text has no words. Repeated rows each count, and
+    get equally many copies, also under a null id.
+    """
     return mixing.mix(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, ``ids`` and ``n_tokens`` for every row, and so for every copy.
 
-    The ids are decoded again, and ``decoded_sha256`` lets a reader match them with their text.
+    The ids are decoded again, and ``decoded_sha256`` lets a reader match them with their text. A
+    null or empty text has no ids, a null id is passed on, and other columns are left behind.
     """
     return pieces.encode(docs, with_decoded=True).select(
         "doc_id",
