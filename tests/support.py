@@ -82,8 +82,8 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            if path.stem in TABLES:
-                database.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM '{files}'")
+            kind = "TABLE" if path.stem in TABLES else "VIEW"
+            database.execute(f"CREATE {kind} {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
