@@ -32,7 +32,8 @@ class Rules:
     Attributes:
         min_words: Base rule: the fewest words of a document.
         max_repeat_percent: Base rule: the greatest share of words in repeated five-word windows.
-        max_symbols_percent: The most characters of ``#*$%&|<>`` per 100 words.
+        max_symbols_percent: The most characters of ``#*$%&|<>`` per 100 words. A symbol that
+            stands alone is a word too, so a menu such as ``a | b | c`` has just under 50.
         max_dup_line_percent: The greatest share of lines that repeat an earlier line.
         max_host_rate: A host is rejected if its shrunk failure rate is above this...
         min_host_excess: ...and above the rate of the whole corpus by this much.
@@ -40,7 +41,7 @@ class Rules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_symbols_percent: int = 50
+    max_symbols_percent: int = 10
     max_dup_line_percent: int = 50
     max_host_rate: float = 0.5
     min_host_excess: float = 0.05

@@ -61,6 +61,29 @@ def test_junk_host_takes_its_good_pages_along_and_a_small_one_is_spared(spark, c
     assert counts == {host: good for host, (good, _) in hosts.items() if host != "farm"}
 
 
+def menu(random: Random, items: int) -> str:
+    """A navigation page that is made up for the test."""
+    return " | ".join(words_of(prose(random, items)))
+
+
+def test_menu_pages_fail_at_any_length_and_a_few_symbols_pass(spark):
+    random = Random(3)
+    texts = [menu(random, items) for items in (6, 40, 5000)]
+    texts += ["#" * symbols + prose(random, 100) for symbols in (11, 10, 0)]
+    judged = judge_documents(documents(spark, numbered(texts)))
+    verdicts = rows_of(judged.select("document.doc_id", "base_failed", "rule_failed"))
+    assert verdicts == [(at, False, at < 4) for at in range(len(texts))]
+
+
+def test_host_of_menu_pages_is_rejected(spark):
+    random = Random(4)
+    rows = [(at, prose(random, 30), f"site{at % 5}") for at in range(100)]
+    rows += [(100 + at, menu(random, 30), "menus") for at in range(20)]
+    judged = judge_documents(documents(spark, [*rows, (120, prose(random, 30), "menus")]))
+    verdicts = set(rows_of(judged, "host", "host_rejected", "kept"))
+    assert verdicts == {("menus", True, False), *((f"site{at}", False, True) for at in range(5))}
+
+
 def test_prior_recovers_the_spread_of_the_hosts(spark):
     random = Random(2)
     sizes = [random.randint(20, 200) for _ in range(3000)]
