@@ -24,8 +24,6 @@ from ridemix.llm.expressions import let, text_or_empty
 from ridemix.llm.linking import link_documents
 from ridemix.llm.tasks import blocks, offsets_of, random_numbers, scramble, ship_library
 
-MAX_EDITS = 8
-
 # Each walk sorts the characters into four kinds with a coin each, so that a group of four
 # characters is one byte and one table lookup. The coins repeat after so many steps.
 _KINDS, _GROUP, _PERIOD = 4, 4, 1024
@@ -34,6 +32,31 @@ _BLOCK_BYTES = 2 << 20
 _FEWEST_LANES = 48
 _STEP_CHOICES = 64
 
+# The table of edit distances is filled in strips of so many columns.
+_STRIP = 128
+
+
+@dataclass(frozen=True)
+class EditLimit:
+    """How many edits apart two near copies may be.
+
+    Attributes:
+        percent: The edits per 100 code points of the longer text.
+        at_least: The edits that are allowed however short the texts are.
+    """
+
+    percent: int = 10
+    at_least: int = 8
+
+    @classmethod
+    def of(cls, max_edits: EditLimit | int) -> EditLimit:
+        """The limit itself, or for a plain number one that is the same at any length."""
+        return max_edits if isinstance(max_edits, cls) else cls(0, max_edits)
+
+    def for_length(self, length: int) -> int:
+        """The edits that are allowed if the longer text has so many code points."""
+        return max(self.at_least, length * self.percent // 100)
+
 
 @dataclass(frozen=True)
 class Embedding:
@@ -72,20 +95,24 @@ class Embedding:
         return F.array(*keys)
 
     def are_near_copies(
-        self, texts: Sequence[Column], prints: Sequence[Column], max_edits: int = MAX_EDITS
+        self,
+        texts: Sequence[Column],
+        prints: Sequence[Column],
+        max_edits: EditLimit | int = EditLimit(),
     ) -> Column:
         """Whether :func:`near_copies` would link two texts, given with their fingerprints.
 
         Only pairs that share a band are verified.
         """
         ship_library(SparkSession.active())
+        limit = EditLimit.of(max_edits)
 
         @F.arrow_udf("boolean")
         def verified(ones: pa.Array, others: pa.Array) -> pa.Array:
             linked = ones.is_valid().to_numpy(zero_copy_only=False, writable=True)
             for at in np.flatnonzero(linked):
-                pair = (_code_points(side[at].as_py()) for side in (ones, others))
-                linked[at] = within_edits(*pair, max_edits)
+                pair = [_code_points(side[at].as_py()) for side in (ones, others)]
+                linked[at] = within_edits(*pair, limit.for_length(max(map(len, pair))))
             return pa.array(linked)
 
         is_candidate = F.arrays_overlap(*map(self.bands, prints))
@@ -106,13 +133,14 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def near_copies(
-    docs: DataFrame, max_edits: int = MAX_EDITS, embedding: Embedding = Embedding()
+    docs: DataFrame, max_edits: EditLimit | int = EditLimit(), embedding: Embedding = Embedding()
 ) -> DataFrame:
     """Per row ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links reach.
 
     Texts are linked if they share a band and are at most ``max_edits`` insertions, deletions and
-    substitutions of code points apart; a tie is a link. Equal texts, null and empty ones among
-    them, are always linked. Others are found the more surely, the longer they are for their edits.
+    substitutions of code points apart, by default a share of the longer one; a tie is a link. Equal
+    texts, null and empty ones among them, are always linked. Others are found the more surely, the
+    longer they are for their edits.
 
     A row with a null id has a null component, and rows that repeat an id are one document. Other
     columns are ignored. An empty table gives an empty result.
@@ -124,7 +152,7 @@ def near_copies(
         embedding.fingerprint(F.col("text")).alias("fingerprint"),
     ).withColumn("bands", embedding.bands(F.col("fingerprint")))
     as_bytes = texts.withColumn("text", F.col("text").cast("binary"))
-    return link_documents(as_bytes, signatures, partial(_EditCheck, max_edits))
+    return link_documents(as_bytes, signatures, partial(_EditCheck, EditLimit.of(max_edits)))
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -223,38 +251,74 @@ class _EditCheck:
 
     _PROFILE_BINS = 1024
 
-    def __init__(self, max_edits: int, texts: list[bytes]) -> None:
-        self._max_edits = max_edits
+    def __init__(self, limit: EditLimit, texts: list[bytes]) -> None:
         self._texts = [_code_points(text.decode()) for text in texts]
+        self._limits = np.array([limit.for_length(len(text)) for text in self._texts])
         pairs = ((text[:-1] * 97 + text[1:]) % self._PROFILE_BINS for text in self._texts)
         self._profiles = np.stack([np.bincount(of, minlength=self._PROFILE_BINS) for of in pairs])
 
     def __call__(self, probe: int, others: np.ndarray) -> np.ndarray:
         # An edit takes away at most two pairs of neighbouring characters and brings at most two.
         changed = np.abs(self._profiles[others] - self._profiles[probe]).sum(axis=1)
-        linked = changed <= 4 * self._max_edits
+        limits = np.maximum(self._limits[others], self._limits[probe])
+        linked = changed <= 4 * limits
         for at in np.flatnonzero(linked):
-            linked[at] = within_edits(self._texts[probe], self._texts[others[at]], self._max_edits)
+            linked[at] = within_edits(self._texts[probe], self._texts[others[at]], int(limits[at]))
         return linked
 
 
 def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
-    """Whether the edit distance is at most ``limit``, by how far each diagonal gets per edit."""
-
-    def slide(row: int, diagonal: int) -> int:
-        last = min(len(one), len(other) - diagonal)
-        differs = one[row:last] != other[row + diagonal : last + diagonal]
-        return row + int(differs.argmax()) if differs.any() else last
+    """Whether the edit distance is at most ``limit``.
 
-    if abs(len(one) - len(other)) > limit:
+    A common start and end cost no edits and are cut off. Smaller limits are tried first, so that
+    the work on long near copies follows their true distance.
+    """
+    short, long = sorted((one, other), key=len)
+    if len(long) - len(short) > limit:
         return False
-    reached = {0: -1}
-    for edits in range(limit + 1):
-        before = reached.get
-        reached = {
-            at: slide(max(before(at, -2) + 1, before(at + 1, -2) + 1, before(at - 1, -2)), at)
-            for at in range(-min(edits, len(one)), min(edits, len(other)) + 1)
-        }
-        if reached.get(len(other) - len(one)) == len(one):
+    for _ in ("start", "end"):
+        common = np.append(short != long[: len(short)], True).argmax()
+        short, long = short[common:][::-1], long[common:][::-1]
+    trial = len(long) - len(short) + _STRIP
+    while 4 * trial < limit:
+        if _within_diagonals(short, long, trial):
             return True
-    return False
+        trial *= 4
+    return _within_diagonals(short, long, limit)
+
+
+def _within_diagonals(short: np.ndarray, long: np.ndarray, limit: int) -> bool:
+    """Myers' bit-parallel edit distance, on the diagonals that ``limit`` edits can pass through.
+
+    A column of the table is held from row ``top`` to ``bottom``, as its first value and one bit
+    for each row in which it rises or falls. Values never fall along a diagonal, so the search ends
+    as soon as the one to the last cell is over the limit.
+    """
+
+    def value_at(row: int) -> int:
+        above = (1 << row - top) - 1
+        return top_value + (rises & above).bit_count() - (falls & above).bit_count()
+
+    surplus = len(long) - len(short)
+    slack = (limit - surplus) // 2
+    top = bottom = top_value = rises = falls = 0
+    for start in range(0, len(short), _STRIP):
+        end = min(start + _STRIP, len(short))
+        first, last = max(start - slack, 0), min(end + surplus + slack, len(long))
+        rises |= (1 << last - top) - (1 << bottom - top)
+        top_value, rises, falls = value_at(first), rises >> first - top, falls >> first - top
+        top, bottom, rows = first, last, (1 << last - first) - 1
+
+        points, columns = np.unique(short[start:end], return_inverse=True)
+        packed = np.packbits(points[:, None] == long[top:bottom], axis=1, bitorder="little")
+        matches = [int.from_bytes(bits.tobytes(), "little") for bits in packed]
+        for point in columns.tolist():
+            free = matches[point] | falls
+            level = ((free & rises) + rises) ^ rises | free
+            grows = (falls | rows ^ (level | rises)) << 1 | 1
+            rises = ((level & rises) << 1 | rows ^ (level | grows)) & rows
+            falls = level & grows & rows
+        top_value += end - start
+        if value_at(end + surplus) > limit:
+            return False
+    return True

@@ -38,6 +38,20 @@ def test_diagonal_check_equals_the_full_table(one, other, limit):
     assert within_edits(*points, limit) == (edit_distance(one, other) <= limit)
 
 
+def test_diagonal_check_is_exact_on_long_texts():
+    random = Random(4)
+    for changes in (1, 3, 10, 30, 100) * 4:
+        one = other = "".join(random.choices("abc", k=random.randint(130, 450)))
+        for _ in range(changes):
+            at = random.randrange(len(other))
+            other = other[:at] + "b" * random.randint(0, 4) + other[at + random.randint(0, 4) :]
+        other = f"#{other}"
+        points = [np.array(list(map(ord, text))) for text in (one, other)]
+        distance = edit_distance(one, other)
+        limits = (distance - 1, distance, 5000)
+        assert [within_edits(*points, limit) for limit in limits] == [False, True, True]
+
+
 def test_fingerprint_depends_on_the_text_alone(spark):
     random = Random(0)
     rows = numbered(prose(random, random.randint(1, 300)) for _ in range(200)) + odd_rows()
@@ -93,6 +107,25 @@ def test_given_pairs_are_banded_and_verified(spark):
     pairs = [(text, text + "x" * 8, True), (text, text + "x" * 9, False), (text, text[::-1], False)]
     table = spark.createDataFrame([*pairs, (None, "", True)], ["one", "other", "expected"])
     texts = [F.col("one"), F.col("other")]
+    prints = list(map(Embedding().fingerprint, texts))
+    linked = Embedding().are_near_copies(texts, prints, max_edits=8)
+    assert all(found == expected for found, expected in table.select(linked, "expected").collect())
+
+
+def test_long_text_with_three_changed_words_is_a_near_copy(spark):
+    random = Random(5)
+    words = prose(random, 600).split()
+    reworded = ["replacement" if at % 200 == 100 else word for at, word in enumerate(words)]
+    new_ending = [*words[:450], prose(random, 150)]
+    docs = documents(spark, numbered(map(" ".join, (words, reworded, new_ending))))
+    assert dict(near_copies(docs).select("doc_id", "component_id").collect()) == {0: 0, 1: 0, 2: 2}
+
+
+def test_edit_limit_is_a_share_of_the_longer_text(spark):
+    text = prose(Random(3), 400)[:1800]
+    pairs = [(text, text + "x" * 200, True), (text, text + "x" * 201, False)]
+    table = spark.createDataFrame(pairs, ["one", "other", "expected"])
+    texts = [F.col("one"), F.col("other")]
     linked = Embedding().are_near_copies(texts, list(map(Embedding().fingerprint, texts)))
     assert all(found == expected for found, expected in table.select(linked, "expected").collect())
 
