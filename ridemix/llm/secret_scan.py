@@ -2,7 +2,9 @@
 
 A byte-pair vocabulary spells language and code with few tokens, and a random key with almost one
 per character. Long strings with few characters per token are therefore reported as ``random``,
-unless they have the form of a digest or an identifier. Nothing is shuffled.
+unless they have the form of a digest or an identifier. Capitals and separators cost tokens too, so
+what looks like a name, a path or a constant must also compress badly as plain lower-case words.
+Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -48,11 +50,17 @@ _HARMLESS_FORMS = (
     r"[0-7][0-9A-HJKMNP-TV-Z]{25}",  # ULID
     r"[0-9a-f]{24}",  # object id
     r"[0-9TZ+/_=-]++",  # numbers, dates and rulers
+)
+
+# Strings that are harmless if their letters spell words, which their form alone cannot tell.
+_WORDLIKE_FORMS = (
     r"[+/_=-]*+([A-Z]?[a-z]{2,30}+(?![a-z])[+/_=-]*+)++[0-9]{0,4}",  # words, names and paths
     r"[_-]*+([A-Z]{1,30}+(?![A-Z])[_-]*+)++",  # constants
 )
 _LABEL_OR_FOLDER = r"[A-Za-z_/-]{1,80}[=/]"
 _HARMLESS = re.compile(f"({_LABEL_OR_FOLDER})?({'|'.join(_HARMLESS_FORMS)})")
+_WORDLIKE = re.compile(f"({_LABEL_OR_FOLDER})?({'|'.join(_WORDLIKE_FORMS)})")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -73,11 +81,14 @@ class EfficiencyTest:
         vocabulary: A tiktoken rank file; by default the one in the folder ``TOKENIZER_DIR``.
         min_length: Shorter strings tell too little.
         max_chars_per_token: Base64 has about 1.4, prose about 4. A tie is not random.
+        max_letters_per_token: The same for strings in the form of words, since random letters of
+            one case compress better, to about 1.7.
     """
 
     vocabulary: str | None = None
     min_length: int = 20
     max_chars_per_token: float = 1.9
+    max_letters_per_token: float = 2.1
 
     def ranks(self) -> dict[bytes, int]:
         """The vocabulary's tokens with their merge ranks."""
@@ -137,7 +148,7 @@ class _Scanner:
     _STRETCH = 1024
 
     def __init__(self, test: EfficiencyTest, ranks: dict[bytes, int]) -> None:
-        self._limit = test.max_chars_per_token
+        self._test = test
         self._candidate = re.compile(rf"[A-Za-z0-9+/_=-]{{{test.min_length},}}")
         self._encode = tiktoken.Encoding(
             "secret-scan", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
@@ -156,8 +167,21 @@ class _Scanner:
         return spans
 
     def _is_random(self, string: str) -> bool:
-        if _HARMLESS.fullmatch(string):
+        if harmless := _HARMLESS.fullmatch(string):
+            label = harmless[1] or ""
+            return len(label) >= self._test.min_length and self._has_random_letters(label)
+        if _WORDLIKE.fullmatch(string):
+            return self._has_random_letters(string)
+        return self._compresses_badly(string, self._test.max_chars_per_token)
+
+    def _has_random_letters(self, string: str) -> bool:
+        limit, words = self._test.max_letters_per_token, _WORD.findall(string)
+        if not self._compresses_badly(string, limit):
             return False
+        tokens = sum(len(self._encode(f" {word.lower()}")) for word in words)
+        return sum(map(len, words)) < limit * tokens
+
+    def _compresses_badly(self, string: str, limit: float) -> bool:
         starts = range(0, len(string), self._STRETCH)
         tokens = sum(len(self._encode(string[at : at + self._STRETCH])) for at in starts)
-        return len(string) < self._limit * tokens
+        return len(string) < limit * tokens
