@@ -13,8 +13,9 @@ in a text of any length, while a stem that also has harmless uses counts only if
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 500
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Learn the characters from every ``text``, and toxicity from ``doc_id`` and ``toxic``.
 
@@ -95,7 +96,6 @@ def train_toxicity_model(
 
     Args:
         max_examples: At most so many labelled rows are used, chosen by a hash of their ids.
-        max_cues: At most so many of the most telling cues are weighed.
     """
     costs = train_character_model(docs)
     chosen = (
@@ -113,7 +113,7 @@ def train_toxicity_model(
     shared_costs = docs.sparkSession.sparkContext.broadcast(costs)
     restored = map_batches(distinct, _restore, "text string, toxic boolean", costs=shared_costs)
     examples = stage(restored, "toxicity-examples")
-    lexicon = _learn_lexicon(examples, max_cues)
+    lexicon = _learn_lexicon(examples)
     patterns = (
         map_batches(examples, _describe, "cues array<long>, toxic boolean", lexicon=lexicon)
         .groupBy("cues")
@@ -175,13 +175,10 @@ def _restore(batches: Batches, costs: Broadcast) -> Batches:
         yield pa.record_batch({"text": texts, "toxic": examples["toxic"].to_numpy()})
 
 
-def _learn_lexicon(examples: DataFrame, max_cues: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame) -> Lexicon:
     """Add the cues that tell among the unexplained examples, until there are no more."""
     precisions: dict[int, float] = {}
-    while room := max_cues - len(precisions):
-        found = _telling_cues(examples, Lexicon(precisions), room)
-        if not found:
-            break
+    while found := _telling_cues(examples, Lexicon(precisions)):
         precisions |= found
     return Lexicon(precisions)
 
@@ -202,7 +199,7 @@ def _count_cues(batches: Batches, lexicon: Lexicon) -> Batches:
         yield pa.record_batch(columns)
 
 
-def _telling_cues(examples: DataFrame, lexicon: Lexicon, limit: int) -> dict[int, float]:
+def _telling_cues(examples: DataFrame, lexicon: Lexicon) -> dict[int, float]:
     """The new cues whose open examples are toxic beyond chance, by likelihood ratio.
 
     Their precisions count two imagined harmless examples, so that a rare cue is never certain.
@@ -231,10 +228,9 @@ def _telling_cues(examples: DataFrame, lexicon: Lexicon, limit: int) -> dict[int
     telling = (
         counts.where(toxic * all_examples > size * all_toxic)
         .where(gain > 1.5 * math.log(all_examples + 1))
-        .orderBy(gain.desc(), "cue")
         .select("cue", F.col("toxic") / (F.col("examples") + 2))
     )
-    return dict(telling.take(limit))
+    return dict(telling.collect())
 
 
 def _describe(batches: Batches, lexicon: Lexicon) -> Batches:
@@ -256,26 +252,36 @@ def _fit(patterns: list[tuple[list[int], int, int]], precisions: np.ndarray) ->
     is a set of cues with its numbers of toxic and of all examples. Only the cues are penalised. Two
     imagined examples keep the other weights finite: one without cues, a tenth of it toxic, and one
     of which only a precision of 1 is known, nine tenths of it toxic.
+
+    Only the cues that a pattern has are stored, so a large lexicon needs no large matrix.
     """
     sets, toxic, sizes = zip(*patterns, ([], 0.1, 1), ([], 0.9, 1))
     toxic, sizes = np.array(toxic), np.array(sizes)
     penalty = np.append(np.full(len(precisions), _PENALTY), [0, 0])
-    design = np.zeros((len(sets), len(penalty)))
-    for row, present in zip(design, sets):
-        row[present] = 1
-        row[-2:] = precisions[present].max(initial=0), 1
-    design[-1, -2] = 1
+    rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    cues = np.fromiter((cue for present in sets for cue in present), np.int64)
+    strongest = np.array([precisions[present].max(initial=0) for present in sets])
+    strongest[-1] = 1
+
+    def margins_of(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, weights[cues], len(sets)) + weights[-2] * strongest + weights[-1]
+
+    def per_weight(values: np.ndarray) -> np.ndarray:
+        of_cues = np.bincount(cues, values[rows], len(precisions))
+        return np.append(of_cues, [values @ strongest, values.sum()])
+
+    def curvature(variances: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return per_weight(variances * margins_of(direction)) + penalty * direction
 
     def loss(weights: np.ndarray) -> float:
-        margins = design @ weights
+        margins = margins_of(weights)
         return sizes @ np.logaddexp(0, margins) - toxic @ margins + penalty @ weights**2 / 2
 
     weights = np.zeros(len(penalty))
     while True:
-        chances = _sigmoid(design @ weights)
-        gradient = design.T @ (sizes * chances - toxic) + penalty * weights
-        curvature = design.T * (sizes * chances * (1 - chances)) @ design + np.diag(penalty)
-        step = np.linalg.solve(curvature, gradient)
+        chances = _sigmoid(margins_of(weights))
+        gradient = per_weight(sizes * chances - toxic) + penalty * weights
+        step = _solve(partial(curvature, sizes * chances * (1 - chances)), gradient)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
@@ -283,6 +289,19 @@ def _fit(patterns: list[tuple[list[int], int, int]], precisions: np.ndarray) ->
             return weights.tolist()
 
 
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, for a positive definite matrix that is given by its products."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    error = first_error = target @ target
+    while error > 1e-16 * first_error:
+        product = times(direction)
+        length = error / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        error, last_error = residual @ residual, error
+        direction = residual + error / last_error * direction
+    return solution
+
+
 def _score(batches: Batches, model: Broadcast, with_text: bool) -> Batches:
     trained: ToxicityModel = model.value
     restorer = Restorer(trained.character_costs)

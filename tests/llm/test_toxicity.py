@@ -6,6 +6,7 @@ The insults and their disguises are made up for the tests.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections import Counter
 from random import Random
@@ -83,6 +84,14 @@ def test_rare_insult_is_learned_beside_a_frequent_one(spark):
     assert verdicts_after_learning(spark, insults, ["dummkopf", "reader"]) == [True, False]
 
 
+def test_rare_insult_is_learned_beside_hundreds_of_frequent_ones(spark):
+    random = Random(3)
+    tirade = " ".join("".join(random.sample(string.ascii_lowercase, 9)) for _ in range(300))
+    insults = [tirade] * 120 + ["dummkopf"] * 4
+    asked = [tirade, "dummkopf", "reader"]
+    assert verdicts_after_learning(spark, insults, asked) == [True, True, False]
+
+
 def test_examples_of_one_label_give_that_label(spark):
     assert verdicts_after_learning(spark, [], ["idiot"]) == [False]
     assert verdicts_after_learning(spark, ["idiot"] * 400, ["reader"]) == [True]
