@@ -35,12 +35,13 @@ class Policy:
 
     Attributes:
         max_disclosure: The share of an entity's information from which a term is sanitised.
-        min_texts: In how many different texts the two must meet for that to be evidence.
+        min_texts: In how many different texts the two must meet for that to be evidence. One
+            meeting is none: every rare word of a text meets its entities once, related or not.
         stem_length: How many letters a generalised term keeps.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     stem_length: int = 3
 
 

@@ -74,6 +74,16 @@ def test_revealing_terms_are_generalised_or_removed(spark, changes):
     assert result == [(at, expected[text] or text) for at, text in enumerate(texts)]
 
 
+def test_name_beside_one_address_in_only_two_texts_is_removed(spark):
+    expected = {f"we wrote on monday to room {number}": None for number in range(60)}
+    expected |= {
+        f"Zyxt wrote on {day} to ann@example.org": f"[REMOVED] wrote on {day} to [EMAIL]"
+        for day in ("monday", "friday")
+    }
+    result = rows_of(sanitise(documents(spark, numbered(expected))), "doc_id", "text")
+    assert result == [(at, clean or text) for at, (text, clean) in enumerate(expected.items())]
+
+
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).isEmpty()
 
