@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ridemix.functions.periods import DateRange, period_start
 from ridemix.operators.joins import Lookup
+from ridemix.sources.sinks import session_setting
 from ridemix.sources.tables import PICKUP
 from ridemix.sources.versioned import VersionedTable
 
@@ -46,7 +47,10 @@ def compact_loads(
     rows = _with_origin(store.read(due)).withColumn("folder", F.concat(F.lit(_MONTH), month))
     if archived := store.partitions_of(rows) & store.partitions:
         rows = rows.union(_with_origin(store.read(archived)))
-    store.overwrite_partitions(_in_files_of(rows, file_bytes), also_clear=due)
+    dealt = _in_files_of(rows, file_bytes)
+    # Spark sorts a task's rows by folder, unless it may open more files than the task has folders.
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        store.overwrite_partitions(dealt, also_clear=due)
 
 
 def stored_trips(spark: SparkSession, store_path: str, dates: DateRange | None = None) -> DataFrame:
@@ -72,22 +76,23 @@ def _with_origin(rows: DataFrame) -> DataFrame:
 
 
 def _in_files_of(rows: DataFrame, file_bytes: int) -> DataFrame:
-    """Partition rows so that each task writes at most one file of a folder, and of about that size.
+    """Partition rows so that each task writes one file of one folder, and of about that size.
 
     A row counts for its share of the file that it comes from. It is dealt by its place there, which
     spreads even identical rows, and the same way when a task is repeated.
     """
     share = F.col("count") / F.sum("count").over(Window.partitionBy("file_path"))
+    earlier_files = F.sum("_files").over(Window.orderBy("folder")) - F.col("_files")
     folders = Lookup(
         rows.groupBy("folder", "_origin.file_path", "_origin.file_size")
         .count()
         .withColumn("bytes", share * F.col("file_size"))
         .groupBy("folder")
-        .agg(F.ceil(F.sum("bytes") / file_bytes).cast("int").alias("_files")),
+        .agg(F.ceil(F.sum("bytes") / file_bytes).cast("int").alias("_files"))
+        .withColumn("_first", earlier_files.cast("int")),
         ["folder"],
         files=F.sum("_files"),
     )
-    tasks = folders.figures["files"]
-    task = F.pmod(F.hash("folder"), F.lit(tasks)) + F.pmod(F.hash("_origin"), F.col("_files"))
-    dealt = folders.join(rows).withColumn("_task", task).drop("_origin", "_files")
-    return dealt.repartitionById(tasks, "_task").drop("_task")
+    task = F.col("_first") + F.pmod(F.hash("_origin"), F.col("_files"))
+    dealt = folders.join(rows).withColumn("_task", task).drop("_origin", "_files", "_first")
+    return dealt.repartitionById(folders.figures["files"], "_task").drop("_task")

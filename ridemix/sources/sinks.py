@@ -38,6 +38,17 @@ def output_folder(
     draft.move_to(target)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the writes in a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet files of a sensible size: small tasks are merged and hot partitions split."""
     rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)

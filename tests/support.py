@@ -207,6 +207,22 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], Any]) -> int:
     return sum(context.statusStore().lastStageAttempt(at).shuffleWriteRecords() for at in stages)
 
 
+def writing_tasks(spark: SparkSession, action: Callable[[], Any]) -> list[tuple[int, int]]:
+    """Per task of an action that writes files: its rows, and its bytes of memory for sorting."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    lists = (context.statusStore().taskList(stage, 0, 10_000) for stage in stages)
+    metrics = (tasks.apply(at).taskMetrics().get() for tasks in lists for at in range(tasks.size()))
+    return [
+        (rows, task.peakExecutionMemory())
+        for task in metrics
+        if (rows := task.outputMetrics().recordsWritten())
+    ]
+
+
 def _same(one: Any, other: Any) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)

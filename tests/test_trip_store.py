@@ -20,6 +20,7 @@ from tests.support import (
     run_sql,
     stopped_before_commit,
     trip,
+    writing_tasks,
 )
 
 TRIPS = [
@@ -88,6 +89,16 @@ def test_month_is_split_by_the_file_size(spark, store, tmp_path):
     assert (files["folder=month_2020-01-01"], files["folder=month_2020-02-01"]) == (2, 1)
 
 
+def test_each_month_streams_through_a_task_of_its_own(spark, tmp_path):
+    trips = [trip(f"2020-{month:02d}-05") for month in range(1, 13) for _ in range(month)]
+    trip_store.store_loads(frame(spark, "trips", trips), str(tmp_path))
+    tasks = writing_tasks(
+        spark, lambda: trip_store.compact_loads(spark, str(tmp_path), date(2022, 1, 1))
+    )
+    assert sorted(tasks) == [(month, 0) for month in range(1, 13)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_history_gives_the_trips_of_any_instant(spark, awkward_dir):
     history = trip_versions.trip_version_history(spark, awkward_dir)
     for instant in (datetime(2020, 1, 2, 12), datetime(2021, 6, 1)):
