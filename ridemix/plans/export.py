@@ -21,8 +21,8 @@ def export_trips(
     """
     with output_folder(spark, output_path, replace) as folder:
         trips = read_table(spark, trips_path).withColumn("_place", F.col("_metadata.row_index"))
-        order = [PICKUP, "_place"]
-        write_ordered(trips.where(F.isnotnull(PICKUP)), folder, order, files, leave_out=["_place"])
+        timed, order = trips.where(F.isnotnull(PICKUP)), [PICKUP, "_place"]
+        write_ordered(timed, folder, order, files, leave_out=["_place"], row_count=timed.count())
 
 
 def export_index(spark: SparkSession, export_path: str) -> DataFrame:

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridemix.sources.storage import Location
+from ridemix.sources.storage import Location, OwnLocation, scratch_path
 
 # Spark numbers its files with five digits, so more of them would not sort by name.
 MAX_ORDERED_FILES = 100_000
 
+# About how many rows one task sorts at most. So many trips take some 200 MB.
+ROWS_PER_SORT = 1_000_000
+
 
 @contextmanager
 def output_folder(
@@ -55,15 +59,56 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_ordered(
-    rows: DataFrame, path: str, order_by: Sequence[str], files: int, leave_out: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    order_by: Sequence[str],
+    files: int,
+    leave_out: Sequence[str] = (),
+    row_count: int = 0,
 ) -> None:
     """Write ``files`` Parquet files that are in order when read by name, one after the other.
 
     One range shuffle does the work of both a global sort and a repartition. Rows that tie in all
     of ``order_by`` stay in one file, so there are fewer files only if there are fewer different
     rows. Columns that serve only the order can be named in ``leave_out``.
+
+    Give the ``row_count`` of a table that can be large; an estimate will do. Files of more than
+    :data:`ROWS_PER_SORT` rows are then sorted in pieces, which pass through the scratch space.
     """
     if not 1 <= files <= MAX_ORDERED_FILES:
         raise ValueError(f"files must lie in 1..{MAX_ORDERED_FILES}, got {files}")
-    ordered = rows.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
-    ordered.drop(*leave_out).write.parquet(path)
+    ranges = files * max(1, -(-row_count // (files * ROWS_PER_SORT)))
+    ordered = rows.repartitionByRange(ranges, *order_by).sortWithinPartitions(*order_by)
+    if ranges == files:
+        ordered.drop(*leave_out).write.parquet(path)
+    else:
+        _write_joined(ordered.drop(*leave_out), path, files)
+
+
+def _write_joined(ordered: DataFrame, path: str, files: int) -> None:
+    """Store each partition as a piece, and stream runs of consecutive pieces into one file each.
+
+    Every piece has a scan of its own, because Spark reads the files of one scan by size, and a
+    plain ``coalesce`` to several partitions groups them by where they lie.
+    """
+    spark = ordered.sparkSession
+    scratch = OwnLocation(spark, scratch_path(spark, "sorted-pieces"))
+    try:
+        ordered.write.option("maxRecordsPerFile", 0).parquet(scratch.uri)
+        names = sorted(scratch.names("part-*"), key=lambda name: int(name.split("-")[1]))
+        pieces = [spark.read.schema(ordered.schema).parquet((scratch / name).uri) for name in names]
+        cuts = sorted({len(pieces) * number // files for number in range(files + 1)})
+        runs = [_in_turn(pieces[first:stop]).coalesce(1) for first, stop in pairwise(cuts)]
+        # Otherwise the union of single partitions would be a single partition again.
+        with session_setting(spark, "spark.sql.unionOutputPartitioning", "false"):
+            _in_turn(runs).write.parquet(path)
+    finally:
+        scratch.remove()
+
+
+def _in_turn(parts: Sequence[DataFrame]) -> DataFrame:
+    """The partitions of all parts in their order, joined by halves to keep the plan shallow."""
+    if len(parts) == 1:
+        return parts[0]
+    half = len(parts) // 2
+    return _in_turn(parts[:half]).union(_in_turn(parts[half:]))

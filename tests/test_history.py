@@ -11,6 +11,7 @@ import pytest
 
 from ridemix.operators.wide import TooWideError
 from ridemix.plans import export, history, history_sql, quality, zones
+from ridemix.sources import sinks
 from ridemix.sources.tables import DROPOFF, PICKUP, load, table_path
 from tests.support import (
     arrow_table,
@@ -23,8 +24,10 @@ from tests.support import (
     records,
     rows_of,
     run_sql,
+    settings,
     stopped_before_commit,
     trip,
+    writing_tasks,
 )
 
 
@@ -146,6 +149,28 @@ def test_export_cuts_through_a_crowd_of_copies(spark, tmp_path):
     assert max(sizes) < 1.5 * min(sizes)
 
 
+def test_large_export_is_sorted_in_bounded_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_SORT", 250, raising=False)
+    times = [datetime(2020, 1, 1) + timedelta(minutes=at * 37 % 3000) for at in range(3000)]
+    trips = [trip(time, amount=float(at)) for at, time in enumerate(times)]
+    trips += [trips[700]] * 3000
+    source, output = tmp_path / "trips.parquet", tmp_path / "out"
+    pq.write_table(arrow_table("trips", [*trips, trip(None)]), source)
+    split_pieces = {"parquet.block.size": "1000", "spark.sql.files.maxPartitionBytes": "4000"}
+    with settings(spark, split_pieces):
+        tasks = writing_tasks(spark, lambda: export.export_trips(spark, str(source), str(output)))
+    assert max(rows for rows, sort_memory in tasks if sort_memory) < 1.5 * 250
+
+    files = files_in(output)
+    written, sizes = pa.concat_tables(files), [file.num_rows for file in files]
+    assert rows_of(written) == rows_of(arrow_table("trips", trips))
+    assert written[PICKUP].to_pylist() == sorted(row[PICKUP] for row in trips)
+    assert [path.name[:10] for path in sorted(output.glob("*.parquet"))] == [
+        f"part-{number:05d}" for number in range(8)
+    ]
+    assert max(sizes) < 1.5 * min(sizes)
+
+
 def test_quarantined_trips_carry_all_their_faults(spark, tmp_path):
     trips = [
         trip("2020-01-01"),

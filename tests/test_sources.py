@@ -109,6 +109,15 @@ def test_ordered_files(spark, tmp_path, size, files):
     assert [value for file in written for value in file["id"].to_pylist()] == list(range(size))
 
 
+@pytest.mark.parametrize(("size", "files"), [(0, 1), (1, 1), (2, 2), (3, 2), (1000, 2)])
+def test_ordered_files_of_far_fewer_rows_than_estimated(spark, tmp_path, size, files):
+    rows = spark.range(size).repartition(5)
+    write_ordered(rows, str(tmp_path / "out"), ["id"], 2, row_count=10_000_000)
+    written = files_in(tmp_path / "out")
+    assert len(written) == files
+    assert [value for file in written for value in file["id"].to_pylist()] == list(range(size))
+
+
 def test_scratch_space_on_a_cluster_is_only_ever_the_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
