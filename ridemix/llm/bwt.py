@@ -65,6 +65,73 @@ class RoundFiles:
         return np.frombuffer(content, self._cell_type)
 
 
+class _Occurrences:
+    """Where each symbol stands, while round after round inserts cells.
+
+    An occurrence is one number, the symbol above the place counted from 1, so sorted occurrences
+    are the last-to-first mapping. Insertions never change their order. Most therefore stay
+    *settled* under the places that they once had, and a round sorts only the *recent* ones.
+    """
+
+    def __init__(self, size: int) -> None:
+        self._type, self._place_bits = (np.uint32, 24) if size < 1 << 24 else (np.int64, 48)
+        self._nowhere = (1 << self._place_bits) - 1
+        # The places of the recent cells, and how many settled ones precede each and the newest.
+        self._recent = self._passed = self._newest_passed = np.empty(0, np.int64)
+        self._settled = self._sorted(np.empty(0, np.uint8), self._recent)
+
+    def insert(self, old: np.ndarray, places: np.ndarray) -> None:
+        """Note that new cells come between the old ones, to stand at these ascending places."""
+        # By then, sorting the recent cells again and again has cost about as much as sorting all.
+        if len(self._recent) ** 2 > len(old) * len(places):
+            everywhere = np.arange(1, len(old), dtype=self._type)
+            self._settled = self._sorted(old[:-1].astype(np.uint8), everywhere)
+            self._recent = self._passed = np.empty(0, np.int64)
+        old_before = places - np.arange(len(places))
+        self._newest_passed = old_before - self._recent.searchsorted(old_before)
+        self._passed = _inserted(self._passed, places - self._newest_passed, self._newest_passed)
+        self._recent = self._passed + np.arange(len(self._passed))
+
+    def around(
+        self, cells: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the newest cells: their ranks, and the nearest equal symbols before and after them.
+
+        Where there is no such symbol, the cell's own place stands in.
+        """
+        recent = self._sorted(cells.take(self._recent).astype(np.uint8), self._recent + 1)
+        own = cells.take(places).astype(np.uint8)
+        symbols, order = own.astype(np.int64) << self._place_bits, own.argsort(kind="stable")
+
+        def count_up_to(occurrences: np.ndarray, last_places: np.ndarray) -> np.ndarray:
+            # Searching in ascending order keeps the visited occurrences in the processor's cache.
+            counts, keys = np.empty_like(order), (symbols + last_places).astype(self._type)
+            counts[order] = occurrences.searchsorted(keys.take(order), side="right")
+            return counts
+
+        in_recent = count_up_to(recent, places)
+        in_settled = count_up_to(self._settled, self._newest_passed)
+        earlier, later = (self._settled.take(at) - symbols for at in (in_settled - 1, in_settled))
+        earlier += self._passed.searchsorted(earlier)
+        later += self._passed.searchsorted(later)
+        before = np.maximum(earlier, recent.take(in_recent - 1) - symbols)
+        after = np.minimum(later, recent.take(in_recent + 1) - symbols)
+        return (
+            in_recent + in_settled - 2,
+            np.where(before > 0, before - 1, places),
+            np.where(after < self._nowhere, after - 1, places),
+        )
+
+    def _sorted(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Occurrences in order, between a least and a greatest number that belong to no cell."""
+        occurrences = np.empty(len(symbols) + 2, self._type)
+        occurrences[0], occurrences[-1] = 0, 0xFF << self._place_bits | self._nowhere
+        occurrences[1:-1] = symbols.astype(self._type) << self._place_bits
+        occurrences[1:-1] |= places.astype(self._type, copy=False)
+        occurrences.sort()
+        return occurrences
+
+
 def build(strings: Sequence[bytes], prefix_limit: int, store: RoundFiles) -> Transform:
     """The transform of one or more strings, which must be ordered longest first.
 
@@ -73,8 +140,7 @@ def build(strings: Sequence[bytes], prefix_limit: int, store: RoundFiles) -> Tra
     """
     lengths = np.array(list(map(len, strings)))
     text, starts = np.frombuffer(b"".join([*strings, b"\0"]), np.uint8), offsets_of(lengths)
-    size = len(text) + len(strings)
-    numbers = np.arange(size, dtype=np.uint32 if size < 1 << 24 else np.uint64)
+    occurrences = _Occurrences(len(text) + len(strings))
     store.write(np.zeros(1, np.min_scalar_type(prefix_limit << 8)))
     # Where the longest suffixes so far stand, in ascending order, and whose they are.
     places = owners = np.empty(0, np.int64)
@@ -82,17 +148,14 @@ def build(strings: Sequence[bytes], prefix_limit: int, store: RoundFiles) -> Tra
         old = store.take()
         started = np.count_nonzero(lengths >= column)
         joining = np.arange(len(owners), started)
-        ranks, with_previous, with_next = _extend(old, places, numbers, prefix_limit)
+        ranks, with_previous, with_next = _extend(old, places, occurrences, prefix_limit)
         targets = ranks + started
         by_target = np.argsort(old[places].astype(np.uint8), kind="stable")
         places = np.concatenate([joining, targets[by_target]])
         owners = np.concatenate([joining, owners[by_target]])
 
-        is_old = np.ones(len(old) + len(places), bool)
-        is_old[places] = False
-        cells = np.empty(len(is_old), old.dtype)
-        cells[is_old] = old
-        cells[places] = text[starts[owners] + column - 1]
+        occurrences.insert(old, places)
+        cells = _inserted(old, places, text[starts[owners] + column - 1])
         for at, common in ((targets + 1, with_next), (targets, with_previous)):
             cells[at] = common << 8 | cells[at] & 0xFF
         store.write(cells)
@@ -102,8 +165,18 @@ def build(strings: Sequence[bytes], prefix_limit: int, store: RoundFiles) -> Tra
     return Transform(symbols, cells >> 8)
 
 
+def _inserted(old: np.ndarray, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The old values in their order, around new ones at the given places."""
+    is_old = np.ones(len(old) + len(places), bool)
+    is_old[places] = False
+    merged = np.empty(len(is_old), old.dtype)
+    merged[is_old] = old
+    merged[places] = values
+    return merged
+
+
 def _extend(
-    cells: np.ndarray, places: np.ndarray, numbers: np.ndarray, limit: int
+    cells: np.ndarray, places: np.ndarray, occurrences: _Occurrences, limit: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lengthen the suffixes at some places by the symbols before them.
 
@@ -111,20 +184,9 @@ def _extend(
     neighbours. A neighbour stems from the nearest equal symbol, and shares one byte more than the
     least common prefix on the way there.
     """
-    place_bits = 8 * (numbers.itemsize - 1)
-    occurrences = cells[:-1].astype(numbers.dtype)
-    occurrences <<= place_bits
-    occurrences |= numbers[: len(occurrences)]
-    own = occurrences[places]
-    occurrences.sort()
-    ranks = np.searchsorted(occurrences, own)
-
-    def shared(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        # Backwards, ``reduceat`` skips what lies between one range and the next.
-        bounds = np.column_stack([upper[::-1], lower[::-1]]).ravel() & ((1 << place_bits) - 1)
-        least = np.minimum.reduceat(cells, bounds.astype(np.int64) + 1)[-2::-2] >> 8
-        is_related = (upper < lower) & (upper >> place_bits == lower >> place_bits)
-        return np.minimum(least + 1, limit) * is_related
-
-    before, after = (occurrences.take(ranks + side, mode="clip") for side in (-1, 1))
-    return ranks, shared(before, own), shared(own, after)
+    ranks, before, after = occurrences.around(cells, places)
+    # Backwards, ``reduceat`` skips what lies between the ranges of one suffix and the next.
+    bounds = np.column_stack([before[::-1], places[::-1], after[::-1]]).ravel() + 1
+    least = np.minimum.reduceat(cells, bounds) >> 8
+    shared = np.minimum(least + 1, limit).reshape(-1, 3)[::-1]
+    return ranks, shared[:, 0] * (before < places), shared[:, 1] * (places < after)

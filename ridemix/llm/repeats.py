@@ -44,7 +44,7 @@ _FRAGMENTS = (
 )
 _CUT_BYTES = 1 << 19
 _HASHED_AT_ONCE = 1 << 15
-_COLLECTION_BYTES = 1 << 18
+_COLLECTION_BYTES = 1 << 20
 _REACH_DIVISOR = 8
 
 

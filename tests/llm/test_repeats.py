@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import sys
 from collections import Counter
 from itertools import pairwise
 from random import Random
@@ -73,6 +74,34 @@ def test_transform_equals_that_of_sorted_suffixes(round_folder, strings, limit):
     assert not any(round_folder.iterdir())
 
 
+def test_transform_of_long_strings_does_not_sort_all_cells_for_each_column(tmp_path):
+    random, sorted_values = Random(2), []
+    source = bytes(random.choices([0, 97, 98, 99, 255], [1, 30, 9, 3, 1], k=3000))
+    starts = (random.randrange(2700) for _ in range(60))
+    strings = sorted((source[at : at + random.randint(200, 299)] for at in starts), key=len)[::-1]
+
+    def count_sorted(_frame, event, function):
+        if event == "c_call" and function.__name__ in ("sort", "argsort"):
+            sorted_values.append(len(function.__self__))
+
+    profiler = sys.getprofile()
+    sys.setprofile(count_sorted)
+    try:
+        transform = bwt.build(strings, 200, bwt.RoundFiles(LocalFileSystem(), str(tmp_path)))
+    finally:
+        sys.setprofile(profiler)
+
+    suffixes = sorted(
+        (string[at:], owner, string[at - 1] if at else bwt.END_MARKER)
+        for owner, string in enumerate(strings)
+        for at in range(len(string) + 1)
+    )
+    common = [len(os.path.commonprefix([one[0], other[0]])) for one, other in pairwise(suffixes)]
+    assert transform.symbols.tolist() == [before for *_, before in suffixes]
+    assert transform.common.tolist() == [0, *(min(length, 200) for length in common)]
+    assert 0 < sum(sorted_values) < 30 * len(suffixes)
+
+
 def test_long_repeats_go_and_everything_else_stays(spark):
     random = Random(0)
     passage, exact, short = prose(random, 80), "q" + "".join(random.choices("ab", k=199)), "w" * 199
